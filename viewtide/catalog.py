@@ -1,0 +1,47 @@
+"""The jobs by name, for the command line and for tests."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from viewtide.plans import (
+    activity,
+    audience,
+    enrichment,
+    lateness,
+    learning,
+    messages,
+    navigation,
+    ranking_reports,
+    ranking_streams,
+    rankings,
+    totals,
+    users,
+    view_log,
+    words,
+)
+
+MODULES = (
+    rankings,
+    ranking_streams,
+    ranking_reports,
+    totals,
+    users,
+    enrichment,
+    view_log,
+    messages,
+    lateness,
+    activity,
+    audience,
+    navigation,
+    learning,
+    words,
+)
+
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: function
+    for module in MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+}
