@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import DAY, HOUR, MINUTE, period_number, period_start, utc_clock, with_utc_clocks
+from viewtide.functions.time import HOUR, MINUTE, period_number, period_start, utc_clock, with_utc_clocks
 from viewtide.operators.changelog import DELETED, latest_by_key, project_values
 from viewtide.operators.records import rekey, to_messages
 from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS
@@ -41,12 +41,12 @@ def sink_keyed_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
 
 
 def drop_repeated_views_stream(
-    spark: SparkSession, data_dir: str, run: StreamRun | None = None, horizon: int | None = 7 * DAY
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, horizon: int | None = None
 ) -> DataFrame:
     """Pass on each view once, however often it is redelivered or resent.
 
-    Views are remembered for ``horizon`` seconds of event time, which has to cover the latest
-    arrival; None remembers them for good.
+    Views are remembered for good, so that none is lost or repeated. A ``horizon`` bounds the state to
+    that many seconds of event time instead; a view that comes later than that is taken for a repeat.
     """
     run = run or StreamRun(spark)
     sink = run.table("distinct_views")

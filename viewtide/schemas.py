@@ -73,6 +73,17 @@ TEXT_LINES = Dataset("text_lines", _record(log_partition=LONG, log_offset=LONG,
 DOCUMENTS = Dataset("documents", _record(text=TEXT))
 EVENTS = Dataset("events", _record(ts=TIME, user_id=LONG, value=DOUBLE, props=TEXT))
 CUSTOMERS = Dataset("customer", _record(c_custkey=LONG, c_mktsegment=TEXT))
+DATASETS = (
+    PAGEVIEWS,
+    USER_CHANGES,
+    USER_SNAPSHOT,
+    WIRE_MESSAGES,
+    WRITER_SCHEMAS,
+    TEXT_LINES,
+    DOCUMENTS,
+    EVENTS,
+    CUSTOMERS,
+)
 
 # What the jobs take from a decoded message, whichever schema version wrote it.
 VIEW_FIELDS = _record(userid=TEXT, pageid=TEXT, viewtime=LONG)
