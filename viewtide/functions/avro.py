@@ -59,19 +59,19 @@ def _encode_value(kind: str, value: Column) -> Column:
         return F.when(value.isNull(), F.lit(b""))
     if kind == "string":
         text = value.cast("string").cast("binary")
-        return F.concat(_encode_number(F.length(text).cast("long")), text)
-    return _encode_number(value.try_cast(kind).cast("long"))
+        return F.concat(_encode_number(F.length(text).cast("long"), INT_BYTES), text)
+    return _encode_number(value.try_cast(kind).cast("long"), INT_BYTES if kind == "int" else LONG_BYTES)
 
 
-def _encode_number(number: Column) -> Column:
+def _encode_number(number: Column, width: int) -> Column:
     zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
-    octets = []
-    for index in range(LONG_BYTES):
+    every_octet, octets = F.lit(bytes(range(256))), []
+    for index in range(width):
         rest = F.shiftrightunsigned(zigzag, 7 * index)
         low = rest.bitwiseAND(0x7F)
-        octet = F.char(F.when(rest == low, low).otherwise(low + 0x80))
-        octets.append(F.when(rest != 0, octet) if index else octet)
-    return F.when(number.isNotNull(), F.encode(F.concat_ws("", *octets), "ISO-8859-1"))
+        is_needed = (rest != 0).cast("int") if index else F.lit(1)
+        octets.append(F.substring(every_octet, (low + F.when(rest == low, 1).otherwise(0x81)).cast("int"), is_needed))
+    return F.concat(*octets)
 
 
 def decoded_name(name: str, kind: str) -> str:

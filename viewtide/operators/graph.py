@@ -20,33 +20,31 @@ def importance(pages: DataFrame, edges: DataFrame, damping: float = DAMPING, tol
     """PageRank over ``from_page``, ``to_page`` and ``share``, each value within ``tolerance`` of exact.
 
     Dead ends spread evenly, just like the random jump, so the result is proportional to the
-    solution of ``score = 1 + damping * received``. If one more step would change no score by more
+    solution of ``score = 1 + damping * received``. If a step changes no score by more
     than e, every score is within a relative e of that solution.
     """
     table = Outputs(pages.sparkSession).table("scores")
     links = edges.select(F.col("from_page").alias("pageid"), "to_page", (F.col("share") * damping).alias("share"))
     base = pages.select("pageid", F.lit(1.0).alias("score"))
 
-    def step(scores: DataFrame) -> DataFrame:
-        sent = lookup(links, scores, ["pageid"], "inner").select("to_page", F.col("score") * F.col("share"))
-        return base.union(sent).groupBy("pageid").agg(F.sum("score").alias("score"))
+    def inflows(scores: DataFrame) -> DataFrame:
+        return base.union(lookup(links, scores, ["pageid"], "inner").select("to_page", F.col("score") * F.col("share")))
 
     scores = base
     while True:
         for _ in range(STEPS_PER_PASS - 1):
-            scores = step(scores)
-        stored = table.replace(scores)
-        compared = step(stored).withColumnRenamed("score", "next").join(stored, "pageid")
-        change = F.col("next") - F.col("score")
-        size, total, growth, error = compared.agg(
-            F.count("*"), F.sum("score"), F.sum(change), F.max(F.abs(change))
-        ).first()
+            scores = inflows(scores).groupBy("pageid").agg(F.sum("score").alias("score"))
+        both = inflows(scores).unionByName(scores.withColumnRenamed("score", "previous"), allowMissingColumns=True)
+        stored = table.replace(both.groupBy("pageid").agg(*[F.sum(name).alias(name) for name in ("score", "previous")]))
+        change = F.col("score") - F.col("previous")
+        measures = F.count("*"), F.sum("score"), F.sum(change), F.max(F.abs(change))
+        size, total, growth, error = stored.agg(*measures).first()
         # Dividing by the total can double the relative error.
         if not size or error <= tolerance / (2 + tolerance):
             return stored.select("pageid", (F.col("score") / total).alias("importance"))
         # The overall level converges most slowly, so scale it to where gains and losses balance.
         scale = size / (size - growth) if growth < size else 1.0
-        scores = step(stored.withColumn("score", F.col("score") * scale))
+        scores = stored.select("pageid", (1 + scale * (F.col("score") - 1)).alias("score"))
 
 
 def connected_groups(pages: DataFrame, edges: DataFrame) -> DataFrame:

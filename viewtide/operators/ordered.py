@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.lookup import lookup
 
-CHUNK = "_chunk"
+CHUNK, IS_CUT = "_chunk", "_is_cut"
 CHUNK_ROWS_SETTING, DEFAULT_CHUNK_ROWS = "spark.viewtide.chunkRows", 20_000
 # Chunks grow on large inputs so that about this many cuts are drawn at most. That bounds the two
 # broadcasts below: the cuts themselves, and the carry-over with two rows per cut.
@@ -42,6 +42,16 @@ def greatest_of(value: Column) -> Fold:
     return Fold(value, F.max, lambda values, _: F.max(values), F.greatest, True)
 
 
+def bits_of(value: Column) -> Fold:
+    return Fold(
+        value,
+        F.bit_or,
+        lambda values, _: F.bit_or(values),
+        lambda earlier, later: F.coalesce(earlier.bitwiseOR(later), earlier, later),
+        True,
+    )
+
+
 def last_of(value: Column) -> Fold:
     return Fold(
         value,
@@ -75,8 +85,21 @@ class OrderedGroups:
         return 2 * self._most_cuts
 
     def chunked(self) -> DataFrame:
-        """The rows with a ``_chunk`` number that never falls along the order of their group."""
-        return self._marked().drop("_is_cut")
+        """The rows with a ``_chunk`` number that never falls along the order of their group.
+
+        It comes from a binary search among the group's cuts, and is odd for rows that lie on a cut.
+        ``_is_cut`` tells whether the group has any.
+        """
+        if not self._most_cuts:
+            return self._rows.withColumns({CHUNK: F.lit(0), IS_CUT: F.lit(False)})
+        rows = self._rows.withColumns({"_group": self._group, "_at": self._position, "_passed": F.lit(0)})
+        rows = rows.join(F.broadcast(self._cuts), "_group", "left")
+        for power in reversed(range(self._most_cuts.bit_length())):
+            ahead = f"_passed + {2**power}"
+            rows = rows.withColumn("_passed", F.expr(f"if(get(_cuts, {ahead} - 1) <= _at, {ahead}, _passed)"))
+        # The one-element explode keeps later filters from inlining the whole search at every step.
+        chunk = F.explode(F.array(F.expr("2 * _passed - int(get(_cuts, _passed - 1) <=> _at)")))
+        return rows.select(*self._rows.columns, chunk.alias(CHUNK), F.isnotnull("_cuts").alias(IS_CUT))
 
     def preceding(self, folds: Mapping[str, Fold], drop_copies: bool = False) -> DataFrame:
         """Add a column per fold, aggregating the rows that come before each row in its group.
@@ -87,7 +110,7 @@ class OrderedGroups:
         if drop_copies and not all(fold.ignores_copies for fold in folds.values()):
             raise ValueError("remove copies before a running sum")
         values = {f"_value_{name}": fold.value for name, fold in folds.items()}
-        rows = self._marked().withColumns(values)
+        rows = self.chunked().withColumns(values)
         if self._has_crowded_cut:
             # Any number of rows may tie with a cut. All they need is the carry-over, so they
             # skip the shuffle that would bring them to one task.
@@ -126,19 +149,6 @@ class OrderedGroups:
         if self._most_cuts:
             self._cuts = spark.createDataFrame(fixed, drawn.schema).select("_group", "_cuts")
 
-    def _marked(self) -> DataFrame:
-        """Binary-search each row's place among its group's cuts. Rows on a cut get an odd chunk."""
-        if not self._most_cuts:
-            return self._rows.withColumns({CHUNK: F.lit(0), "_is_cut": F.lit(False)})
-        rows = self._rows.withColumns({"_group": self._group, "_at": self._position, "_passed": F.lit(0)})
-        rows = rows.join(F.broadcast(self._cuts), "_group", "left")
-        for power in reversed(range(self._most_cuts.bit_length())):
-            ahead = f"_passed + {2**power}"
-            rows = rows.withColumn("_passed", F.expr(f"if(get(_cuts, {ahead} - 1) <= _at, {ahead}, _passed)"))
-        # The one-element explode keeps later filters from inlining the whole search at every step.
-        chunk = F.explode(F.array(F.expr("2 * _passed - int(get(_cuts, _passed - 1) <=> _at)")))
-        return rows.select(*self._rows.columns, chunk.alias(CHUNK), F.isnotnull("_cuts").alias("_is_cut"))
-
     def _scan_chunks(self, rows: DataFrame, folds: Mapping[str, Fold], drop_copies: bool) -> DataFrame:
         chunk = Window.partitionBy(*self._keys, CHUNK).orderBy(*self._order)
         earlier = chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -153,7 +163,7 @@ class OrderedGroups:
         totals = [
             fold.per_chunk(F.col(f"_value_{name}"), self._position).alias(name) for name, fold in folds.items()
         ]
-        chunks = rows.where("_is_cut").groupBy(*self._keys, CHUNK).agg(*totals)
+        chunks = rows.where(IS_CUT).groupBy(*self._keys, CHUNK).agg(*totals)
         earlier = Window.partitionBy(*self._keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
         carried = [
             fold.running(F.col(name)).over(earlier).alias(f"_carry_{name}") for name, fold in folds.items()

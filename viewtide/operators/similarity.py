@@ -1,17 +1,19 @@
 """Pages with similar audiences, found without comparing every page with every other."""
 
-import math
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.lookup import lookup
+from viewtide.operators.ranking import with_rank
 from viewtide.operators.visits import identified
 from viewtide.sources.workspace import materialize
 
-USERS_PER_BUCKET = 3
-# One task compares about this many pages of a bucket with as many others.
-BLOCK_PAGES = 256
+# A bucket with more pages than this is divided further, and what remains is compared in such blocks.
+BUCKET_PAGES = 64
+# An audience is hashed in slices of about this many users, each of which lies in one task.
+SLICE_USERS = 10_000
 
 
 def similar_pages(
@@ -26,8 +28,7 @@ def similar_pages(
     visits = identified(views).select("pageid", "userid").distinct()
     sizes = visits.groupBy("pageid").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
     audiences = materialize(lookup(visits, sizes, ["pageid"], "inner"))
-    buckets = materialize(_buckets(audiences, bands_needed(min_users, min_similarity, miss_rate)))
-    candidates = _bucket_mates(buckets).where(F.col("small_users") >= min_similarity * F.col("large_users"))
+    candidates = candidate_pairs(audiences, min_users, min_similarity, miss_rate)
 
     probes = lookup(audiences.select(F.col("pageid").alias("small"), "userid"), candidates, ["small"], "inner")
     members = audiences.select(F.col("pageid").alias("large"), "userid")
@@ -46,49 +47,73 @@ def similar_pages(
     )
 
 
+def candidate_pairs(audiences: DataFrame, min_users: int, min_similarity: float, miss_rate: float) -> DataFrame:
+    """The pairs of pages, smaller audience first, that share a bucket in at least two bands."""
+    buckets = materialize(_shared(_buckets(audiences, bands_needed(min_users, min_similarity, miss_rate))))
+    is_crowded = F.col("pages") > BUCKET_PAGES
+    if not buckets.where(is_crowded).isEmpty():
+        divided = _divide(buckets.where(is_crowded), audiences, min_users, min_similarity)
+        buckets = buckets.where(~is_crowded).unionByName(materialize(_shared(divided)))
+
+    blocks = F.ceil(F.col("pages") / BUCKET_PAGES)
+    own_block, other_blocks = F.pmod(F.xxhash64("pageid"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    blocked = buckets.select("band", "bucket", own_block, other_blocks, "pageid", "users")
+    small = blocked.toDF("band", "bucket", "small_block", "large_block", "small", "small_users")
+    large = blocked.toDF("band", "bucket", "large_block", "small_block", "large", "large_users")
+    return (
+        small.join(large, ["band", "bucket", "small_block", "large_block"])
+        .where("(small_users, small) < (large_users, large)")
+        .where(F.col("small_users") >= min_similarity * F.col("large_users"))
+        .groupBy("small", "small_users", "large", "large_users")
+        .agg((F.min("band") < F.max("band")).alias("met_twice"))
+        .where("met_twice")
+        .drop("met_twice")
+    )
+
+
 def bands_needed(min_users: int, min_similarity: float, miss_rate: float) -> int:
     """How many bands give the least similar pair of the smallest audiences its promised chance."""
     shared = 2 * min_users * min_similarity / (1 + min_similarity)
-    if shared < USERS_PER_BUCKET:
-        raise ValueError(f"the thresholds must imply at least {USERS_PER_BUCKET} shared users")
-    match = math.prod((shared - i) / (shared / min_similarity - i) for i in range(USERS_PER_BUCKET))
-    return 1 if match >= 1 else math.ceil(math.log(miss_rate, 1 - match))
+    if shared < 2 or miss_rate <= 0:
+        raise ValueError("the thresholds must imply at least two shared users, and the miss rate must be positive")
+    match = min_similarity * (shared - 1) / (shared / min_similarity - 1)
+    return next(n for n in itertools.count(2) if (1 - match) ** n + n * match * (1 - match) ** (n - 1) <= miss_rate)
 
 
 def _buckets(audiences: DataFrame, bands: int) -> DataFrame:
     """Put each page into one bucket per band.
 
-    A band deals all users into three piles and takes a page's least hash in each. Bucket mates
-    therefore share three different users, and a crawler that visits every page can't fill a bucket.
+    A band deals all users into two piles and takes a page's least hash in each. Bucket mates
+    therefore share two different users, and one very active user can't fill a bucket.
     """
-    hashed = audiences.select("pageid", "users", F.xxhash64("userid").alias("user"))
-    hashed = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    hashed = hashed.withColumn("hash", F.xxhash64("user", "band"))
-    piles = [f"pile_{pile}" for pile in range(USERS_PER_BUCKET)]
-    least = [
-        F.min(F.when(F.pmod("hash", F.lit(len(piles))) == pile, F.col("hash"))).alias(name)
-        for pile, name in enumerate(piles)
-    ]
-    signatures = hashed.groupBy("pageid", "users", "band").agg(*least)
-    return signatures.select("pageid", "users", F.xxhash64("band", *piles).alias("bucket"))
-
-
-def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    """The different pairs that share a bucket, smaller audience first. Large buckets work in blocks."""
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = shared.select("bucket", F.ceil(F.col("count") / BLOCK_PAGES).alias("blocks"))
-    blocked = lookup(buckets, shared, ["bucket"], "inner").select(
-        "bucket",
-        F.pmod(F.xxhash64("pageid"), "blocks").alias("own_block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
-        "pageid",
-        "users",
-    )
-    small = blocked.toDF("bucket", "small_block", "large_block", "small", "small_users")
-    large = blocked.toDF("bucket", "large_block", "small_block", "large", "large_users")
+    audience_slice = F.pmod(F.xxhash64("userid"), F.ceil(F.col("users") / SLICE_USERS))
+    least = [F.min(F.when(F.pmod("hash", F.lit(2)) == pile, F.col("hash"))) for pile in (0, 1)]
     return (
-        small.join(large, ["bucket", "small_block", "large_block"])
-        .where(F.expr("(small_users, small) < (large_users, large)"))
-        .select("small", "small_users", "large", "large_users")
-        .distinct()
+        audiences.repartition("pageid", audience_slice)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("hash", F.xxhash64("band", "userid"))
+        .groupBy("pageid", "users", "band")
+        .agg(F.xxhash64("band", *least).alias("bucket"))
+    )
+
+
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The buckets that hold several pages, with the number of ``pages``."""
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
+    return lookup(buckets, sizes, ["bucket"], "inner")
+
+
+def _divide(crowded: DataFrame, audiences: DataFrame, min_users: int, min_similarity: float) -> DataFrame:
+    """Divide buckets by one more shared user, losing no similar pair.
+
+    A similar pair shares at least some number n of users, so it shares one even if each page sets
+    aside its n - 1 most active. Those are the crawlers that crowd a bucket with unrelated pages.
+    """
+    activity = audiences.groupBy("userid").agg(F.count("*").alias("activity"))
+    members = lookup(audiences, crowded.select("pageid").distinct(), ["pageid"], "left_semi")
+    members = with_rank(materialize(lookup(members, activity, ["userid"])), ["pageid"], ["activity", "userid"])
+    least_shared = F.floor((F.col("users") + min_users) * min_similarity / (1 + min_similarity))
+    quiet = members.where(F.col("rank") <= F.col("users") - least_shared + 1).select("pageid", "userid")
+    return lookup(quiet, crowded, ["pageid"], "inner").select(
+        "pageid", "users", "band", F.xxhash64("bucket", "userid").alias("bucket")
     )

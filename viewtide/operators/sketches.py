@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.lookup import lookup
-from viewtide.operators.ranking import DEPTH, rank_by_view_time, top_k
+from viewtide.operators.ranking import top_k
 from viewtide.operators.windows import SPAN, Windows
 
 # HyperLogLog with 2^13 registers: about 8 KiB at most, and a standard error of 1.2%.
@@ -25,27 +25,30 @@ def merged_sketch(audience: str = "audience") -> Column:
     return F.hll_union_agg(audience, allowDifferentLgConfigK=True)
 
 
-def summarize_spans(spanned: DataFrame) -> DataFrame:
-    """The first ``ts``, the view time and an ``audience`` sketch per span, gender and page."""
-    return spanned.groupBy(*SPAN, "gender", "pageid").agg(
-        F.min("ts").alias("ts"), F.sum("viewtime").alias("viewtime"), audience_sketch().alias("audience")
-    )
+def as_unsketched(views: DataFrame) -> DataFrame:
+    """Give views the empty ``audience`` column that lets them mix with the rows of ``sketch_spans``."""
+    return views.withColumn("audience", F.lit(None).cast("binary"))
 
 
-def merge_spans(summaries: DataFrame) -> DataFrame:
-    """Fold several summaries of one span, gender and page into one."""
-    return summaries.groupBy(*SPAN, "gender", "pageid").agg(
-        F.sum("viewtime").alias("viewtime"), merged_sketch().alias("audience")
+def sketch_spans(spanned: DataFrame) -> DataFrame:
+    """Fold views and earlier sketches into one row per span, gender and page, with no ``userid`` left."""
+    audience = F.hll_union(audience_sketch(), merged_sketch(), allowDifferentLgConfigK=True)
+    # Merging nothing gives a sketch of the default size, which would coarsen the new one.
+    audience = F.when(F.count("audience") > 0, audience).otherwise(audience_sketch())
+    return (
+        spanned.groupBy(*SPAN, "gender", "pageid")
+        .agg(F.sum("viewtime").alias("viewtime"), audience.alias("audience"))
+        .withColumn("userid", F.lit(None).cast("string"))
     )
 
 
-def rank_summaries(summaries: DataFrame, windows: Windows, depth: int = DEPTH) -> DataFrame:
-    """Exact rankings with an estimated ``usercount``. Only the ranked pages' sketches are merged."""
-    ranked = rank_by_view_time(summaries, windows, depth)
-    number = windows.last("window_start")
+def with_estimated_users(ranked: DataFrame, spanned: DataFrame, windows: Windows) -> DataFrame:
+    """Add an estimated ``usercount`` to ranked pages, from their views and sketches. ``ranked`` is read twice."""
+    number, span_end = windows.last("window_start"), ["last_window", "gender", "pageid"]
     wanted = ranked.withColumn("last_window", F.explode(F.sequence(number, number + windows.overlap - 1)))
+    leaders = sketch_spans(lookup(spanned, wanted.select(*span_end).distinct(), span_end, "left_semi"))
     return (
-        lookup(summaries, wanted, ["last_window", "gender", "pageid"], "inner")
+        lookup(leaders, wanted, span_end, "inner")
         .where(F.col("first_window") <= number)
         .groupBy(*ranked.columns)
         .agg(F.hll_sketch_estimate(merged_sketch()).cast("int").alias("usercount"))

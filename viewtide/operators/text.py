@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.text import ID_SEPARATOR, WORD_PATTERN, delimited_pieces, words
-from viewtide.operators.ordered import CHUNK, OrderedGroups
+from viewtide.operators.ordered import CHUNK, IS_CUT, OrderedGroups
+from viewtide.operators.windows import Strips, Windows
 
 
 def count_words(texts: DataFrame, column: str, pattern: str = WORD_PATTERN) -> DataFrame:
@@ -14,29 +15,45 @@ def count_words(texts: DataFrame, column: str, pattern: str = WORD_PATTERN) -> D
     return texts.select(F.explode(words(column, pattern)).alias("word")).groupBy("word").count()
 
 
-def join_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, separator: str = ID_SEPARATOR
+def window_lists(
+    spanned: DataFrame,
+    windows: Windows,
+    keys: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    separator: str = ID_SEPARATOR,
+    in_parts: bool = False,
 ) -> DataFrame:
-    """Per group, its number of ``rows`` and the non-null values of a column ``joined`` in order.
+    """Per window and ``keys``, the non-null values of a column ``joined`` in order, and the number of ``rows``.
 
-    A large group is sorted and joined in chunks; one task then only glues the finished parts. The
-    result is still a single string, which Spark limits to 2 GiB. ``join_in_parts`` has no limit.
+    A large group is sorted and joined in chunks, and one task only glues the finished parts. That
+    string can't exceed Spark's limit of 2 GiB; ``in_parts`` leaves it as several rows instead, to be
+    read in ``part`` order. ``spanned`` is read several times.
     """
-    parts = join_in_parts(rows, keys, order, column, separator)
-    return parts.groupBy(*keys).agg(_joined("joined", ["part"], separator), F.sum("rows").alias("rows"))
+    strips = Strips(windows)
+    groups = OrderedGroups(strips.enter(spanned), ["_strip", *keys], order)
+    entries = F.collect_list(F.when(F.isnotnull(column), F.struct(*order, "_used", column)))
+    values = F.filter("_entries", lambda entry: F.bit_get(entry["_used"], "_slot") == 1)[column]
 
+    def parts_of(chunked: DataFrame) -> DataFrame:
+        # Gathering lists before the shuffle would shrink nothing, so the rows move first.
+        chunk = ["_strip", *keys, CHUNK]
+        chunks = chunked.repartition(*chunk).groupBy(*chunk).agg(
+            F.bit_or("_used").alias("_used"),
+            F.bit_or(F.when(F.isnotnull(column), F.col("_used"))).alias("_filled"),
+            F.sort_array(entries).alias("_entries"),
+            *[F.expr(f"count({row}) AS {cell}") for cell, row in strips.spread("_used").items()],
+        )
+        joined = F.when(F.bit_get("_filled", "_slot") == 1, F.array_join(values, separator)).alias("joined")
+        rows = strips.pick("_used").alias("rows")
+        return strips.leave(chunks).select("window_start", *keys, F.col(CHUNK).alias("part"), joined, rows)
 
-def join_in_parts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, separator: str = ID_SEPARATOR
-) -> DataFrame:
-    """Like ``join_in_order``, but a large group gives several rows, to be read in ``part`` order."""
-    chunked = OrderedGroups(rows, keys, order).chunked().withColumnRenamed(CHUNK, "part")
-    return chunked.groupBy(*keys, "part").agg(_joined(column, order, separator), F.count("*").alias("rows"))
-
-
-def _joined(column: str, order: Sequence[str], separator: str):
-    values = F.sort_array(F.collect_list(F.when(F.isnotnull(column), F.struct(*order, column))))[column]
-    return F.when(F.count(column) > 0, F.array_join(values, separator)).alias("joined")
+    if in_parts:
+        return parts_of(groups.chunked())
+    whole = parts_of(groups.chunked().where(~F.col(IS_CUT))).drop("part")
+    parts = F.sort_array(F.collect_list(F.struct("part", "joined")))["joined"]
+    glued = parts_of(groups.chunked().where(IS_CUT)).groupBy("window_start", *keys)
+    return whole.union(glued.agg(F.when(F.count("joined") > 0, F.array_join(parts, separator)), F.sum("rows")))
 
 
 def count_pieces(rows: DataFrame, keys: Sequence[str], column: str, separator: str = ID_SEPARATOR) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Compare a page's traffic with its own past. Input has one row per page and window."""
+"""Compare a page's traffic with its own past."""
 
 import math
 
@@ -7,22 +7,31 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.time import add_seconds, floor_div
 from viewtide.operators.ranking import DEPTH, top_k
-from viewtide.operators.windows import Windows
+from viewtide.operators.windows import SPAN, Windows
 
 # The share of a baseline that survives from one window to the next.
 FADE = 0.9
 
 
-def audience_gains(audiences: DataFrame, earlier: DataFrame, windows: Windows, depth: int = DEPTH) -> DataFrame:
-    """The pages whose ``usercount`` grew most over the window before, as found in ``earlier``."""
-    previous = earlier.select(
-        add_seconds("window_start", windows.hop).alias("window_start"),
-        "pageid",
-        F.col("usercount").alias("previous_usercount"),
-    )
+def period_pairs(period: int, grace: int = 0) -> Windows:
+    """Windows that hold a period together with the one before it, and close when the later one does."""
+    return Windows(2 * period, period, grace)
+
+
+def audience_gains(spanned: DataFrame, pairs: Windows, depth: int = DEPTH) -> DataFrame:
+    """The pages whose ``usercount`` grew most from the first half of each of the ``period_pairs`` to the second.
+
+    Each view needs the number of its ``period``; the result's ``window_start`` is that of the second half.
+    """
+    visits = pairs.explode(spanned.select(*SPAN, "period", "pageid", "userid").distinct())
+    is_later = F.col("period") > pairs.last("window_start")
     gains = (
-        audiences.join(previous, ["window_start", "pageid"], "left")
-        .fillna({"previous_usercount": 0})
+        visits.withColumns({"is_later": is_later, "window_start": add_seconds("window_start", pairs.hop)})
+        .groupBy("window_start", "pageid")
+        .agg(
+            F.count_if("is_later").cast("int").alias("usercount"),
+            F.count_if(~F.col("is_later")).cast("int").alias("previous_usercount"),
+        )
         .withColumn("gain", F.col("usercount") - F.col("previous_usercount"))
         .where(F.col("gain") > 0)
     )
@@ -32,9 +41,9 @@ def audience_gains(audiences: DataFrame, earlier: DataFrame, windows: Windows, d
 def with_baseline(traffic: DataFrame, windows: Windows, fade: float = FADE) -> DataFrame:
     """Add each page's fading average of ``weight`` over all earlier windows, empty ones included.
 
-    The recurrence is a running sum of weights scaled by ``fade ** -window``. To keep that power
-    finite, windows are numbered within blocks so long that whatever lies two blocks back has faded
-    by a factor of 1e-100.
+    ``traffic`` has one row per page and window. The average is a running sum of weights scaled by
+    ``fade ** -window``. To keep that power finite, windows are numbered within blocks so long that
+    whatever lies two blocks back has faded by a factor of 1e-100.
     """
     length = math.ceil(math.log(1e-100, fade))
     number = windows.last("window_start")

@@ -5,70 +5,46 @@ import heapq
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.lookup import lookup
-from viewtide.operators.ordered import CHUNK, OrderedGroups, add_non_null, sum_of
+from viewtide.operators.ordered import CHUNK, OrderedGroups, add_non_null, bits_of, sum_of
+from viewtide.operators.profiles import with_profile
 from viewtide.operators.ranking import DEPTH, by_view_time, top_k
-from viewtide.operators.windows import SPAN, Windows
+from viewtide.operators.windows import SPAN, Strips, Windows
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION
 from viewtide.sources.workspace import materialize
 
 
-def running_totals(views: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    """One row per view and window, with the totals of its group up to it in arrival order.
+def running_totals(views: DataFrame, users: DataFrame, windows: Windows) -> DataFrame:
+    """One row per view and window, with the totals of its gender and page up to it in arrival order.
 
-    ``views`` must be free of copies, and is read several times.
+    A redelivered view counts once. A first scan, along each user's views of a page, finds the
+    windows in which a view brings a new user; the distinct count is then a running sum as well.
     """
-    spanned = windows.span(views)
-    flagged = spanned.join(_first_sightings(spanned, windows, keys), list(LOG_POSITION), "left")
-    updates = windows.explode(materialize(flagged.drop("ts", "userid")))
-    is_new_user = windows.last("window_start").between(F.col("new_from"), F.col("new_to")).eqNullSafe(True)
-    updates = updates.withColumn("new_user", is_new_user.cast("int")).drop("new_from", "new_to")
-    earlier = OrderedGroups(updates, ["window_start", *keys], ARRIVAL_ORDER).preceding(
-        {
-            "old_version": sum_of(F.lit(1)),
-            "old_totalviewtime": sum_of(F.col("viewtime")),
-            "old_usercount": sum_of(F.col("new_user")),
-        }
-    )
-    return earlier.select(
-        "window_start",
-        *LOG_POSITION,
-        *keys,
-        add_non_null(F.col("old_version"), F.lit(1)).alias("version"),
-        add_non_null(F.col("old_totalviewtime"), F.col("viewtime")).alias("totalviewtime"),
-        add_non_null(F.col("old_usercount"), F.col("new_user")).cast("int").alias("usercount"),
-        "old_totalviewtime",
+    strips = Strips(windows)
+    rows = strips.enter(windows.span(views).select(*SPAN, *ARRIVAL_ORDER, "userid", "pageid", "viewtime"))
+    sighted = OrderedGroups(rows, ["_strip", "userid", "pageid"], ARRIVAL_ORDER).preceding(
+        {"_seen": bits_of(F.col("_used"))}, drop_copies=True
     )
+    sighted = sighted.withColumn("_new", F.expr("if(userid IS NULL, 0, _used & ~coalesce(_seen, 0))"))
+    updates = materialize(with_profile(sighted, users).drop("userid", "_seen"))
 
-
-def _first_sightings(spanned: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    """For a view, the windows ``new_from`` to ``new_to`` in which it is its user's first in the group.
-
-    Only the first arrival of each span can be that. It loses the windows which it shares with the
-    spans, to either side, that the user reached earlier.
-    """
-    arrivals = (
-        spanned.where(F.isnotnull("userid"))
-        .groupBy("userid", *keys, *SPAN)
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
+    steps = strips.spread("viewtime")
+    steps |= {f"{mask}_{slot}": f"bit_get({mask}, {slot})" for mask in ("_used", "_new") for slot in strips.slots}
+    earlier = OrderedGroups(updates, ["_strip", "gender", "pageid"], ARRIVAL_ORDER).preceding(
+        {cell: sum_of(F.expr(step)) for cell, step in steps.items()}
     )
-    nearby = Window.partitionBy("userid", *keys).orderBy("last_window")
-    nearby = nearby.rangeBetween(-windows.overlap, windows.overlap)
-    arrivals = arrivals.withColumn("nearby", F.collect_list(F.struct("arrival", *SPAN)).over(nearby))
-
-    def earlier_spans(side: int) -> Column:
-        def on_side(other: Column) -> Column:
-            return side * (other.first_window + other.last_window - F.col(SPAN[0]) - F.col(SPAN[1])) > 0
-
-        return F.filter("nearby", lambda other: (other.arrival < F.col("arrival")) & on_side(other))
-
-    return arrivals.select(
-        *[f"arrival.{name}" for name in LOG_POSITION],
-        F.greatest("first_window", F.array_max(earlier_spans(-1)["last_window"]) + 1).alias("new_from"),
-        F.least("last_window", F.array_min(earlier_spans(1)["first_window"]) - 1).alias("new_to"),
+    return strips.leave(earlier).select(
+        "window_start",
+        *LOG_POSITION,
+        "gender",
+        "pageid",
+        add_non_null(strips.pick("_used"), F.lit(1)).alias("version"),
+        add_non_null(strips.pick("viewtime"), F.col("viewtime")).alias("totalviewtime"),
+        add_non_null(strips.pick("_new"), F.bit_get("_new", "_slot")).cast("int").alias("usercount"),
+        strips.pick("viewtime").alias("old_totalviewtime"),
     )
 
 

@@ -84,6 +84,42 @@ def narrow(spanned: DataFrame, first: Column | None = None, last: Column | None
     return spanned.where(F.col("first_window") <= F.col("last_window"))
 
 
+class Strips:
+    """Neighbouring windows handled side by side, as the numbered *slots* of one row.
+
+    With six overlapping windows a row falls into 1.4 strips on average, so that is how often it is
+    shuffled. Only finished results are spread to a row per window.
+    """
+
+    def __init__(self, windows: Windows):
+        self._windows = windows
+        self.width = 1 if windows.overlap == 1 else min(2 * windows.overlap, MAX_STRIP_WIDTH)
+        self.slots = range(self.width)
+
+    def enter(self, spanned: DataFrame) -> DataFrame:
+        """A copy of each row per ``_strip`` that its span reaches, with a bit per slot in ``_used``."""
+        if self.width == 1:
+            return spanned.withColumns({"_strip": F.col("last_window"), "_used": F.lit(1)}).drop(*SPAN)
+        strips = F.sequence(*[floor_div(F.col(bound), self.width) for bound in SPAN])
+        lowest = f"int(greatest(first_window - _strip * {self.width}, 0))"
+        highest = f"int(least(last_window - _strip * {self.width}, {self.width - 1}))"
+        used = F.expr(f"shiftleft(2, {highest}) - shiftleft(1, {lowest})")
+        return spanned.withColumn("_strip", F.explode(strips)).withColumn("_used", used).drop(*SPAN)
+
+    def leave(self, strips: DataFrame) -> DataFrame:
+        """A copy of each row per used ``_slot``, with its ``window_start``."""
+        slots = strips.withColumn("_slot", F.explode(F.lit(list(self.slots)))).where("bit_get(_used, _slot) = 1")
+        return slots.withColumn("window_start", self._windows.start(F.col("_strip") * self.width + F.col("_slot")))
+
+    def spread(self, column: str) -> dict[str, str]:
+        """A cell for every slot, by name: SQL for ``column`` in the rows that use the slot, else null."""
+        return {f"{column}_{slot}": f"if(bit_get(_used, {slot}) = 1, {column}, NULL)" for slot in self.slots}
+
+    def pick(self, column: str) -> Column:
+        """Among the cells of ``column``, that of the row's ``_slot``."""
+        return F.expr(f"CASE _slot {' '.join(f'WHEN {slot} THEN {column}_{slot}' for slot in self.slots)} END")
+
+
 def window_totals(
     spanned: DataFrame,
     windows: Windows,
@@ -96,53 +132,22 @@ def window_totals(
     ``sums`` names the values to add up. ``distinct`` is an output name and the column whose
     different non-null values are counted, exactly.
 
-    Neighbouring windows are aggregated side by side, as the columns of one *strip* row with a bit
-    for each window that has input. With six overlapping windows a row then falls into 1.4 strips
-    on average, and only the finished totals are spread to a row per window. Distinct values are
-    grouping keys of a first aggregation, not members of a set, so the audience of a hot page is
-    spread over the cluster. Both aggregations combine rows before they shuffle.
+    Those values are grouping keys of a first aggregation, not members of a set, so the audience of
+    a hot page is spread over the cluster. Both aggregations combine rows before they shuffle.
     """
-    sums = dict(sums or {})
-    width = 1 if windows.overlap == 1 else min(2 * windows.overlap, MAX_STRIP_WIDTH)
-    slots = range(width)
-    member = [F.col(distinct[1]).alias("_member")] if distinct else []
-    values = [value.alias(f"_{name}") for name, value in sums.items()]
-    strips = _to_strips(spanned.select(*keys, *SPAN, *member, *values), width)
-
-    used = F.bit_or("_used").alias("_used")
-    cells = {f"_{name}_{slot}": f"sum({_if_used(slot, f'_{name}')})" for name in sums for slot in slots}
+    strips, sums = Strips(windows), sums or {}
+    rows = strips.enter(spanned.withColumns({f"_{name}": value for name, value in sums.items()}))
+    cells = {cell: f"sum({value})" for name in sums for cell, value in strips.spread(f"_{name}").items()}
+    measures = [strips.pick(f"_{name}").alias(name) for name in sums]
     if distinct:
-        strips = strips.groupBy(*keys, "_strip", "_member").agg(used, *_named(cells))
+        name, member = distinct
+        rows = _aggregate(rows, [*keys, member], cells)
         cells = {cell: f"sum({cell})" for cell in cells}
-        cells |= {f"_{distinct[0]}_{slot}": f"int(count({_if_used(slot, '_member')}))" for slot in slots}
-    strips = strips.groupBy(*keys, "_strip").agg(used, *_named(cells))
-
-    measures = {
-        name: f"CASE _slot {' '.join(f'WHEN {slot} THEN _{name}_{slot}' for slot in slots)} END"
-        for name in [*sums, *(distinct[:1] if distinct else [])]
-    }
-    start = windows.start(F.col("_strip") * width + F.col("_slot"))
-    return (
-        strips.withColumn("_slot", F.explode(F.lit(list(slots))))
-        .where("bit_get(_used, _slot) = 1")
-        .select(start.alias("window_start"), *keys, *_named(measures))
-    )
-
-
-def _to_strips(spanned: DataFrame, width: int) -> DataFrame:
-    """A copy of each row per strip that its span reaches, with the span's bits in ``_used``."""
-    if width == 1:
-        return spanned.withColumns({"_strip": F.col("last_window"), "_used": F.lit(1)})
-    strips = F.sequence(*[floor_div(F.col(bound), width) for bound in SPAN])
-    lowest = f"int(greatest(first_window - _strip * {width}, 0))"
-    highest = f"int(least(last_window - _strip * {width}, {width - 1}))"
-    used = F.expr(f"shiftleft(2, {highest}) - shiftleft(1, {lowest})")
-    return spanned.withColumn("_strip", F.explode(strips)).withColumn("_used", used)
-
-
-def _if_used(slot: int, column: str) -> str:
-    return f"if(bit_get(_used, {slot}) = 1, {column}, NULL)"
-
-
-def _named(expressions: Mapping[str, str]) -> list[Column]:
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+        cells |= {cell: f"int(count({value}))" for cell, value in strips.spread(member).items()}
+        measures.append(strips.pick(member).alias(name))
+    return strips.leave(_aggregate(rows, keys, cells)).select("window_start", *keys, *measures)
+
+
+def _aggregate(rows: DataFrame, keys: Sequence[str], cells: Mapping[str, str]) -> DataFrame:
+    aggregates = [F.expr(f"{aggregate} AS {cell}") for cell, aggregate in {"_used": "bit_or(_used)", **cells}.items()]
+    return rows.groupBy(*keys, "_strip").agg(*aggregates)

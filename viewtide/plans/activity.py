@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import HOUR, truncate, with_utc_clocks
+from viewtide.functions.time import HOUR, MINUTE, truncate, with_utc_clocks
 from viewtide.operators.profiles import with_profile
 from viewtide.operators.ranking import DEPTH
-from viewtide.operators.trends import FADE
-from viewtide.operators.visits import VISIT_GAP
+from viewtide.operators.trends import FADE, audience_gains, period_pairs
+from viewtide.operators.visits import VISIT_GAP, identified
 from viewtide.operators.windows import HOPPING, MINUTES, Windows, window_totals
 from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS, user_genders
 from viewtide.schemas import LOG_POSITION, PAGEVIEWS
 from viewtide.sources.workspace import materialize
 from viewtide.streaming.closing import ClosingWindows
-from viewtide.streaming.keyed import publish_sessions, publish_spike_scores, publish_trending
+from viewtide.streaming.keyed import publish_sessions, publish_spike_scores
 from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.upserts import keep_frequent_pages
 
@@ -46,11 +46,19 @@ def heavy_user_alerts_stream(
 
 
 def trending_pages_stream(
-    spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = MINUTES, depth: int = DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun | None = None,
+    period: int = MINUTE,
+    grace: int = 0,
+    depth: int = DEPTH,
 ) -> DataFrame:
     """Once per minute, publish the pages whose audience grew most over the minute before."""
     run = run or StreamRun(spark)
-    return publish_trending(run.stream(data_dir, PAGEVIEWS), run, windows, depth)
+    pairs = period_pairs(period, grace)
+    views = run.stream(data_dir, PAGEVIEWS).select("ts", "userid", "pageid", pairs.last("ts").alias("period"))
+    closing = ClosingWindows(run, pairs, "trending", lambda closed: audience_gains(closed, pairs, depth))
+    return closing.consume(views, identified)
 
 
 def page_spike_scores_stream(

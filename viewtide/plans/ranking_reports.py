@@ -9,7 +9,8 @@ from viewtide.operators.ranking import DEPTH, page_totals, rank_by_view_time, ra
 from viewtide.operators.records import flatten
 from viewtide.operators.updates import rank_updates
 from viewtide.operators.windows import HOPPING, Windows
-from viewtide.plans._inputs import records_with_gender, views_with_gender
+from viewtide.plans._inputs import views_with_gender
+from viewtide.schemas import ARRIVAL_ORDER
 from viewtide.sources.tables import Outputs
 from viewtide.sources.workspace import materialize
 
@@ -44,8 +45,10 @@ def top_pages_audience_overlap(spark: SparkSession, data_dir: str, depth: int =
 
 def ranking_update_feed(spark: SparkSession, data_dir: str, period: int = MINUTE, depth: int = DEPTH) -> DataFrame:
     """Replay each minute's live leaderboard: every view that changes its own page's rank in the top."""
-    views = records_with_gender(spark, data_dir).withColumn("window_start", truncate("ts", period))
-    return with_utc_clocks(rank_updates(views.drop("ts", "userid"), ["window_start", "gender"], depth))
+    ranking = ["window_start", "gender"]
+    views = views_with_gender(spark, data_dir).withColumn("window_start", truncate("ts", period))
+    records = materialize(views.select(*ranking, *ARRIVAL_ORDER, "pageid", "viewtime").distinct())
+    return with_utc_clocks(rank_updates(records, ranking, depth))
 
 
 def regroup_ordered(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from viewtide.functions.keys import window_key
 from viewtide.functions.time import MINUTE, with_utc_clocks
 from viewtide.operators.profiles import with_profile
-from viewtide.operators.ranking import DEPTH, by_view_time, page_totals, rank_pages, top_k
-from viewtide.operators.sketches import merge_spans, rank_summaries, summarize_spans
+from viewtide.operators.ranking import DEPTH, by_view_time, page_totals, rank_by_view_time, rank_pages, top_k
+from viewtide.operators.sketches import as_unsketched, sketch_spans, with_estimated_users
 from viewtide.operators.windows import HOPPING, MINUTES, Windows
 from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS, user_genders
 from viewtide.schemas import PAGEVIEWS, USER_CHANGES
@@ -141,11 +141,12 @@ def top_pages_approx_users(
     users = materialize(user_genders(spark, data_dir))
 
     def rankings(closed: DataFrame) -> DataFrame:
-        return windows.with_end(rank_summaries(closed, windows, depth))
+        ranked = run.table("closing_rankings").replace(rank_by_view_time(closed, windows, depth))
+        return windows.with_end(with_estimated_users(ranked, closed, windows))
 
-    closing = ClosingWindows(run, windows, "top_pages", rankings, compact=merge_spans)
+    closing = ClosingWindows(run, windows, "top_pages", rankings, compact=sketch_spans)
     views = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS)
-    return closing.consume(views, lambda new: summarize_spans(windows.span(with_profile(new, users))))
+    return closing.consume(views, lambda new: as_unsketched(with_profile(new, users)))
 
 
 def top_pages_live_upsert(

@@ -7,10 +7,10 @@ from viewtide.functions.keys import window_key
 from viewtide.functions.time import HOUR, MINUTE, truncate, with_utc_clocks
 from viewtide.operators.audience import totals_cube
 from viewtide.operators.sketches import quantiles
-from viewtide.operators.text import count_pieces, join_in_order
+from viewtide.operators.text import count_pieces, window_lists
 from viewtide.operators.updates import running_totals
 from viewtide.operators.windows import HOPPING, Windows, window_totals
-from viewtide.plans._inputs import records_with_gender, views_with_gender
+from viewtide.plans._inputs import user_genders, views_with_gender
 from viewtide.schemas import ARRIVAL_ORDER, PAGEVIEWS, WINDOWED_PAGE_TOTALS
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
@@ -59,8 +59,7 @@ def format_window_key(spark: SparkSession, data_dir: str, windows: Windows = HOP
 def windowed_collect(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """Who viewed each page, per gender and window, as one pipe-delimited string in arrival order."""
     views = materialize(views_with_gender(spark, data_dir).select(*PAGE, *ARRIVAL_ORDER, "ts", "userid"))
-    in_windows = windows.explode(windows.span(views)).drop("ts")
-    lists = join_in_order(in_windows, ["window_start", *PAGE], ARRIVAL_ORDER, "userid")
+    lists = window_lists(windows.span(views), windows, PAGE, ARRIVAL_ORDER, "userid")
     return with_utc_clocks(windows.with_end(lists.withColumnsRenamed({"joined": "userids", "rows": "views"})))
 
 
@@ -76,7 +75,8 @@ def delimited_distinct_count(spark: SparkSession, data_dir: str, period: int = M
 
 def table_to_changelog(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """Every successive value of each page's windowed totals, with the total that it replaces."""
-    return with_utc_clocks(running_totals(records_with_gender(spark, data_dir), windows, PAGE))
+    views = read_dataset(spark, data_dir, PAGEVIEWS)
+    return with_utc_clocks(running_totals(views, user_genders(spark, data_dir), windows))
 
 
 def page_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from viewtide.sources import files
 
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Everything that is stored of a dataset."""
-    return spark.read.schema(dataset.schema).parquet(_checked_path(spark, data_dir, dataset))
+    path = _checked_path(spark, data_dir, dataset)
+    return spark.read.schema(dataset.schema).parquet(path).select(*dataset.schema.names)
 
 
 def stream_dataset(
@@ -27,7 +28,7 @@ def stream_dataset(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file else path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file else path).select(*dataset.schema.names)
 
 
 def dataset_path(data_dir: str, dataset: Dataset) -> str:

@@ -13,10 +13,9 @@ from viewtide.functions.time import add_seconds, with_utc_clocks
 from viewtide.operators.changelog import latest_by_key
 from viewtide.operators.lateness import kept_and_dropped, with_stream_time
 from viewtide.operators.lookup import lookup
-from viewtide.operators.ranking import DEPTH
 from viewtide.operators.throttle import throttle
-from viewtide.operators.trends import FADE, audience_gains, with_baseline
-from viewtide.operators.visits import VISIT_GAP, as_session_pages, identified, merge_sessions, summarize_sessions
+from viewtide.operators.trends import FADE, with_baseline
+from viewtide.operators.visits import VISIT_GAP, as_session_pages, merge_sessions, summarize_sessions
 from viewtide.operators.windows import Windows
 from viewtide.sources.tables import KeyedTable
 from viewtide.streaming.closing import StreamClock
@@ -90,20 +89,6 @@ def publish_spike_scores(views: DataFrame, run: StreamRun, windows: Windows, fad
     return scores.read()
 
 
-def publish_trending(views: DataFrame, run: StreamRun, windows: Windows, depth: int = DEPTH) -> DataFrame:
-    """Publish, as each window closes, the pages whose audience grew most over the window before."""
-    recent, trending = run.table("recent_audiences"), run.table("trending")
-
-    def step(visits: DataFrame, batch_id: int) -> None:
-        audiences = identified(visits).groupBy("window_start", "pageid")
-        audiences = recent.replace(audiences.agg(F.count("*").cast("int").alias("usercount")), batch_id)
-        gains = audience_gains(audiences, recent.union(audiences, before=batch_id), windows, depth)
-        trending.append(with_utc_clocks(gains), batch_id)
-
-    run.each_result(closed_windows(views, windows, ["pageid", "userid"], F.count("*")), step, "append")
-    return trending.read()
-
-
 def keep_lateness_totals(views: DataFrame, run: StreamRun, windows: Windows) -> DataFrame:
     """Total what each window keeps and drops when every log partition has a clock of its own.
 

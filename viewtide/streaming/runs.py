@@ -79,12 +79,19 @@ class StreamRun:
         """Deliver a stored log part by part; each part ends with the rows at its cut."""
         if files.matching(self.spark, f"{self.folder}/checkpoint"):
             raise ValueError(f"{self.folder} has already been run; start a replay fresh")
-        inbox = scratch_folder(self.spark)
+        scratch = scratch_folder(self.spark)
+        pending, inbox = f"{scratch}/pending", dataset_path(scratch, dataset)
         delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-        for number in range(len(cuts) + 1):
-            if not self._stopping.is_set():
-                log.where(delivery == number).write.mode("append").parquet(dataset_path(inbox, dataset))
-                yield self.stream(inbox, dataset)
+        log.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending)
+        files.make_folder(self.spark, inbox)
+        for part in (f"delivery={number}" for number in range(len(cuts) + 1)):
+            if files.matching(self.spark, f"{pending}/{part}"):
+                files.move(self.spark, f"{pending}/{part}", f"{inbox}/{part}")
+            else:
+                log.where(F.lit(False)).write.parquet(f"{inbox}/{part}")
+            yield self.stream(scratch, dataset)
+            if self._stopping.is_set():
+                return
 
     def to_files(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Append a stream to a Parquet folder exactly once, and return what the folder holds."""

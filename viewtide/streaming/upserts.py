@@ -93,7 +93,8 @@ def keep_ranked_views(views: DataFrame, run: StreamRun, windows: Windows, depth:
 
     def step(batch: DataFrame, batch_id: int) -> None:
         stored.append(batch, batch_id)
-        touched = run.table("touched").replace(touched_windows(batch, windows, ["gender"]), batch_id)
+        touched = touched_windows(stored.read_version(batch_id), windows, ["gender"])
+        touched = run.table("touched").replace(touched, batch_id)
         replace_rankings(rankings, touched, rerank(stored.read(), touched, windows, depth), batch_id)
 
     run.each_batch(windows.span(views).select(*SPAN, "gender", "pageid", "userid", "viewtime"), step)
