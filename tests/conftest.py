@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward_logs import write_awkward_logs
 from viewtide import build_session
+from viewtide.operators.lookup import DRAWN_ROWS_SETTING
 from viewtide.operators.ordered import CHUNK_ROWS_SETTING
 from viewtide.session import session_settings
 
@@ -51,6 +52,7 @@ def as_if_large(spark):
     """Take the paths meant for large inputs, in a time zone whose clocks change during the awkward logs."""
     settings = {
         CHUNK_ROWS_SETTING: "6",
+        DRAWN_ROWS_SETTING: "100",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
         "spark.sql.session.timeZone": "Europe/London",

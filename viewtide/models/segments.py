@@ -46,8 +46,8 @@ def fit_segments(vectors: DataFrame, centres: Table, count: int, tolerance: floa
 def _seeds(vectors: DataFrame, count: int) -> DataFrame:
     """Start each segment at one of the pages that weigh most."""
     pages = vectors.groupBy("pageid").agg(_exact_sum(F.pow("weight", 2) / 2**32).alias("mass"))
-    heaviest = [row.pageid for row in pages.orderBy(F.desc("mass"), "pageid").take(count)]
-    rows = [(page, *[float(page == other) for other in heaviest], *[0.0] * (count - len(heaviest))) for page in heaviest]
+    heaviest = pages.orderBy(F.desc("mass"), "pageid").take(count)
+    rows = [(page.pageid, *[float(segment == own) for segment in range(count)]) for own, page in enumerate(heaviest)]
     schema = ", ".join(["pageid STRING", *[f"centre_{segment} DOUBLE" for segment in range(count)]])
     return vectors.sparkSession.createDataFrame(rows, schema)
 

@@ -1,10 +1,15 @@
-"""The equi-join that the other operators share."""
+"""The equi-join that the other operators share, and salting for its hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys are recognized among this many rows drawn at random. An input no larger has none that matter.
+DRAWN_ROWS_SETTING, DEFAULT_DRAWN_ROWS = "spark.viewtide.hotKeyDraws", 100_000
+# A hot key holds at least this share of the drawn rows, so there are about a thousand at most.
+MIN_HOT_SHARE = 0.001
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``, where null is a key like any other.
@@ -17,3 +22,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_table_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str, source: DataFrame | None = None) -> DataFrame:
+    """A left ``lookup`` that spreads the rows of each hot key over all partitions, by the column ``salt``.
+
+    Only the table's rows for those few keys are copied. Finding them takes extra scans, which can
+    go over a cheaper ``source`` with the same keys, and are saved if Spark will broadcast the table.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [] if _will_be_broadcast(table) else _hot_hashes(rows if source is None else source, key, partitions)
+    if not hot:
+        return lookup(rows, table, [key])
+    salts = F.when(F.xxhash64(key).isin(hot), 4 * partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(salt), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [key, "_salt"]).drop("_salt")
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _hot_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
+    """The hashes of the keys that would add at least a quarter to the load of their partition."""
+    size, draws = rows.count(), int(rows.sparkSession.conf.get(DRAWN_ROWS_SETTING, str(DEFAULT_DRAWN_ROWS)))
+    if size <= draws:
+        return []
+    counts = rows.select(F.xxhash64(key).alias("hash")).sample(draws / size, seed=0).groupBy("hash").count()
+    hot = counts.where(F.col("count") >= draws * max(0.25 / partitions, MIN_HOT_SHARE))
+    return hot.toArrow()["hash"].to_pylist()

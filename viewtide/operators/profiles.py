@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.changelog import DELETED, latest_by_key, project_values, to_table
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.operators.ordered import OrderedGroups, last_of
 
 
@@ -16,9 +16,17 @@ def current_profiles(changes: DataFrame, fields: Sequence[str] = ("gender",)) ->
     return to_table(narrowed, ["userid"], ["log_offset"]).drop("log_offset")
 
 
-def with_profile(views: DataFrame, users: DataFrame) -> DataFrame:
-    """Left-join a table or stream of views to one row per user. A null userid matches nobody."""
-    return lookup(views, users.where(F.isnotnull("userid")), ["userid"])
+def with_profile(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Left-join a table or stream to one row per user. A null userid matches nobody."""
+    return lookup(rows, users.where(F.isnotnull("userid")), ["userid"])
+
+
+def enrich_views(views: DataFrame, users: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """``with_profile`` for stored views or a micro-batch, with very active and anonymous users salted.
+
+    If ``views`` is costly to compute, pass the ``log`` that it comes from.
+    """
+    return salted_lookup(views, users.where(F.isnotnull("userid")), "userid", "ts", log)
 
 
 def with_profile_at_view(views: DataFrame, changes: DataFrame, fields: Sequence[str] = ("gender",)) -> DataFrame:

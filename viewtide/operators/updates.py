@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.lookup import lookup
 from viewtide.operators.ordered import CHUNK, OrderedGroups, add_non_null, bits_of, sum_of
-from viewtide.operators.profiles import with_profile
+from viewtide.operators.profiles import enrich_views
 from viewtide.operators.ranking import DEPTH, by_view_time, top_k
 from viewtide.operators.windows import SPAN, Strips, Windows
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION
@@ -24,12 +24,12 @@ def running_totals(views: DataFrame, users: DataFrame, windows: Windows) -> Data
     windows in which a view brings a new user; the distinct count is then a running sum as well.
     """
     strips = Strips(windows)
-    rows = strips.enter(windows.span(views).select(*SPAN, *ARRIVAL_ORDER, "userid", "pageid", "viewtime"))
+    rows = strips.enter(windows.span(views).select(*SPAN, *ARRIVAL_ORDER, "ts", "userid", "pageid", "viewtime"))
     sighted = OrderedGroups(rows, ["_strip", "userid", "pageid"], ARRIVAL_ORDER).preceding(
         {"_seen": bits_of(F.col("_used"))}, drop_copies=True
     )
     sighted = sighted.withColumn("_new", F.expr("if(userid IS NULL, 0, _used & ~coalesce(_seen, 0))"))
-    updates = materialize(with_profile(sighted, users).drop("userid", "_seen"))
+    updates = materialize(enrich_views(sighted, users, log=views).drop("ts", "userid", "_seen"))
 
     steps = strips.spread("viewtime")
     steps |= {f"{mask}_{slot}": f"bit_get({mask}, {slot})" for mask in ("_used", "_new") for slot in strips.slots}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.operators.profiles import current_profiles, with_profile
+from viewtide.operators.profiles import current_profiles, enrich_views
 from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 
@@ -18,4 +18,4 @@ def user_genders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def views_with_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored view with its user's current ``gender``, or null."""
-    return with_profile(read_dataset(spark, data_dir, PAGEVIEWS), user_genders(spark, data_dir))
+    return enrich_views(read_dataset(spark, data_dir, PAGEVIEWS), user_genders(spark, data_dir))

@@ -47,7 +47,8 @@ def reach_summary_rollup(spark: SparkSession, data_dir: str, output_dir: str | N
         .groupBy(truncate("ts", HOUR).alias("hour_start"), "gender", "pageid")
         .agg(F.count("*").alias("views"), audience_sketch().alias("audience"))
     )
-    return roll_up_reach(Outputs(spark, output_dir).publish("audience_summaries", summaries))
+    outputs = Outputs(spark, output_dir)
+    return outputs.publish("reach", roll_up_reach(outputs.publish("audience_summaries", summaries)))
 
 
 def similar_audience_pages(

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import HOUR, truncate, with_utc_clocks
+from viewtide.functions.time import DAY, HOUR, truncate, with_utc_clocks
 from viewtide.operators.changelog import DELETED
 from viewtide.operators.profiles import current_profiles, with_profile, with_profile_at_view
 from viewtide.operators.records import rekey_by_fields, split_by_schema, to_schema
 from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
 from viewtide.schemas import ENRICHED_VIEW, LOG_POSITION, PAGEVIEWS, USER_CHANGES
-from viewtide.sources.avro_files import AvroTable
+from viewtide.sources.avro_files import AVRO_FORMAT, AvroTable, avro_options
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
 from viewtide.sources.workspace import materialize
+from viewtide.streaming.joins import each_batch_with_profile_at_view
 from viewtide.streaming.runs import StreamRun
 
 
@@ -44,6 +45,14 @@ def avro_records(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return AvroTable(spark, outputs.path("enriched_views"), "EnrichedView", ENRICHED_VIEW).replace(valid)
 
 
+def avro_records_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Export the enriched view stream as Avro files, under a record that allows nulls so that no view is lost."""
+    run = run or StreamRun(spark)
+    schema = ENRICHED_VIEW.toNullable()
+    views = to_schema(_enriched_stream(spark, data_dir, run), schema)
+    return run.to_files(views, "enriched_views", file_format=AVRO_FORMAT, **avro_options("EnrichedView", schema))
+
+
 def project_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that fit the strict enriched record, with just its fields."""
     valid, _ = split_by_schema(views_with_gender(spark, data_dir), ENRICHED_VIEW)
@@ -62,6 +71,24 @@ def stream_table_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_utc_clocks(with_profile_at_view(views, read_dataset(spark, data_dir, USER_CHANGES)).drop(DELETED))
 
 
+def stream_table_asof_join_stream(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, horizon: int = 7 * DAY
+) -> DataFrame:
+    """Give every streamed view the gender of its moment, with profile changes as a second stream.
+
+    Superseded profiles are kept for ``horizon`` seconds, for views that come late.
+    """
+    run = run or StreamRun(spark)
+    sink = run.table("enriched_views")
+
+    def publish(enriched: DataFrame, batch_id: int) -> None:
+        sink.append(with_utc_clocks(enriched), batch_id)
+
+    views = run.stream(data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)
+    each_batch_with_profile_at_view(views, run.stream(data_dir, USER_CHANGES), run, horizon, publish)
+    return sink.read()
+
+
 def gender_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much viewing moves between genders when a backfill uses today's profiles, not those of the time."""
     changes = read_dataset(spark, data_dir, USER_CHANGES)

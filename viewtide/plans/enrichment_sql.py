@@ -18,6 +18,8 @@ PROJECT_TO_SCHEMA = f"""
 
 AVRO_RECORDS = PROJECT_TO_SCHEMA
 
+AVRO_RECORDS_STREAM = f"SELECT userid, pageid, viewtime, gender FROM ({VIEWS_WITH_GENDER})"
+
 REKEY_COMPOSITE = f"""
     SELECT to_json([gender, pageid])::VARCHAR AS msg_key, ts, userid, pageid, viewtime, gender
     FROM ({VIEWS_WITH_GENDER})
@@ -25,6 +27,8 @@ REKEY_COMPOSITE = f"""
 
 STREAM_TABLE_ASOF_JOIN = f"SELECT * EXCLUDE (arrived_at, msg_key, is_delete) FROM ({VIEWS_WITH_GENDER_AT_VIEW})"
 
+STREAM_TABLE_ASOF_JOIN_STREAM = STREAM_TABLE_ASOF_JOIN
+
 GENDER_ATTRIBUTION_DRIFT = f"""
     SELECT v.gender AS gender_then, c.profile.gender AS gender_now, count(*) AS views, {VIEW_TIME},
         count(DISTINCT userid) AS usercount

@@ -46,8 +46,9 @@ def audience_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 8
 ) -> DataFrame:
     """Learn audience segments from what users watch, as another grouping for the page rankings."""
+    outputs = Outputs(spark, output_dir)
     vectors = materialize(user_vectors(read_dataset(spark, data_dir, PAGEVIEWS)))
-    return fit_segments(vectors, Outputs(spark, output_dir).table("segment_centres"), segments)
+    return outputs.publish("segments", fit_segments(vectors, outputs.table("segment_centres"), segments))
 
 
 def page_recommendations(
@@ -82,4 +83,4 @@ def page_traffic_forecast(
     errors = [F.sum((F.col(guess) - F.col("views")) ** 2).alias(name) for name, guess in guesses.items()]
     outputs.publish("report", tested.agg(*errors))
     window_start = utc_clock(period_start(F.col("minute"), MINUTE)).alias("window_start")
-    return tested.select(window_start, "pageid", "previous_views", "views", "predicted")
+    return outputs.publish("forecasts", tested.select(window_start, "pageid", "previous_views", "views", "predicted"))

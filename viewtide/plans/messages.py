@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.keys import window_key
 from viewtide.functions.time import MINUTE, with_utc_clocks
 from viewtide.operators.changelog import to_table
-from viewtide.operators.profiles import with_profile
+from viewtide.operators.profiles import enrich_views
 from viewtide.operators.ranking import DEPTH, rank_pages
 from viewtide.operators.records import split_by_schema
 from viewtide.operators.windows import HOPPING, Windows
@@ -36,7 +36,7 @@ from viewtide.sources.wire import (
 )
 from viewtide.sources.workspace import materialize
 from viewtide.streaming.closing import HeldRankings
-from viewtide.streaming.joins import each_enriched_batch
+from viewtide.streaming.joins import each_decoded_batch
 from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.watermarked import first_seen
 
@@ -93,7 +93,7 @@ def top_pages_wire_to_wire(
     decoded = materialize(codec.decode(read_dataset(spark, data_dir, WIRE_MESSAGES), MESSAGE_FIELDS))
     outputs.publish("dead_letters", dead_letters(decoded))
     users = to_table(decoded_user_changes(decoded), ["userid"], LOG_POSITION).select("userid", "gender")
-    views, skipped = split_by_schema(with_profile(decoded_views(decoded), users), ENRICHED_VIEW)
+    views, skipped = split_by_schema(enrich_views(decoded_views(decoded), users), ENRICHED_VIEW)
     outputs.publish("quarantine", skipped)
     return outputs.publish("top_pages", _encoded(rank_pages(windows.span(views), windows, depth), windows, codec))
 
@@ -132,7 +132,7 @@ def top_pages_live_topics(
     else:
         streams = run.feed(data_dir, WIRE_MESSAGES, "ts")
     for messages in streams:
-        each_enriched_batch(messages, run, codec, publish)
+        each_decoded_batch(messages, run, codec, publish)
     return sink.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.keys import window_key
 from viewtide.functions.time import MINUTE, with_utc_clocks
-from viewtide.operators.profiles import with_profile
+from viewtide.operators.profiles import enrich_views, with_profile
 from viewtide.operators.ranking import DEPTH, by_view_time, page_totals, rank_by_view_time, rank_pages, top_k
 from viewtide.operators.sketches import as_unsketched, sketch_spans, with_estimated_users
 from viewtide.operators.windows import HOPPING, MINUTES, Windows
@@ -14,10 +14,10 @@ from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.workspace import materialize
 from viewtide.streaming.closing import ClosingWindows, HeldRankings
-from viewtide.streaming.joins import consume_with_profile_at_view
+from viewtide.streaming.joins import each_batch_with_profile_at_view
 from viewtide.streaming.runs import StreamRun
-from viewtide.streaming.upserts import keep_ranked_views
-from viewtide.streaming.watermarked import closed_windows
+from viewtide.streaming.upserts import keep_ranked_views, keep_results
+from viewtide.streaming.watermarked import windowed
 
 
 def top_pages_stream(
@@ -34,7 +34,7 @@ def top_pages_stream(
         return _keyed(rank_pages(closed, windows, depth), windows, "gender")
 
     views = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS)
-    return ClosingWindows(run, windows, "top_pages", messages).consume(views, lambda new: with_profile(new, users))
+    return ClosingWindows(run, windows, "top_pages", messages).consume(views, lambda new: enrich_views(new, users))
 
 
 def emit_on_window_close(
@@ -48,7 +48,21 @@ def emit_on_window_close(
         return _keyed(page_totals(closed, windows), windows, "gender", "pageid")
 
     views = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS)
-    return ClosingWindows(run, windows, "page_totals", messages).consume(views, lambda new: with_profile(new, users))
+    return ClosingWindows(run, windows, "page_totals", messages).consume(views, lambda new: enrich_views(new, users))
+
+
+def page_viewtime_updates_stream(
+    spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING
+) -> DataFrame:
+    """Publish each page's view time in a window whenever it changes, without waiting for the window to close.
+
+    Returns the last published value of every window and page.
+    """
+    run = run or StreamRun(spark)
+    views = run.stream(data_dir, PAGEVIEWS)
+    totals = windowed(views, windows, ["pageid"], F.sum("viewtime").alias("totalviewtime"))
+    updates = with_utc_clocks(windows.with_end(totals))
+    return keep_results(updates, run, "page_viewtimes", ["window_start", "pageid"]).read()
 
 
 def top_pages_per_period(
@@ -71,7 +85,7 @@ def top_pages_per_period(
         sink.append(with_utc_clocks(_keyed(rankings, windows, "gender")), batch_id)
 
     views = run.stream(data_dir, PAGEVIEWS)
-    audience = closed_windows(views, windows, ["pageid", "userid"], F.sum("viewtime").alias("viewtime"))
+    audience = windowed(views, windows, ["pageid", "userid"], F.sum("viewtime").alias("viewtime"))
     run.each_result(audience, publish, "append")
     return sink.read()
 
@@ -94,7 +108,7 @@ def top_pages_stream_restart(
             return windows.with_end(rank_pages(closed, windows, depth)).withColumn("run_number", F.lit(number))
 
         closing = ClosingWindows(run, windows, "top_pages", rankings)
-        closing.consume(views.select(*VIEW_COLUMNS), lambda new: with_profile(new, users))
+        closing.consume(views.select(*VIEW_COLUMNS), lambda new: enrich_views(new, users))
 
     for number, views in enumerate(run.replay(log, PAGEVIEWS, arrival, [halfway]), start=1):
         run_once(views, number)
@@ -109,7 +123,9 @@ def top_pages_two_streams(
     closing = ClosingWindows(
         run, windows, "top_pages", lambda closed: windows.with_end(rank_pages(closed, windows, depth))
     )
-    return consume_with_profile_at_view(run.stream(data_dir, PAGEVIEWS), run.stream(data_dir, USER_CHANGES), closing)
+    views, changes = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS), run.stream(data_dir, USER_CHANGES)
+    each_batch_with_profile_at_view(views, changes, run, windows.size + windows.grace, closing.advance)
+    return closing.sink.read()
 
 
 def top_pages_throttled(
@@ -126,7 +142,7 @@ def top_pages_throttled(
     held = HeldRankings(run, windows, limit, depth)
 
     def publish(views: DataFrame, batch_id: int) -> None:
-        released = held.advance(with_profile(views, users), batch_id)
+        released = held.advance(enrich_views(views, users), batch_id)
         sink.append(with_utc_clocks(_keyed(released, windows, "gender")), batch_id)
 
     run.each_batch(run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS), publish)
@@ -146,7 +162,7 @@ def top_pages_approx_users(
 
     closing = ClosingWindows(run, windows, "top_pages", rankings, compact=sketch_spans)
     views = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS)
-    return closing.consume(views, lambda new: as_unsketched(with_profile(new, users)))
+    return closing.consume(views, lambda new: as_unsketched(enrich_views(new, users)))
 
 
 def top_pages_live_upsert(

@@ -2,6 +2,7 @@
 
 from viewtide.plans._sql import (
     LAST_VIEW_TIME,
+    VIEW_TIME,
     VIEWS_WITH_GENDER,
     VIEWS_WITH_GENDER_AT_VIEW,
     WINDOWED_VIEWS,
@@ -19,6 +20,10 @@ EMIT_ON_WINDOW_CLOSE = keyed(
     closed(page_totals(WINDOWED_VIEWS)), "coalesce(gender, 'null') || coalesce(pageid, 'null')"
 )
 
+PAGE_VIEWTIME_UPDATES_STREAM = f"""
+    SELECT window_start, window_end, pageid, {VIEW_TIME} FROM ({in_windows("FROM pageviews")}) GROUP BY ALL
+"""
+
 TOP_PAGES_PER_PERIOD = keyed(closed(top_ten(page_totals(in_windows(VIEWS_WITH_GENDER, 60, 60)))))
 
 TOP_PAGES_STREAM_RESTART = f"""

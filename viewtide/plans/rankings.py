@@ -7,7 +7,7 @@ from viewtide.functions.time import DAY, HOUR, MINUTE, add_seconds, instant, tru
 from viewtide.operators.changelog import differences
 from viewtide.operators.lateness import span_on_time, windows_missed, with_stream_time
 from viewtide.operators.lookup import lookup
-from viewtide.operators.profiles import current_profiles, with_profile, with_profile_at_view
+from viewtide.operators.profiles import current_profiles, enrich_views, with_profile_at_view
 from viewtide.operators.ranking import DEPTH, by_view_time, page_totals, rank_pages, rerank, top_k, touched_windows
 from viewtide.operators.windows import HOPPING, Windows, narrow
 from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
@@ -56,7 +56,8 @@ def top_pages_late_corrections(
     Only rankings that missed a view are computed, once without the late views and once with them.
     """
     views = read_dataset(spark, data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)
-    timed = materialize(with_profile(with_stream_time(views).drop(*LOG_POSITION), user_genders(spark, data_dir)))
+    timed = with_stream_time(views).drop(*LOG_POSITION)
+    timed = materialize(enrich_views(timed, user_genders(spark, data_dir), log=views))
     late = windows.span(timed.where(windows_missed(windows) > 0))
     missed = narrow(late, last=windows.first_open("stream_time") - 1)
     affected = materialize(touched_windows(missed, windows, ["gender"]))
@@ -80,15 +81,15 @@ def top_pages_incremental_refresh(
     lies in are ranked again; the result marks their rows as ``refreshed``.
     """
     table = KeyedTable(Outputs(spark, output_dir).table("rankings"), RANK_KEY)
-    views = windows.span(read_dataset(spark, data_dir, PAGEVIEWS))
-    users = materialize(user_genders(spark, data_dir))
-    last_arrival = instant(views.agg(F.max(F.unix_micros("arrived_at"))).first()[0])
+    log = read_dataset(spark, data_dir, PAGEVIEWS)
+    views = windows.span(enrich_views(log, materialize(user_genders(spark, data_dir))))
+    last_arrival = instant(log.agg(F.max(F.unix_micros("arrived_at"))).first()[0])
     is_new = F.col("arrived_at") > add_seconds(last_arrival, -lookback)
     if not table.exists():
-        table.upsert(rank_pages(with_profile(views.where(~is_new), users), windows, depth))
+        table.upsert(rank_pages(views.where(~is_new), windows, depth))
 
     touched = materialize(touched_windows(views.where(is_new), windows))
-    replace_rankings(table, touched, rerank(with_profile(views, users), touched, windows, depth))
+    replace_rankings(table, touched, rerank(views, touched, windows, depth))
     flagged = lookup(table.read(), touched.withColumn("refreshed", F.lit(True)), ["window_start"])
     return with_utc_clocks(windows.with_end(flagged.fillna({"refreshed": False})))
 
@@ -120,7 +121,7 @@ def top_pages_daily_events(
         )
     )
     users = read_dataset(spark, data_dir, CUSTOMERS).toDF("userid", "gender")
-    return with_utc_clocks(windows.with_end(rank_pages(windows.span(with_profile(views, users)), windows, depth)))
+    return with_utc_clocks(windows.with_end(rank_pages(windows.span(enrich_views(views, users)), windows, depth)))
 
 
 def top_pages_by_reach(
@@ -128,7 +129,7 @@ def top_pages_by_reach(
 ) -> DataFrame:
     """Each region's pages with the most distinct users in every window; view time breaks ties."""
     regions = current_profiles(read_dataset(spark, data_dir, USER_CHANGES), ["regionid"])
-    views = windows.span(with_profile(read_dataset(spark, data_dir, PAGEVIEWS), regions))
+    views = windows.span(enrich_views(read_dataset(spark, data_dir, PAGEVIEWS), regions))
     totals = page_totals(views, windows, "regionid")
     totals = totals.select("window_start", "regionid", "pageid", "usercount", "totalviewtime")
     rankings = top_k(totals, ["window_start", "regionid"], [F.desc("usercount"), *by_view_time()], depth)

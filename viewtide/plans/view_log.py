@@ -78,7 +78,8 @@ def erase_deleted_users(spark: SparkSession, data_dir: str, output_dir: str | No
 
     The archive is first filled from the view log if it doesn't exist yet.
     """
-    archive = HourlyArchive(spark, Outputs(spark, output_dir).path("archive"))
+    outputs = Outputs(spark, output_dir)
+    archive = HourlyArchive(spark, outputs.path("archive"))
     if not archive.exists():
         archive.store(read_dataset(spark, data_dir, PAGEVIEWS))
     changes = project_values(read_dataset(spark, data_dir, USER_CHANGES).drop("ts"), [])
@@ -86,4 +87,4 @@ def erase_deleted_users(spark: SparkSession, data_dir: str, output_dir: str | No
     kept = archive.read().groupBy(ARCHIVE_HOUR).agg(F.count("*").alias("kept_views"))
     hour_start = utc_clock(period_start(F.col(ARCHIVE_HOUR), HOUR)).alias("hour_start")
     report = kept.join(erased, ARCHIVE_HOUR, "full").fillna(0)
-    return report.select(hour_start, "kept_views", "erased_views", "erased_users")
+    return outputs.publish("report", report.select(hour_start, "kept_views", "erased_views", "erased_users"))

@@ -32,6 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no explicit value."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

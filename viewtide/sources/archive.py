@@ -1,5 +1,6 @@
 """An archive of views that is divided by hour, so that hours can be rewritten one by one."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from viewtide.sources.workspace import materialize
 
 ARCHIVE_HOUR = "epoch_hour"
 
+logger = logging.getLogger(__name__)
+
 
 class HourlyArchive(Table):
     """A table with a folder per hour of ``ts``. A write can name the hours that it takes over."""
@@ -26,7 +29,7 @@ class HourlyArchive(Table):
         """Remove all views of ``users``, and count the ``erased_views`` and ``erased_users`` per hour.
 
         Only hours that hold such views are rewritten. Their old files are removed if this object
-        wrote them; ``purge`` names those that an earlier run left.
+        wrote them; those that an earlier run left are logged, and ``purge`` names them.
         """
         views = self.read()
         erased = materialize(
@@ -38,7 +41,8 @@ class HourlyArchive(Table):
         if hours:
             kept = lookup(views.where(F.col(ARCHIVE_HOUR).isin(hours)), users, ["userid"], "left_anti")
             self._commit(kept, None, replaces=False, notes={"takes_over": hours})
-            self.purge()
+            for folder in self.purge():
+                logger.warning("%s is outdated and may hold erased views; remove it", folder)
         return erased
 
     def purge(self) -> list[str]:

@@ -13,13 +13,18 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 AVRO_TYPES = {"string": "string", "long": "long", "integer": "int"}
 
 
-def avro_schema(name: str, schema: StructType) -> str:
-    """A flat Spark schema as an Avro record, in which only nullable fields allow null."""
+def avro_options(name: str, schema: StructType) -> dict[str, str]:
+    """Options for reading or writing a flat schema as an Avro record; only nullable fields allow null."""
     fields = []
     for field in schema:
         kind = AVRO_TYPES[field.dataType.typeName()]
         fields.append({"name": field.name, "type": ["null", kind] if field.nullable else kind})
-    return json.dumps({"type": "record", "name": name, "namespace": "viewtide", "fields": fields})
+    return {"avroSchema": json.dumps({"type": "record", "name": name, "namespace": "viewtide", "fields": fields})}
+
+
+def stream_avro(spark: SparkSession, path: str, record_name: str, schema: StructType) -> DataFrame:
+    """The Avro files of a folder as a stream, read under a record schema."""
+    return spark.readStream.format(AVRO_FORMAT).schema(schema).options(**avro_options(record_name, schema)).load(path)
 
 
 class AvroTable(Table):
@@ -28,7 +33,7 @@ class AvroTable(Table):
     def __init__(self, spark: SparkSession, path: str, record_name: str, schema: StructType):
         super().__init__(spark, path)
         self._schema = schema
-        self._options = {"avroSchema": avro_schema(record_name, schema)}
+        self._options = avro_options(record_name, schema)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         to_schema(rows, self._schema).write.format(AVRO_FORMAT).options(**self._options).mode("append").save(folder)

@@ -21,6 +21,10 @@ from viewtide.streaming.runs import StreamRun
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class StreamClock(NamedTuple):
     """The greatest event time, in microseconds, before and after a micro-batch; None before any."""
 
@@ -50,36 +54,28 @@ class ClosingWindows:
     released; ``compact`` can shrink those that are carried on.
     """
 
-    def __init__(
-        self, run: StreamRun, windows: Windows, sink: str, report: Transform, compact: Transform = lambda rows: rows
-    ):
-        self.run, self.windows, self.sink = run, windows, run.table(sink)
-        self._open_rows, self._report, self._compact = run.table("open_windows"), report, compact
+    def __init__(self, run: StreamRun, windows: Windows, sink: str, report: Transform, compact: Transform = _unchanged):
+        self.sink = run.table(sink)
+        self._run, self._windows, self._report, self._compact = run, windows, report, compact
 
-    def consume(self, stream: DataFrame, prepare: Transform) -> DataFrame:
-        """Run a stream and return the sink.
-
-        ``prepare`` turns a micro-batch into the rows to hold. Every row of the stream moves the
-        clock, whether or not it is kept.
-        """
-
-        def step(batch: DataFrame, batch_id: int) -> None:
-            self.advance(prepare(batch), self.clock(batch, batch_id), batch_id)
-
-        self.run.each_batch(stream, step)
+    def consume(self, stream: DataFrame, prepare: Transform = _unchanged) -> DataFrame:
+        """Run a stream and return the sink."""
+        self._run.each_batch(stream, lambda batch, batch_id: self.advance(batch, batch_id, prepare))
         return self.sink.read()
 
-    def clock(self, batch: DataFrame, batch_id: int) -> StreamClock:
-        return StreamClock.advance(self._open_rows, batch, batch_id)
+    def advance(self, batch: DataFrame, batch_id: int, prepare: Transform = _unchanged) -> None:
+        """Take in a micro-batch and publish the windows that it closes.
 
-    def advance(self, rows: DataFrame, clock: StreamClock, batch_id: int) -> None:
-        """Take in a micro-batch's rows by their ``ts``, and publish the windows that it closes."""
-        windows = self.windows
-        arrived = narrow(windows.span(rows), first=windows.first_open(clock.before)).drop("ts")
-        held = self._open_rows.union(arrived, before=batch_id)
+        ``prepare`` turns the batch into the rows to hold, each with its ``ts``. Every row of the batch
+        moves the clock, whether or not it is kept.
+        """
+        windows, open_rows = self._windows, self._run.table("open_windows")
+        clock = StreamClock.advance(open_rows, batch, batch_id)
+        arrived = narrow(windows.span(prepare(batch)), first=windows.first_open(clock.before)).drop("ts")
+        held = open_rows.union(arrived, before=batch_id)
         first_open = windows.first_open(clock.now)
         self.sink.append(with_utc_clocks(self._report(narrow(held, last=first_open - 1))), batch_id)
-        self._open_rows.replace(self._compact(narrow(held, first=first_open)), batch_id, clock=clock.current)
+        open_rows.replace(self._compact(narrow(held, first=first_open)), batch_id, clock=clock.current)
 
 
 class HeldRankings:

@@ -3,43 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.changelog import latest_by_key
-from viewtide.operators.profiles import with_profile, with_profile_at_view
+from viewtide.functions.time import add_seconds
+from viewtide.operators.changelog import DELETED, latest_by_key
+from viewtide.operators.profiles import enrich_views, with_profile_at_view
 from viewtide.operators.records import split_by_schema
 from viewtide.schemas import ENRICHED_VIEW, LOG_POSITION, MESSAGE_FIELDS
 from viewtide.sources.tables import KeyedTable
 from viewtide.sources.wire import MessageCodec, dead_letters, decoded_user_changes, decoded_views
-from viewtide.streaming.closing import ClosingWindows
+from viewtide.streaming.closing import StreamClock
 from viewtide.streaming.runs import BatchHandler, StreamRun
 
 
-def consume_with_profile_at_view(views: DataFrame, changes: DataFrame, closing: ClosingWindows) -> DataFrame:
-    """Feed ``closing`` with views under the gender that their user had at the time; return its sink.
+def each_batch_with_profile_at_view(
+    views: DataFrame, changes: DataFrame, run: StreamRun, horizon: int, handler: BatchHandler
+) -> None:
+    """Hand on each micro-batch of views with the ``gender`` and ``change_offset`` of their moment.
 
-    A view is joined once, to the changes that have been read by then, and only views move the
-    clock. Of the changes before the oldest open window, just each user's last is kept in the long run.
+    A view is joined once, to the changes that have been read by then. Changes that were superseded
+    more than ``horizon`` seconds before the latest view are forgotten in the long run, so a view
+    that is later than that may find none.
     """
-    history, windows = closing.run.table("profile_history"), closing.windows
-    columns = ["ts", "userid", "pageid", "viewtime"]
-    both = views.select(*columns).unionByName(changes.select(F.struct("*").alias("change")), allowMissingColumns=True)
+    history, joined = run.table("profile_history"), run.table("joined_views")
+    both = views.unionByName(changes.select(F.struct("*").alias("change")), allowMissingColumns=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        new_views = batch.where(F.isnull("change")).select(*columns)
-        clock = closing.clock(new_views, batch_id)
+        new_views = batch.where(F.isnull("change")).drop("change")
+        clock = StreamClock.advance(joined, new_views, batch_id)
 
         def forget_superseded(kept: DataFrame) -> DataFrame:
-            is_old = (F.col("ts") <= windows.start(windows.first_open(clock.before))).eqNullSafe(True)
+            is_old = (F.col("ts") <= add_seconds(clock.before, -horizon)).eqNullSafe(True)
             last_old = latest_by_key(kept.where(is_old), ["userid"], ["ts", "log_offset"])
             return last_old.unionByName(kept.where(~is_old))
 
         history.append(batch.where(F.isnotnull("change")).select("change.*"), batch_id, forget_superseded)
-        closing.advance(with_profile_at_view(new_views, history.read()).select(*columns, "gender"), clock, batch_id)
+        enriched = with_profile_at_view(new_views, history.read()).drop(DELETED)
+        handler(joined.replace(enriched, batch_id, clock=clock.current), batch_id)
 
-    closing.run.each_batch(both, step)
-    return closing.sink.read()
+    run.each_batch(both, step)
 
 
-def each_enriched_batch(messages: DataFrame, run: StreamRun, codec: MessageCodec, handler: BatchHandler) -> None:
+def each_decoded_batch(messages: DataFrame, run: StreamRun, codec: MessageCodec, handler: BatchHandler) -> None:
     """Decode a stream of both topics and hand on its views with whichever gender has been read so far.
 
     Unreadable messages go to the run's ``dead_letters`` table, and views that lack a field of the
@@ -51,7 +54,7 @@ def each_enriched_batch(messages: DataFrame, run: StreamRun, codec: MessageCodec
         decoded = run.table("decoded").replace(codec.decode(batch, MESSAGE_FIELDS), batch_id)
         run.table("dead_letters").append(dead_letters(decoded), batch_id)
         profiles.upsert(latest_by_key(decoded_user_changes(decoded), ["userid"], LOG_POSITION), batch_id)
-        enriched = with_profile(decoded_views(decoded), profiles.read().select("userid", "gender"))
+        enriched = enrich_views(decoded_views(decoded), profiles.read().select("userid", "gender"))
         views, skipped = split_by_schema(run.table("enriched").replace(enriched, batch_id), ENRICHED_VIEW)
         run.table("quarantine").append(skipped, batch_id)
         handler(views, batch_id)

@@ -20,7 +20,7 @@ from viewtide.operators.windows import Windows
 from viewtide.sources.tables import KeyedTable
 from viewtide.streaming.closing import StreamClock
 from viewtide.streaming.runs import StreamRun
-from viewtide.streaming.watermarked import closed_windows
+from viewtide.streaming.watermarked import windowed
 
 
 def publish_throttled(
@@ -85,7 +85,7 @@ def publish_spike_scores(views: DataFrame, run: StreamRun, windows: Windows, fad
         weights = scored.select("pageid", "window_start", weight)
         history.upsert(latest_by_key(weights, ["pageid"], ["window_start"]), batch_id)
 
-    run.each_result(closed_windows(views, windows, ["pageid"], F.count("*").alias("views")), step, "append")
+    run.each_result(windowed(views, windows, ["pageid"], F.count("*").alias("views")), step, "append")
     return scores.read()
 
 

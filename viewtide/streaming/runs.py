@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewtide.schemas import Dataset
-from viewtide.session import session_settings, unset_settings
+from viewtide.session import is_local, session_settings, unset_settings
 from viewtide.sources import files
 from viewtide.sources.logs import dataset_path, read_dataset, stream_dataset
 from viewtide.sources.tables import Outputs, Table
@@ -93,12 +93,14 @@ class StreamRun:
             if self._stopping.is_set():
                 return
 
-    def to_files(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Append a stream to a Parquet folder exactly once, and return what the folder holds."""
+    def to_files(
+        self, stream: DataFrame, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet", **options
+    ) -> DataFrame:
+        """Append a stream to a folder of files exactly once, and return what the folder holds."""
         path = f"{self.folder}/{name}"
-        writer = stream.writeStream.format("parquet").option("path", path)
+        writer = stream.writeStream.format(file_format).options(path=path, **options)
         self._run(writer.partitionBy(*partition_by) if partition_by else writer)
-        return self.spark.read.schema(stream.schema).parquet(path)
+        return self.spark.read.format(file_format).options(**options).schema(stream.schema).load(path)
 
     def each_batch(self, stream: DataFrame, handler: BatchHandler) -> None:
         """Hand each micro-batch of a stateless stream to ``handler``, along with its number.
@@ -131,7 +133,11 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        with session_settings(self.spark, unset_settings(self.spark, STATE_SETTINGS)):
+        defaults = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # State partitions can't be merged later, and one machine has no use for 200 stores.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, unset_settings(self.spark, defaults)):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
         try:
             while not (query.awaitTermination(1) or self._stopping.is_set()):

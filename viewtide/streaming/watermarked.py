@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from viewtide.operators.windows import Windows
 
 
-def closed_windows(stream: DataFrame, windows: Windows, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """In append mode, one final row per ``window_start`` and ``keys`` when the window closes.
+def windowed(stream: DataFrame, windows: Windows, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate per ``window_start`` and ``keys``: final rows in append mode, every change in update mode.
 
     Filter the result rather than the input: Spark moves filters ahead of the watermark, and rows
     that are filtered out there no longer close windows.
