@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import Site, query, tuples
 from viewtide import StreamRun, Windows
-from viewtide.operators.similarity import bands_needed
+from viewtide.operators.similarity import bands_needed, candidate_pairs
 from viewtide.plans._sql import IDENTIFIED_VIEWS, VIEWS_WITH_GENDER, closed
 from viewtide.plans.activity import heavy_hitter_pages_stream
 from viewtide.plans.audience import reach_summary_rollup, similar_audience_pages
@@ -123,6 +123,17 @@ def test_pairs_right_at_the_thresholds_are_found_despite_a_crawler(spark, tmp_pa
     assert len(exact) == 150 and found <= exact and len(found) >= 143
 
 
+def test_several_crawlers_make_no_candidates_of_unrelated_pages(spark):
+    audiences = spark.range(600 * 20).selectExpr(
+        "string(id div 20) AS pageid",
+        "if(id % 20 < 6, 'crawler' || id % 20, (id div 40) || '/' || id % 20) AS userid",
+        "20L AS users",
+    )
+    pairs = set(tuples(candidate_pairs(audiences, 20, 0.25, 0.005), "small", "large"))
+    assert pairs >= {(str(page), str(page + 1)) for page in range(0, 600, 2)}
+    assert len(pairs) < 0.01 * math.comb(600, 2)
+
+
 def test_thresholds_too_low_for_the_hashing_are_refused():
     with pytest.raises(ValueError):
         bands_needed(min_users=3, min_similarity=0.1, miss_rate=0.01)

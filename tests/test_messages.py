@@ -12,11 +12,13 @@ from viewtide import StreamRun, Table, Windows
 from viewtide.plans import messages as jobs
 from viewtide.plans._sql import keyed
 from viewtide.plans.rankings_sql import TOP_PAGES
-from viewtide.schemas import PAGEVIEWS, USER_CHANGES, VIEW_FIELDS, WIRE_MESSAGES, WRITER_SCHEMAS
+from viewtide.schemas import LOG_POSITION, PAGEVIEWS, USER_CHANGES, VIEW_FIELDS, WIRE_MESSAGES, WRITER_SCHEMAS
 from viewtide.sources.topics import from_records, to_records
 from viewtide.sources.wire import MessageCodec
 
-NUMBERS = [0, -1, 2**63 - 1, -(2**63), *[sign * 2**bits + d for bits in range(6, 63, 7) for sign in (1, -1) for d in (-1, 0)]]
+# Both sides of every step in the length of an encoded number.
+NUMBERS = [sign * 2**bits + side for bits in range(6, 63, 7) for sign in (1, -1) for side in (-1, 0)]
+NUMBERS += [0, -1, 2**63 - 1, -(2**63)]
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -66,14 +68,15 @@ def test_users_are_decoded(spark, data_dir):
 
 def test_each_unreadable_message_is_a_dead_letter_once(spark, data_dir):
     found = jobs.wire_dead_letters(spark, data_dir)
-    assert tuples(found) == Counter({pick(message, found.columns) for message in decoded(data_dir) if message["reason"]})
+    unreadable = {pick(message, found.columns) for message in decoded(data_dir) if message["reason"]}
+    assert tuples(found) == Counter(unreadable)
 
 
 def test_views_are_encoded(spark, data_dir, tmp_path):
     [schema] = records(data_dir, "FROM writer_schemas WHERE subject = 'pageviews-value' AND schema_version = 1")
     views = records(data_dir, "SELECT DISTINCT * FROM pageviews")
     expected = Counter(
-        (view["log_partition"], view["log_offset"], view["ts"], view["userid"].encode(), plain_avro.encode(schema, **view))
+        (*pick(view, [*LOG_POSITION, "ts"]), view["userid"].encode(), plain_avro.encode(schema, **view))
         for view in views
         if None not in pick(view, VIEW_FIELDS.names)
     )
@@ -98,8 +101,8 @@ def test_any_bytes_decode_as_they_do_one_at_a_time(spark, codec, as_if_large):
     rng = random.Random(3)
     values = []
     for number in NUMBERS * 40:
-        view = {"build": number % 2**31, "userid": rng.choice([None, "", "é€"]), "pageid": "p" * rng.choice([0, 1, 200])}
-        value = bytearray(plain_avro.encode(plain_avro.VIEW_V2, viewtime=number, **view))
+        view = {"userid": rng.choice([None, "", "é€"]), "pageid": "p" * rng.choice([0, 1, 200])}
+        value = bytearray(plain_avro.encode(plain_avro.VIEW_V2, build=number % 2**31, viewtime=number, **view))
         # The damage is made up for the test.
         for _ in range(rng.randrange(3)):
             place = rng.randrange(5, len(value))
@@ -130,7 +133,7 @@ def test_a_row_that_does_not_fit_encodes_as_null_and_a_missing_schema_fails(spar
 
 
 def test_topic_records_map_to_messages_and_back(spark):
-    record = spark.sql("SELECT X'01' AS key, X'02' AS value, 't' AS topic, 3 AS partition, 4L AS offset, now() timestamp")
+    record = spark.sql("VALUES (X'01', X'02', 't', 3, 4L, now()) t(key, value, topic, partition, offset, timestamp)")
     assert from_records(record).schema.simpleString() == WIRE_MESSAGES.schema.simpleString()
     assert tuples(to_records(from_records(record)), "key", "value") == {(b"\x01", b"\x02"): 1}
 

@@ -73,12 +73,13 @@ def test_segments(spark, data_dir, medium_dir, tmp_path):
 
 def test_equal_vectors_share_a_segment(spark, tmp_path):
     views = [(0, f"same{times}", page, 1) for times in (1, 3, 7) for page in "aab" * times] + [(0, "other", "b", 1)]
-    segments = {row.userid: row.segment for row in audience_segments(spark, Site(tmp_path).views(*views).data).collect()}
+    found = audience_segments(spark, Site(tmp_path).views(*views).data)
+    segments = {row.userid: row.segment for row in found.collect()}
     assert segments["same1"] == segments["same3"] == segments["same7"] != segments["other"]
 
 
 def test_recommendations(spark, data_dir, medium_dir, tmp_path):
-    seen, held_out = defaultdict(list), {}
+    seen = defaultdict(list)
     first_views = f"SELECT userid, pageid FROM ({IDENTIFIED_VIEWS}) GROUP BY userid, pageid ORDER BY min(ts), pageid"
     for userid, pageid in query(data_dir, first_views):
         seen[userid].append(pageid)
@@ -127,8 +128,11 @@ def test_later_views_change_no_forecast(spark, small_dir, tmp_path):
     first_test_minute = min(row.window_start for row in before)
     add_file(tmp_path, PAGEVIEWS, [view for view in views if view["ts"] >= first_test_minute] * 9)
     after = page_traffic_forecast(spark, tmp_path).collect()
-    before, after = ({r.pageid: r.predicted for r in rows if r.window_start == first_test_minute} for rows in (before, after))
-    assert after == pytest.approx(before)
+
+    def first_forecasts(rows):
+        return {row.pageid: row.predicted for row in rows if row.window_start == first_test_minute}
+
+    assert first_forecasts(after) == pytest.approx(first_forecasts(before))
 
 
 def test_a_log_too_short_to_learn_from_repeats_the_previous_minute(spark, tmp_path):

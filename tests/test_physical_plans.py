@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from viewtide.operators.profiles import with_profile
+from tests.helpers import tuples
+from viewtide.operators.profiles import enrich_views, with_profile
 from viewtide.operators.ranking import rank_pages
 from viewtide.operators.windows import HOPPING
 from viewtide.plans._inputs import views_with_gender
@@ -35,14 +36,31 @@ def test_rankings_stay_in_the_jvm_and_gather_no_group(ranking_plan):
     assert ranking_plan.count("Exchange hashpartitioning") == 4
 
 
-def test_the_profile_join_splits_a_hot_user(spark):
-    views = spark.range(60_000, numPartitions=8).select(
+@pytest.fixture
+def views(spark):
+    return spark.range(60_000, numPartitions=8).select(
         F.timestamp_seconds("id").alias("ts"),
         F.expr("if(id % 3 = 0, 'hot', string(id))").alias("userid"),
         F.md5(F.col("id").cast("string")).alias("pageid"),
         F.col("id").alias("viewtime"),
     )
-    users = spark.range(1_000).selectExpr("string(id) AS userid").groupBy("userid").agg(F.count("*").alias("gender"))
+
+
+@pytest.fixture
+def users(spark):
+    ids = spark.range(1_000).selectExpr("if(id = 0, 'hot', string(id)) AS userid")
+    return ids.groupBy("userid").agg(F.count("*").alias("gender"))
+
+
+def test_salting_spreads_a_hot_user_over_the_join(spark, views, users, as_if_large):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        enriched = enrich_views(views, users)
+        loads = tuples(enriched, F.spark_partition_id())
+    assert max(loads.values()) < 0.2 * loads.total()
+    assert tuples(enriched, "userid", "gender") == tuples(with_profile(views, users), "userid", "gender")
+
+
+def test_adaptive_execution_can_split_an_unsalted_join(spark, views, users):
     as_if_a_thousand_times_larger = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",

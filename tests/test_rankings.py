@@ -1,7 +1,6 @@
 """Rankings on inputs small enough to check by hand."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import Site, assert_matches_sql, at, seconds, tuples
 from viewtide import Table, Windows

@@ -6,14 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import Site, assert_matches_sql, query, seconds, tuples
-from viewtide import Table
-from viewtide.plans.enrichment import avro_records
+from viewtide import StreamRun, Table
+from viewtide.plans.enrichment import avro_records, avro_records_stream
 from viewtide.plans.users import changelog_to_table, user_changelog_compaction, user_snapshot_merge
 from viewtide.plans.users_sql import CHANGELOG_TO_TABLE
 from viewtide.plans.view_log import erase_deleted_users
-from viewtide.schemas import USER_CHANGES
+from viewtide.schemas import ENRICHED_VIEW, USER_CHANGES
 from viewtide.sources import tables
 from viewtide.sources.archive import HourlyArchive
+from viewtide.sources.avro_files import stream_avro
 from viewtide.sources.logs import read_dataset, stream_dataset
 from viewtide.sources.tables import KeyedTable
 from viewtide.sources.workspace import shared_folder
@@ -74,7 +75,8 @@ def test_a_missing_column_fails_early(spark, tmp_path, reader):
 
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -125,3 +127,10 @@ def test_avro_files_carry_the_strict_schema_and_no_view_is_lost(spark, awkward_d
     schema, _ = json.JSONDecoder().raw_decode(content, content.index('{"type":"record"'))
     fields = [(field["name"], field["type"]) for field in schema["fields"]]
     assert fields == [("userid", "string"), ("pageid", "string"), ("viewtime", "long"), ("gender", "string")]
+
+
+def test_one_job_can_stream_the_avro_files_of_another(spark, awkward_dir):
+    export = StreamRun(spark)
+    written = avro_records_stream(spark, awkward_dir, export)
+    stream = stream_avro(spark, f"{export.folder}/enriched_views", "EnrichedView", ENRICHED_VIEW.toNullable())
+    assert tuples(StreamRun(spark).to_files(stream, "copy")) == tuples(written)

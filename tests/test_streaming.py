@@ -35,6 +35,7 @@ def deliver_in_time_order(source_dir, folder, datasets):
         "top_pages_stream",
         "top_pages_per_period",
         "top_pages_two_streams",
+        "page_viewtime_updates_stream",
         "top_pages_throttled",
         "scan_event_stream",
         "stream_table_left_join",

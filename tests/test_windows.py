@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import tuples
 from viewtide import Windows
+from viewtide.operators.text import window_lists
 from viewtide.operators.windows import narrow, window_totals
 
 
@@ -39,6 +40,14 @@ def test_totals_equal_copying_each_row_to_its_windows(spark, size, hop):
     assert tuples(totals, F.unix_seconds("window_start"), "key", "rows", "total", "users") == expected
 
 
+def test_a_large_list_can_stay_in_parts(spark, as_if_large):
+    windows = Windows(60, 60)
+    rows = windows.span(spark.range(500).selectExpr("id", "timestamp_seconds(1) AS ts", "string(id) AS user"))
+    parts = window_lists(rows, windows, [], ["id"], "user", in_parts=True).orderBy("part").collect()
+    assert max(part.rows for part in parts) < 100
+    assert "|".join(part.joined for part in parts) == "|".join(map(str, range(500)))
+
+
 @pytest.mark.parametrize("size, hop, grace", [(10, 0, 0), (10, 20, 0), (10, 5, -1)])
 def test_impossible_windows_are_refused(size, hop, grace):
     with pytest.raises(ValueError):
