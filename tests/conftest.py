@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_logs import write_awkward_logs
+from tests.helpers import AS_IF_LARGE
 from viewtide import build_session
-from viewtide.operators.lookup import DRAWN_ROWS_SETTING
-from viewtide.operators.ordered import CHUNK_ROWS_SETTING
 from viewtide.session import session_settings
 
 
@@ -17,7 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             # Tiny inputs never run long enough to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
@@ -49,13 +48,5 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large inputs, in a time zone whose clocks change during the awkward logs."""
-    settings = {
-        CHUNK_ROWS_SETTING: "6",
-        DRAWN_ROWS_SETTING: "100",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        "spark.sql.session.timeZone": "Europe/London",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,10 +13,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from viewtide.catalog import JOBS
+from viewtide.operators.lookup import DRAWN_ROWS_SETTING
+from viewtide.operators.ordered import CHUNK_ROWS_SETTING
+from viewtide.plans import JOBS
 from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 
 START = datetime(2024, 1, 1)
+# Take the paths meant for large inputs, in a time zone whose clocks change during the awkward logs.
+AS_IF_LARGE = {
+    CHUNK_ROWS_SETTING: "8",
+    DRAWN_ROWS_SETTING: "100",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+    "spark.sql.session.timeZone": "Europe/London",
+}
 
 
 def at(seconds):
@@ -79,15 +90,29 @@ def statement_of(job_name):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job_name.upper(), None)
 
 
+def in_parallel(request, test, work):
+    """Do ``work`` for each ``name`` with which a test was selected, side by side, and return the futures.
+
+    A job on a few rows spends its time planning on one core, so several at once cost little more than one.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def tuples(frame, *columns):
     """The rows of a DataFrame as a multiset."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
 def assert_matches_sql(frame, data_dir, sql):
+    return assert_table_matches_sql(frame.toArrow(), data_dir, sql)
+
+
+def assert_table_matches_sql(table, data_dir, sql):
     """Same columns, types and rows in any order; floating-point values may differ in the last digits."""
     database = connect(data_dir)
-    found, expected = database.from_arrow(frame.toArrow()), database.sql(sql)
+    found, expected = database.from_arrow(table), database.sql(sql)
     assert dict(zip(found.columns, found.types)) == dict(zip(expected.columns, expected.types))
     order = sorted(zip(found.columns, found.types), key=lambda column: column[1] == "DOUBLE")
     columns = ", ".join(f'"{name}"' for name, _ in order)

@@ -8,8 +8,8 @@ import pytest
 
 from tests.helpers import Site, at, tuples
 from viewtide import Table
-from viewtide.catalog import JOBS
 from viewtide.cli import build_parser, main, run_job
+from viewtide.plans import JOBS
 
 
 @pytest.fixture

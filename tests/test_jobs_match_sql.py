@@ -2,17 +2,29 @@
 
 import pytest
 
-from tests.helpers import assert_matches_sql, statement_of
-from viewtide.catalog import JOBS
+from tests.helpers import AS_IF_LARGE, assert_table_matches_sql, in_parallel, statement_of
+from viewtide.plans import JOBS
+from viewtide.session import session_settings
 
 STATED_JOBS = [name for name in JOBS if statement_of(name)]
 
 
+@pytest.fixture(scope="module")
+def sample_results(spark, small_dir, request):
+    return in_parallel(request, test_on_the_sample_logs, lambda name: JOBS[name](spark, small_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir, request):
+    with session_settings(spark, AS_IF_LARGE):
+        return in_parallel(request, test_on_awkward_logs, lambda name: JOBS[name](spark, awkward_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_logs(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, statement_of(name))
+def test_on_the_sample_logs(sample_results, small_dir, name):
+    assert_table_matches_sql(sample_results[name].result(), small_dir, statement_of(name))
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_logs_with_hot_groups_split(spark, awkward_dir, as_if_large, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, statement_of(name)) > 0
+def test_on_awkward_logs(awkward_results, awkward_dir, name):
+    assert assert_table_matches_sql(awkward_results[name].result(), awkward_dir, statement_of(name)) > 0

@@ -12,12 +12,12 @@ from viewtide.plans.users import changelog_to_table, user_changelog_compaction,
 from viewtide.plans.users_sql import CHANGELOG_TO_TABLE
 from viewtide.plans.view_log import erase_deleted_users
 from viewtide.schemas import ENRICHED_VIEW, USER_CHANGES
-from viewtide.sources import tables
+from viewtide.sources import files, tables
 from viewtide.sources.archive import HourlyArchive
 from viewtide.sources.avro_files import stream_avro
 from viewtide.sources.logs import read_dataset, stream_dataset
 from viewtide.sources.tables import KeyedTable
-from viewtide.sources.workspace import shared_folder
+from viewtide.sources.workspace import materialize, run_and_tidy_up, shared_folder
 
 
 def ids(frame):
@@ -83,6 +83,17 @@ def test_a_cluster_has_to_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
+def test_a_job_keeps_only_the_scratch_files_that_its_result_reads(spark):
+    outside, steps = materialize(spark.range(3)), []
+
+    def work():
+        steps.append(materialize(outside))
+        return materialize(steps[0]).where("id > 0")
+
+    assert ids(run_and_tidy_up(work)) == [1, 2] and ids(outside) == [0, 1, 2]
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def stored_users(folder):
     return {user for path in Path(folder).rglob("*.parquet") for user in pq.read_table(path)["userid"].to_pylist()}
 

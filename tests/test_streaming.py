@@ -4,9 +4,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import Site, add_file, assert_matches_sql, at, connect, seconds, statement_of, tuples
+from tests.helpers import (
+    Site,
+    add_file,
+    assert_matches_sql,
+    assert_table_matches_sql,
+    at,
+    connect,
+    in_parallel,
+    seconds,
+    statement_of,
+    tuples,
+)
 from viewtide import StreamRun, Table, Windows
-from viewtide.catalog import JOBS
+from viewtide.plans import JOBS
 from viewtide.plans.activity import user_sessions_stream
 from viewtide.plans.ranking_streams import emit_on_window_close, top_pages_stream, top_pages_throttled
 from viewtide.plans.users import gender_counts_stream
@@ -29,6 +40,25 @@ def deliver_in_time_order(source_dir, folder, datasets):
         yield
 
 
+@pytest.fixture(scope="module")
+def resumed_results(spark, awkward_dir, tmp_path_factory, request):
+    """What each job holds after a run per delivery, and one more without new input."""
+
+    def run_job(name):
+        folder, streamed = tmp_path_factory.mktemp(name), [PAGEVIEWS, TEXT_LINES]
+        if name == "top_pages_two_streams":
+            streamed.append(USER_CHANGES)
+        else:
+            list(deliver_in_time_order(awkward_dir, folder, [USER_CHANGES]))
+        for _ in deliver_in_time_order(awkward_dir, folder, streamed):
+            JOBS[name](spark, folder, StreamRun(spark, folder / "run"))
+        return JOBS[name](spark, folder, StreamRun(spark, folder / "run")).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "COMPACT_AFTER", 1)
+        return in_parallel(request, test_stopping_and_resuming_gives_the_result_of_one_run, run_job)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -48,17 +78,8 @@ def deliver_in_time_order(source_dir, folder, datasets):
         "top_words_stream",
     ],
 )
-def test_stopping_and_resuming_gives_the_result_of_one_run(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(tables, "COMPACT_AFTER", 1)
-    streamed = [PAGEVIEWS, TEXT_LINES]
-    if name == "top_pages_two_streams":
-        streamed.append(USER_CHANGES)
-    else:
-        list(deliver_in_time_order(awkward_dir, tmp_path, [USER_CHANGES]))
-    for _ in deliver_in_time_order(awkward_dir, tmp_path, streamed):
-        JOBS[name](spark, tmp_path, StreamRun(spark, tmp_path / "run"))
-    without_new_input = JOBS[name](spark, tmp_path, StreamRun(spark, tmp_path / "run"))
-    assert_matches_sql(without_new_input, awkward_dir, statement_of(name))
+def test_stopping_and_resuming_gives_the_result_of_one_run(resumed_results, awkward_dir, name):
+    assert_table_matches_sql(resumed_results[name].result(), awkward_dir, statement_of(name))
 
 
 @pytest.mark.parametrize(
@@ -102,6 +123,13 @@ def test_a_late_view_counts_in_its_open_windows_only(spark, tmp_path, grace, tot
     assert tuples(run.table("open_windows").read(), "viewtime") == {(0,): 1}
 
 
+def test_a_replay_that_is_run_again_publishes_nothing_more(spark, tmp_path):
+    site = Site(tmp_path).changes().views(*[(second, "u", "p", 1) for second in (5, 65, 30, 200)])
+    for _ in range(2):
+        published = JOBS["top_pages_stream_restart"](spark, site.data, StreamRun(spark, site.output))
+        assert_matches_sql(published, site.data, statement_of("top_pages_stream_restart"))
+
+
 def test_a_fresh_start_ignores_saved_state_and_leaves_it_in_place(spark, tmp_path):
     site, minutes = Site(tmp_path).changes().views((1, "u", "p", 1), (60, "u", "p", 0)), Windows(60, 60)
     first = top_pages_stream(spark, site.data, StreamRun(spark, site.output), minutes)

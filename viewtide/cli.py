@@ -9,8 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.catalog import JOBS
 from viewtide.operators.windows import Windows
+from viewtide.plans import JOBS
 from viewtide.session import build_session
 from viewtide.sources.tables import Outputs
 from viewtide.streaming.runs import StreamRun

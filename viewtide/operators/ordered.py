@@ -17,10 +17,12 @@ from viewtide.operators.lookup import lookup
 
 CHUNK, IS_CUT = "_chunk", "_is_cut"
 CHUNK_ROWS_SETTING, DEFAULT_CHUNK_ROWS = "spark.viewtide.chunkRows", 20_000
-# Chunks grow on large inputs so that about this many cuts are drawn at most. That bounds the two
+# Chunks grow on large inputs so that there are about this many cuts at most. That bounds the two
 # broadcasts below: the cuts themselves, and the carry-over with two rows per cut.
-MAX_CUTS = 200_000
-# A group is cut once it has drawn this many cuts; a smaller one is fine in one task.
+MAX_CUTS = 100_000
+# Only one in so many drawn rows becomes a cut, which makes the chunks about equally large.
+DRAWS_PER_CUT = 8
+# A group of fewer chunks than this is fine in one task.
 MIN_CUTS = 4
 
 
@@ -134,18 +136,19 @@ class OrderedGroups:
         chunk_rows = max(int(spark.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS))), size / MAX_CUTS)
         if size < MIN_CUTS * chunk_rows:
             return
+        cuts = F.filter(F.sort_array(F.collect_list("_at")), lambda _, index: (index + 1) % DRAWS_PER_CUT == 0)
         drawn = (
             self._rows.select(self._group.alias("_group"), self._position.alias("_at"))
-            .sample(1 / chunk_rows, seed=0)
+            .sample(min(DRAWS_PER_CUT / chunk_rows, 1.0), seed=0)
             .groupBy("_group")
-            .agg(F.sort_array(F.collect_set("_at")).alias("_cuts"), F.count("*").alias("draws"))
-            .where(F.col("draws") >= MIN_CUTS)
-            .withColumn("different", F.size("_cuts"))
+            .agg(F.array_distinct(cuts).alias("_cuts"), F.size(cuts).alias("with_repeats"))
+            .where(F.col("with_repeats") >= MIN_CUTS)
         )
         # Fetched once, so that every stage and every retried task works with the same cuts.
         fixed = drawn.toArrow()
-        draws, different = fixed["draws"].to_pylist(), fixed["different"].to_pylist()
-        self._most_cuts, self._has_crowded_cut = max(different, default=0), draws != different
+        different = fixed["_cuts"].combine_chunks().value_lengths().to_pylist()
+        self._most_cuts = max(different, default=0)
+        self._has_crowded_cut = different != fixed["with_repeats"].to_pylist()
         if self._most_cuts:
             self._cuts = spark.createDataFrame(fixed, drawn.schema).select("_group", "_cuts")
 

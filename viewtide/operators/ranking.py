@@ -12,7 +12,7 @@ from viewtide.operators.windows import SPAN, Windows, window_totals
 
 DEPTH = 10
 # A stored ranking continues in a further record after this many pages, to keep records readable.
-MAX_LIST_LENGTH = 250_000
+MAX_LIST_LENGTH = 100_000
 
 
 def by_view_time() -> list[Column]:

@@ -1,17 +1,10 @@
-"""Replay views one by one: every value that a total passes through, and every change of rank."""
+"""From a table of windowed totals to its changelog: every value that each total passes through."""
 
-import bisect
-import heapq
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup
-from viewtide.operators.ordered import CHUNK, OrderedGroups, add_non_null, bits_of, sum_of
+from viewtide.operators.ordered import OrderedGroups, add_non_null, bits_of, sum_of
 from viewtide.operators.profiles import enrich_views
-from viewtide.operators.ranking import DEPTH, by_view_time, top_k
 from viewtide.operators.windows import SPAN, Strips, Windows
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION
 from viewtide.sources.workspace import materialize
@@ -46,117 +39,3 @@ def running_totals(views: DataFrame, users: DataFrame, windows: Windows) -> Data
         add_non_null(strips.pick("_new"), F.bit_get("_new", "_slot")).cast("int").alias("usercount"),
         strips.pick("viewtime").alias("old_totalviewtime"),
     )
-
-
-def rank_updates(views: DataFrame, groups: Sequence[str], depth: int = DEPTH) -> DataFrame:
-    """The views that move their page into, within or out of the top of their group's ranking.
-
-    Views apply in arrival order; they must be free of copies, and are read several times. A large
-    ranking is cut into chunks that replay in parallel. Each chunk starts from the totals of the
-    pages that it touches and the best ``depth`` of those that it doesn't, which is all that can
-    affect a rank up to ``depth``.
-    """
-    earlier = OrderedGroups(views, [*groups, "pageid"], ARRIVAL_ORDER).preceding(
-        {"old_views": sum_of(F.lit(1)), "old_total": sum_of(F.col("viewtime"))}
-    )
-    updates = earlier.select(
-        *groups,
-        *ARRIVAL_ORDER,
-        "pageid",
-        F.isnotnull("old_views").alias("was_seen"),
-        "old_total",
-        add_non_null(F.col("old_total"), F.col("viewtime")).alias("totalviewtime"),
-    )
-    rankings = OrderedGroups(materialize(updates), groups, ARRIVAL_ORDER)
-    rows = rankings.chunked()
-    if rankings.last_chunk:
-        idle = _idle_leaders(rows, groups, rankings.last_chunk, depth)
-        rows = rows.unionByName(idle, allowMissingColumns=True)
-    chunk = [*groups, CHUNK]
-    # Idle pages have no place in the log, so they sort ahead of their chunk's views.
-    rows = rows.withColumn("step", F.row_number().over(Window.partitionBy(*chunk).orderBy(*ARRIVAL_ORDER)))
-    schema = rows.withColumns({name: F.lit(None).cast("int") for name in ("old_rank", "new_rank")}).schema
-    moves = rows.sortWithinPartitions(*chunk, *ARRIVAL_ORDER).mapInArrow(lambda rows: _replay(rows, depth), schema)
-    return moves.select(*LOG_POSITION, *groups, "pageid", "totalviewtime", "old_rank", "new_rank")
-
-
-def _idle_leaders(chunked: DataFrame, groups: Sequence[str], last_chunk: int, depth: int) -> DataFrame:
-    """For each chunk, the best of the pages that were seen before it and get no view during it.
-
-    A page idles through a run of chunks. Rather than copy it to each, the run is covered with
-    aligned blocks of 1, 2, 4... chunks, and only the leaders of a block go on to its chunks.
-    """
-    ends = chunked.where(F.col(CHUNK) > 0).groupBy(*groups).agg((F.max(CHUNK) + 1).alias("end"))
-    visits = chunked.groupBy(*groups, "pageid", CHUNK).agg(
-        F.max_by("totalviewtime", F.struct(*ARRIVAL_ORDER)).alias("totalviewtime")
-    )
-    next_visit = F.lead(CHUNK).over(Window.partitionBy(*groups, "pageid").orderBy(CHUNK))
-    low = F.expr(f"shiftright({CHUNK}, level) + 1")
-    high = F.expr("shiftright(idle_until, level)")
-    edge_blocks = F.array_compact(F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1)))
-    blocks = (
-        lookup(visits, ends, groups, "inner")
-        .withColumn("idle_until", F.coalesce(next_visit, "end"))
-        .withColumn("level", F.explode(F.lit(list(range(last_chunk.bit_length())))))
-        .where(low < high)
-        .select(*groups, "level", F.explode(edge_blocks).alias("block"), "pageid", "totalviewtime")
-    )
-    leaders = top_k(blocks, [*groups, "level", "block"], by_view_time(), depth)
-    chunks = F.expr("sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1)")
-    return leaders.select(*groups, F.explode(chunks).alias(CHUNK), "pageid", "totalviewtime")
-
-
-class _Leaderboard:
-    """The sorted top of a ranking, backed by a heap of the other pages for when a leader falls."""
-
-    def __init__(self, depth: int):
-        self.depth, self.top, self.rest, self.entries = depth, [], [], {}
-
-    def put(self, page: str | None, total: int | None) -> None:
-        if self.rank(page):
-            self.top.remove(self.entries[page])
-        entry = self.entries[page] = (total is None, -(total or 0), page is not None, page)
-        heapq.heappush(self.rest, entry)
-        while self.rest and (len(self.top) < self.depth or self.rest[0] < self.top[-1]):
-            best = heapq.heappop(self.rest)
-            if self.entries[best[-1]] is best:
-                bisect.insort(self.top, best)
-            if len(self.top) > self.depth:
-                heapq.heappush(self.rest, self.top.pop())
-
-    def rank(self, page: str | None) -> int | None:
-        entry = self.entries.get(page)
-        return self.top.index(entry) + 1 if entry and entry <= self.top[-1] else None
-
-
-def _replay(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_chunks(batches):
-        names = ("step", "pageid", "was_seen", "old_total", "totalviewtime")
-        steps, pages, was_seen, old_totals, totals = (rows[name].to_pylist() for name in names)
-        old_ranks, new_ranks = [None] * len(rows), [None] * len(rows)
-        starts = [index for index, step in enumerate(steps) if step == 1]
-        for chunk in map(range, starts, [*starts[1:], len(rows)]):
-            board = _Leaderboard(depth)
-            for page, first in {pages[index]: index for index in reversed(chunk)}.items():
-                if was_seen[first] is not False:
-                    board.put(page, old_totals[first] if was_seen[first] else totals[first])
-            for index in (index for index in chunk if was_seen[index] is not None):
-                old_ranks[index] = board.rank(pages[index])
-                board.put(pages[index], totals[index])
-                new_ranks[index] = board.rank(pages[index])
-        rows = rows.append_column("old_rank", pa.array(old_ranks, pa.int32()))
-        rows = rows.append_column("new_rank", pa.array(new_ranks, pa.int32()))
-        yield from rows.filter([old != new for old, new in zip(old_ranks, new_ranks)]).to_batches()
-
-
-def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches so that none ends in the middle of a chunk."""
-    pending = []
-    for batch in batches:
-        start = batch["step"].index(1).as_py()
-        if start >= 0 and pending:
-            yield pa.Table.from_batches([*pending, batch.slice(0, start)])
-            pending, batch = [], batch.slice(start)
-        pending.append(batch)
-    if pending:
-        yield pa.Table.from_batches(pending)

@@ -6,3 +6,39 @@ tables last as long as the application. Times in results are UTC clock readings
 
 Beside each module, ``<module>_sql.py`` states the same results as plain DuckDB SQL, for the tests.
 """
+
+from viewtide.plans import (
+    activity,
+    audience,
+    enrichment,
+    lateness,
+    learning,
+    messages,
+    navigation,
+    ranking_reports,
+    ranking_streams,
+    rankings,
+    totals,
+    users,
+    view_log,
+    words,
+)
+from viewtide.plans._job import JOBS
+
+__all__ = [
+    "JOBS",
+    "activity",
+    "audience",
+    "enrichment",
+    "lateness",
+    "learning",
+    "messages",
+    "navigation",
+    "ranking_reports",
+    "ranking_streams",
+    "rankings",
+    "totals",
+    "users",
+    "view_log",
+    "words",
+]

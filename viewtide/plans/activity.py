@@ -10,6 +10,7 @@ from viewtide.operators.trends import FADE, audience_gains, period_pairs
 from viewtide.operators.visits import VISIT_GAP, identified
 from viewtide.operators.windows import HOPPING, MINUTES, Windows, window_totals
 from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS, user_genders
+from viewtide.plans._job import job
 from viewtide.schemas import LOG_POSITION, PAGEVIEWS
 from viewtide.sources.workspace import materialize
 from viewtide.streaming.closing import ClosingWindows
@@ -18,6 +19,7 @@ from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.upserts import keep_frequent_pages
 
 
+@job
 def user_sessions_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, gap: int = VISIT_GAP
 ) -> DataFrame:
@@ -26,6 +28,7 @@ def user_sessions_stream(
     return publish_sessions(run.stream(data_dir, PAGEVIEWS), run, gap)
 
 
+@job
 def heavy_user_alerts_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING, min_views: int = 10
 ) -> DataFrame:
@@ -45,6 +48,7 @@ def heavy_user_alerts_stream(
     return ClosingWindows(run, windows, "alerts", alerts).consume(views, lambda new: new.where(F.isnotnull("userid")))
 
 
+@job
 def trending_pages_stream(
     spark: SparkSession,
     data_dir: str,
@@ -61,6 +65,7 @@ def trending_pages_stream(
     return closing.consume(views, identified)
 
 
+@job
 def page_spike_scores_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = MINUTES, fade: float = FADE
 ) -> DataFrame:
@@ -69,6 +74,7 @@ def page_spike_scores_stream(
     return publish_spike_scores(run.stream(data_dir, PAGEVIEWS), run, windows, fade)
 
 
+@job
 def heavy_hitter_pages_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, share: float = 0.01
 ) -> DataFrame:

@@ -10,12 +10,14 @@ from viewtide.operators.similarity import similar_pages
 from viewtide.operators.sketches import audience_sketch, roll_up_reach
 from viewtide.operators.visits import identified
 from viewtide.plans._inputs import user_genders, views_with_gender
+from viewtide.plans._job import job
 from viewtide.schemas import PAGEVIEWS
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
 from viewtide.sources.workspace import materialize
 
 
+@job
 def page_gender_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each page's audience leans to a gender, compared with the whole site's."""
     visits = identified(read_dataset(spark, data_dir, PAGEVIEWS)).select("pageid", "userid").distinct()
@@ -23,22 +25,26 @@ def page_gender_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return gender_affinity(materialize(audience))
 
 
+@job
 def page_reach_curve(spark: SparkSession, data_dir: str, period: int = MINUTE) -> DataFrame:
     """Each page's audience minute by minute: active users, first-time users and all users so far."""
     return with_utc_clocks(reach_curve(read_dataset(spark, data_dir, PAGEVIEWS), period))
 
 
+@job
 def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the users first seen in each hour, by gender, how many view again in every later hour."""
     users = active_hours(read_dataset(spark, data_dir, PAGEVIEWS))
     return with_utc_clocks(retention(with_profile(users, user_genders(spark, data_dir))))
 
 
+@job
 def peak_concurrent_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of users who watched each page at the same instant, and when that was."""
     return with_utc_clocks(peak_viewers(read_dataset(spark, data_dir, PAGEVIEWS)))
 
 
+@job
 def reach_summary_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small audience sketch per hour, gender and page, and estimate wider audiences from them."""
     summaries = (
@@ -51,6 +57,7 @@ def reach_summary_rollup(spark: SparkSession, data_dir: str, output_dir: str | N
     return outputs.publish("reach", roll_up_reach(outputs.publish("audience_summaries", summaries)))
 
 
+@job
 def similar_audience_pages(
     spark: SparkSession, data_dir: str, min_users: int = 20, min_similarity: float = 0.25
 ) -> DataFrame:

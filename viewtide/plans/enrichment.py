@@ -8,6 +8,7 @@ from viewtide.operators.changelog import DELETED
 from viewtide.operators.profiles import current_profiles, with_profile, with_profile_at_view
 from viewtide.operators.records import rekey_by_fields, split_by_schema, to_schema
 from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
+from viewtide.plans._job import job
 from viewtide.schemas import ENRICHED_VIEW, LOG_POSITION, PAGEVIEWS, USER_CHANGES
 from viewtide.sources.avro_files import AVRO_FORMAT, AvroTable, avro_options
 from viewtide.sources.logs import read_dataset
@@ -17,12 +18,14 @@ from viewtide.streaming.joins import each_batch_with_profile_at_view
 from viewtide.streaming.runs import StreamRun
 
 
+@job
 def stream_table_left_join(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Enrich the view stream with each user's current gender, losing no view."""
     run = run or StreamRun(spark)
     return run.to_files(_enriched_stream(spark, data_dir, run), "enriched_views")
 
 
+@job
 def invalid_view_quarantine(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Store the streamed views that fit the strict enriched record, and return those that don't."""
     run = run or StreamRun(spark)
@@ -37,6 +40,7 @@ def invalid_view_quarantine(spark: SparkSession, data_dir: str, run: StreamRun |
     return quarantine.read()
 
 
+@job
 def avro_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export enriched views as Avro files under the strict record; those with a null are quarantined."""
     outputs = Outputs(spark, output_dir)
@@ -45,6 +49,7 @@ def avro_records(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return AvroTable(spark, outputs.path("enriched_views"), "EnrichedView", ENRICHED_VIEW).replace(valid)
 
 
+@job
 def avro_records_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Export the enriched view stream as Avro files, under a record that allows nulls so that no view is lost."""
     run = run or StreamRun(spark)
@@ -53,24 +58,28 @@ def avro_records_stream(spark: SparkSession, data_dir: str, run: StreamRun | Non
     return run.to_files(views, "enriched_views", file_format=AVRO_FORMAT, **avro_options("EnrichedView", schema))
 
 
+@job
 def project_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that fit the strict enriched record, with just its fields."""
     valid, _ = split_by_schema(views_with_gender(spark, data_dir), ENRICHED_VIEW)
     return to_schema(valid, ENRICHED_VIEW)
 
 
+@job
 def rekey_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key each view by its gender and page together, for consumers that aggregate by both."""
     views = rekey_by_fields(views_with_gender(spark, data_dir), ["gender", "pageid"])
     return with_utc_clocks(views.select("msg_key", *VIEW_COLUMNS, "gender"))
 
 
+@job
 def stream_table_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored view the gender that its user had at the moment of the view."""
     views = read_dataset(spark, data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)
     return with_utc_clocks(with_profile_at_view(views, read_dataset(spark, data_dir, USER_CHANGES)).drop(DELETED))
 
 
+@job
 def stream_table_asof_join_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, horizon: int = 7 * DAY
 ) -> DataFrame:
@@ -89,6 +98,7 @@ def stream_table_asof_join_stream(
     return sink.read()
 
 
+@job
 def gender_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much viewing moves between genders when a backfill uses today's profiles, not those of the time."""
     changes = read_dataset(spark, data_dir, USER_CHANGES)
@@ -108,6 +118,7 @@ def gender_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unmatched_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, hour by hour, why views get no gender from the profile of their moment."""
     changes = read_dataset(spark, data_dir, USER_CHANGES)

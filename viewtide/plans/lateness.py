@@ -9,6 +9,7 @@ from viewtide.functions.time import with_utc_clocks
 from viewtide.operators.lateness import audit_partitions, losses_by_grace, windows_missed, with_stream_time
 from viewtide.operators.windows import HOPPING, Windows
 from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS
+from viewtide.plans._job import job
 from viewtide.schemas import LOG_POSITION, PAGEVIEWS
 from viewtide.sources.logs import read_dataset
 from viewtide.streaming.keyed import keep_lateness_totals
@@ -17,6 +18,7 @@ from viewtide.streaming.runs import StreamRun
 CANDIDATE_GRACES = (0, 10, 30, 60, 300, 1_800, 7_200)
 
 
+@job
 def late_data_grace(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """The views that come too late for some or all of their windows, each listed once."""
     views = read_dataset(spark, data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)
@@ -24,6 +26,7 @@ def late_data_grace(spark: SparkSession, data_dir: str, windows: Windows = HOPPI
     return with_utc_clocks(judged.where(F.col("windows_missed") > 0))
 
 
+@job
 def grace_period_sweep(
     spark: SparkSession, data_dir: str, windows: Windows = HOPPING, graces: Sequence[int] = CANDIDATE_GRACES
 ) -> DataFrame:
@@ -32,6 +35,7 @@ def grace_period_sweep(
     return losses_by_grace(with_stream_time(views, drop_copies=True), windows, graces)
 
 
+@job
 def late_data_grace_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING
 ) -> DataFrame:
@@ -42,6 +46,7 @@ def late_data_grace_stream(
     return with_utc_clocks(windows.with_end(totals))
 
 
+@job
 def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition of the view log for redeliveries, offset gaps and disorder in event time."""
     return audit_partitions(read_dataset(spark, data_dir, PAGEVIEWS))

@@ -11,12 +11,14 @@ from viewtide.models.traffic import fit_forecast, forecast, traffic_examples
 from viewtide.operators.changelog import project_values, to_table
 from viewtide.operators.profiles import with_profile
 from viewtide.operators.ranking import DEPTH
+from viewtide.plans._job import job
 from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
 from viewtide.sources.workspace import materialize
 
 
+@job
 def estimate_missing_gender(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_every: int = 5
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def estimate_missing_gender(
     return estimates
 
 
+@job
 def audience_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 8
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def audience_segments(
     return outputs.publish("segments", fit_segments(vectors, outputs.table("segment_centres"), segments))
 
 
+@job
 def page_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = DEPTH, min_pages: int = 5
 ) -> DataFrame:
@@ -69,6 +73,7 @@ def page_recommendations(
     return picks
 
 
+@job
 def page_traffic_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_minutes: int = 60
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from viewtide.operators.ranking import DEPTH, rank_pages
 from viewtide.operators.records import split_by_schema
 from viewtide.operators.windows import HOPPING, Windows
 from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS
+from viewtide.plans._job import job
 from viewtide.schemas import (
     COMPLETE_VIEW,
     ENRICHED_VIEW,
@@ -41,6 +42,7 @@ from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.watermarked import first_seen
 
 
+@job
 def decode_pageview_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode page-view messages of mixed schema versions into one typed table, skipping broken ones."""
     messages = read_dataset(spark, data_dir, WIRE_MESSAGES).where(F.col("topic") == VIEWS_TOPIC)
@@ -48,6 +50,7 @@ def decode_pageview_messages(spark: SparkSession, data_dir: str, output_dir: str
     return Outputs(spark, output_dir).publish("views", views)
 
 
+@job
 def decode_user_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the current user table from profile messages. A broken one neither updates nor deletes."""
     messages = read_dataset(spark, data_dir, WIRE_MESSAGES).where(F.col("topic") == USERS_TOPIC)
@@ -56,6 +59,7 @@ def decode_user_messages(spark: SparkSession, data_dir: str, output_dir: str | N
     return Outputs(spark, output_dir).publish("users", users)
 
 
+@job
 def wire_dead_letters(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Route every unreadable message of the stream, once, to a dead-letter table with the reason."""
     run = run or StreamRun(spark)
@@ -65,6 +69,7 @@ def wire_dead_letters(spark: SparkSession, data_dir: str, run: StreamRun | None
     return sink.read()
 
 
+@job
 def encode_pageview_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schema_version: int = 1
 ) -> DataFrame:
@@ -81,6 +86,7 @@ def encode_pageview_messages(
     return outputs.publish("messages", complete.select(*LOG_POSITION, "ts", key, value.alias("msg_value")))
 
 
+@job
 def top_pages_wire_to_wire(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -98,6 +104,7 @@ def top_pages_wire_to_wire(
     return outputs.publish("top_pages", _encoded(rank_pages(windows.span(views), windows, depth), windows, codec))
 
 
+@job
 def top_pages_live_topics(
     spark: SparkSession,
     data_dir: str,

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.graph import DAMPING, connected_groups, depths, importance
 from viewtide.operators.visits import VISIT_GAP, identified, moves, with_share
+from viewtide.plans._job import job
 from viewtide.schemas import LOG_POSITION, PAGEVIEWS
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.workspace import materialize
 
 
+@job
 def page_moves(spark: SparkSession, data_dir: str, gap: int = VISIT_GAP) -> DataFrame:
     """Where viewers go next from each page: moves, the users who make them, and their share."""
     counts = (
@@ -20,12 +22,14 @@ def page_moves(spark: SparkSession, data_dir: str, gap: int = VISIT_GAP) -> Data
     return with_share(materialize(counts)).drop("moves_out")
 
 
+@job
 def page_importance(spark: SparkSession, data_dir: str, gap: int = VISIT_GAP, damping: float = DAMPING) -> DataFrame:
     """Rank pages by where viewers end up when they keep following the observed moves."""
     views = read_dataset(spark, data_dir, PAGEVIEWS)
     return importance(materialize(_pages(views)), materialize(with_share(_edges(views, gap))), damping)
 
 
+@job
 def page_groups(
     spark: SparkSession, data_dir: str, gap: int = VISIT_GAP, min_moves: int = 3, min_share: float = 0.2
 ) -> DataFrame:
@@ -35,6 +39,7 @@ def page_groups(
     return connected_groups(_pages(views), habits)
 
 
+@job
 def page_depth(spark: SparkSession, data_dir: str, gap: int = VISIT_GAP) -> DataFrame:
     """How many moves separate each page from the site's most viewed one, and through which page."""
     views = read_dataset(spark, data_dir, PAGEVIEWS)

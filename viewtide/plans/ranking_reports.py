@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.time import HOUR, MINUTE, truncate, with_utc_clocks
 from viewtide.operators.audience import top_coverage, top_overlap
+from viewtide.operators.leaderboard import rank_updates
 from viewtide.operators.ranking import DEPTH, page_totals, rank_by_view_time, rank_changes, ranking_lists, streaks
 from viewtide.operators.records import flatten
-from viewtide.operators.updates import rank_updates
 from viewtide.operators.windows import HOPPING, Windows
 from viewtide.plans._inputs import views_with_gender
+from viewtide.plans._job import job
 from viewtide.schemas import ARRIVAL_ORDER
 from viewtide.sources.tables import Outputs
 from viewtide.sources.workspace import materialize
 
 
+@job
 def top_pages_rank_changes(
     spark: SparkSession, data_dir: str, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -23,6 +25,7 @@ def top_pages_rank_changes(
     return with_utc_clocks(rank_changes(rankings, windows))
 
 
+@job
 def top_pages_streaks(
     spark: SparkSession, data_dir: str, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -31,18 +34,21 @@ def top_pages_streaks(
     return with_utc_clocks(streaks(rankings, windows))
 
 
+@job
 def top_pages_coverage(spark: SparkSession, data_dir: str, period: int = MINUTE, depth: int = DEPTH) -> DataFrame:
     """How much of each gender's view time and audience the minute's top pages account for."""
     views = views_with_gender(spark, data_dir).withColumn("window_start", truncate("ts", period))
     return with_utc_clocks(top_coverage(views, ["window_start", "gender"], depth))
 
 
+@job
 def top_pages_audience_overlap(spark: SparkSession, data_dir: str, depth: int = DEPTH) -> DataFrame:
     """The users shared by each two of an hour's top pages, per gender."""
     views = views_with_gender(spark, data_dir).withColumn("hour_start", truncate("ts", HOUR))
     return with_utc_clocks(top_overlap(views, ["hour_start", "gender"], depth))
 
 
+@job
 def ranking_update_feed(spark: SparkSession, data_dir: str, period: int = MINUTE, depth: int = DEPTH) -> DataFrame:
     """Replay each minute's live leaderboard: every view that changes its own page's rank in the top."""
     ranking = ["window_start", "gender"]
@@ -51,6 +57,7 @@ def ranking_update_feed(spark: SparkSession, data_dir: str, period: int = MINUTE
     return with_utc_clocks(rank_updates(records, ranking, depth))
 
 
+@job
 def regroup_ordered(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from viewtide.operators.ranking import DEPTH, by_view_time, page_totals, rank_by
 from viewtide.operators.sketches import as_unsketched, sketch_spans, with_estimated_users
 from viewtide.operators.windows import HOPPING, MINUTES, Windows
 from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS, user_genders
+from viewtide.plans._job import job
 from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.workspace import materialize
@@ -20,6 +21,7 @@ from viewtide.streaming.upserts import keep_ranked_views, keep_results
 from viewtide.streaming.watermarked import windowed
 
 
+@job
 def top_pages_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def top_pages_stream(
     return ClosingWindows(run, windows, "top_pages", messages).consume(views, lambda new: enrich_views(new, users))
 
 
+@job
 def emit_on_window_close(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def emit_on_window_close(
     return ClosingWindows(run, windows, "page_totals", messages).consume(views, lambda new: enrich_views(new, users))
 
 
+@job
 def page_viewtime_updates_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING
 ) -> DataFrame:
@@ -65,6 +69,7 @@ def page_viewtime_updates_stream(
     return keep_results(updates, run, "page_viewtimes", ["window_start", "pageid"]).read()
 
 
+@job
 def top_pages_per_period(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = MINUTES, depth: int = DEPTH
 ) -> DataFrame:
@@ -90,6 +95,7 @@ def top_pages_per_period(
     return sink.read()
 
 
+@job
 def top_pages_stream_restart(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -115,6 +121,7 @@ def top_pages_stream_restart(
     return run.table("top_pages").read()
 
 
+@job
 def top_pages_two_streams(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -128,6 +135,7 @@ def top_pages_two_streams(
     return closing.sink.read()
 
 
+@job
 def top_pages_throttled(
     spark: SparkSession,
     data_dir: str,
@@ -149,6 +157,7 @@ def top_pages_throttled(
     return sink.read().drop("msg_key")
 
 
+@job
 def top_pages_approx_users(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -165,6 +174,7 @@ def top_pages_approx_users(
     return closing.consume(views, lambda new: as_unsketched(enrich_views(new, users)))
 
 
+@job
 def top_pages_live_upsert(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from viewtide.operators.profiles import current_profiles, enrich_views, with_pro
 from viewtide.operators.ranking import DEPTH, by_view_time, page_totals, rank_pages, rerank, top_k, touched_windows
 from viewtide.operators.windows import HOPPING, Windows, narrow
 from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
+from viewtide.plans._job import job
 from viewtide.schemas import CUSTOMERS, EVENTS, LOG_POSITION, PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import KeyedTable, Outputs
@@ -22,6 +23,7 @@ TRAILING_HOURS = Windows(HOUR, MINUTE)
 TRAILING_DAYS = Windows(DAY, 4 * HOUR)
 
 
+@job
 def top_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def top_pages(
     return Outputs(spark, output_dir).publish("top_pages", windows.with_end(rankings))
 
 
+@job
 def top_pages_log_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def top_pages_log_replay(
     return Outputs(spark, output_dir).publish("top_pages", windows.with_end(rankings))
 
 
+@job
 def top_pages_late_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -67,6 +71,7 @@ def top_pages_late_corrections(
     return Outputs(spark, output_dir).publish("corrections", windows.with_end(corrections))
 
 
+@job
 def top_pages_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -94,12 +99,14 @@ def top_pages_incremental_refresh(
     return with_utc_clocks(windows.with_end(flagged.fillna({"refreshed": False})))
 
 
+@job
 def top_pages_trailing_hour(spark: SparkSession, data_dir: str, depth: int = DEPTH) -> DataFrame:
     """Every minute, each gender's top pages of the past hour, with exact distinct users."""
     rankings = rank_pages(TRAILING_HOURS.span(views_with_gender(spark, data_dir)), TRAILING_HOURS, depth)
     return with_utc_clocks(TRAILING_HOURS.with_end(rankings))
 
 
+@job
 def top_pages_daily_events(
     spark: SparkSession, data_dir: str, windows: Windows = TRAILING_DAYS, depth: int = DEPTH
 ) -> DataFrame:
@@ -124,6 +131,7 @@ def top_pages_daily_events(
     return with_utc_clocks(windows.with_end(rank_pages(windows.span(enrich_views(views, users)), windows, depth)))
 
 
+@job
 def top_pages_by_reach(
     spark: SparkSession, data_dir: str, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -136,6 +144,7 @@ def top_pages_by_reach(
     return with_utc_clocks(windows.with_end(rankings))
 
 
+@job
 def top_pages_by_interest(spark: SparkSession, data_dir: str, period: int = MINUTE, depth: int = DEPTH) -> DataFrame:
     """Each minute's top pages among the users who share a declared interest.
 
@@ -158,6 +167,7 @@ def top_pages_by_interest(spark: SparkSession, data_dir: str, period: int = MINU
     return with_utc_clocks(top_k(totals, ["window_start", "interest"], by_view_time(), depth))
 
 
+@job
 def top_k_per_group(spark: SparkSession, data_dir: str, depth: int = DEPTH) -> DataFrame:
     """Each gender's top pages over the whole log, without windows."""
     totals = (

@@ -11,6 +11,7 @@ from viewtide.operators.text import count_pieces, window_lists
 from viewtide.operators.updates import running_totals
 from viewtide.operators.windows import HOPPING, Windows, window_totals
 from viewtide.plans._inputs import user_genders, views_with_gender
+from viewtide.plans._job import job
 from viewtide.schemas import ARRIVAL_ORDER, PAGEVIEWS, WINDOWED_PAGE_TOTALS
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
@@ -20,6 +21,7 @@ PAGE = ("gender", "pageid")
 USERS = ("usercount", "userid")
 
 
+@job
 def hopping_window(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """Site-wide views, view time, distinct users and distinct pages in every window."""
     views = windows.span(read_dataset(spark, data_dir, PAGEVIEWS))
@@ -28,6 +30,7 @@ def hopping_window(spark: SparkSession, data_dir: str, windows: Windows = HOPPIN
     return with_utc_clocks(windows.with_end(traffic.join(pages, "window_start")))
 
 
+@job
 def windowed_page_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING
 ) -> DataFrame:
@@ -37,6 +40,7 @@ def windowed_page_totals(
     return Outputs(spark, output_dir).publish("page_totals", windows.with_end(totals).to(WINDOWED_PAGE_TOTALS))
 
 
+@job
 def windowed_sum(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """The view time of every gender and page in every window."""
     views = windows.span(views_with_gender(spark, data_dir))
@@ -44,18 +48,21 @@ def windowed_sum(spark: SparkSession, data_dir: str, windows: Windows = HOPPING)
     return with_utc_clocks(windows.with_end(totals))
 
 
+@job
 def windowed_distinct_count(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """The exact number of distinct users of every gender and page in every window."""
     views = windows.span(views_with_gender(spark, data_dir))
     return with_utc_clocks(windows.with_end(window_totals(views, windows, PAGE, distinct=USERS)))
 
 
+@job
 def format_window_key(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """The message key of every ranking, with its window, gender and views, to check a sink against."""
     counts = window_totals(windows.span(views_with_gender(spark, data_dir)), windows, ["gender"], {"views": F.lit(1)})
     return with_utc_clocks(windows.with_end(counts).select(window_key("gender").alias("msg_key"), "*"))
 
 
+@job
 def windowed_collect(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """Who viewed each page, per gender and window, as one pipe-delimited string in arrival order."""
     views = materialize(views_with_gender(spark, data_dir).select(*PAGE, *ARRIVAL_ORDER, "ts", "userid"))
@@ -63,6 +70,7 @@ def windowed_collect(spark: SparkSession, data_dir: str, windows: Windows = HOPP
     return with_utc_clocks(windows.with_end(lists.withColumnsRenamed({"joined": "userids", "rows": "views"})))
 
 
+@job
 def delimited_distinct_count(spark: SparkSession, data_dir: str, period: int = MINUTE) -> DataFrame:
     """How many users a pipe-delimited viewer list seems to hold, beside the true number.
 
@@ -73,18 +81,21 @@ def delimited_distinct_count(spark: SparkSession, data_dir: str, period: int = M
     return with_utc_clocks(counts.withColumnRenamed("distinct_values", "usercount"))
 
 
+@job
 def table_to_changelog(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
     """Every successive value of each page's windowed totals, with the total that it replaces."""
     views = read_dataset(spark, data_dir, PAGEVIEWS)
     return with_utc_clocks(running_totals(views, user_genders(spark, data_dir), windows))
 
 
+@job
 def page_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """View time and exact distinct users by hour, gender and page, with all subtotals."""
     views = views_with_gender(spark, data_dir).withColumn("hour_start", truncate("ts", HOUR))
     return with_utc_clocks(totals_cube(views))
 
 
+@job
 def viewtime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of view time per gender and page, which outliers can't distort."""
     wanted = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -8,6 +8,7 @@ from viewtide.operators.changelog import DELETED, latest_by_key, project_values,
 from viewtide.operators.profiles import current_profiles, merge_changes, snapshot_rows
 from viewtide.operators.records import flatten
 from viewtide.plans._inputs import DELIVERIES
+from viewtide.plans._job import job
 from viewtide.schemas import PROFILE_FIELDS, USER_CHANGES, USER_SNAPSHOT
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
@@ -15,29 +16,34 @@ from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.upserts import keep_latest, keep_member_counts
 
 
+@job
 def changelog_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the profile changelog to the current user table; the last record of a user decides."""
     changes = project_values(read_dataset(spark, data_dir, USER_CHANGES), PROFILE_FIELDS.names)
     return Outputs(spark, output_dir).publish("users", to_table(changes, ["userid"], ["log_offset"]))
 
 
+@job
 def project_table_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the profile changelog to a changelog of gender alone, keeping every key and delete."""
     return with_utc_clocks(project_values(read_dataset(spark, data_dir, USER_CHANGES), ["gender"]))
 
 
+@job
 def flatten_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per interest of each current profile, in the user's own order."""
     profiles = current_profiles(read_dataset(spark, data_dir, USER_CHANGES), ["interests"])
     return flatten(profiles, "interests", "interest")
 
 
+@job
 def gender_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervals in which each user had each gender, for lookups at any past moment."""
     changes = project_values(read_dataset(spark, data_dir, USER_CHANGES), ["gender"])
     return with_utc_clocks(validity_intervals(changes, "userid", ["gender"]))
 
 
+@job
 def user_changelog_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delete_retention: int = DAY
 ) -> DataFrame:
@@ -53,6 +59,7 @@ def user_changelog_compaction(
     return project_values(stored, ["gender"]).select("userid", "log_offset", "ts", DELETED, "gender")
 
 
+@job
 def user_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the profile changelog into a stored table of genders, with inserts, updates and deletes.
 
@@ -68,6 +75,7 @@ def user_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     return users.replace(merge_changes(users.read(), read_dataset(spark, data_dir, USER_CHANGES)))
 
 
+@job
 def user_table_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a stored table of each user's gender current from the changelog stream."""
     run = run or StreamRun(spark, deliveries=DELIVERIES)
@@ -76,6 +84,7 @@ def user_table_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
     return users.read().select("userid", "gender", "log_offset")
 
 
+@job
 def gender_counts_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a live count of users per gender, taking back a user's old gender on each change or delete."""
     run = run or StreamRun(spark, deliveries=DELIVERIES)

@@ -7,6 +7,7 @@ from viewtide.functions.time import HOUR, MINUTE, period_number, period_start, u
 from viewtide.operators.changelog import DELETED, latest_by_key, project_values
 from viewtide.operators.records import rekey, to_messages
 from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS
+from viewtide.plans._job import job
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION, PAGEVIEWS, USER_CHANGES, VIEW_FIELDS
 from viewtide.sources.archive import ARCHIVE_HOUR, HourlyArchive
 from viewtide.sources.logs import read_dataset
@@ -17,6 +18,7 @@ from viewtide.streaming.upserts import keep_latest
 from viewtide.streaming.watermarked import first_seen
 
 
+@job
 def scan_event_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Archive the view stream into folders by the UTC date and hour of its event time."""
     run = run or StreamRun(spark)
@@ -26,12 +28,14 @@ def scan_event_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
     return run.to_files(views, "archive", partition_by=list(folders))
 
 
+@job
 def rekey_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key each stored view by its user instead of by its sender."""
     views = rekey(read_dataset(spark, data_dir, PAGEVIEWS), "userid")
     return with_utc_clocks(views.select("msg_key", *LOG_POSITION, *VIEW_COLUMNS))
 
 
+@job
 def sink_keyed_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None, buckets: int = 8) -> DataFrame:
     """Republish the view stream keyed by user. All of a key's messages lie in one ``key_bucket`` folder."""
     run = run or StreamRun(spark)
@@ -40,6 +44,7 @@ def sink_keyed_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
     return run.to_files(messages, "views_by_user", partition_by=["key_bucket"]).select("msg_key", "ts", "value.*")
 
 
+@job
 def drop_repeated_views_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, horizon: int | None = None
 ) -> DataFrame:
@@ -55,6 +60,7 @@ def drop_repeated_views_stream(
     return sink.read()
 
 
+@job
 def stream_to_table(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Treat the view stream as upserts by user, and keep a table of each user's last view to arrive."""
     run = run or StreamRun(spark, deliveries=DELIVERIES)
@@ -64,6 +70,7 @@ def stream_to_table(spark: SparkSession, data_dir: str, run: StreamRun | None =
     return with_utc_clocks(last_views.read().select("userid", *LOG_POSITION, "ts", "pageid", "viewtime"))
 
 
+@job
 def throttle_updates(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, limit: int = MINUTE
 ) -> DataFrame:
@@ -73,6 +80,7 @@ def throttle_updates(
     return publish_throttled(updates, run, ["pageid"], ["ts", *LOG_POSITION], limit).drop(*LOG_POSITION)
 
 
+@job
 def erase_deleted_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Erase the views of deleted users from the hourly archive, and report per hour what went.
 

@@ -9,6 +9,7 @@ from viewtide.operators.records import flatten
 from viewtide.operators.text import count_words
 from viewtide.operators.windows import HOPPING, Windows, window_totals
 from viewtide.plans._inputs import DELIVERIES
+from viewtide.plans._job import job
 from viewtide.schemas import DOCUMENTS, LOG_POSITION, TEXT_LINES
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
@@ -17,12 +18,14 @@ from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.upserts import keep_results
 
 
+@job
 def tokenize_words(spark: SparkSession, data_dir: str, pattern: str = WORD_PATTERN) -> DataFrame:
     """Split every text line, taken once, into a row per lower-case word with its position."""
     lines = read_dataset(spark, data_dir, TEXT_LINES).select(*LOG_POSITION, "line_text").distinct()
     return flatten(lines.select(*LOG_POSITION, words("line_text", pattern).alias("words")), "words", "word")
 
 
+@job
 def word_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = WORD_PATTERN
 ) -> DataFrame:
@@ -31,6 +34,7 @@ def word_count(
     return Outputs(spark, output_dir).publish("word_counts", counts)
 
 
+@job
 def word_count_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, pattern: str = WORD_PATTERN
 ) -> DataFrame:
@@ -41,6 +45,7 @@ def word_count_stream(
     return counts.read()
 
 
+@job
 def top_words_stream(
     spark: SparkSession,
     data_dir: str,

@@ -51,7 +51,7 @@ class HourlyArchive(Table):
             for name in (f"{ARCHIVE_HOUR}={hour}" for hour in hours):
                 if folder in self._own_folders:
                     self._own_folders[folder].remove(name)
-                elif files.matching(self.spark, f"{folder}/{name}"):
+                elif files.exists(self.spark, f"{folder}/{name}"):
                     left.append(f"{folder}/{name}")
         return left
 

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.session import is_local
 from viewtide.sources.files import OwnFolder
 
+_job_folders: ContextVar[list[OwnFolder]] = ContextVar("job_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -25,9 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that lasts until the application ends."""
+    """A new folder on shared storage that lasts until the application ends, at the longest."""
     folder = OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/viewtide-{uuid.uuid4().hex}")
     folder.remove_at_exit()
+    _job_folders.get([]).append(folder)
     return folder.path
 
 
@@ -39,3 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def run_and_tidy_up(work: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``work``, then remove the scratch folders that it made and that its result doesn't read."""
+    made: list[OwnFolder] = []
+    token = _job_folders.set(made)
+    try:
+        result = work()
+    finally:
+        _job_folders.reset(token)
+    in_use = {name for path in result.inputFiles() for name in path.split("/")} if made else set()
+    for folder in made:
+        if folder.path.rpartition("/")[2] not in in_use:
+            folder.remove()
+    return result

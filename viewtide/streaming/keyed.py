@@ -28,8 +28,8 @@ def publish_throttled(
 ) -> DataFrame:
     """Hold each key's updates for ``limit`` seconds from the first, then publish the last.
 
-    A late update counts as of the stream's clock, so none is lost and intervals never overlap. The
-    state is one row for each key that has an interval running.
+    A late update counts as of the stream's clock, so none is lost and intervals never overlap. Copies
+    within a micro-batch count once. Only running intervals, one row each, carry over to the next batch.
     """
     intervals, released = run.table("intervals"), run.table("released")
 

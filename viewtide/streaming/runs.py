@@ -1,6 +1,7 @@
 """Start, stop and resume a streaming job."""
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so jobs in different threads take turns at that.
+_STARTING = threading.Lock()
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -54,6 +58,7 @@ class StreamRun:
         generation = max(numbers) + fresh if numbers else 1
         self.spark, self.folder = spark, f"{root}/generation-{generation}"
         self.trigger, self.max_files, self.deliveries = trigger, max_files, deliveries
+        self._replay_folder = f"{self.folder}/replay" if folder else None
         self._tables: dict[str, Table] = {}
         self._stopping = threading.Event()
         files.make_folder(spark, self.folder)
@@ -76,20 +81,24 @@ class StreamRun:
         return self.replay(log, dataset, position, cuts)
 
     def replay(self, log: DataFrame, dataset: Dataset, position: Column, cuts: Sequence) -> Iterator[DataFrame]:
-        """Deliver a stored log part by part; each part ends with the rows at its cut."""
-        if files.matching(self.spark, f"{self.folder}/checkpoint"):
-            raise ValueError(f"{self.folder} has already been run; start a replay fresh")
-        scratch = scratch_folder(self.spark)
-        pending, inbox = f"{scratch}/pending", dataset_path(scratch, dataset)
-        delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-        log.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending)
-        files.make_folder(self.spark, inbox)
+        """Deliver a stored log part by part; each part ends with the rows at its cut.
+
+        The log is cut once per run folder, so a replay that is resumed delivers nothing twice.
+        """
+        spark, folder = self.spark, self._replay_folder or scratch_folder(self.spark)
+        pending, inbox = f"{folder}/pending", dataset_path(folder, dataset)
+        if not files.exists(spark, pending):
+            unfinished = f"{pending}-{uuid.uuid4().hex}"
+            delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+            log.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(unfinished)
+            files.make_folder(spark, inbox)
+            files.move(spark, unfinished, pending)
         for part in (f"delivery={number}" for number in range(len(cuts) + 1)):
-            if files.matching(self.spark, f"{pending}/{part}"):
-                files.move(self.spark, f"{pending}/{part}", f"{inbox}/{part}")
-            else:
+            if files.exists(spark, f"{pending}/{part}"):
+                files.move(spark, f"{pending}/{part}", f"{inbox}/{part}")
+            elif not files.exists(spark, f"{inbox}/{part}"):
                 log.where(F.lit(False)).write.parquet(f"{inbox}/{part}")
-            yield self.stream(scratch, dataset)
+            yield self.stream(folder, dataset)
             if self._stopping.is_set():
                 return
 
@@ -137,7 +146,7 @@ class StreamRun:
         if is_local(self.spark):
             # State partitions can't be merged later, and one machine has no use for 200 stores.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, unset_settings(self.spark, defaults)):
+        with _STARTING, session_settings(self.spark, unset_settings(self.spark, defaults)):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
         try:
             while not (query.awaitTermination(1) or self._stopping.is_set()):
