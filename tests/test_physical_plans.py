@@ -52,7 +52,10 @@ def users(spark):
     return ids.groupBy("userid").agg(F.count("*").alias("gender"))
 
 
-def test_salting_spreads_a_hot_user_over_the_join(spark, views, users, as_if_large):
+@pytest.mark.parametrize("all_at_once", [False, True])
+def test_salting_spreads_a_hot_user_over_the_join(spark, views, users, as_if_large, all_at_once):
+    if all_at_once:
+        views = views.repartition(64, "pageid").withColumn("ts", F.timestamp_seconds(F.lit(0)))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         enriched = enrich_views(views, users)
         loads = tuples(enriched, F.spark_partition_id())

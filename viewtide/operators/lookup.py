@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DRAWN_ROWS_SETTING, DEFAULT_DRAWN_ROWS = "spark.viewtide.hotKeyDraws", 100_000
 # A hot key holds at least this share of the drawn rows, so there are about a thousand at most.
 MIN_HOT_SHARE = 0.001
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,11 +33,14 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str, source
     go over a cheaper ``source`` with the same keys, and are saved if Spark will broadcast the table.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if _will_be_broadcast(table) else _hot_hashes(rows if source is None else source, key, partitions)
+    hot = {} if _will_be_broadcast(table) else _hot_keys(rows if source is None else source, key, salt, partitions)
     if not hot:
         return lookup(rows, table, [key])
-    salts = F.when(F.xxhash64(key).isin(hot), 4 * partitions).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(salt), salts))
+    # Copies differ in nothing but where they are read. That is the same when a task is retried, but
+    # it keeps Spark from pushing filters past the join, so it is used only where it is needed.
+    origin = [F.spark_partition_id()] if any(hot.values()) else []
+    salts = F.when(F.xxhash64(key).isin(list(hot)), SALTS_PER_PARTITION * partitions).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(salt, *origin), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(spread, copied, [key, "_salt"]).drop("_salt")
 
@@ -45,11 +50,19 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _hot_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
-    """The hashes of the keys that would add at least a quarter to the load of their partition."""
+def _hot_keys(rows: DataFrame, key: str, salt: str, partitions: int) -> dict[int, bool]:
+    """The hash of each key that would add a quarter to its partition's load, and whether one salt would too."""
     size, draws = rows.count(), int(rows.sparkSession.conf.get(DRAWN_ROWS_SETTING, str(DEFAULT_DRAWN_ROWS)))
     if size <= draws:
-        return []
-    counts = rows.select(F.xxhash64(key).alias("hash")).sample(draws / size, seed=0).groupBy("hash").count()
-    hot = counts.where(F.col("count") >= draws * max(0.25 / partitions, MIN_HOT_SHARE))
-    return hot.toArrow()["hash"].to_pylist()
+        return {}
+    threshold = draws * max(0.25 / partitions, MIN_HOT_SHARE)
+    hot = (
+        rows.select(F.xxhash64(key).alias("hash"), salt)
+        .sample(draws / size, seed=0)
+        .groupBy("hash", salt)
+        .count()
+        .groupBy("hash")
+        .agg((F.max("count") >= threshold).alias("has_hot_salt"), F.sum("count").alias("drawn"))
+        .where(F.col("drawn") >= threshold)
+    )
+    return {row.hash: row.has_hot_salt for row in hot.collect()}

@@ -72,10 +72,11 @@ def rerank(spanned: DataFrame, wanted: DataFrame, windows: Windows, depth: int =
     scan as a filter. ``wanted`` is read several times.
     """
     number = windows.last("window_start")
-    first, last = wanted.agg(F.min(number), F.max(number)).first()
+    first, last = (F.lit(bound).cast("long") for bound in wanted.agg(F.min(number), F.max(number)).first())
     in_range = spanned.where((F.col("last_window") >= first) & (F.col("first_window") <= last))
-    span_ends = wanted.withColumn("last_window", F.explode(F.sequence(number, number + windows.overlap - 1)))
-    span_ends = span_ends.drop("window_start").distinct()
+    if "ts" in spanned.columns:
+        in_range = in_range.where(F.col("ts").between(windows.start(first), windows.start(last + windows.overlap)))
+    span_ends = windows.span_ends(wanted).drop("window_start").distinct()
     relevant = lookup(in_range, span_ends, span_ends.columns, "left_semi")
     return lookup(rank_pages(relevant, windows, depth), wanted, wanted.columns, "left_semi")
 

@@ -44,12 +44,11 @@ def sketch_spans(spanned: DataFrame) -> DataFrame:
 
 def with_estimated_users(ranked: DataFrame, spanned: DataFrame, windows: Windows) -> DataFrame:
     """Add an estimated ``usercount`` to ranked pages, from their views and sketches. ``ranked`` is read twice."""
-    number, span_end = windows.last("window_start"), ["last_window", "gender", "pageid"]
-    wanted = ranked.withColumn("last_window", F.explode(F.sequence(number, number + windows.overlap - 1)))
+    wanted, span_end = windows.span_ends(ranked), ["last_window", "gender", "pageid"]
     leaders = sketch_spans(lookup(spanned, wanted.select(*span_end).distinct(), span_end, "left_semi"))
     return (
         lookup(leaders, wanted, span_end, "inner")
-        .where(F.col("first_window") <= number)
+        .where(F.col("first_window") <= windows.last("window_start"))
         .groupBy(*ranked.columns)
         .agg(F.hll_sketch_estimate(merged_sketch()).cast("int").alias("usercount"))
     )

@@ -31,29 +31,42 @@ def window_lists(
     read in ``part`` order. ``spanned`` is read several times.
     """
     strips = Strips(windows)
-    groups = OrderedGroups(strips.enter(spanned), ["_strip", *keys], order)
-    entries = F.collect_list(F.when(F.isnotnull(column), F.struct(*order, "_used", column)))
-    values = F.filter("_entries", lambda entry: F.bit_get(entry["_used"], "_slot") == 1)[column]
+    rows = strips.enter(spanned).select("_strip", "_used", *keys, F.struct(*order).alias("_order"), column)
+    chunked = OrderedGroups(rows, ["_strip", *keys], ["_order"]).chunked()
+    small = chunked.where(~F.col(IS_CUT)).withColumn("_copies", F.lit(1))
+    large = chunked.where(IS_CUT).groupBy(*chunked.columns).agg(F.count("*").cast("int").alias("_copies"))
+    whole, parts = (_join_chunks(groups, strips, keys, column, separator) for groups in (small, large))
+    if in_parts:
+        return whole.union(parts)
+    glued = F.array_join(F.sort_array(F.collect_list(F.struct("part", "joined")))["joined"], separator)
+    parts = parts.groupBy("window_start", *keys).agg(F.when(F.count("joined") > 0, glued), F.sum("rows"))
+    return whole.drop("part").union(parts)
+
 
-    def parts_of(chunked: DataFrame) -> DataFrame:
-        # Gathering lists before the shuffle would shrink nothing, so the rows move first.
-        chunk = ["_strip", *keys, CHUNK]
-        chunks = chunked.repartition(*chunk).groupBy(*chunk).agg(
+def _join_chunks(chunked: DataFrame, strips: Strips, keys: Sequence[str], column: str, separator: str) -> DataFrame:
+    """Sort each chunk once, and join the values that each of its windows holds."""
+    chunk = ["_strip", *keys, CHUNK]
+    text = F.concat(F.repeat(F.concat(column, F.lit(separator)), F.col("_copies") - 1), column)
+    entry = F.when(F.isnotnull(column), F.struct("_order", "_used", text.alias("text")))
+    # Gathering lists before the shuffle would shrink nothing, so the rows move first.
+    chunks = (
+        chunked.repartition(*chunk)
+        .groupBy(*chunk)
+        .agg(
             F.bit_or("_used").alias("_used"),
-            F.bit_or(F.when(F.isnotnull(column), F.col("_used"))).alias("_filled"),
-            F.sort_array(entries).alias("_entries"),
-            *[F.expr(f"count({row}) AS {cell}") for cell, row in strips.spread("_used").items()],
+            F.bit_or(entry["_used"]).alias("_filled"),
+            F.sort_array(F.collect_list(entry)).alias("_entries"),
+            *[F.expr(f"sum({copies}) AS {cell}") for cell, copies in strips.spread("_copies").items()],
         )
-        joined = F.when(F.bit_get("_filled", "_slot") == 1, F.array_join(values, separator)).alias("joined")
-        rows = strips.pick("_used").alias("rows")
-        return strips.leave(chunks).select("window_start", *keys, F.col(CHUNK).alias("part"), joined, rows)
-
-    if in_parts:
-        return parts_of(groups.chunked())
-    whole = parts_of(groups.chunked().where(~F.col(IS_CUT))).drop("part")
-    parts = F.sort_array(F.collect_list(F.struct("part", "joined")))["joined"]
-    glued = parts_of(groups.chunked().where(IS_CUT)).groupBy("window_start", *keys)
-    return whole.union(glued.agg(F.when(F.count("joined") > 0, F.array_join(parts, separator)), F.sum("rows")))
+    )
+    texts = F.filter("_entries", lambda held: F.bit_get(held["_used"], "_slot") == 1)["text"]
+    return strips.leave(chunks).select(
+        "window_start",
+        *keys,
+        F.col(CHUNK).alias("part"),
+        F.when(F.bit_get("_filled", "_slot") == 1, F.array_join(texts, separator)).alias("joined"),
+        strips.pick("_copies").alias("rows"),
+    )
 
 
 def count_pieces(rows: DataFrame, keys: Sequence[str], column: str, separator: str = ID_SEPARATOR) -> DataFrame:

@@ -62,6 +62,14 @@ class Windows:
         numbered = spanned.withColumn("_window", F.explode(F.sequence(*SPAN)))
         return numbered.withColumn("window_start", self.start(F.col("_window"))).drop("_window", *SPAN)
 
+    def span_ends(self, rows: DataFrame) -> DataFrame:
+        """A copy of each row for every ``last_window`` that a span can have if it holds ``window_start``.
+
+        Joining on that column matches a few windows to their rows without copying the rows.
+        """
+        number = self.last("window_start")
+        return rows.withColumn("last_window", F.explode(F.sequence(number, number + self.overlap - 1)))
+
     def with_end(self, rows: DataFrame) -> DataFrame:
         """Lead with ``window_start`` and ``window_end``."""
         end = add_seconds("window_start", self.size).alias("window_end")

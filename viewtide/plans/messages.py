@@ -1,6 +1,6 @@
 """Jobs on undecoded messages: decode them, set the unreadable aside, and rank from wire to wire."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.keys import window_key
@@ -101,7 +101,8 @@ def top_pages_wire_to_wire(
     users = to_table(decoded_user_changes(decoded), ["userid"], LOG_POSITION).select("userid", "gender")
     views, skipped = split_by_schema(enrich_views(decoded_views(decoded), users), ENRICHED_VIEW)
     outputs.publish("quarantine", skipped)
-    return outputs.publish("top_pages", _encoded(rank_pages(windows.span(views), windows, depth), windows, codec))
+    rankings = windows.with_end(rank_pages(windows.span(views), windows, depth))
+    return outputs.publish("top_pages", rankings.withColumns(_ranking_message(codec)))
 
 
 @job
@@ -126,10 +127,10 @@ def top_pages_live_topics(
     """
     run = run or StreamRun(spark, deliveries=1 if brokers else DELIVERIES)
     codec, sink = _codec(spark, data_dir), run.table("top_pages")
-    held = HeldRankings(run, windows, limit, depth, capacity)
+    held, message = HeldRankings(run, windows, limit, depth, capacity), _ranking_message(codec)
 
     def publish(views: DataFrame, batch_id: int) -> None:
-        messages = _encoded(held.advance(views, batch_id), windows, codec)
+        messages = windows.with_end(held.advance(views, batch_id)).withColumns(message)
         sink.append(with_utc_clocks(messages).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
         if brokers:
             send_to_topic(sink.read_version(batch_id), brokers, RANKINGS_TOPIC)
@@ -147,6 +148,6 @@ def _codec(spark: SparkSession, data_dir: str) -> MessageCodec:
     return MessageCodec(read_dataset(spark, data_dir, WRITER_SCHEMAS))
 
 
-def _encoded(rankings: DataFrame, windows: Windows, codec: MessageCodec) -> DataFrame:
+def _ranking_message(codec: MessageCodec) -> dict[str, Column]:
     value = codec.encode(RANKINGS_TOPIC, 1, ["gender", "pageid", "totalviewtime", "usercount"])
-    return windows.with_end(rankings).withColumns({"msg_key": window_key("gender"), "msg_value": value})
+    return {"msg_key": window_key("gender"), "msg_value": value}

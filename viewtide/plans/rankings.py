@@ -87,13 +87,13 @@ def top_pages_incremental_refresh(
     """
     table = KeyedTable(Outputs(spark, output_dir).table("rankings"), RANK_KEY)
     log = read_dataset(spark, data_dir, PAGEVIEWS)
-    views = windows.span(enrich_views(log, materialize(user_genders(spark, data_dir))))
     last_arrival = instant(log.agg(F.max(F.unix_micros("arrived_at"))).first()[0])
     is_new = F.col("arrived_at") > add_seconds(last_arrival, -lookback)
+    views = windows.span(enrich_views(log, materialize(user_genders(spark, data_dir)), log=log.where(is_new)))
     if not table.exists():
         table.upsert(rank_pages(views.where(~is_new), windows, depth))
 
-    touched = materialize(touched_windows(views.where(is_new), windows))
+    touched = materialize(touched_windows(windows.span(log.where(is_new)), windows))
     replace_rankings(table, touched, rerank(views, touched, windows, depth))
     flagged = lookup(table.read(), touched.withColumn("refreshed", F.lit(True)), ["window_start"])
     return with_utc_clocks(windows.with_end(flagged.fillna({"refreshed": False})))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewtide.functions.time import HOUR, period_number
-from viewtide.operators.lookup import lookup
+from viewtide.operators.profiles import enrich_views
 from viewtide.sources import files
 from viewtide.sources.tables import Table
 from viewtide.sources.workspace import materialize
@@ -26,20 +26,20 @@ class HourlyArchive(Table):
         self.replace(views.withColumn(ARCHIVE_HOUR, period_number("ts", HOUR)))
 
     def erase_users(self, users: DataFrame) -> DataFrame:
-        """Remove all views of ``users``, and count the ``erased_views`` and ``erased_users`` per hour.
+        """Remove all views of the distinct ``users``; count the ``erased_views`` and ``erased_users`` per hour.
 
         Only hours that hold such views are rewritten. Their old files are removed if this object
         wrote them; those that an earlier run left are logged, and ``purge`` names them.
         """
-        views = self.read()
+        views = enrich_views(self.read(), users.select("userid", F.lit(True).alias("_erase")))
         erased = materialize(
-            lookup(views, users, ["userid"], "left_semi")
+            views.where("_erase")
             .groupBy(ARCHIVE_HOUR)
             .agg(F.count("*").alias("erased_views"), F.count_distinct("userid").alias("erased_users"))
         )
         hours = erased.agg(F.collect_list(ARCHIVE_HOUR)).first()[0]
         if hours:
-            kept = lookup(views.where(F.col(ARCHIVE_HOUR).isin(hours)), users, ["userid"], "left_anti")
+            kept = views.where(F.col(ARCHIVE_HOUR).isin(hours) & F.isnull("_erase")).drop("_erase")
             self._commit(kept, None, replaces=False, notes={"takes_over": hours})
             for folder in self.purge():
                 logger.warning("%s is outdated and may hold erased views; remove it", folder)

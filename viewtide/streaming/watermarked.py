@@ -16,7 +16,8 @@ def windowed(stream: DataFrame, windows: Windows, keys: Sequence[str], *measures
     """Aggregate per ``window_start`` and ``keys``: final rows in append mode, every change in update mode.
 
     Filter the result rather than the input: Spark moves filters ahead of the watermark, and rows
-    that are filtered out there no longer close windows.
+    that are filtered out there no longer close windows. The watermark starts at 1970, so windows
+    that end before then count as closed.
     """
     window = F.window("ts", f"{windows.size} seconds", f"{windows.hop} seconds")
     totals = stream.withWatermark("ts", f"{windows.grace} seconds").groupBy(window, *keys).agg(*measures)
