@@ -4,7 +4,8 @@ import pytest
 
 from tests.helpers import Site, assert_matches_sql, at, seconds, tuples
 from viewtide import Table, Windows
-from viewtide.operators.ranking import by_view_time, ranking_lists, top_k
+from viewtide.operators import ranking
+from viewtide.operators.ranking import PRUNE_BYTES_SETTING, Contenders, by_view_time, ranking_lists, top_k
 from viewtide.plans.ranking_reports import ranking_update_feed
 from viewtide.plans.rankings import top_pages, top_pages_incremental_refresh
 from viewtide.plans.rankings_sql import TOP_PAGES
@@ -90,3 +91,23 @@ def test_a_ranking_too_deep_for_spark_to_cut_early_is_the_same(spark, totals):
     expected = tuples(top_k(totals, ["gender"], by_view_time(), 20))
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": "5"}):
         assert tuples(top_k(totals, ["gender"], by_view_time(), 20)) == expected
+
+
+@pytest.mark.parametrize("buckets, share_left", [(ranking.FLOOR_BUCKETS, 0.2), (3, 1.0)])
+def test_pruning_keeps_every_page_that_can_rank(spark, monkeypatch, buckets, share_left):
+    monkeypatch.setattr(ranking, "FLOOR_BUCKETS", buckets)
+    views = Windows().span(
+        spark.range(4_000).selectExpr(
+            "timestamp_seconds(id % 199) AS ts",
+            "CASE WHEN id % 400 = 0 THEN 'rare' WHEN id % 2 = 0 THEN 'common' END AS gender",
+            "string(nullif(id % 701, 0)) AS pageid",
+            "string(id % 13) AS userid",
+            "bigint(nullif(hash(id) % 40, 7)) - if(id % 2 = 0, 0, 100) AS viewtime",
+        )
+    )
+    everything = ranking.page_totals(views, Windows())
+    with session_settings(spark, {PRUNE_BYTES_SETTING: "0"}):
+        pruned = ranking.page_totals(views, Windows(), only=Contenders(["gender"], "pageid", "totalviewtime", 5))
+    assert pruned.count() <= share_left * everything.count()
+    found, expected = (top_k(rows, ["window_start", "gender"], by_view_time(), 5) for rows in (pruned, everything))
+    assert tuples(found) == tuples(expected)

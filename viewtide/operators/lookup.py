@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.operators.sizes import broadcast_bytes, result_bytes
+
 # Hot keys are recognized among this many rows drawn at random. An input no larger has none that matter.
 DRAWN_ROWS_SETTING, DEFAULT_DRAWN_ROWS = "spark.viewtide.hotKeyDraws", 100_000
 # A hot key holds at least this share of the drawn rows, so there are about a thousand at most.
@@ -33,7 +35,13 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str, source
     go over a cheaper ``source`` with the same keys, and are saved if Spark will broadcast the table.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {} if _will_be_broadcast(table) else _hot_keys(rows if source is None else source, key, salt, partitions)
+    table_bytes = result_bytes(table)
+    if table_bytes <= broadcast_bytes(table):
+        return lookup(rows, table, [key])
+    if table_bytes <= broadcast_bytes(table) * partitions:
+        # A partition's share of the table is as small as a broadcast, so the rows need no sorting.
+        table = table.hint("shuffle_hash")
+    hot = _hot_keys(rows if source is None else source, key, salt, partitions)
     if not hot:
         return lookup(rows, table, [key])
     # Copies differ in nothing but where they are read. That is the same when a task is retried, but
@@ -45,11 +53,6 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str, source
     return lookup(spread, copied, [key, "_salt"]).drop("_salt")
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def _hot_keys(rows: DataFrame, key: str, salt: str, partitions: int) -> dict[int, bool]:
     """The hash of each key that would add a quarter to its partition's load, and whether one salt would too."""
     size, draws = rows.count(), int(rows.sparkSession.conf.get(DRAWN_ROWS_SETTING, str(DEFAULT_DRAWN_ROWS)))

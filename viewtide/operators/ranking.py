@@ -1,6 +1,7 @@
 """Page totals and their rankings."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 from viewtide.functions.time import add_seconds, floor_div
 from viewtide.operators.lookup import lookup
 from viewtide.operators.ordered import OrderedGroups, sum_of
-from viewtide.operators.windows import SPAN, Windows, window_totals
+from viewtide.operators.sizes import input_bytes
+from viewtide.operators.windows import SPAN, Strips, Windows, window_totals
 
 DEPTH = 10
 # A stored ranking continues in a further record after this many pages, to keep records readable.
 MAX_LIST_LENGTH = 100_000
+PRUNE_BYTES_SETTING, DEFAULT_PRUNE_BYTES = "spark.viewtide.pruneRankingsFromBytes", 32 * 2**20
+# Groups that hash to one bucket share the lowest of their floors, which bounds the broadcast.
+FLOOR_BUCKETS = 2**18
+NO_FLOOR = -(2**63)
 
 
 def by_view_time() -> list[Column]:
@@ -42,21 +48,57 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], depth
     return leaders(rows)
 
 
-def page_totals(spanned: DataFrame, windows: Windows, segment: str = "gender") -> DataFrame:
+class Contenders(NamedTuple):
+    """Prunes window totals to the items that can be among a group's top ``depth`` by ``measure``.
+
+    Sorting every total is the largest cost of a ranking. So items are hashed into ``depth`` lanes: the
+    least of the lanes' best totals is a floor that ``depth`` items reach, and nothing below it can
+    rank. About three times ``depth`` items per group are left. A small input is quicker to sort.
+    """
+
+    groups: Sequence[str]
+    item: str
+    measure: str
+    depth: int
+
+    def __call__(self, totals: DataFrame, strips: Strips) -> DataFrame:
+        if input_bytes(totals) < int(totals.sparkSession.conf.get(PRUNE_BYTES_SETTING, str(DEFAULT_PRUNE_BYTES))):
+            return totals
+        group, cells = ["_strip", *self.groups], list(strips.spread(self.measure))
+        bucket = F.pmod(F.hash(*group), F.lit(FLOOR_BUCKETS)).alias("_bucket")
+        # Passing whole rows stops column pruning, so the floors share the shuffles behind the totals.
+        floors = (
+            totals.select(F.inline(F.array(F.struct("*"))))
+            .groupBy(*group, F.pmod(F.xxhash64(self.item), F.lit(self.depth)))
+            .agg(*[F.expr(f"max({cell}) AS {cell}") for cell in cells])
+            .groupBy(*group)
+            .agg(*[F.expr(f"if(count({cell}) = {self.depth}, min({cell}), {NO_FLOOR}) AS {cell}") for cell in cells])
+            .groupBy(bucket)
+            .agg(*[F.expr(f"min({cell}) AS floor_{cell}") for cell in cells])
+        )
+        too_low = [f"if(coalesce({cell}, {NO_FLOOR}) < floor_{cell}, {2**slot}, 0)" for slot, cell in enumerate(cells)]
+        floored = totals.select("*", bucket).join(F.broadcast(floors), "_bucket", "left")
+        return floored.withColumn("_used", F.expr(f"_used & ~({' + '.join(too_low)})")).where("_used != 0")
+
+
+def page_totals(
+    spanned: DataFrame, windows: Windows, segment: str = "gender", only: Contenders | None = None
+) -> DataFrame:
     """``totalviewtime`` and exact ``usercount`` per window, audience segment and page."""
-    return window_totals(
-        spanned, windows, [segment, "pageid"], {"totalviewtime": F.col("viewtime")}, ("usercount", "userid")
-    )
+    sums = {"totalviewtime": F.col("viewtime")}
+    return window_totals(spanned, windows, [segment, "pageid"], sums, ("usercount", "userid"), prune=only)
 
 
 def rank_pages(spanned: DataFrame, windows: Windows, depth: int = DEPTH, segment: str = "gender") -> DataFrame:
     """Each segment's pages with the most view time, in every window."""
-    return top_k(page_totals(spanned, windows, segment), ["window_start", segment], by_view_time(), depth)
+    totals = page_totals(spanned, windows, segment, Contenders([segment], "pageid", "totalviewtime", depth))
+    return top_k(totals, ["window_start", segment], by_view_time(), depth)
 
 
 def rank_by_view_time(spanned: DataFrame, windows: Windows, depth: int = DEPTH) -> DataFrame:
     """Like ``rank_pages`` without the user count, which saves a shuffle."""
-    totals = window_totals(spanned, windows, ["gender", "pageid"], {"totalviewtime": F.col("viewtime")})
+    sums, contenders = {"totalviewtime": F.col("viewtime")}, Contenders(["gender"], "pageid", "totalviewtime", depth)
+    totals = window_totals(spanned, windows, ["gender", "pageid"], sums, prune=contenders)
     return top_k(totals, ["window_start", "gender"], by_view_time(), depth)
 
 

@@ -5,7 +5,7 @@ the columns ``first_window`` and ``last_window``. Lateness, closing and partial
 down to narrowing spans, so rows are not copied once per window to apply them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -134,26 +134,29 @@ def window_totals(
     keys: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     distinct: tuple[str, str] | None = None,
+    prune: Callable[[DataFrame, Strips], DataFrame] | None = None,
 ) -> DataFrame:
     """Aggregate spanned rows per window and ``keys``.
 
     ``sums`` names the values to add up. ``distinct`` is an output name and the column whose
-    different non-null values are counted, exactly.
+    different non-null values are counted, exactly. ``prune`` can discard finished totals while they
+    are still cells of strips.
 
-    Those values are grouping keys of a first aggregation, not members of a set, so the audience of
+    Distinct values are grouping keys of a first aggregation, not members of a set, so the audience of
     a hot page is spread over the cluster. Both aggregations combine rows before they shuffle.
     """
     strips, sums = Strips(windows), sums or {}
-    rows = strips.enter(spanned.withColumns({f"_{name}": value for name, value in sums.items()}))
-    cells = {cell: f"sum({value})" for name in sums for cell, value in strips.spread(f"_{name}").items()}
-    measures = [strips.pick(f"_{name}").alias(name) for name in sums]
+    rows, measures = strips.enter(spanned.withColumns(dict(sums))), list(sums)
+    cells = {cell: f"sum({value})" for name in sums for cell, value in strips.spread(name).items()}
     if distinct:
         name, member = distinct
-        rows = _aggregate(rows, [*keys, member], cells)
+        rows = _aggregate(rows.withColumn(name, F.col(member)), [*keys, name], cells)
         cells = {cell: f"sum({cell})" for cell in cells}
-        cells |= {cell: f"int(count({value}))" for cell, value in strips.spread(member).items()}
-        measures.append(strips.pick(member).alias(name))
-    return strips.leave(_aggregate(rows, keys, cells)).select("window_start", *keys, *measures)
+        cells |= {cell: f"int(count({value}))" for cell, value in strips.spread(name).items()}
+        measures.append(name)
+    totals = _aggregate(rows, keys, cells)
+    totals = strips.leave(prune(totals, strips) if prune else totals)
+    return totals.select("window_start", *keys, *[strips.pick(name).alias(name) for name in measures])
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], cells: Mapping[str, str]) -> DataFrame:

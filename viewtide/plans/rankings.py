@@ -8,7 +8,16 @@ from viewtide.operators.changelog import differences
 from viewtide.operators.lateness import span_on_time, windows_missed, with_stream_time
 from viewtide.operators.lookup import lookup
 from viewtide.operators.profiles import current_profiles, enrich_views, with_profile_at_view
-from viewtide.operators.ranking import DEPTH, by_view_time, page_totals, rank_pages, rerank, top_k, touched_windows
+from viewtide.operators.ranking import (
+    DEPTH,
+    Contenders,
+    by_view_time,
+    page_totals,
+    rank_pages,
+    rerank,
+    top_k,
+    touched_windows,
+)
 from viewtide.operators.windows import HOPPING, Windows, narrow
 from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
 from viewtide.plans._job import job
@@ -138,7 +147,7 @@ def top_pages_by_reach(
     """Each region's pages with the most distinct users in every window; view time breaks ties."""
     regions = current_profiles(read_dataset(spark, data_dir, USER_CHANGES), ["regionid"])
     views = windows.span(enrich_views(read_dataset(spark, data_dir, PAGEVIEWS), regions))
-    totals = page_totals(views, windows, "regionid")
+    totals = page_totals(views, windows, "regionid", Contenders(["regionid"], "pageid", "usercount", depth))
     totals = totals.select("window_start", "regionid", "pageid", "usercount", "totalviewtime")
     rankings = top_k(totals, ["window_start", "regionid"], [F.desc("usercount"), *by_view_time()], depth)
     return with_utc_clocks(windows.with_end(rankings))

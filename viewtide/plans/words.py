@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.text import WORD_PATTERN, words
-from viewtide.operators.ranking import DEPTH, top_k
+from viewtide.operators.ranking import DEPTH, Contenders, top_k
 from viewtide.operators.records import flatten
 from viewtide.operators.text import count_words
 from viewtide.operators.windows import HOPPING, Windows, window_totals
@@ -61,7 +61,8 @@ def top_words_stream(
         return lines.select("ts", F.explode(words("line_text", pattern)).alias("word"))
 
     def top_words(closed: DataFrame) -> DataFrame:
-        counts = window_totals(closed, windows, ["word"], {"count": F.lit(1)})
+        contenders = Contenders([], "word", "count", depth)
+        counts = window_totals(closed, windows, ["word"], {"count": F.lit(1)}, prune=contenders)
         return windows.with_end(top_k(counts, ["window_start"], [F.desc("count"), F.asc("word")], depth))
 
     lines = run.stream(data_dir, TEXT_LINES).select("ts", "line_text")
