@@ -27,7 +27,11 @@ MIN_CUTS = 4
 
 
 class Fold(NamedTuple):
-    """How to aggregate ``value`` over the earlier rows of a group. Null values are skipped."""
+    """How to aggregate ``value`` over the earlier rows of a group. Null values are skipped.
+
+    ``running`` aggregates within a window frame, ``per_chunk`` summarizes values with their positions,
+    and ``combine`` joins an earlier result to a later one.
+    """
 
     value: Column
     running: Callable[[Column], Column]
@@ -37,14 +41,17 @@ class Fold(NamedTuple):
 
 
 def sum_of(value: Column) -> Fold:
+    """The sum of the earlier values."""
     return Fold(value, F.sum, lambda values, _: F.sum(values), add_non_null, False)
 
 
 def greatest_of(value: Column) -> Fold:
+    """The greatest of the earlier values."""
     return Fold(value, F.max, lambda values, _: F.max(values), F.greatest, True)
 
 
 def bits_of(value: Column) -> Fold:
+    """The bits that are set in any earlier value."""
     return Fold(
         value,
         F.bit_or,
@@ -55,6 +62,7 @@ def bits_of(value: Column) -> Fold:
 
 
 def last_of(value: Column) -> Fold:
+    """The last of the earlier values."""
     return Fold(
         value,
         lambda values: F.last(values, ignorenulls=True),

@@ -78,7 +78,7 @@ class Contenders(NamedTuple):
         )
         too_low = [f"if(coalesce({cell}, {NO_FLOOR}) < floor_{cell}, {2**slot}, 0)" for slot, cell in enumerate(cells)]
         floored = totals.select("*", bucket).join(F.broadcast(floors), "_bucket", "left")
-        return floored.withColumn("_used", F.expr(f"_used & ~({' + '.join(too_low)})")).where("_used != 0")
+        return floored.withColumn("_used", F.expr(f"_used & ~({' | '.join(too_low)})")).where("_used != 0")
 
 
 def page_totals(
@@ -102,6 +102,18 @@ def rank_by_view_time(spanned: DataFrame, windows: Windows, depth: int = DEPTH)
     return top_k(totals, ["window_start", "gender"], by_view_time(), depth)
 
 
+def with_user_counts(ranked: DataFrame, spanned: DataFrame, windows: Windows) -> DataFrame:
+    """Add the exact ``usercount`` to pages that are already ranked. ``ranked`` is read twice.
+
+    This reads the views a second time but follows only the leaders' users, which pays off when
+    windows overlap many times.
+    """
+    page = ["gender", "pageid"]
+    leaders = lookup(spanned, ranked.select(*page).distinct(), page, "left_semi")
+    counts = window_totals(leaders, windows, page, distinct=("usercount", "userid"))
+    return lookup(ranked, counts, ["window_start", *page], "inner")
+
+
 def touched_windows(spanned: DataFrame, windows: Windows, keys: Sequence[str] = ()) -> DataFrame:
     """The different ``window_start`` and ``keys`` that the rows count in."""
     return windows.explode(spanned.select(*keys, *SPAN).distinct()).distinct()

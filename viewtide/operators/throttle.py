@@ -15,8 +15,8 @@ def throttle(updates: DataFrame, keys: Sequence[str], order: Sequence[str], limi
     """Group each key's updates into intervals of ``limit`` seconds and keep the last of each.
 
     An update opens an interval at its ``interval_start`` unless it falls inside the one before;
-    later updates don't extend it. ``updates`` is a row's weight. The result has the same columns,
-    so intervals that are still running can be fed back in together with new updates.
+    later updates don't extend it. ``updates`` is a row's weight, and identical rows count once. The
+    result has the same columns, so running intervals can be fed back in together with new updates.
     """
     starts = _interval_starts(updates, keys, limit)
     # An interval reaches into two clock periods of its own length, and a period holds two at most.
@@ -25,7 +25,7 @@ def throttle(updates: DataFrame, keys: Sequence[str], order: Sequence[str], limi
     values = [name for name in updates.columns if name not in (*keys, "interval_start", "updates")]
     at = F.col("interval_start")
     return (
-        lookup(updates.withColumn("_period", period_number(at, limit)), starts, [*keys, "_period"], "inner")
+        lookup(updates.distinct().withColumn("_period", period_number(at, limit)), starts, [*keys, "_period"], "inner")
         .where((at >= F.col("_start")) & (at < add_seconds("_start", limit)))
         .groupBy(*keys, F.col("_start").alias("interval_start"))
         .agg(F.sum("updates").alias("updates"), F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))

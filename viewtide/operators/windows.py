@@ -15,7 +15,7 @@ from viewtide.functions.time import MINUTE, add_seconds, floor_div, period_numbe
 
 SPAN = ("first_window", "last_window")
 # Wider strips would push the aggregation past the size that Spark compiles to fast code.
-MAX_STRIP_WIDTH = 20
+MAX_STRIP_WIDTH = 16
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,7 @@ class Windows:
         return self.first(add_seconds(stream_time, -self.grace))
 
     def start(self, number: Column) -> Column:
+        """When the window with this number begins."""
         return period_start(number, self.hop)
 
     def span(self, rows: DataFrame, ts: str = "ts") -> DataFrame:

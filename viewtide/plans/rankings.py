@@ -13,10 +13,12 @@ from viewtide.operators.ranking import (
     Contenders,
     by_view_time,
     page_totals,
+    rank_by_view_time,
     rank_pages,
     rerank,
     top_k,
     touched_windows,
+    with_user_counts,
 )
 from viewtide.operators.windows import HOPPING, Windows, narrow
 from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
@@ -111,8 +113,9 @@ def top_pages_incremental_refresh(
 @job
 def top_pages_trailing_hour(spark: SparkSession, data_dir: str, depth: int = DEPTH) -> DataFrame:
     """Every minute, each gender's top pages of the past hour, with exact distinct users."""
-    rankings = rank_pages(TRAILING_HOURS.span(views_with_gender(spark, data_dir)), TRAILING_HOURS, depth)
-    return with_utc_clocks(TRAILING_HOURS.with_end(rankings))
+    views = TRAILING_HOURS.span(views_with_gender(spark, data_dir))
+    ranked = materialize(rank_by_view_time(views, TRAILING_HOURS, depth))
+    return with_utc_clocks(TRAILING_HOURS.with_end(with_user_counts(ranked, views, TRAILING_HOURS)))
 
 
 @job

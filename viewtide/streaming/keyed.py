@@ -36,7 +36,7 @@ def publish_throttled(
     def step(batch: DataFrame, batch_id: int) -> None:
         clock = StreamClock.advance(intervals, batch, batch_id)
         end = add_seconds("interval_start", limit)
-        rows = batch.distinct().withColumns({"interval_start": F.greatest("ts", clock.before), "updates": F.lit(1)})
+        rows = batch.withColumns({"interval_start": F.greatest("ts", clock.before), "updates": F.lit(1)})
         if intervals.exists(before=batch_id):
             rows = rows.unionByName(intervals.read(before=batch_id).where(end > clock.before))
         current = intervals.replace(throttle(rows, keys, order, limit), batch_id, clock=clock.current)
