@@ -139,6 +139,14 @@ def test_a_fresh_start_ignores_saved_state_and_leaves_it_in_place(spark, tmp_pat
     assert tuples(first, "totalviewtime") == {(1,): 1}
 
 
+def test_state_is_not_resumed_under_other_windows(spark, tmp_path):
+    site = Site(tmp_path).changes().views()
+    StreamRun(spark, site.output).pin(Windows(60, 10))
+    StreamRun(spark, site.output).pin(Windows(60, 10, grace=30))
+    with pytest.raises(ValueError, match="start fresh"):
+        top_pages_stream(spark, site.data, StreamRun(spark, site.output), Windows(60, 20))
+
+
 def test_a_short_rate_limit_publishes_a_ranking_again_after_each_wait(spark, tmp_path):
     site = Site(tmp_path).changes()
     for views in ([(1, 1), (12, 10)], [(20, 100)], [(25, 1_000), (500, 0)]):

@@ -63,6 +63,7 @@ def page_viewtime_updates_stream(
     Returns the last published value of every window and page.
     """
     run = run or StreamRun(spark)
+    run.pin(windows)
     views = run.stream(data_dir, PAGEVIEWS)
     totals = windowed(views, windows, ["pageid"], F.sum("viewtime").alias("totalviewtime"))
     updates = with_utc_clocks(windows.with_end(totals))
@@ -89,6 +90,7 @@ def top_pages_per_period(
         rankings = top_k(totals, ["window_start", "gender"], by_view_time(), depth)
         sink.append(with_utc_clocks(_keyed(rankings, windows, "gender")), batch_id)
 
+    run.pin(windows)
     views = run.stream(data_dir, PAGEVIEWS)
     audience = windowed(views, windows, ["pageid", "userid"], F.sum("viewtime").alias("viewtime"))
     run.each_result(audience, publish, "append")

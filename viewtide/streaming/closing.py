@@ -55,6 +55,7 @@ class ClosingWindows:
     """
 
     def __init__(self, run: StreamRun, windows: Windows, sink: str, report: Transform, compact: Transform = _unchanged):
+        run.pin(windows)
         self.sink = run.table(sink)
         self._run, self._windows, self._report, self._compact = run, windows, report, compact
 
@@ -87,6 +88,7 @@ class HeldRankings:
     """
 
     def __init__(self, run: StreamRun, windows: Windows, limit: int, depth: int = DEPTH, capacity: int | None = None):
+        run.pin(windows)
         self._open_rows, self._waiting = run.table("open_windows"), run.table("waiting_rankings")
         self._windows, self._limit, self._depth, self._capacity = windows, limit, depth, capacity
 

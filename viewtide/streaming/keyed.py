@@ -70,6 +70,7 @@ def publish_sessions(views: DataFrame, run: StreamRun, gap: int = VISIT_GAP) ->
 
 def publish_spike_scores(views: DataFrame, run: StreamRun, windows: Windows, fade: float = FADE) -> DataFrame:
     """Score each page's views in every closed window against its own fading average."""
+    run.pin(windows)
     history, scores = KeyedTable(run.table("baselines"), ["pageid"]), run.table("scores")
 
     def step(counts: DataFrame, batch_id: int) -> None:
@@ -94,6 +95,7 @@ def keep_lateness_totals(views: DataFrame, run: StreamRun, windows: Windows) ->
 
     Each partition has to arrive in offset order; how partitions interleave doesn't matter.
     """
+    run.pin(windows)
     clocks, totals = run.table("partition_clocks"), run.table("totals")
 
     def add_up(parts: DataFrame) -> DataFrame:

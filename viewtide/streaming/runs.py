@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from viewtide.operators.windows import Windows
 from viewtide.schemas import Dataset
 from viewtide.session import is_local, session_settings, unset_settings
 from viewtide.sources import files
@@ -67,7 +68,16 @@ class StreamRun:
         """One of the job's state or output tables."""
         return self._tables.setdefault(name, Table(self.spark, f"{self.folder}/{name}"))
 
+    def pin(self, windows: Windows) -> None:
+        """Refuse to resume state that was numbered under another window size or hop."""
+        path, wanted = f"{self.folder}/windows.txt", f"windows of {windows.size} s every {windows.hop} s"
+        if not files.exists(self.spark, path):
+            files.write_text(self.spark, path, wanted)
+        elif (saved := files.read_text(self.spark, path)) != wanted:
+            raise ValueError(f"{self.folder} holds state for {saved}; start fresh to use {wanted}")
+
     def stream(self, data_dir: str, dataset: Dataset) -> DataFrame:
+        """A dataset as a stream of this run's micro-batch size."""
         return stream_dataset(self.spark, data_dir, dataset, self.max_files)
 
     def feed(self, data_dir: str, dataset: Dataset, order: str) -> Iterator[DataFrame]:

@@ -88,6 +88,7 @@ def keep_ranked_views(views: DataFrame, run: StreamRun, windows: Windows, depth:
 
     No window ever closes, so the views stay stored. Each micro-batch ranks only what it touches.
     """
+    run.pin(windows)
     stored = run.table("views")
     rankings = KeyedTable(run.table("rankings"), ["window_start", "gender", "rank"])
 
