@@ -19,6 +19,8 @@ PRUNE_BYTES_SETTING, DEFAULT_PRUNE_BYTES = "spark.viewtide.pruneRankingsFromByte
 # Groups that hash to one bucket share the lowest of their floors, which bounds the broadcast.
 FLOOR_BUCKETS = 2**18
 NO_FLOOR = -(2**63)
+# Up to this many wanted spans are sent to the views; beyond it, Spark plans the join.
+MAX_BROADCAST_SPANS = 500_000
 
 
 def by_view_time() -> list[Column]:
@@ -126,11 +128,14 @@ def rerank(spanned: DataFrame, wanted: DataFrame, windows: Windows, depth: int =
     scan as a filter. ``wanted`` is read several times.
     """
     number = windows.last("window_start")
-    first, last = (F.lit(bound).cast("long") for bound in wanted.agg(F.min(number), F.max(number)).first())
+    size, *bounds = wanted.agg(F.count("*"), F.min(number), F.max(number)).first()
+    first, last = (F.lit(bound).cast("long") for bound in bounds)
     in_range = spanned.where((F.col("last_window") >= first) & (F.col("first_window") <= last))
     if "ts" in spanned.columns:
         in_range = in_range.where(F.col("ts").between(windows.start(first), windows.start(last + windows.overlap)))
     span_ends = windows.span_ends(wanted).drop("window_start").distinct()
+    if size * windows.overlap <= MAX_BROADCAST_SPANS:
+        span_ends = F.broadcast(span_ends)
     relevant = lookup(in_range, span_ends, span_ends.columns, "left_semi")
     return lookup(rank_pages(relevant, windows, depth), wanted, wanted.columns, "left_semi")
 
