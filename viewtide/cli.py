@@ -4,7 +4,7 @@ import argparse
 import inspect
 import signal
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +16,21 @@ from viewtide.sources.tables import Outputs
 from viewtide.streaming.runs import StreamRun
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     result = run_job(build_session(), arguments)
     if arguments.show:
         result.show(arguments.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="viewtide", description="Clickstream analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         command.add_argument("--data", required=True, help="the folder that holds the input datasets")
         command.add_argument("--output", required=True, help="the folder for the job's tables and state")
         command.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the result")
@@ -40,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job. One that stores nothing by itself has its result stored under its own name."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     parameters = _parameters(job)
     settings = {name: value for name, value in vars(arguments).items() if name in parameters}
     if "windows" in parameters:
