@@ -31,10 +31,12 @@ class Words:
         texts = texts.cast(pa.large_string()).fill_null("")
         # The blanks keep texts apart, and let a whole lane be read at the last word.
         before, after, glue = (pa.scalar(" " * size, pa.large_string()) for size in (1, _LANE_BYTES, 0))
-        padded = pc.binary_join_element_wise(before, pc.ascii_lower(texts) if lower else texts, after, glue)
+        padded = pc.binary_join_element_wise(before, texts, after, glue)
         bounds = offsets_of(pc.binary_length(padded).to_numpy())
-        self.data = np.frombuffer(padded.buffers()[2] or b"", np.uint8, bounds[-1])
-        inside = np.frombuffer(self.data.tobytes().translate(word_bytes), bool)
+        raw = bytes((padded.buffers()[2] or b"")[: bounds[-1]])
+        # Arrow's own ``ascii_lower`` garbles sliced arrays in version 23.
+        self.data = np.frombuffer(raw.lower() if lower else raw, np.uint8)
+        inside = np.frombuffer(raw.translate(word_bytes), bool)
         self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.ends = self._edges[::2].copy(), self._edges[1::2].copy()
         self.text_starts = bounds[:-1] + 1
