@@ -33,8 +33,8 @@ _PRIOR_STRENGTH, _NEWTON_STEPS = 50.0, 100
 class BlockClassifier(NamedTuple):
     """Logistic weights for whether a block is content. The defaults favour long sentences without links."""
 
-    bias: float = -0.5
-    doublings_of_length: float = 1.0
+    bias: float = 0.0
+    doublings_of_length: float = 1.5
     link_share: float = -4.0
     ends_sentence: float = 1.0
 
@@ -85,7 +85,8 @@ def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str
 
 
 def _features(block: Block) -> tuple[float, ...]:
-    doublings = round(2 * math.log2(len(block.text) / 64)) / 2
+    # Headings are short too, so below some length being shorter says nothing more.
+    doublings = max(round(2 * math.log2(len(block.text) / 64)) / 2, -1.0)
     return 1.0, doublings, round(block.link_share, 1), float(block.text.rstrip("\"'”’»)").endswith(tuple(".!?…。")))
 
 
