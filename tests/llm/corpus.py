@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\r\n", "?!", "one", "ONE", "İK é\N{NO-BREAK SPACE}É 字\x00字 🙂", "x" * 5_000, "a b " * 20_000]
+ODD_TEXTS = [None, "", " \t\r\n", "?!", "one", "ONE", "İK é\N{NO-BREAK SPACE}É 字\x00字 🙂"]
+ODD_TEXTS += ["x" * 5_000, "a b " * 20_000]
 # Names that the operators use for their own columns, and one that is hard to quote.
 CLASHING_NAMES = "row size count words spans items label score cell tile page site shard whole n_tokens a.`b".split()
 

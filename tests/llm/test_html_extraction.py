@@ -12,6 +12,7 @@ from viewtide.llm.html_extraction import BlockClassifier, extract_main_text, fit
 from viewtide.llm.min_cut import cheapest_labels
 
 PAGES = "page_id long, html string"
+MARKUP = [*"<>/!-[]&#;?\"'= px", "<p>", "</p>", "<a href>", "<li>", "<script>", "<main>", "<br>"]
 LONG = "The river rose through the night, and by morning the lower fields had become one wide and quiet lake."
 
 
@@ -66,21 +67,21 @@ def test_broken_and_huge_pages(html, text):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;?\"'= px", "<p>", "</p>", "<a href>", "<li>", "<script>", "<main>", "<br>"])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_fails(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 
 
 def test_the_classifier_learns_from_marked_pages_what_unmarked_ones_hide(spark):
     poem = "<p>short lines</p><p>make poems</p>"
-    pages = frame(spark, [(number, f"<article>{poem}</article><footer>{LONG}</footer>") for number in range(300)], PAGES)
+    pages = frame(spark, enumerate([f"<article>{poem}</article><footer>{LONG}</footer>"] * 300), PAGES)
     classifier = fit_block_classifier(pages, max_pages=200)
     assert (main_text(poem), main_text(poem, classifier)) == ("", "short lines\nmake poems")
 
 
 def test_null_empty_and_repeated_pages(spark):
-    pages = with_clashes(frame(spark, [(None, None), (1, ""), (2, LONG), (2, LONG)], PAGES)).selectExpr("*", "1 AS text")
-    found = extract_main_text(pages, fit_block_classifier(pages))
+    pages = with_clashes(frame(spark, [(None, None), (1, ""), (2, LONG), (2, LONG)], PAGES))
+    found = extract_main_text(pages.selectExpr("*", "1 AS text"), fit_block_classifier(pages))
     assert tuples(found, "page_id", "text") == {(None, ""): 1, (1, ""): 1, (2, LONG): 2}
 
 

@@ -52,8 +52,8 @@ def test_names_and_reworded_notices_are_found_wherever_they_start(spark):
 
 
 def test_repeated_rows_and_null_ids_keep_their_own_matches(spark):
-    docs = frame(spark, [(1, "cc by cc by"), (1, "cc by cc by"), (1, "no"), (None, "cc by")], "doc_id long, text string")
-    scanned = scan_licenses(docs)
+    rows = [(1, "cc by cc by"), (1, "cc by cc by"), (1, "no"), (None, "cc by")]
+    scanned = scan_licenses(frame(spark, rows, "doc_id long, text string"))
     assert tuples(scanned.selectExpr("doc_id", "size(matches)")) == {(1, 2): 2, (1, 0): 1, (None, 1): 1}
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", scanned._jdf.queryExecution().executedPlan().toString())
 

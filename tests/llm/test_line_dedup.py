@@ -42,4 +42,5 @@ def test_hosts_of_addresses(spark):
         "not an address": None,
         None: None,
     }
-    assert dict(frame(spark, [(url,) for url in hosts], "url string").select("url", host_of(F.col("url"))).collect()) == hosts
+    urls = frame(spark, [(url,) for url in hosts], "url string")
+    assert dict(urls.select("url", host_of(F.col("url"))).collect()) == hosts

@@ -65,7 +65,8 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, medium_dir):
 def test_repeated_rows_and_null_ids_each_count(spark):
     docs = frame(spark, [(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
     scored = score_with_language_model(docs, F.col("doc_id") > 5, BRIEF)
-    assert tuples(scored, "doc_id", "held_out", "n_known", "train_tokens") == {(1, False, 3, 8): 2, (None, False, 2, 8): 1}
+    expected = {(1, False, 3, 8): 2, (None, False, 2, 8): 1}
+    assert tuples(scored, "doc_id", "held_out", "n_known", "train_tokens") == expected
 
 
 def test_without_training_texts_nothing_is_known(spark):

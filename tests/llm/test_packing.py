@@ -28,7 +28,7 @@ def test_each_piece_gets_the_tightest_of_all_compatible_bins(pieces):
             (-used, number)
             for number, held in enumerate(bins)
             if (used := sum(piece[0] for piece in held)) + size <= 10
-            and not any(mine is not None and mine == theirs for piece in held for mine, theirs in zip(labels, piece[1:]))
+            and not any(mine is not None and mine == its for _, *taken in held for mine, its in zip(labels, taken))
         ]
         used, number = min(fitting)
         bins[number].append((size, *labels))

@@ -87,7 +87,8 @@ def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str
 def _features(block: Block) -> tuple[float, ...]:
     # Headings are short too, so below some length being shorter says nothing more.
     doublings = max(round(2 * math.log2(len(block.text) / 64)) / 2, -1.0)
-    return 1.0, doublings, round(block.link_share, 1), float(block.text.rstrip("\"'”’»)").endswith(tuple(".!?…。")))
+    ends_sentence = block.text.rstrip("\"'”’»)").endswith(tuple(".!?…。"))
+    return 1.0, doublings, round(block.link_share, 1), float(ends_sentence)
 
 
 def _content_odds(block: Block, classifier: BlockClassifier, page_marks_content: bool) -> float:
