@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.sources.tables import Outputs
 
 # The declared genders that can be learned; any other value leaves a user unlabelled.
@@ -57,4 +57,4 @@ class GenderModel(NamedTuple):
             if users
         ]
         best = F.array_max(F.array(*options))["label"] if options else F.lit(None).cast("string")
-        return lookup(visits, self.weights, ["pageid"]).groupBy("userid").agg(best.alias("predicted"))
+        return salted_lookup(visits, self.weights, "pageid", "userid").groupBy("userid").agg(best.alias("predicted"))

@@ -8,7 +8,7 @@ user gets the list of their latest discovery, and then the general one, less wha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.operators.ordered import OrderedGroups, last_of, sum_of
 from viewtide.operators.ranking import top_k, with_rank
 from viewtide.operators.visits import identified
@@ -44,7 +44,8 @@ def recommend(found: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
     """Each user's best ``depth`` unseen pages, by ``rank``.
 
     Someone who has seen n pages finds them within the first n + depth places of a list. Just those
-    are looked up, one per seen page, so the result is exact and the work is linear in the input.
+    are looked up, one per seen page, so the result is exact and the work is linear in the input. Every
+    user asks for the first places of the general list, so those are salted.
     """
     latest = found.groupBy("userid").agg(F.max_by("pageid", "position").alias("latest"))
     last_place = F.col("position") + depth
@@ -55,7 +56,7 @@ def recommend(found: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
         .select("userid", "place", F.explode(F.array("latest", F.lit(None))).alias("after_page"))
     )
     unseen = (
-        lookup(wanted, lists, ["after_page", "place"], "inner")
+        salted_lookup(materialize(wanted), lists, ["after_page", "place"], "userid", how="inner")
         .select("userid", "pageid", F.when(F.isnotnull("after_page"), F.col("place")).alias("next_place"), "place")
         .unionByName(found.select("userid", "pageid"), allowMissingColumns=True)
         .groupBy("userid", "pageid")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.operators.visits import identified
 from viewtide.sources.tables import Outputs, Table
 
@@ -61,7 +61,7 @@ def _measure(vectors: DataFrame, centres: DataFrame, in_use: list[int] | range)
         for name, length in zip(names, lengths)
     ]
     user = [name for name in vectors.columns if name in ("userid", "segment")]
-    measured = lookup(vectors, centres, ["pageid"]).groupBy(*user)
+    measured = salted_lookup(vectors, centres, "pageid", "userid").groupBy(*user)
     measured = measured.agg(F.sum("views").alias("views"), F.array(*squared).alias("squared"))
     options = [F.struct(F.get("squared", segment), F.lit(segment).alias("segment")) for segment in in_use]
     return measured.withColumn("nearest", F.array_min(F.array(*options))["segment"])

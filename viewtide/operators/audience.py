@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import HOUR, MINUTE, period_number, period_start, truncate
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.operators.ordered import OrderedGroups, add_non_null, greatest_of, sum_of
 from viewtide.operators.ranking import DEPTH, by_view_time, top_k
 from viewtide.operators.visits import identified
@@ -25,7 +25,7 @@ def _audience_and_top(views: DataFrame, groups: Sequence[str], depth: int) -> tu
     audience = materialize(audience)
     totals = audience.groupBy(*groups, "pageid").agg(F.sum("viewtime").alias("totalviewtime"))
     top = materialize(top_k(totals, groups, by_view_time(), depth).drop("totalviewtime"))
-    return lookup(audience, top, [*groups, "pageid"]), top
+    return salted_lookup(audience, top, [*groups, "pageid"], "userid"), top
 
 
 def top_coverage(views: DataFrame, groups: Sequence[str], depth: int = DEPTH) -> DataFrame:

@@ -8,7 +8,7 @@ loss of executors. ``pages`` and ``edges`` are read on every pass and should be
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import HotKeys, lookup, salted_lookup
 from viewtide.sources.tables import Outputs
 
 DAMPING = 0.85
@@ -26,9 +26,10 @@ def importance(pages: DataFrame, edges: DataFrame, damping: float = DAMPING, tol
     table = Outputs(pages.sparkSession).table("scores")
     links = edges.select(F.col("from_page").alias("pageid"), "to_page", (F.col("share") * damping).alias("share"))
     base = pages.select("pageid", F.lit(1.0).alias("score"))
+    hubs = HotKeys(links, ["pageid"], "to_page")
 
     def inflows(scores: DataFrame) -> DataFrame:
-        return base.union(lookup(links, scores, ["pageid"], "inner").select("to_page", F.col("score") * F.col("share")))
+        return base.union(hubs.lookup(links, scores, "inner").select("to_page", F.col("score") * F.col("share")))
 
     scores = base
     while True:
@@ -59,7 +60,7 @@ def connected_groups(pages: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = table.replace(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = table.replace(_small_star(_large_star(links)))
+        links = table.replace(_small_star(_large_star(links), HotKeys(links, ["high"], "low")))
     labelled = lookup(pages, links.toDF("pageid", "low"), ["pageid"])
     labelled = labelled.select("pageid", F.coalesce("low", "pageid").alias("group_page"))
     sizes = links.groupBy(F.col("low").alias("group_page")).agg((F.count("*") + 1).alias("group_size"))
@@ -72,14 +73,14 @@ def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's lower end on to that page's own least neighbour."""
-    moved = lookup(links, _least_neighbours(links, "low"), ["low"])
+    moved = salted_lookup(links, _least_neighbours(links, "low"), "low", "high")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie each page and all its lower neighbours to the least of them."""
     higher = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    tied = lookup(links, _least_neighbours(links, "high"), ["high"])
+    tied = hubs.lookup(links, _least_neighbours(links, "high"))
     return tied.select(higher.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -93,17 +94,19 @@ def _are_stars(links: DataFrame) -> bool:
 def depths(pages: DataFrame, edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Breadth-first search: each page's ``depth`` from the roots, and the least ``via_page`` on the way.
 
-    Each level is written once; both columns are null for a page that can't be reached.
+    Each level is written once, and links are dropped as soon as they lead to a page that has been reached.
+    Both columns are null for a page that can't be reached.
     """
-    reached = Outputs(pages.sparkSession).table("reached")
+    scratch = Outputs(pages.sparkSession)
+    reached, open_links = scratch.table("reached"), scratch.table("open_links")
     links = edges.select(F.col("from_page").alias("via_page"), F.col("to_page").alias("pageid"))
     level, depth = roots.select("pageid", F.lit(None).cast("string").alias("via_page")), 0
     while True:
-        reached.append(level.select("pageid", F.lit(depth).alias("depth"), "via_page"), compact=lambda rows: rows)
-        known = reached.read()
-        frontier = known.where(F.col("depth") == depth).select(F.col("pageid").alias("via_page"))
+        reached.append(level.select("pageid", F.lit(depth).alias("depth"), "via_page"), depth)
+        frontier = reached.read_version(depth).select("pageid")
         if frontier.isEmpty():
-            return lookup(pages.select("pageid"), known, ["pageid"])
-        found = lookup(links, frontier, ["via_page"], "left_semi").groupBy("pageid")
-        level = found.agg(F.min("via_page").alias("via_page")).join(known, "pageid", "left_anti")
+            return lookup(pages.select("pageid"), reached.read(), ["pageid"])
+        links = open_links.replace(salted_lookup(links, frontier, "pageid", "via_page", how="left_anti"))
+        found = salted_lookup(links, frontier.toDF("via_page"), "via_page", "pageid", how="left_semi")
+        level = found.groupBy("pageid").agg(F.min("via_page").alias("via_page"))
         depth += 1

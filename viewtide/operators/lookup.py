@@ -13,6 +13,8 @@ DRAWN_ROWS_SETTING, DEFAULT_DRAWN_ROWS = "spark.viewtide.hotKeyDraws", 100_000
 MIN_HOT_SHARE = 0.001
 # Salts are hashed to partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 4
+# A table of so many bytes is first cut to the keys of an input that is too small to have hot ones.
+LARGE_TABLE_BYTES = 256 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,44 +30,75 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt: str, source: DataFrame | None = None) -> DataFrame:
-    """A left ``lookup`` that spreads the rows of each hot key over all partitions, by the column ``salt``.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast a table by itself."""
+    return result_bytes(table) <= broadcast_bytes(table)
 
-    Only the table's rows for those few keys are copied. Finding them takes extra scans, which can
-    go over a cheaper ``source`` with the same keys, and are saved if Spark will broadcast the table.
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    salt: str,
+    source: DataFrame | None = None,
+    size: int | None = None,
+    how: str = "left",
+) -> DataFrame:
+    """A ``lookup`` that spreads the rows of each hot key over all partitions, by the column ``salt``.
+
+    Only the table's rows for those few keys are copied. Finding them takes a scan, and another to
+    count the rows unless their rough ``size`` is given. These can go over a cheaper ``source`` with the
+    same keys, and are saved if Spark will broadcast the table.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, source = [key] if isinstance(key, str) else list(key), rows if source is None else source
     table_bytes = result_bytes(table)
     if table_bytes <= broadcast_bytes(table):
-        return lookup(rows, table, [key])
-    if table_bytes <= broadcast_bytes(table) * partitions:
+        return lookup(rows, table, keys, how)
+    if table_bytes <= broadcast_bytes(table) * _partitions(rows):
         # A partition's share of the table is as small as a broadcast, so the rows need no sorting.
         table = table.hint("shuffle_hash")
-    hot = _hot_keys(rows if source is None else source, key, salt, partitions)
-    if not hot:
-        return lookup(rows, table, [key])
-    # Copies differ in nothing but where they are read. That is the same when a task is retried, but
-    # it keeps Spark from pushing filters past the join, so it is used only where it is needed.
-    origin = [F.spark_partition_id()] if any(hot.values()) else []
-    salts = F.when(F.xxhash64(key).isin(list(hot)), SALTS_PER_PARTITION * partitions).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(salt, *origin), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(spread, copied, [key, "_salt"]).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, key: str, salt: str, partitions: int) -> dict[int, bool]:
-    """The hash of each key that would add a quarter to its partition's load, and whether one salt would too."""
-    size, draws = rows.count(), int(rows.sparkSession.conf.get(DRAWN_ROWS_SETTING, str(DEFAULT_DRAWN_ROWS)))
-    if size <= draws:
-        return {}
-    threshold = draws * max(0.25 / partitions, MIN_HOT_SHARE)
-    hot = (
-        rows.select(F.xxhash64(key).alias("hash"), salt)
-        .sample(draws / size, seed=0)
-        .groupBy("hash", salt)
-        .count()
-        .groupBy("hash")
-        .agg((F.max("count") >= threshold).alias("has_hot_salt"), F.sum("count").alias("drawn"))
-        .where(F.col("drawn") >= threshold)
-    )
-    return {row.hash: row.has_hot_salt for row in hot.collect()}
+    size = source.count() if size is None or size <= _draws(rows) else size
+    if size <= _draws(rows) and table_bytes >= LARGE_TABLE_BYTES and source is rows:
+        wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
+        table = table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return HotKeys(source, keys, salt, size).lookup(rows, table, how)
+
+
+class HotKeys:
+    """The keys of some rows that would each add a quarter to their partition's load.
+
+    Find them once to join the same rows to several tables.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], salt: str, size: int | None = None):
+        self._keys, self._salt, self._hashes, self._has_hot_salt = list(keys), salt, [], False
+        size = rows.count() if size is None else size
+        if size <= _draws(rows):
+            return
+        drawn = rows.select(F.xxhash64(*keys).alias("hash"), salt).sample(_draws(rows) / size, seed=0)
+        counts = drawn.groupBy("hash", salt).count().rollup("hash")
+        counts = counts.agg(F.sum("count").alias("drawn"), F.max("count").alias("of_one_salt"))
+        # The rollup's total has a null hash and the greatest count.
+        leaders = counts.orderBy(F.desc("drawn")).take(round(1 / MIN_HOT_SHARE) + 1)
+        threshold = leaders and leaders[0].drawn * max(0.25 / _partitions(rows), MIN_HOT_SHARE)
+        self._hashes = [row.hash for row in leaders if row.hash is not None and row.drawn >= threshold]
+        self._has_hot_salt = any(row.of_one_salt >= threshold for row in leaders)
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        if not self._hashes:
+            return lookup(rows, table, self._keys, how)
+        # Copies differ in nothing but where they are read. That is the same when a task is retried, but
+        # it keeps Spark from pushing filters past the join, so it is used only where it is needed.
+        origin = [F.spark_partition_id()] if self._has_hot_salt else []
+        salts = F.when(F.xxhash64(*self._keys).isin(self._hashes), SALTS_PER_PARTITION * _partitions(rows)).otherwise(1)
+        spread = rows.withColumn("_salt", F.pmod(F.hash(self._salt, *origin), salts))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(spread, copied, [*self._keys, "_salt"], how).drop("_salt")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _draws(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(DRAWN_ROWS_SETTING, str(DEFAULT_DRAWN_ROWS)))

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.operators.ranking import with_rank
 from viewtide.operators.visits import identified
 from viewtide.sources.workspace import materialize
@@ -27,10 +27,11 @@ def similar_pages(
     """
     visits = identified(views).select("pageid", "userid").distinct()
     sizes = visits.groupBy("pageid").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
-    audiences = materialize(lookup(visits, sizes, ["pageid"], "inner"))
+    audiences = materialize(salted_lookup(visits, sizes, "pageid", "userid", source=views, how="inner"))
     candidates = candidate_pairs(audiences, min_users, min_similarity, miss_rate)
 
-    probes = lookup(audiences.select(F.col("pageid").alias("small"), "userid"), candidates, ["small"], "inner")
+    probes = audiences.select(F.col("pageid").alias("small"), "userid")
+    probes = salted_lookup(probes, candidates, "small", "userid", how="inner")
     members = audiences.select(F.col("pageid").alias("large"), "userid")
     shared = F.col("shared_users")
     return (

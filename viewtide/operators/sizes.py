@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# What a row of a log takes in a Parquet file, about, and the size from which an estimate means "unknown".
+STORED_ROW_BYTES, UNKNOWN_BYTES = 16, 2**56
+
 
 def result_bytes(rows: DataFrame) -> int:
     """How large Spark expects the rows to be."""
@@ -14,6 +17,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def rough_row_count(rows: DataFrame) -> int:
+    """How many rows of a log there are, within a small factor. They are counted only if Spark has no estimate."""
+    size = input_bytes(rows)
+    return size // STORED_ROW_BYTES if size < UNKNOWN_BYTES else rows.count()
+
+
 def broadcast_bytes(rows: DataFrame) -> int:
     """The size up to which Spark broadcasts a table by itself; negative if it never does."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.operators.ranking import top_k
 from viewtide.operators.windows import SPAN, Windows
 
@@ -45,9 +45,9 @@ def sketch_spans(spanned: DataFrame) -> DataFrame:
 def with_estimated_users(ranked: DataFrame, spanned: DataFrame, windows: Windows) -> DataFrame:
     """Add an estimated ``usercount`` to ranked pages, from their views and sketches. ``ranked`` is read twice."""
     wanted, span_end = windows.span_ends(ranked), ["last_window", "gender", "pageid"]
-    leaders = sketch_spans(lookup(spanned, wanted.select(*span_end).distinct(), span_end, "left_semi"))
+    leaders = salted_lookup(spanned, wanted.select(*span_end).distinct(), span_end, "userid", how="left_semi")
     return (
-        lookup(leaders, wanted, span_end, "inner")
+        lookup(sketch_spans(leaders), wanted, span_end, "inner")
         .where(F.col("first_window") <= windows.last("window_start"))
         .groupBy(*ranked.columns)
         .agg(F.hll_sketch_estimate(merged_sketch()).cast("int").alias("usercount"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import MINUTE, add_seconds, period_number
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.operators.ordered import OrderedGroups, last_of
 from viewtide.schemas import LOG_POSITION
 
@@ -65,7 +65,7 @@ def merge_sessions(session_pages: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
         .drop("opens", "ends")
     )
     return (
-        lookup(slotted.drop("first_ts", "last_ts"), bounds, ["userid", "slot"])
+        salted_lookup(slotted.drop("first_ts", "last_ts"), bounds, ["userid", "slot"], "pageid")
         .groupBy("userid", "first_ts", "last_ts", "pageid")
         .agg(F.sum("views").alias("views"), F.sum("totalviewtime").alias("totalviewtime"))
     )
