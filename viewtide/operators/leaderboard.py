@@ -2,6 +2,7 @@
 
 A large ranking is cut into chunks along the order of arrival. Each chunk starts from the totals of
 the pages that it touches and of the best few that it doesn't, which is all that can affect its top.
+Running totals are computed in the JVM, and only the views that come near the top are replayed.
 """
 
 import bisect
@@ -16,10 +17,12 @@ from pyspark.sql.types import StructType
 
 from viewtide.operators.lookup import lookup
 from viewtide.operators.ordered import CHUNK, IS_CUT, OrderedGroups
-from viewtide.operators.ranking import DEPTH, by_view_time, top_k
+from viewtide.operators.ranking import DEPTH, NO_FLOOR, by_view_time, top_k
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION
 
-MOVE = pa.schema({"totalviewtime": pa.int64(), "old_rank": pa.int32(), "new_rank": pa.int32()})
+MOVE = pa.schema({"old_rank": pa.int32(), "new_rank": pa.int32()})
+# A floor takes a running maximum per rank, which stops paying off for a deeper ranking.
+MAX_FLOORED_DEPTH = 50
 
 
 def rank_updates(views: DataFrame, groups: Sequence[str], depth: int = DEPTH) -> DataFrame:
@@ -33,12 +36,37 @@ def rank_updates(views: DataFrame, groups: Sequence[str], depth: int = DEPTH) ->
         # Opening totals have no place in the log, so they sort ahead of their chunk's views.
         opening = _opening_totals(rows.where(IS_CUT), groups, rankings.last_chunk, depth)
         rows = rows.unionByName(opening, allowMissingColumns=True)
-    chunk = [*groups, CHUNK]
-    opens_chunk = F.row_number().over(Window.partitionBy(*chunk).orderBy(*ARRIVAL_ORDER)) == 1
-    rows = rows.withColumn("opens_chunk", opens_chunk).sortWithinPartitions(*chunk, *ARRIVAL_ORDER)
+    rows = contending_updates(rows, [*groups, CHUNK], depth)
     schema = StructType(rows.schema.fields + from_arrow_schema(MOVE).fields)
     moves = rows.mapInArrow(lambda batches: _replay(batches, depth), schema)
-    return moves.select(*LOG_POSITION, *groups, "pageid", *MOVE.names)
+    return moves.select(*LOG_POSITION, *groups, "pageid", "totalviewtime", *MOVE.names)
+
+
+def contending_updates(views: DataFrame, chunk: Sequence[str], depth: int) -> DataFrame:
+    """The views that may involve the top of their chunk, in order, each with its page's ``totalviewtime``.
+
+    Pages are hashed into ``depth`` lanes. Once every lane has a page whose total will never again fall
+    below some floor, a page that is below it before and after a view can't be in the top.
+    """
+    page, in_order = Window.partitionBy(*chunk, "pageid"), Window.partitionBy(*chunk).orderBy(*ARRIVAL_ORDER)
+    total = F.coalesce("totalviewtime", F.lit(NO_FLOOR))
+    rows = (
+        views.repartition(*chunk)
+        .withColumn("totalviewtime", F.sum("viewtime").over(page.orderBy(*ARRIVAL_ORDER)))
+        .withColumn("_reach", F.greatest(total, F.lag(total).over(page.orderBy(*ARRIVAL_ORDER))))
+        .withColumn("_secured", F.min(total).over(page.orderBy(*map(F.desc, ARRIVAL_ORDER))))
+    )
+    floor = F.lit(NO_FLOOR)
+    if depth <= MAX_FLOORED_DEPTH:
+        lane, earlier = F.pmod(F.hash("pageid"), F.lit(depth)), in_order.rowsBetween(Window.unboundedPreceding, -1)
+        best = [F.max(F.when(lane == number, F.col("_secured"))).over(earlier) for number in range(depth)]
+        floor = F.array_min(F.array(*[F.coalesce(secured, floor) for secured in best]))
+    return (
+        rows.withColumns({"opens_chunk": F.row_number().over(in_order) == 1, "_floor": floor})
+        .where(F.col("_reach") >= F.col("_floor"))
+        .sortWithinPartitions(*chunk, *ARRIVAL_ORDER)
+        .select(*chunk, *LOG_POSITION, "pageid", "totalviewtime", "opens_chunk")
+    )
 
 
 def _opening_totals(chunked: DataFrame, groups: Sequence[str], last_chunk: int, depth: int) -> DataFrame:
@@ -76,13 +104,10 @@ class _Leaderboard:
     def __init__(self, depth: int):
         self._depth, self._top, self._rest, self._entries = depth, [], [], {}
 
-    def add(self, page: str | None, viewtime: int | None) -> tuple[int | None, int | None, int | None]:
-        """Apply a view; return the page's new total, and its rank in the top before and after."""
+    def move(self, page: str | None, total: int | None) -> tuple[int | None, int | None]:
+        """Give a page a new total; return its rank in the top before and after."""
         top, rest, old = self._top, self._rest, self._entries.get(page)
-        total, old_rank = viewtime, None
-        if old:
-            total = old[-1] if viewtime is None else viewtime + (old[-1] or 0)
-            old_rank = self._rank(old)
+        old_rank = old and self._rank(old)
         if old_rank:
             del top[old_rank - 1]
         new = self._entries[page] = (total is None, -(total or 0), page is not None, page, total)
@@ -93,7 +118,7 @@ class _Leaderboard:
                 bisect.insort(top, best)
             if len(top) > self._depth:
                 heapq.heappush(rest, top.pop())
-        return total, old_rank, self._rank(new)
+        return old_rank, self._rank(new)
 
     def _rank(self, entry: tuple) -> int | None:
         return self._top.index(entry) + 1 if entry <= self._top[-1] else None
@@ -101,14 +126,14 @@ class _Leaderboard:
 
 def _replay(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = batch["opens_chunk"], batch["log_offset"].is_valid(), batch["pageid"], batch["viewtime"]
+        columns = batch["opens_chunk"], batch["log_offset"].is_valid(), batch["pageid"], batch["totalviewtime"]
         moves = {}
-        for row, (opens_chunk, is_view, page, viewtime) in enumerate(zip(*[column.to_pylist() for column in columns])):
+        for row, (opens_chunk, is_view, page, total) in enumerate(zip(*[column.to_pylist() for column in columns])):
             if opens_chunk:
                 board = _Leaderboard(depth)
-            total, old_rank, new_rank = board.add(page, viewtime)
+            old_rank, new_rank = board.move(page, total)
             if is_view and old_rank != new_rank:
-                moves[row] = total, old_rank, new_rank
+                moves[row] = old_rank, new_rank
         if moves:
             found = pa.record_batch(list(zip(*moves.values())), MOVE)
             yield pa.record_batch(batch.take(list(moves)).columns + found.columns, batch.schema.names + MOVE.names)

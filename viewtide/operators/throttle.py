@@ -36,35 +36,43 @@ def throttle(updates: DataFrame, keys: Sequence[str], order: Sequence[str], limi
 def _interval_starts(updates: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The ``_start`` of every interval of every key.
 
-    Each start depends on the one before, so a key has to be walked in order. The walk sees no
-    updates, only one row per second with the different instants in it, a batch at a time. Its size
-    is bounded by the clock, however many updates a hot key has.
+    A pause of ``limit`` seconds always ends an interval, so it cuts a key's updates into independent chains.
+    A chain shorter than ``limit`` is one interval, which settles all but the busiest keys inside the JVM.
+    In a longer chain each start depends on the one before, so it has to be walked in order. The walk
+    sees no updates, only one row per second with the different instants in it, a batch at a time. Its
+    size is bounded by the clock, however many updates a hot key has.
     """
     seconds = updates.groupBy(*keys, period_number("interval_start", 1).alias("second")).agg(
         F.sort_array(F.collect_set(F.unix_micros("interval_start"))).alias("instants")
     )
-    opens_key = F.row_number().over(Window.partitionBy(*keys).orderBy("second")) == 1
-    ordered = seconds.withColumn("opens_key", opens_key).sortWithinPartitions(*keys, "second")
+    first, last, wait = F.array_min("instants"), F.array_max("instants"), limit * MICROS_PER_SECOND
+    in_order = Window.partitionBy(*keys).orderBy("second")
+    chained = (
+        seconds.repartition(*keys)
+        .withColumn("opens_chain", ~(first < F.lag(last).over(in_order) + wait).eqNullSafe(True))
+        .withColumn("chain_start", F.max(F.when(F.col("opens_chain"), first)).over(in_order))
+    )
+    # The first interval of every chain is known, so the walk takes up a chain where that one ends.
+    rest = chained.where(last >= F.col("chain_start") + wait)
+    is_first_of_rest = ~F.lag("chain_start").over(in_order).eqNullSafe(F.col("chain_start"))
+    rest = rest.withColumn("free_from", F.when(is_first_of_rest, F.col("chain_start") + wait))
+    ordered = rest.sortWithinPartitions(*keys, "second").select(*keys, "instants", "free_from")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_from = None
         for batch in batches:
             instants, bounds = batch["instants"].values.to_numpy(), batch["instants"].offsets.to_numpy()
-            firsts, lasts = instants[bounds[:-1]].tolist(), instants[bounds[1:] - 1].tolist()
+            lasts = instants[bounds[1:] - 1].tolist()
             rows, starts = [], []
-            for row, opens in enumerate(batch["opens_key"].to_pylist()):
-                if opens or firsts[row] >= free_from:
-                    start = firsts[row]
-                elif lasts[row] >= free_from:
+            for row, known in enumerate(batch["free_from"].to_pylist()):
+                free_from = free_from if known is None else known
+                if lasts[row] >= free_from:
                     own = instants[bounds[row] : bounds[row + 1]]
-                    start = int(own[np.searchsorted(own, free_from)])
-                else:
-                    continue
-                rows.append(row)
-                starts.append(start)
-                free_from = start + limit * MICROS_PER_SECOND
+                    rows.append(row)
+                    starts.append(int(own[own.searchsorted(free_from)]))
+                    free_from = starts[-1] + wait
             opened = batch.select(list(keys)).take(pa.array(rows, pa.int64()))
             yield opened.append_column("_start", pa.array(starts, pa.int64()))
 
-    schema = seconds.select(*keys, F.col("second").alias("_start")).schema
-    return ordered.mapInArrow(walk, schema).withColumn("_start", F.timestamp_micros("_start"))
+    openers = chained.where("opens_chain").select(*keys, first.alias("_start"))
+    return openers.union(ordered.mapInArrow(walk, openers.schema)).withColumn("_start", F.timestamp_micros("_start"))
