@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import Site, assert_matches_sql, at, seconds, tuples
 from viewtide import Table, Windows
 from viewtide.operators import ranking
+from viewtide.operators.leaderboard import contending_updates
 from viewtide.operators.ranking import PRUNE_BYTES_SETTING, Contenders, by_view_time, ranking_lists, top_k
 from viewtide.plans.ranking_reports import ranking_update_feed
 from viewtide.plans.rankings import top_pages, top_pages_incremental_refresh
@@ -75,8 +76,24 @@ def totals(spark):
     )
 
 
-def test_a_long_list_continues_in_further_records(totals, as_if_large):
-    records = ranking_lists(totals, ["gender"], max_length=100).collect()
+def test_a_list_is_one_record_however_long(spark):
+    totals = spark.range(100_001).selectExpr("'F' AS gender", "string(id) AS pageid", "id AS totalviewtime")
+    lists = ranking_lists(totals, ["gender"])
+    assert tuples(lists.selectExpr("size(pages)", "pages[0].pageid")) == {(100_001, "100000"): 1}
+
+
+def test_only_views_near_the_top_of_a_leaderboard_are_replayed(spark):
+    views = spark.range(20_000).selectExpr(
+        *[f"0 AS {name}" for name in ("board", "arrived_at", "log_partition")],
+        "id AS log_offset",
+        "string(id % 5000) AS pageid",
+        "bigint(hash(id) % 1000 + 900) AS viewtime",
+    )
+    assert contending_updates(views, ["board"], depth=10).count() < 1_000
+
+
+def test_lists_can_be_stored_in_parts(totals, as_if_large):
+    records = ranking_lists(totals, ["gender"], part_length=100).collect()
     assert sorted((r.list_size, r.ranks_before, len(r.pages)) for r in records) == [
         (5, 0, 5),
         (295, 0, 100),

@@ -76,6 +76,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--max-files", type=int, help="read at most this many files per batch")
         command.add_argument("--deliveries", type=int, default=1, help="replay a stored log in this many parts")
         command.add_argument("--fresh", action="store_true", help="ignore saved state and start from the beginning")
+    elif parameter.annotation is bool:
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
     elif parameter.name != "output_dir":
         kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
         count = "+" if isinstance(default, tuple) else None

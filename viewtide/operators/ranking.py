@@ -1,20 +1,18 @@
 """Page totals and their rankings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import add_seconds, floor_div
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import lookup, salted_lookup
 from viewtide.operators.ordered import OrderedGroups, sum_of
 from viewtide.operators.sizes import input_bytes
 from viewtide.operators.windows import SPAN, Strips, Windows, window_totals
 
 DEPTH = 10
-# A stored ranking continues in a further record after this many pages, to keep records readable.
-MAX_LIST_LENGTH = 100_000
 PRUNE_BYTES_SETTING, DEFAULT_PRUNE_BYTES = "spark.viewtide.pruneRankingsFromBytes", 32 * 2**20
 # Groups that hash to one bucket share the lowest of their floors, which bounds the broadcast.
 FLOOR_BUCKETS = 2**18
@@ -104,6 +102,15 @@ def rank_by_view_time(spanned: DataFrame, windows: Windows, depth: int = DEPTH)
     return top_k(totals, ["window_start", "gender"], by_view_time(), depth)
 
 
+def rank_partial_totals(spanned: DataFrame, windows: Windows, depth: int = DEPTH) -> DataFrame:
+    """Like ``rank_pages``, for rows that add a ``viewtime`` and a number of ``new_users`` to their page."""
+    sums = {"totalviewtime": F.col("viewtime"), "usercount": F.col("new_users")}
+    contenders = Contenders(["gender"], "pageid", "totalviewtime", depth)
+    totals = window_totals(spanned, windows, ["gender", "pageid"], sums, prune=contenders)
+    totals = totals.withColumn("usercount", F.col("usercount").cast("int"))
+    return top_k(totals, ["window_start", "gender"], by_view_time(), depth)
+
+
 def with_user_counts(ranked: DataFrame, spanned: DataFrame, windows: Windows) -> DataFrame:
     """Add the exact ``usercount`` to pages that are already ranked. ``ranked`` is read twice.
 
@@ -111,7 +118,7 @@ def with_user_counts(ranked: DataFrame, spanned: DataFrame, windows: Windows) ->
     windows overlap many times.
     """
     page = ["gender", "pageid"]
-    leaders = lookup(spanned, ranked.select(*page).distinct(), page, "left_semi")
+    leaders = salted_lookup(spanned, ranked.select(*page).distinct(), page, "userid", how="left_semi")
     counts = window_totals(leaders, windows, page, distinct=("usercount", "userid"))
     return lookup(ranked, counts, ["window_start", *page], "inner")
 
@@ -121,7 +128,9 @@ def touched_windows(spanned: DataFrame, windows: Windows, keys: Sequence[str] =
     return windows.explode(spanned.select(*keys, *SPAN).distinct()).distinct()
 
 
-def rerank(spanned: DataFrame, wanted: DataFrame, windows: Windows, depth: int = DEPTH) -> DataFrame:
+def rerank(
+    spanned: DataFrame, wanted: DataFrame, windows: Windows, depth: int = DEPTH, rank: Callable = rank_pages
+) -> DataFrame:
     """The rankings that ``wanted`` names by ``window_start``, and optionally by ``gender``.
 
     Only views that count in one of them are aggregated, and their range of windows reaches the
@@ -137,7 +146,7 @@ def rerank(spanned: DataFrame, wanted: DataFrame, windows: Windows, depth: int =
     if size * windows.overlap <= MAX_BROADCAST_SPANS:
         span_ends = F.broadcast(span_ends)
     relevant = lookup(in_range, span_ends, span_ends.columns, "left_semi")
-    return lookup(rank_pages(relevant, windows, depth), wanted, wanted.columns, "left_semi")
+    return lookup(rank(relevant, windows, depth), wanted, wanted.columns, "left_semi")
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -146,11 +155,12 @@ def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> D
     return counted.withColumn("rank", F.coalesce("rank", F.lit(0)) + 1)
 
 
-def ranking_lists(totals: DataFrame, groups: Sequence[str], max_length: int = MAX_LIST_LENGTH) -> DataFrame:
+def ranking_lists(totals: DataFrame, groups: Sequence[str], part_length: int | None = None) -> DataFrame:
     """Each group's complete ranking as a record with an ordered ``pages`` list and its ``list_size``.
 
-    A list beyond ``max_length`` is ranked across tasks and continues in further records;
-    ``ranks_before`` tells where each begins. ``totals`` is read several times.
+    A record can't exceed Spark's limit of 2 GiB; beyond it the job fails. With ``part_length`` every list
+    is ranked across tasks and stored as records of that many pages, where ``ranks_before`` tells where
+    each begins. ``totals`` is then read several times.
     """
     entry = F.struct(*[name for name in totals.columns if name not in groups])
     # Ascending in these three is the order of a ranking; flipping the bits can't overflow.
@@ -159,19 +169,13 @@ def ranking_lists(totals: DataFrame, groups: Sequence[str], max_length: int = MA
         {"_entry": entry, "_no_total": F.isnull("totalviewtime"), "_flipped": F.bitwise_not("totalviewtime")}
     )
     pages = F.sort_array(F.collect_list(F.struct(*order, "_entry")))["_entry"].alias("pages")
-
-    def whole(rows: DataFrame) -> DataFrame:
-        lists = rows.groupBy(*groups).agg(F.count("*").alias("list_size"), pages)
+    if part_length is None:
+        lists = keyed.groupBy(*groups).agg(F.count("*").alias("list_size"), pages)
         return lists.select(*groups, "list_size", F.lit(0).cast("long").alias("ranks_before"), "pages")
-
+    ranks_before = (floor_div(F.col("rank") - 1, part_length) * part_length).alias("ranks_before")
+    parts = with_rank(keyed, groups, order).groupBy(*groups, ranks_before).agg(pages)
     sizes = totals.groupBy(*groups).agg(F.count("*").alias("list_size"))
-    long_lists = sizes.where(F.col("list_size") > max_length)
-    if long_lists.isEmpty():
-        return whole(keyed)
-    ranked = with_rank(lookup(keyed, long_lists, groups, "inner"), groups, order)
-    ranks_before = (floor_div(F.col("rank") - 1, max_length) * max_length).alias("ranks_before")
-    continued = ranked.groupBy(*groups, "list_size", ranks_before).agg(pages)
-    return whole(lookup(keyed, long_lists, groups, "left_anti")).unionByName(continued)
+    return lookup(parts, sizes, groups).select(*groups, "list_size", "ranks_before", "pages")
 
 
 def rank_changes(rankings: DataFrame, windows: Windows) -> DataFrame:

@@ -59,14 +59,20 @@ def ranking_update_feed(spark: SparkSession, data_dir: str, period: int = MINUTE
 
 @job
 def regroup_ordered(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    windows: Windows = HOPPING,
+    part_length: int | None = None,
 ) -> DataFrame:
     """Store each window and gender's complete ranking as an ordered list, to be cut at any depth.
 
-    Returns the stored lists unrolled, a row per page.
+    A list is one record, of 2 GiB at most; ``part_length`` stores all lists in parts of that many pages
+    instead. Returns the stored lists unrolled, a row per page.
     """
-    totals = materialize(page_totals(windows.span(views_with_gender(spark, data_dir)), windows))
-    lists = windows.with_end(ranking_lists(totals, ["window_start", "gender"]))
+    totals = page_totals(windows.span(views_with_gender(spark, data_dir)), windows)
+    totals = materialize(totals) if part_length else totals
+    lists = windows.with_end(ranking_lists(totals, ["window_start", "gender"], part_length))
     return flatten(Outputs(spark, output_dir).publish("ranking_lists", lists), "pages", "page").select(
         "window_start",
         "window_end",

@@ -63,10 +63,15 @@ def format_window_key(spark: SparkSession, data_dir: str, windows: Windows = HOP
 
 
 @job
-def windowed_collect(spark: SparkSession, data_dir: str, windows: Windows = HOPPING) -> DataFrame:
-    """Who viewed each page, per gender and window, as one pipe-delimited string in arrival order."""
+def windowed_collect(
+    spark: SparkSession, data_dir: str, windows: Windows = HOPPING, in_parts: bool = False
+) -> DataFrame:
+    """Who viewed each page, per gender and window, as one pipe-delimited string in arrival order.
+
+    A string holds 2 GiB at most. ``in_parts`` leaves a long one as several rows, to be read in ``part`` order.
+    """
     views = materialize(views_with_gender(spark, data_dir).select(*PAGE, *ARRIVAL_ORDER, "ts", "userid"))
-    lists = window_lists(windows.span(views), windows, PAGE, ARRIVAL_ORDER, "userid")
+    lists = window_lists(windows.span(views), windows, PAGE, ARRIVAL_ORDER, "userid", in_parts=in_parts)
     return with_utc_clocks(windows.with_end(lists.withColumnsRenamed({"joined": "userids", "rows": "views"})))
 
 
