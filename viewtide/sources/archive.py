@@ -23,13 +23,13 @@ class HourlyArchive(Table):
 
     def store(self, views: DataFrame) -> None:
         """Make ``views`` the whole archive."""
-        self.replace(views.withColumn(ARCHIVE_HOUR, period_number("ts", HOUR)))
+        self.publish(views.withColumn(ARCHIVE_HOUR, period_number("ts", HOUR)))
 
     def erase_users(self, users: DataFrame) -> DataFrame:
         """Remove all views of the distinct ``users``; count the ``erased_views`` and ``erased_users`` per hour.
 
         Only hours that hold such views are rewritten. Their old files are removed if this object
-        wrote them; those that an earlier run left are logged, and ``purge`` names them.
+        wrote them. Those of an earlier run leave the archive but are kept; ``purge`` names them.
         """
         views = enrich_views(self.read(), users.select("userid", F.lit(True).alias("_erase")))
         erased = materialize(
@@ -41,19 +41,18 @@ class HourlyArchive(Table):
         if hours:
             kept = views.where(F.col(ARCHIVE_HOUR).isin(hours) & F.isnull("_erase")).drop("_erase")
             self._commit(kept, None, replaces=False, notes={"takes_over": hours})
-            for folder in self.purge():
-                logger.warning("%s is outdated and may hold erased views; remove it", folder)
+        for folder in self.purge():
+            logger.warning("%s may still hold erased views; erasure is complete once it is removed", folder)
         return erased
 
     def purge(self) -> list[str]:
-        left = super().purge()
         for folder, hours in self._outdated_hours([write.path for write in self._live()]).items():
             for name in (f"{ARCHIVE_HOUR}={hour}" for hour in hours):
                 if folder in self._own_folders:
                     self._own_folders[folder].remove(name)
                 elif files.exists(self.spark, f"{folder}/{name}"):
-                    left.append(f"{folder}/{name}")
-        return left
+                    self._set_aside(f"{folder}/{name}")
+        return super().purge()
 
     def _outdated_hours(self, folders: list[str]) -> dict[str, list[int]]:
         """For each write, the hours that later ones took over."""

@@ -1,11 +1,18 @@
 """Read the input datasets under their declared schemas, stored or as they grow."""
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewtide.schemas import Dataset
 from viewtide.sources import files
 
+# By default a file stream silently skips files that are a week older than the newest one.
+MAX_FILE_AGE = "36500d"
+
 
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """Everything that is stored of a dataset."""
@@ -24,13 +31,29 @@ def stream_dataset(
     is_file = files.is_file(spark, path)
     if is_file or files.holds_data(spark, path):
         _checked_path(spark, data_dir, dataset)
-    reader = spark.readStream.schema(dataset.schema)
+    reader = spark.readStream.schema(dataset.schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file else path).select(*dataset.schema.names)
 
 
+def stored_so_far(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """What a growing dataset holds by now, which may be no file at all."""
+    return spark.read.schema(dataset.schema).parquet(dataset_path(data_dir, dataset))
+
+
+def stored_files(spark: SparkSession, data_dir: str, dataset: Dataset) -> list[str]:
+    """The addresses of the files that a dataset has by now."""
+    return stored_so_far(spark, data_dir, dataset).inputFiles()
+
+
+def read_files(spark: SparkSession, dataset: Dataset, addresses: Iterable[str]) -> DataFrame:
+    """Some of the ``stored_files`` of a dataset."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(address)) for address in addresses]
+    return spark.read.schema(dataset.schema).parquet(*literal_paths)
+
+
 def dataset_path(data_dir: str, dataset: Dataset) -> str:
     return f"{str(data_dir).rstrip('/')}/{dataset.name}.parquet"
 

@@ -1,33 +1,62 @@
 """Parquet tables that stay readable while they are written, and after a write has failed.
 
-Each write goes to a new numbered folder inside the table's folder and counts once its marker file
-exists. A streaming job numbers its writes by micro-batch, so a batch that is retried finds its
-write done and skips it. A table has one writer at a time.
+Each write goes to a new ``write=...`` folder inside the table's folder and counts once its marker
+file exists, so any Parquet reader sees a finished table as one with a partition column ``write``. A
+streaming job numbers its writes by micro-batch, so a batch that is retried finds its write done and
+skips it. A table has one writer at a time.
+
+Superseded writes are removed if this process made them. Those of earlier runs are never deleted:
+they are kept under ``_outdated``, which readers skip.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.functions.time import with_utc_clocks
+from viewtide.functions.time import HOUR, period_number, with_utc_clocks
 from viewtide.operators.changelog import DELETED, latest_by_key
 from viewtide.operators.lookup import lookup
 from viewtide.sources import files
 from viewtide.sources.workspace import scratch_folder
 
-MARKER, NOTES = "_COMMITTED", "_notes.json"
-# Appended folders are folded into one once there are this many, where the table says how.
+MARKER, NOTES, OUTDATED = "_COMMITTED", "_notes.json", "_outdated"
+# So many appended folders of one size are folded into one. A table of n appends then has about
+# log n folders of each size, and each row is rewritten about log n times.
 COMPACT_AFTER = 16
+# Hours this far apart share a section, which bounds the number of sections whatever the clocks say.
+HOUR_SECTIONS = 8_192
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class Sections(NamedTuple):
+    """Divides every write into folders ``name=value``, with the rows of each file sorted by ``order``."""
+
+    name: str
+    value: Column
+    order: Sequence[str] = ()
+
+    def of(self, rows: DataFrame) -> list:
+        """The sections that some rows fall in. There must be a bound on their number."""
+        return rows.agg(F.collect_set(self.value)).first()[0]
+
+
+def by_hour(ts: Column | str) -> Sections:
+    return Sections("hour_section", F.pmod(period_number(ts, HOUR), F.lit(HOUR_SECTIONS)))
 
 
 class _Write(NamedTuple):
+    """A folder that stands for the versions from ``since`` to ``version``, and was folded ``folds`` times."""
+
     version: int
-    replaces: bool
+    folds: int
+    since: int
     path: str
 
 
@@ -38,20 +67,20 @@ class Table:
     state however often it is retried.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, sections: Sections | None = None):
+        self.spark, self.path, self.sections = spark, str(path).rstrip("/"), sections
         self._own_folders: dict[str, files.OwnFolder] = {}
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._live(before))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._read(self._live(before))
+    def read(self, before: int | None = None, sections: Iterable[int] | None = None) -> DataFrame:
+        """The rows; with ``sections``, only the files of those are opened."""
+        return self._read(self._live(before), sections)
 
     def read_version(self, version: int) -> DataFrame:
-        """Just the rows of one write, such as what one micro-batch published."""
-        return self._read([write for write in self._writes() if write.version == version])
+        """Just the rows of the latest write, such as what a micro-batch has published."""
+        return self._read([write for write in self._writes() if (write.version, write.folds) == (version, 0)])
 
     def union(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """``rows`` together with the table's own, if it has any yet."""
@@ -67,70 +96,97 @@ class Table:
         return writes[-1].version + 1 if writes else 0
 
     def replace(self, rows: DataFrame, version: int | None = None, **notes) -> DataFrame:
-        """Make ``rows`` the whole table and return it."""
-        self._commit(rows, version, replaces=True, notes=notes)
-        # The state before this write stays, for readers in flight and for a retried batch.
-        self._remove_own(keep=self._live() + self._live(before=self._writes()[-1].version))
+        """Make ``rows`` the whole table and return it. The state before stays, for a retry, until ``purge``."""
+        version = self._commit(rows, version, replaces=True, notes=notes)
+        self._retire(keep=self._live() + self._live(before=version))
         return self.read()
 
-    def append(
-        self,
-        rows: DataFrame,
-        version: int | None = None,
-        compact: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Add ``rows``. ``compact`` shrinks the whole table now and then, keeping its meaning."""
-        if compact and len(self._live(version)) >= COMPACT_AFTER:
-            self.replace(compact(self.union(rows, version)), version)
-        else:
-            self._commit(rows, version, replaces=False, notes={})
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table for every reader, and return it."""
+        self._commit(rows, None, replaces=True, notes={})
+        self.purge()
+        return self.read()
 
-    def purge(self) -> list[str]:
-        """Remove the replaced folders that this object wrote, and name those of earlier runs.
+    def append(self, rows: DataFrame, version: int | None = None, compact: Transform | None = None, **notes) -> None:
+        """Add ``rows``. ``compact`` shrinks runs of earlier writes when they are folded, keeping their meaning."""
+        version = self._commit(rows, version, replaces=False, notes=notes)
+        while len(run := self._last_of_one_size(before=version)) >= max(COMPACT_AFTER, 2):
+            folded = compact(self._read(run)) if compact else self._read(run)
+            self._write(folded, run[-1].version, run[0].folds + 1, run[0].since, self._notes(run[-1].path))
+            self._retire(keep=self._live())
 
-        Files of other runs are never deleted here; that is left to whoever owns the storage.
-        """
-        self._remove_own(keep=self._live())
-        live = self._live()
-        return [write.path for write in self._writes() if write not in live]
+    def purge(self) -> list[str]:
+        """Retire all superseded writes, and name the folders that earlier runs left under ``_outdated``."""
+        self._retire(keep=self._live())
+        return [f"{self.path}/{OUTDATED}/{name}" for name in files.names_in(self.spark, f"{self.path}/{OUTDATED}")]
 
     def _writes(self) -> list[_Write]:
-        names = [marker.split("/")[-2] for marker in files.matching(self.spark, f"{self.path}/*/{MARKER}")]
-        return [_Write(int(name.split("-")[0]), "-all-" in name, f"{self.path}/{name}") for name in names]
+        names = [marker.split("/")[-2] for marker in files.matching(self.spark, f"{self.path}/write=*/{MARKER}")]
+        return sorted(_Write(*map(int, name.partition("=")[2].split("-")[:3]), f"{self.path}/{name}") for name in names)
 
     def _live(self, before: int | None = None) -> list[_Write]:
-        writes = [write for write in self._writes() if before is None or write.version < before]
-        return writes[max((i for i, write in enumerate(writes) if write.replaces), default=0) :]
+        """The writes before a version that no other of them stands for, oldest first."""
+        live = []
+        for write in reversed(self._writes()):
+            if before is None or write.version < before:
+                live.insert(0, write)
+                before = write.since
+        return live
+
+    def _last_of_one_size(self, before: int) -> list[_Write]:
+        live = self._live(before)
+        return list(takewhile(lambda write: write.folds == live[-1].folds, reversed(live)))[::-1]
 
-    def _read(self, writes: Sequence[_Write]) -> DataFrame:
+    def _read(self, writes: Sequence[_Write], sections: Iterable[int] | None = None) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         folders = [write.path for write in writes]
-        return self._load(folders, StructType.fromJson(self._notes(folders[-1])["schema"]))
+        schema = StructType.fromJson(self._notes(folders[-1])["schema"])
+        if sections is not None:
+            wanted = {f"{self.sections.name}={section}" for section in sections}
+            folders = [f"{one}/{name}" for one in folders for name in files.names_in(self.spark, one) if name in wanted]
+        return self._load(folders, schema)
 
     def _notes(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{folder}/{NOTES}"))
 
-    def _commit(self, rows: DataFrame, version: int | None, replaces: bool, notes: dict) -> None:
-        prefix = f"{self.path}/{self.next_version() if version is None else version:012d}"
-        if files.matching(self.spark, f"{prefix}-*/{MARKER}"):
-            return
-        folder = files.OwnFolder(self.spark, f"{prefix}-{'all' if replaces else 'add'}-{uuid.uuid4().hex}")
+    def _commit(self, rows: DataFrame, version: int | None, replaces: bool, notes: dict) -> int:
+        unused = self.next_version()
+        version = unused if version is None else version
+        if version >= unused:
+            self._write(rows, version, 0, 0 if replaces else version, notes)
+        return version
+
+    def _write(self, rows: DataFrame, version: int, folds: int, since: int, notes: dict) -> None:
+        folder = files.OwnFolder(self.spark, f"{self.path}/write={version:012d}-{folds}-{since}-{uuid.uuid4().hex}")
         self._own_folders[folder.path] = folder
         self._save(rows, folder.path)
-        notes = {**notes, "schema": rows.schema.jsonValue()}
-        files.write_text(self.spark, f"{folder.path}/{NOTES}", json.dumps(notes))
+        files.write_text(self.spark, f"{folder.path}/{NOTES}", json.dumps({**notes, "schema": rows.schema.jsonValue()}))
         files.write_text(self.spark, f"{folder.path}/{MARKER}", "")
 
-    def _remove_own(self, keep: Iterable[_Write]) -> None:
-        for path in self._own_folders.keys() - {write.path for write in keep}:
-            self._own_folders.pop(path).remove()
+    def _retire(self, keep: Iterable[_Write]) -> None:
+        kept = {write.path for write in keep}
+        for name in files.names_in(self.spark, self.path):
+            if name.startswith("write=") and (path := f"{self.path}/{name}") not in kept:
+                if path in self._own_folders:
+                    self._own_folders.pop(path).remove()
+                else:
+                    self._set_aside(path)
+
+    def _set_aside(self, path: str) -> None:
+        files.make_folder(self.spark, f"{self.path}/{OUTDATED}")
+        name = path.removeprefix(f"{self.path}/").replace("/", ",")
+        files.move(self.spark, path, f"{self.path}/{OUTDATED}/{name}")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("append").parquet(folder)
+        writer = rows.write
+        if self.sections:
+            name, value, order = self.sections
+            writer = rows.withColumn(name, value).sortWithinPartitions(name, *order).write.partitionBy(name)
+        writer.mode("append").parquet(folder)
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class KeyedTable:
@@ -138,7 +194,7 @@ class KeyedTable:
 
     A change is appended and the latest row per key wins on reading, so a write costs as much as
     the change, however large the table is. Without ``order`` later writes win. With it, the row
-    that is greatest in those columns wins whenever it came, and deletes are kept so that an older
+    that is greatest in those columns wins whenever it came. Deletes are kept, so that an older
     row can't bring its key back.
     """
 
@@ -147,32 +203,33 @@ class KeyedTable:
         self.keys = list(keys)
         self._order = list(order)
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, version: int | None = None, **notes) -> None:
         """Apply changes; a true ``is_delete`` column removes the key."""
         version = self.changelog.next_version() if version is None else version
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self._order:
             changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        self.changelog.append(changes, version, compact=self._compact)
+        self.changelog.append(changes, version, compact=self._latest, **notes)
 
     def exists(self, before: int | None = None) -> bool:
         return self.changelog.exists(before)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match it in some of the key columns."""
-        changes = self.changelog.read(before)
-        if among is not None:
-            changes = lookup(changes, among.distinct(), among.columns, "left_semi")
+        """The current rows; with ``among``, only those that match it in some of the key columns.
+
+        If the table has sections, ``among`` must determine them, and only those are read.
+        """
+        if among is None:
+            changes = self.changelog.read(before)
+        else:
+            sections = self.changelog.sections and self.changelog.sections.of(among)
+            changes = lookup(self.changelog.read(before, sections), among.distinct(), among.columns, "left_semi")
         return self._latest(changes).where(~F.col(DELETED)).drop(DELETED, "_version")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_by_key(changes, self.keys, self._order or ["_version"])
 
-    def _compact(self, changes: DataFrame) -> DataFrame:
-        latest = self._latest(changes)
-        return latest if self._order else latest.where(~F.col(DELETED))
-
 
 class Outputs:
     """The folder that holds a job's tables. Without a path they last as long as the application."""
@@ -184,9 +241,9 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+    def table(self, name: str, sections: Sections | None = None) -> Table:
+        return Table(self.spark, self.path(name), sections)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by a finished result, with its times as UTC clock readings, and return it."""
-        return self.table(name).replace(with_utc_clocks(rows))
+        return self.table(name).publish(with_utc_clocks(rows))
