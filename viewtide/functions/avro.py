@@ -1,13 +1,11 @@
-"""Avro binary encoding of flat records, as column expressions.
+"""Avro binary encoding and decoding, as column expressions.
 
 Spark's ``from_avro`` and ``to_avro`` need an add-on module and take one schema per column, whereas
-a log mixes schema versions message by message. Encoding uses built-in functions. Decoding works on
-Arrow batches and moves through all the records of one schema together, a field at a time.
+a log mixes schema versions message by message. Encoding uses built-in functions, and decoding
+works on Arrow batches. Bytes after a record are ignored, and no bytes can fail a job.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,55 +13,57 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-
-SUPPORTED_TYPES = ("null", "int", "long", "string")
-# A number takes seven bits per byte: at most five bytes for an int and ten for a long.
-INT_BYTES, LONG_BYTES = 5, 10
-
-
-class Field(NamedTuple):
-    """A record field. A union lists its branches in ``types``; a plain field has one type."""
-
-    name: str
-    types: tuple[str, ...]
-    is_union: bool
-
-
-def record_fields(schema_json: str) -> tuple[Field, ...]:
-    """The fields of a record schema, in the order in which they are written."""
-    fields = []
-    for field in json.loads(schema_json)["fields"]:
-        is_union = isinstance(field["type"], list)
-        branches = field["type"] if is_union else [field["type"]]
-        types = tuple(branch["type"] if isinstance(branch, dict) else branch for branch in branches)
-        if not set(types) <= set(SUPPORTED_TYPES):
-            raise ValueError(f"field {field['name']!r} has type {field['type']}; use {SUPPORTED_TYPES}")
-        fields.append(Field(field["name"], types, is_union))
-    return tuple(fields)
-
-
-def encode_record(fields: Sequence[Field], values: Mapping[str, Column]) -> Column:
-    """The bytes of a record, or null if a value doesn't fit its field. Absent values are null."""
-    return F.concat(*[_encode_field(field, values.get(field.name, F.lit(None))) for field in fields])
-
-
-def _encode_field(field: Field, value: Column) -> Column:
-    if not field.is_union:
-        return _encode_value(field.types[0], value)
-    branches = enumerate(field.types)
-    return F.coalesce(*[F.concat(F.lit(bytes([2 * i])), _encode_value(kind, value)) for i, kind in branches])
-
-
-def _encode_value(kind: str, value: Column) -> Column:
-    if kind == "null":
+from pyspark.sql.types import StringType, StructType
+
+from viewtide.functions.avro_reader import INT_BYTES, LONG_BYTES, BatchReader, Leaves, scattered
+from viewtide.functions.avro_schema import AvroType
+
+LEAF = pa.struct(
+    {
+        "path": pa.string(),
+        "value_type": pa.string(),
+        "value_long": pa.int64(),
+        "value_double": pa.float64(),
+        "value_string": pa.string(),
+    }
+)
+# The simple types that each of Arrow's widest types can hold.
+KINDS_HELD = {
+    pa.int64(): ("boolean", "int", "long"),
+    pa.float64(): ("float", "double"),
+    pa.string(): ("string", "enum"),
+}
+
+
+def encode(schema: AvroType, value: Column) -> Column:
+    """The bytes of a value, or null if it doesn't fit. A union takes its first branch that fits."""
+    if schema.kind == "union":
+        numbers = [_encode_number(F.lit(i), i.bit_length() // 7 + 1) for i in range(len(schema.parts))]
+        return F.coalesce(*[F.concat(number, encode(part, value)) for number, part in zip(numbers, schema.parts)])
+    if schema.kind == "null":
         return F.when(value.isNull(), F.lit(b""))
-    if kind == "string":
-        text = value.cast("string").cast("binary")
-        return F.concat(_encode_number(F.length(text).cast("long"), INT_BYTES), text)
-    return _encode_number(value.try_cast(kind).cast("long"), INT_BYTES if kind == "int" else LONG_BYTES)
+    if schema.kind == "record":
+        fields = [encode(part, value[name]) for name, part in zip(schema.names, schema.parts)]
+        return F.when(value.isNotNull(), F.concat(F.lit(b""), *fields))
+    if schema.kind == "array":
+        # Hex digits can be joined in one pass. An item that doesn't fit is no digit, which makes the whole null.
+        items = F.unhex(F.array_join(F.transform(value, lambda item: F.hex(encode(schema.parts[0], item))), "", "?"))
+        end = F.when(F.size(value) > 0, F.lit(b"\x00")).otherwise(F.lit(b""))
+        return F.concat(_encode_number(F.size(value), INT_BYTES), items, end)
+    if schema.kind in ("string", "bytes"):
+        octets = value.cast("string").cast("binary")
+        return F.concat(_encode_number(F.length(octets), INT_BYTES), octets)
+    if schema.kind in ("int", "long"):
+        return _encode_number(value.try_cast(schema.kind), INT_BYTES if schema.kind == "int" else LONG_BYTES)
+    if schema.kind == "enum":
+        return _encode_number(F.nullif(F.array_position(F.lit(schema.names), value), F.lit(0)) - 1, INT_BYTES)
+    if schema.kind == "boolean":
+        return F.unhex(value.cast("int").cast("string"))
+    raise ValueError(f"values of type {schema.kind} can be decoded but not encoded")
 
 
 def _encode_number(number: Column, width: int) -> Column:
+    number = number.cast("long")
     zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
     every_octet, octets = F.lit(bytes(range(256))), []
     for index in range(width):
@@ -74,86 +74,72 @@ def _encode_number(number: Column, width: int) -> Column:
     return F.concat(*octets)
 
 
-def decoded_name(name: str, kind: str) -> str:
-    """Where ``decode_record`` puts a field; versions may give one name different types."""
-    return f"text_{name}" if kind == "string" else f"number_{name}"
+def decode(body: Column, schema: AvroType) -> Column:
+    """The value in each ``body`` as nested structs, arrays and maps; null if it is broken."""
+
+    @F.arrow_udf(from_arrow_type(schema.to_arrow()))
+    def decode_avro(bodies: pa.Array) -> pa.Array:
+        reader, rows = BatchReader(bodies), np.arange(len(bodies))
+        return reader.values(schema, rows).take(pa.array(rows, mask=~reader.intact))
+
+    return decode_avro(body)
 
 
-def decode_record(body: Column, layout: Column, layouts: Sequence[Sequence[Field]]) -> Column:
-    """Decode each ``body`` under ``layouts[layout]``, ignoring any bytes after the record.
+def decode_fields(body: Column, choice: Column, schemas: Sequence[AvroType], wanted: StructType) -> Column:
+    """Decode each ``body`` under ``schemas[choice]``, as a struct of ``intact`` and the ``wanted`` fields.
 
-    Gives a struct of ``intact`` and every field of every layout under its ``decoded_name``. Strings
-    come as bytes, for the caller to validate. Where ``intact`` is false the fields mean nothing.
+    These are texts or whole numbers at the record's top level. One that a schema lacks, or has with
+    another kind of type, is null. Where ``intact`` is false the fields mean nothing.
     """
-    columns = {
-        decoded_name(field.name, kind): pa.binary() if kind == "string" else pa.int64()
-        for fields in layouts
-        for field in fields
-        for kind in field.types
-        if kind != "null"
-    }
+    columns = {field.name: pa.string() if field.dataType == StringType() else pa.int64() for field in wanted}
     record = pa.struct({"intact": pa.bool_(), **columns})
 
     @F.arrow_udf(from_arrow_type(record))
-    def decode_avro(bodies: pa.Array, layout_numbers: pa.Array) -> pa.Array:
-        reader = _BatchReader(bodies)
-        numbers = layout_numbers.fill_null(-1).to_numpy()
-        values = {name: pa.nulls(len(bodies), kind) for name, kind in columns.items()}
-        for number in np.unique(numbers[numbers >= 0]):
-            for field in layouts[number]:
-                for name, found in reader.field(field, numbers == number):
-                    values[name] = pc.coalesce(values[name], found)
-        intact = pa.array(reader.intact & (numbers >= 0))
-        return pa.StructArray.from_arrays([intact, *values.values()], fields=list(record))
-
-    return decode_avro(body, layout)
-
-
-class _BatchReader:
-    """One cursor per record of a batch. Each read advances the rows of a mask and skips the rest."""
-
-    def __init__(self, bodies: pa.Array):
-        bodies = bodies.fill_null(b"").cast(pa.large_binary())
-        _, offsets, data = bodies.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(bodies) + 1, 8 * bodies.offset)
-        self.data = np.frombuffer(data or b"", np.uint8)
-        self.cursor, self.end = bounds[:-1].copy(), bounds[1:]
-        self.intact = np.ones(len(bodies), bool)
-
-    def field(self, field: Field, rows: np.ndarray) -> list[tuple[str, pa.Array]]:
-        branch = self._numbers(rows, "long") if field.is_union else np.zeros(len(rows), np.int64)
-        self.intact &= (branch >= 0) & (branch < len(field.types))
-        found = []
-        for index, kind in enumerate(field.types):
-            chosen = rows & (branch == index)
-            if kind == "string":
-                found.append((decoded_name(field.name, kind), self._texts(chosen)))
-            elif kind != "null":
-                numbers = pa.array(self._numbers(chosen, kind), mask=~chosen)
-                found.append((decoded_name(field.name, kind), numbers))
-        return found
-
-    def _numbers(self, rows: np.ndarray, kind: str) -> np.ndarray:
-        width, top_octet = (INT_BYTES, 0x0F) if kind == "int" else (LONG_BYTES, 0x01)
-        zigzag = np.zeros(len(rows), np.uint64)
-        reading = np.flatnonzero(rows & self.intact)
-        for index in range(width):
-            ended = self.cursor[reading] >= self.end[reading]
-            self.intact[reading[ended]] = False
-            reading = reading[~ended]
-            octets = self.data[self.cursor[reading]]
-            self.cursor[reading] += 1
-            zigzag[reading] |= (octets & 0x7F).astype(np.uint64) << np.uint64(7 * index)
-            reading = reading[octets > (top_octet if index == width - 1 else 0x7F)]
-        self.intact[reading] = False
-        return (zigzag >> np.uint64(1)).astype(np.int64) ^ -(zigzag & np.uint64(1)).astype(np.int64)
-
-    def _texts(self, rows: np.ndarray) -> pa.Array:
-        lengths = self._numbers(rows, "long")
-        self.intact &= (lengths >= 0) & (lengths <= self.end - self.cursor)
-        lengths[~self.intact] = 0
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        octets = self.data[np.repeat(self.cursor - offsets[:-1], lengths) + np.arange(offsets[-1])]
-        self.cursor += lengths
-        buffers = [np.packbits(rows, bitorder="little"), offsets, octets]
-        return pa.Array.from_buffers(pa.binary(), len(rows), [pa.py_buffer(b) for b in buffers])
+    def decode_avro_fields(bodies: pa.Array, choices: pa.Array) -> pa.Array:
+        reader = BatchReader(bodies)
+        values = {f"/{name}": pa.nulls(len(bodies), kind) for name, kind in columns.items()}
+        for rows, paths, kind, found in _leaves_by_schema(reader, choices, schemas):
+            path = paths.as_py() if isinstance(paths, pa.Scalar) else None
+            if path in values and kind in KINDS_HELD[values[path].type]:
+                values[path] = pc.coalesce(values[path], scattered(found.cast(values[path].type), rows, len(bodies)))
+        return pa.StructArray.from_arrays([reader.intact, *values.values()], fields=list(record))
+
+    return decode_avro_fields(body, choice)
+
+
+def decode_leaves(body: Column, choice: Column, schemas: Sequence[AvroType]) -> Column:
+    """Decode each ``body`` under ``schemas[choice]``, as ``intact`` and all its simple values as ``leaves``.
+
+    A leaf has the JSON Pointer ``path``, the ``value_type`` that was written, and the value as ``value_long``,
+    ``value_double`` or ``value_string``; bytes are given in hex. So records of any schema fit one table.
+    """
+    record = pa.struct({"intact": pa.bool_(), "leaves": pa.list_(LEAF)})
+
+    @F.arrow_udf(from_arrow_type(record))
+    def decode_avro_leaves(bodies: pa.Array, choices: pa.Array) -> pa.Array:
+        reader = BatchReader(bodies)
+        found = list(_leaves_by_schema(reader, choices, schemas))
+        owners = np.concatenate([np.zeros(0, np.int64), *(leaves.rows for leaves in found)])
+        order = np.argsort(owners, kind="stable")
+        structs = pa.concat_arrays([pa.array([], LEAF), *map(_as_structs, found)]).take(order)
+        offsets = np.searchsorted(owners[order], np.arange(len(bodies) + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, structs)
+        return pa.StructArray.from_arrays([reader.intact, lists], fields=list(record))
+
+    return decode_avro_leaves(body, choice)
+
+
+def _leaves_by_schema(reader: BatchReader, choices: pa.Array, schemas: Sequence[AvroType]) -> Iterator[Leaves]:
+    numbers = choices.fill_null(-1).to_numpy()
+    reader.intact &= numbers >= 0
+    for number in np.unique(numbers[numbers >= 0]):
+        yield from reader.leaves(schemas[number], np.flatnonzero(numbers == number))
+
+
+def _as_structs(leaves: Leaves) -> pa.StructArray:
+    size, held_as, values = len(leaves.rows), leaves.kind, leaves.values
+    if values.type == pa.binary():
+        held_as, values = "string", pa.array([octets.hex() for octets in values.to_pylist()])
+    paths = pa.repeat(leaves.paths, size) if isinstance(leaves.paths, pa.Scalar) else leaves.paths
+    columns = [values.cast(kind) if held_as in held else pa.nulls(size, kind) for kind, held in KINDS_HELD.items()]
+    return pa.StructArray.from_arrays([paths, pa.repeat(leaves.kind, size), *columns], fields=list(LEAF))

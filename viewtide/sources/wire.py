@@ -1,12 +1,16 @@
 """Framed messages: a zero byte, four bytes of schema id, then one record in Avro binary."""
 
+import logging
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewtide.functions.avro import Field, decode_record, decoded_name, encode_record, record_fields
+from viewtide.functions import avro
+from viewtide.functions.avro_schema import AvroType, parse_schema
 from viewtide.operators.changelog import DELETED
 from viewtide.schemas import LOG_POSITION, PROFILE_FIELDS, VIEW_FIELDS
 
@@ -15,25 +19,34 @@ MAGIC_BYTE, HEADER_BYTES, SUBJECT_SUFFIX = b"\x00", 5, "-value"
 # The schemas go to every task, so their number is checked against this bound.
 MAX_SCHEMAS = 10_000
 
+logger = logging.getLogger(__name__)
+
 
 class WriterSchema(NamedTuple):
     schema_id: bytes
     subject: str
     version: int
-    fields: tuple[Field, ...]
+    record: AvroType
 
 
 class MessageCodec:
-    """Decodes and encodes messages under the schemas of a ``writer_schemas`` table."""
+    """Decodes and encodes messages under the schemas of a ``writer_schemas`` table.
+
+    A schema that can't be understood counts as unknown, so it affects only its own messages.
+    """
 
     def __init__(self, writer_schemas: DataFrame):
         rows = writer_schemas.take(MAX_SCHEMAS + 1)
         if len(rows) > MAX_SCHEMAS:
             raise ValueError(f"more than {MAX_SCHEMAS} writer schemas; pass only the subjects in use")
-        self._schemas = [
-            WriterSchema(bytes.fromhex(row.schema_ref), row.subject, row.schema_version, record_fields(row.schema_json))
-            for row in rows
-        ]
+        self._schemas = []
+        for row in rows:
+            try:
+                schema_id, record = bytes.fromhex(row.schema_ref), parse_schema(row.schema_json)
+            except ValueError as error:
+                logger.warning("skipping schema %s of %s: %s", row.schema_ref, row.subject, error)
+            else:
+                self._schemas.append(WriterSchema(schema_id, row.subject, row.schema_version, record))
 
     def decode(self, messages: DataFrame, wanted: StructType = StructType()) -> DataFrame:
         """Add ``schema_version``, the ``wanted`` fields, and the ``reason`` why a message is unreadable.
@@ -41,47 +54,67 @@ class MessageCodec:
         The reason is null for a good message, which a delete on the users topic is. No content can
         fail the job. A field that the message's schema lacks is null.
         """
+        is_user = F.col("topic") == USERS_TOPIC
+        reason = (
+            F.when(is_user & (F.isnull("msg_key") | ~F.is_valid_utf8(F.col("msg_key").cast("string"))), "bad_key")
+            .when(F.isnull("msg_value") & ~is_user, "no_value")
+            .otherwise(F.col("reason"))
+        )
+        fields = [F.col(field.name).cast(field.dataType) for field in wanted]
+        decoded = self._decode(messages, partial(avro.decode_fields, wanted=wanted))
+        return decoded.select(*messages.columns, reason.alias("reason"), "schema_version", *fields)
+
+    def decode_leaves(self, messages: DataFrame) -> DataFrame:
+        """Like ``decode``, with every value of any schema as ``leaves``. A null value is one null leaf."""
+        decoded = self._decode(messages, avro.decode_leaves)
+        nothing = F.array(F.struct(*map(F.lit, ["", "null", None, None, None]))).cast(decoded.schema["leaves"].dataType)
+        leaves = F.when(F.isnull("msg_value"), nothing).otherwise(F.col("leaves"))
+        return decoded.select(*messages.columns, "reason", "schema_version", leaves.alias("leaves"))
+
+    def record(self, topic: str, version: int) -> Column:
+        """The whole record in ``msg_value``, with its nesting; null unless it is readable under this very schema."""
+        schema = self._schema(topic, version)
+        is_own = F.substring("msg_value", 1, HEADER_BYTES) == MAGIC_BYTE + schema.schema_id
+        return avro.decode(F.when(is_own, _body()), schema.record)
+
+    def encode(self, topic: str, version: int, columns: list[str]) -> Column:
+        """The framed value of a row under one of a topic's schemas, or null if the row doesn't fit it.
+
+        Fields that aren't among ``columns`` are null.
+        """
+        schema = self._schema(topic, version)
+        values = [F.col(name) if name in columns else F.lit(None) for name in schema.record.names]
+        return F.concat(F.lit(MAGIC_BYTE + schema.schema_id), *map(avro.encode, schema.record.parts, values))
+
+    def _schema(self, topic: str, version: int) -> WriterSchema:
+        for schema in self._schemas:
+            if (schema.subject, schema.version) == (topic + SUBJECT_SUFFIX, version):
+                return schema
+        raise LookupError(f"no version {version} of the schema {topic}{SUBJECT_SUFFIX}")
+
+    def _decode(self, messages: DataFrame, decoder: Callable[..., Column]) -> DataFrame:
+        """Add the decoder's fields, ``schema_version``, and the ``reason`` why a value that isn't null is bad."""
         value = F.col("msg_value")
         is_framed = (F.length(value) >= HEADER_BYTES) & (F.substring(value, 1, 1) == MAGIC_BYTE)
         ids = F.lit([schema.schema_id for schema in self._schemas]).cast("array<binary>")
-        layout = F.array_position(ids, F.substring(value, 2, HEADER_BYTES - 1)).cast("int") - 1
-        body = F.substring(value, HEADER_BYTES + 1, F.length(value))
-        record = decode_record(body, F.col("_layout"), [schema.fields for schema in self._schemas])
+        choice = F.array_position(ids, F.substring(value, 2, HEADER_BYTES - 1)).cast("int") - 1
+        record = decoder(_body(), F.col("_choice"), [schema.record for schema in self._schemas])
         # Inlining runs the decoder once; a projection would run it again for every later filter.
-        decoded = messages.withColumn("_layout", F.when(is_framed, layout)).select("*", F.inline(F.array(record)))
+        decoded = messages.withColumn("_choice", F.when(is_framed, choice)).select("*", F.inline(F.array(record)))
 
         def of_schema(values: list, kind: str) -> Column:
-            return F.get(F.lit(values).cast(f"array<{kind}>"), "_layout")
+            return F.get(F.lit(values).cast(f"array<{kind}>"), "_choice")
 
-        texts = [name for name in decoded.columns[len(messages.columns) :] if name.startswith("text_")]
-        is_readable = F.col("intact")
-        for text in texts:
-            is_readable &= F.isnull(text) | _is_utf8(text)
-        is_user = F.col("topic") == USERS_TOPIC
         subject = of_schema([schema.subject for schema in self._schemas], "string")
         reason = (
-            F.when(is_user & (F.isnull("msg_key") | ~_is_utf8("msg_key")), "bad_key")
-            .when(value.isNull(), F.when(~is_user, "no_value"))
+            F.when(value.isNull(), None)
             .when(~is_framed, "bad_header")
             .when(subject.isNull(), "unknown_schema")
             .when(subject != F.concat("topic", F.lit(SUBJECT_SUFFIX)), "wrong_subject")
-            .when(~is_readable, "bad_body")
+            .when(~F.col("intact"), "bad_body")
         )
-        fields = []
-        for field in wanted:
-            source = decoded_name(field.name, field.dataType.typeName())
-            found = F.col(source) if source in decoded.columns else F.lit(None)
-            fields.append(found.cast(field.dataType).alias(field.name))
         version = of_schema([schema.version for schema in self._schemas], "int")
-        return decoded.select(*messages.columns, reason.alias("reason"), version.alias("schema_version"), *fields)
-
-    def encode(self, topic: str, version: int, columns: list[str]) -> Column:
-        """The framed value of a row under one of a topic's schemas, or null if the row doesn't fit it."""
-        for schema in self._schemas:
-            if (schema.subject, schema.version) == (topic + SUBJECT_SUFFIX, version):
-                record = encode_record(schema.fields, {name: F.col(name) for name in columns})
-                return F.concat(F.lit(MAGIC_BYTE + schema.schema_id), record)
-        raise LookupError(f"no version {version} of the schema {topic}{SUBJECT_SUFFIX}")
+        return decoded.withColumns({"reason": reason, "schema_version": version})
 
 
 def decoded_views(decoded: DataFrame) -> DataFrame:
@@ -102,5 +135,5 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnotnull("reason")).select("topic", *LOG_POSITION, "reason", "msg_key", "msg_value")
 
 
-def _is_utf8(column: str) -> Column:
-    return F.is_valid_utf8(F.col(column).cast("string"))
+def _body() -> Column:
+    return F.substring("msg_value", HEADER_BYTES + 1, F.length("msg_value"))
