@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import HOUR, MINUTE, truncate, with_utc_clocks
+from viewtide.operators.attribution import credit_pages, sign_ups
 from viewtide.operators.audience import active_hours, gender_affinity, peak_viewers, reach_curve, retention
 from viewtide.operators.profiles import with_profile
 from viewtide.operators.similarity import similar_pages
@@ -11,7 +12,7 @@ from viewtide.operators.sketches import audience_sketch, roll_up_reach
 from viewtide.operators.visits import identified
 from viewtide.plans._inputs import user_genders, views_with_gender
 from viewtide.plans._job import job
-from viewtide.schemas import PAGEVIEWS
+from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
 from viewtide.sources.workspace import materialize
@@ -31,6 +32,13 @@ def page_reach_curve(spark: SparkSession, data_dir: str, period: int = MINUTE) -
     return with_utc_clocks(reach_curve(read_dataset(spark, data_dir, PAGEVIEWS), period))
 
 
+@job
+def signup_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages lead viewers to register: each sign-up is credited to the pages viewed before it."""
+    signed_up = sign_ups(read_dataset(spark, data_dir, USER_CHANGES))
+    return credit_pages(read_dataset(spark, data_dir, PAGEVIEWS), signed_up)
+
+
 @job
 def audience_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the users first seen in each hour, by gender, how many view again in every later hour."""

@@ -44,3 +44,15 @@ PEAK_CONCURRENT_VIEWERS = f"""
     GROUP BY moment.pageid, moment.ts
     QUALIFY row_number() OVER (PARTITION BY moment.pageid ORDER BY peak_users DESC, peak_at) = 1
 """
+
+SIGNUP_ATTRIBUTION = f"""
+    WITH lead_ins AS (
+        SELECT userid, pageid, count(*) OVER (PARTITION BY userid) AS length,
+            row_number() OVER (PARTITION BY userid ORDER BY ts, log_partition, log_offset) AS place
+        FROM (SELECT DISTINCT * FROM ({IDENTIFIED_VIEWS}))
+        JOIN (SELECT userid, min(ts) AS signed_up FROM user_changes WHERE profile IS NOT NULL GROUP BY ALL)
+        USING (userid) WHERE ts < signed_up)
+    SELECT pageid, count(DISTINCT userid) AS signups, count(*) FILTER (place = 1) AS first_touch,
+        count(*) FILTER (place = length) AS last_touch, sum(1 / length) AS credit
+    FROM lead_ins GROUP BY ALL
+"""
