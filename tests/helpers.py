@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -44,7 +45,11 @@ def add_file(folder, dataset, rows):
     target = Path(folder) / f"{dataset.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(dataset.schema, timestamp_utc=False))
-    pq.write_table(table, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    number = len(list(target.iterdir()))
+    # A running stream must see the file whole, and streams take files in the order of their times.
+    pq.write_table(table, target / "_unfinished")
+    os.utime(target / "_unfinished", (number, number))
+    (target / "_unfinished").rename(target / f"part-{number:04d}.parquet")
 
 
 class Site:
@@ -63,6 +68,11 @@ class Site:
         add_file(self.data, PAGEVIEWS, rows)
         return self
 
+    def wait(self, seconds):
+        """Let time pass before the next record arrives."""
+        self._offset += seconds
+        return self
+
     def changes(self, *changes):
         """Each change is (userid, second, gender), where no gender deletes the user."""
         rows = []

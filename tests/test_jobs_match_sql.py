@@ -3,21 +3,38 @@
 import pytest
 
 from tests.helpers import AS_IF_LARGE, assert_table_matches_sql, in_parallel, statement_of
+from viewtide import StreamRun
 from viewtide.plans import JOBS
 from viewtide.session import session_settings
 
 STATED_JOBS = [name for name in JOBS if statement_of(name)]
+# These revise what they have published, so they get their log in several parts.
+REVISING_JOBS = {
+    "gender_counts_stream",
+    "late_data_grace_stream",
+    "page_totals_changelog_stream",
+    "stream_to_table",
+    "top_pages_live_upsert",
+    "top_pages_partition_clocks",
+    "user_table_stream",
+    "word_count_stream",
+}
+
+
+def result_of(name, spark, data_dir):
+    options = {"run": StreamRun(spark, deliveries=3)} if name in REVISING_JOBS else {}
+    return JOBS[name](spark, data_dir, **options).toArrow()
 
 
 @pytest.fixture(scope="module")
 def sample_results(spark, small_dir, request):
-    return in_parallel(request, test_on_the_sample_logs, lambda name: JOBS[name](spark, small_dir).toArrow())
+    return in_parallel(request, test_on_the_sample_logs, lambda name: result_of(name, spark, small_dir))
 
 
 @pytest.fixture(scope="module")
 def awkward_results(spark, awkward_dir, request):
     with session_settings(spark, AS_IF_LARGE):
-        return in_parallel(request, test_on_awkward_logs, lambda name: JOBS[name](spark, awkward_dir).toArrow())
+        return in_parallel(request, test_on_awkward_logs, lambda name: result_of(name, spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

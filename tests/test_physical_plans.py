@@ -4,12 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tests.helpers import tuples
+from tests.helpers import query, tuples
+from viewtide.operators import lookup
 from viewtide.operators.profiles import enrich_views, with_profile
 from viewtide.operators.ranking import rank_pages
 from viewtide.operators.windows import HOPPING
 from viewtide.plans._inputs import views_with_gender
+from viewtide.plans.ranking_streams import top_pages_stream, top_pages_throttled
 from viewtide.session import session_settings
 
 
@@ -75,3 +78,25 @@ def test_adaptive_execution_can_split_an_unsalted_join(spark, views, users):
         rankings = rank_pages(HOPPING.span(with_profile(views, users)), HOPPING, depth=1)
         rankings.collect()
     assert "Join(skew=true)" in plan_of(rankings)
+
+
+@pytest.mark.parametrize("job", [top_pages_stream, top_pages_throttled])
+def test_a_micro_batch_is_scanned_twice_at_most(spark, small_dir, as_if_large, monkeypatch, job):
+    stop, scanned = StreamingQuery.stop, []
+
+    def note_and_stop(self):
+        scanned.extend(progress.numInputRows for progress in self.recentProgress)
+        stop(self)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    job(spark, small_dir)
+    [(views,)] = query(small_dir, "SELECT count(*) FROM pageviews")
+    assert views <= sum(scanned) <= 2 * views
+
+
+def test_a_large_user_table_is_cut_to_a_small_batch_before_its_shuffle(views, users, as_if_large, monkeypatch):
+    monkeypatch.setattr(lookup, "LARGE_TABLE_BYTES", 0)
+    few = views.where("viewtime < 50")
+    enriched = enrich_views(few, users)
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(enriched))
+    assert tuples(enriched) == tuples(with_profile(few, users))

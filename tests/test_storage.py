@@ -47,13 +47,31 @@ def test_a_retried_write_counts_once_and_a_failed_one_not_at_all(spark, tmp_path
 def test_a_table_removes_only_what_it_wrote_itself(spark, tmp_path):
     (tmp_path / "readme.txt").write_text("someone else's")
     Table(spark, tmp_path).replace(spark.range(1))
-    earlier = next(tmp_path.glob("0*"))
     table = Table(spark, tmp_path)
     for size in range(2, 6):
         table.replace(spark.range(size))
-    assert len(list(tmp_path.glob("0*"))) == 3
-    assert table.purge() == [str(earlier)]
-    assert len(list(tmp_path.glob("0*"))) == 2 and (tmp_path / "readme.txt").exists()
+    assert len(list(tmp_path.glob("write=*"))) == 2
+    assert [ids(spark.read.parquet(folder)) for folder in table.purge()] == [[0]]
+    assert len(list(tmp_path.glob("write=*"))) == 1 and (tmp_path / "readme.txt").exists()
+
+
+def test_any_reader_sees_the_current_rows_once_after_reruns(spark, tmp_path):
+    site = Site(tmp_path)
+    for gender in "FMO":
+        changelog_to_table(spark, site.changes(("u", 0, gender)).data, site.output)
+    assert tuples(spark.read.parquet(f"{site.output}/users"), "gender") == {("O",): 1}
+    assert pq.read_table(f"{site.output}/users")["gender"].to_pylist() == ["O"]
+
+
+def test_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 3)
+    for start in (0, 5):
+        table = Table(spark, tmp_path)
+        for version in range(start, start + 6):
+            table.append(spark.range(version, version + 1, numPartitions=1), version, clock=version)
+    assert len(list(tmp_path.glob("write=*"))) == 3
+    assert ids(table.read()) == ids(spark.read.parquet(str(tmp_path))) == list(range(11))
+    assert (ids(table.read(before=10)), table.note("clock", before=9)) == (list(range(10)), 8)
 
 
 def test_an_old_change_revives_no_deleted_key_even_after_compaction(spark, tmp_path, monkeypatch):
@@ -62,7 +80,7 @@ def test_an_old_change_revives_no_deleted_key_even_after_compaction(spark, tmp_p
     for change in [("a", 1, False), ("a", 5, True), (None, 2, False), ("a", 3, False), (None, 1, True)]:
         table.upsert(spark.createDataFrame([change], "key string, offset int, is_delete boolean"))
     assert tuples(table.read()) == {(None, 2): 1}
-    assert table.changelog.read().count() == 2
+    assert table.changelog.read(before=4).count() == 2
 
 
 @pytest.mark.parametrize("reader", [read_dataset, stream_dataset])
@@ -113,7 +131,9 @@ def test_erasure_names_the_outdated_files_of_an_earlier_run(spark, tmp_path):
     erase_deleted_users(spark, site.changes(("u", 5, None)).data, site.output)
     archive = HourlyArchive(spark, f"{site.output}/archive")
     assert tuples(archive.read(), "userid") == {("other",): 1}
-    assert [stored_users(folder) for folder in archive.purge()] == [{"u"}]
+    assert tuples(spark.read.parquet(archive.path), "userid") == {("other",): 1}
+    left = Table(spark, f"{site.output}/still_to_remove").read().collect()
+    assert [stored_users(row.folder) for row in left] == [{"u"}]
 
 
 def test_merging_the_same_changes_again_keeps_everyone(spark, awkward_dir, tmp_path):

@@ -55,7 +55,7 @@ def resumed_results(spark, awkward_dir, tmp_path_factory, request):
         return JOBS[name](spark, folder, StreamRun(spark, folder / "run")).toArrow()
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tables, "COMPACT_AFTER", 1)
+        patch.setattr(tables, "COMPACT_AFTER", 2)
         return in_parallel(request, test_stopping_and_resuming_gives_the_result_of_one_run, run_job)
 
 
@@ -86,7 +86,7 @@ def test_stopping_and_resuming_gives_the_result_of_one_run(resumed_results, awkw
     "name, table",
     [
         ("top_pages_stream", "top_pages"),
-        ("top_pages_live_upsert", "views"),
+        ("top_pages_live_upsert", "audience"),
         ("gender_counts_stream", "members"),
         ("page_spike_scores_stream", "scores"),
         ("drop_repeated_views_stream", "distinct_views"),
@@ -121,6 +121,8 @@ def test_a_late_view_counts_in_its_open_windows_only(spark, tmp_path, grace, tot
         published = emit_on_window_close(spark, site.data, run, Windows(60, 10, grace))
     assert [row.totalviewtime for row in published.orderBy("window_start").collect()] == totals
     assert tuples(run.table("open_windows").read(), "viewtime") == {(0,): 1}
+    assert tuples(spark.read.parquet(f"{run.folder}/open_windows"), "viewtime") == {(0,): 1}
+    assert tuples(run.table("late_views").read(), "viewtime") == {(1_000,): 1, (10_000,): 1}
 
 
 def test_a_replay_that_is_run_again_publishes_nothing_more(spark, tmp_path):
@@ -173,6 +175,44 @@ def test_throttled_intervals_follow_updates_and_take_in_late_ones(spark, tmp_pat
     ]
 
 
+def test_a_copy_that_comes_after_a_restart_is_throttled_once(spark, tmp_path):
+    for offsets in ([1, 2], [2, 100], [2, 200]):
+        updates = [{"log_partition": 0, "log_offset": offset, "ts": at(offset), "pageid": "p"} for offset in offsets]
+        add_file(tmp_path, PAGEVIEWS, updates)
+        run = StreamRun(spark, tmp_path / "run")
+        released = throttle_updates(spark, tmp_path, run)
+    assert tuples(released, "interval_start", "updates") == {(at(1), 2): 1, (at(100), 1): 1}
+    assert tuples(run.table("late_views").read(), "log_offset") == {(2,): 1}
+    assert tuples(run.table("recent_updates").read(), "log_offset") == {(200,): 1}
+
+
+def test_a_very_late_view_finds_its_profile_after_the_history_is_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    site = Site(tmp_path).changes(("u", 0, "F"), ("u", 10, "M"))
+    for second in (5, 10**7, 10**8, 5):
+        site.views((second, "u", "p", 1))
+        joined = JOBS["stream_table_asof_join_stream"](spark, site.data, StreamRun(spark, site.output))
+    assert tuples(joined, "gender") == {("F",): 2, ("M",): 2}
+
+
+def test_a_late_view_opens_only_its_own_hour_of_the_serving_state(spark, tmp_path, monkeypatch):
+    site = Site(tmp_path).changes().views(*[(hour * 3_600 + 600, "u", "p", 1) for hour in range(12)])
+    JOBS["top_pages_live_upsert"](spark, site.data, StreamRun(spark, site.output))
+    site.views((615, "u", "p", 10), (11 * 3_600 + 590, "v", "p", 100))
+    read, hours_opened = Table.read, []
+
+    def read_and_note(self, before=None, sections=None):
+        rows = read(self, before, sections)
+        if self.sections:
+            hours_opened.append(len({path.split("/")[-2] for path in rows.inputFiles()}))
+        return rows
+
+    monkeypatch.setattr(Table, "read", read_and_note)
+    served = JOBS["top_pages_live_upsert"](spark, site.data, StreamRun(spark, site.output))
+    assert hours_opened == [2, 2, 2, 12]
+    assert_matches_sql(served, site.data, statement_of("top_pages_live_upsert"))
+
+
 def test_a_view_too_late_for_its_session_is_set_aside(spark, tmp_path):
     site = Site(tmp_path)
     for views in ([(0, "u", "a", 1), (10, "u", "b", 1), (21, "u", "a", 1)], [(5, "u", "late", 1), (31, None, "a", 1)]):

@@ -15,13 +15,13 @@ from viewtide.operators.ordered import OrderedGroups, greatest_of
 from viewtide.operators.windows import SPAN, Windows, narrow
 
 
-def with_stream_time(log: DataFrame, drop_copies: bool = False) -> DataFrame:
+def with_stream_time(log: DataFrame, drop_copies: bool = False, order: Sequence[str] = ("log_offset",)) -> DataFrame:
     """Add ``stream_time``; it is null for the first record of a partition.
 
     A copy that is kept may see its twin's time. That never closes one of its own windows, so
     copies share one fate.
     """
-    partitions = OrderedGroups(log, ["log_partition"], ["log_offset"])
+    partitions = OrderedGroups(log, ["log_partition"], order)
     return partitions.preceding({"stream_time": greatest_of(F.col("ts"))}, drop_copies)
 
 

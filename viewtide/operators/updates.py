@@ -1,14 +1,17 @@
 """From a table of windowed totals to its changelog: every value that each total passes through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtide.operators.lookup import lookup
 from viewtide.operators.ordered import OrderedGroups, add_non_null, bits_of, sum_of
 from viewtide.operators.profiles import enrich_views
-from viewtide.operators.windows import SPAN, Strips, Windows
+from viewtide.operators.windows import SPAN, Strips, Windows, narrow
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION
 from viewtide.sources.workspace import materialize
 
+VIEWER = ("gender", "pageid", "userid")
+
 
 def running_totals(views: DataFrame, users: DataFrame, windows: Windows) -> DataFrame:
     """One row per view and window, with the totals of its gender and page up to it in arrival order.
@@ -39,3 +42,47 @@ def running_totals(views: DataFrame, users: DataFrame, windows: Windows) -> Data
         add_non_null(strips.pick("_new"), F.bit_get("_new", "_slot")).cast("int").alias("usercount"),
         strips.pick("viewtime").alias("old_totalviewtime"),
     )
+
+
+def per_viewer(spanned: DataFrame, *keys: str) -> DataFrame:
+    """One row per span, gender, page, user and ``keys``, with the sum of their ``viewtime``."""
+    return spanned.groupBy(*SPAN, *VIEWER, *keys).agg(F.sum("viewtime").alias("viewtime"))
+
+
+def first_sightings(viewers: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Narrow the spans of distinct ``viewers`` to the windows in which each one's user is new to its page.
+
+    ``known`` has the whole spans that were counted earlier. A user has a row per hop at most, however active.
+    """
+    rows = viewers.where(F.isnotnull("userid")).select(*SPAN, *VIEWER, F.lit(True).alias("_is_new"))
+    if known is not None:
+        returning = lookup(known, rows.select(*VIEWER), VIEWER, "left_semi")
+        rows = rows.unionByName(returning.withColumn("_is_new", F.lit(False)))
+    viewer, order = Window.partitionBy(*VIEWER), [*SPAN, "_is_new"]
+    later = viewer.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = {
+        "_from": F.lag("last_window").over(viewer.orderBy(*order)) + 1,
+        "_until": F.min(F.when(~F.col("_is_new"), F.col("first_window"))).over(later) - 1,
+    }
+    return narrow(rows.withColumns(bounds).where("_is_new"), F.col("_from"), F.col("_until")).select(*SPAN, *VIEWER)
+
+
+def changed_totals(earlier: DataFrame, arrived: DataFrame, windows: Windows, step: str) -> DataFrame:
+    """After each ``step`` of the spanned views that ``arrived``, the new or changed totals and their old values.
+
+    ``earlier`` has the ``per_viewer`` rows that were counted before. A page has a row per step at most
+    by the time its totals are put in order, however hot it is.
+    """
+    page, totals = ["window_start", "gender", "pageid"], ["totalviewtime", "usercount"]
+    viewers = windows.explode(per_viewer(arrived, step).unionByName(earlier, allowMissingColumns=True))
+    is_first = F.row_number().over(Window.partitionBy(*page, "userid").orderBy(step)) == 1
+    in_order = Window.partitionBy(*page).orderBy(step)
+    return (
+        viewers.withColumn("is_new", is_first & F.isnotnull("userid"))
+        .groupBy(*page, step)
+        .agg(F.sum("viewtime").alias("totalviewtime"), F.count_if("is_new").alias("usercount"))
+        .withColumns({name: F.sum(name).over(in_order) for name in totals})
+        .withColumn("usercount", F.col("usercount").cast("int"))
+        .withColumns({f"old_{name}": F.lag(name).over(in_order) for name in totals})
+        .where(F.isnotnull(step) & (F.array(*totals) != F.array(*[f"old_{name}" for name in totals])))
+    )

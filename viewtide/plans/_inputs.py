@@ -7,8 +7,6 @@ from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 
 VIEW_COLUMNS = ("ts", "userid", "pageid", "viewtime")
-# A job that revises its output replays a stored log in this many parts, unless it is told otherwise.
-DELIVERIES = 3
 
 
 def user_genders(spark: SparkSession, data_dir: str) -> DataFrame:

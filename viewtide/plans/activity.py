@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import HOUR, MINUTE, truncate, with_utc_clocks
-from viewtide.operators.profiles import with_profile
 from viewtide.operators.ranking import DEPTH
 from viewtide.operators.trends import FADE, audience_gains, period_pairs
 from viewtide.operators.visits import VISIT_GAP, identified
 from viewtide.operators.windows import HOPPING, MINUTES, Windows, window_totals
-from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS, user_genders
+from viewtide.plans._inputs import VIEW_COLUMNS
 from viewtide.plans._job import job
 from viewtide.schemas import LOG_POSITION, PAGEVIEWS
-from viewtide.sources.workspace import materialize
 from viewtide.streaming.closing import ClosingWindows
+from viewtide.streaming.joins import CurrentGenders
 from viewtide.streaming.keyed import publish_sessions, publish_spike_scores
 from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.upserts import keep_frequent_pages
@@ -45,7 +44,7 @@ def heavy_user_alerts_stream(
         return windows.with_end(heavy.select("window_start", "userid", "views", "pagecount", "totalviewtime"))
 
     views = run.stream(data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)
-    return ClosingWindows(run, windows, "alerts", alerts).consume(views, lambda new: new.where(F.isnotnull("userid")))
+    return ClosingWindows(run, windows).publish(views, "alerts", alerts, keep=lambda new: new.dropna(subset="userid"))
 
 
 @job
@@ -61,8 +60,8 @@ def trending_pages_stream(
     run = run or StreamRun(spark)
     pairs = period_pairs(period, grace)
     views = run.stream(data_dir, PAGEVIEWS).select("ts", "userid", "pageid", pairs.last("ts").alias("period"))
-    closing = ClosingWindows(run, pairs, "trending", lambda closed: audience_gains(closed, pairs, depth))
-    return closing.consume(views, identified)
+    closing = ClosingWindows(run, pairs)
+    return closing.publish(views, "trending", lambda closed: audience_gains(closed, pairs, depth), keep=identified)
 
 
 @job
@@ -79,9 +78,9 @@ def heavy_hitter_pages_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, share: float = 0.01
 ) -> DataFrame:
     """Track the pages with at least ``share`` of a gender's views in each hour, in fixed memory."""
-    run = run or StreamRun(spark, deliveries=DELIVERIES)
-    users = materialize(user_genders(spark, data_dir))
+    run = run or StreamRun(spark)
+    with_genders = CurrentGenders(spark, data_dir)
     for views in run.feed(data_dir, PAGEVIEWS, "arrived_at"):
-        hourly = with_profile(views, users).withColumn("hour_start", truncate("ts", HOUR))
-        leaders = keep_frequent_pages(hourly, run, ["hour_start", "gender"], share)
+        hourly = views.select("ts", "userid", "pageid", truncate("ts", HOUR).alias("hour_start"))
+        leaders = keep_frequent_pages(hourly, run, ["hour_start", "gender"], share, with_genders)
     return with_utc_clocks(leaders)

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import DAY, HOUR, truncate, with_utc_clocks
+from viewtide.functions.time import HOUR, truncate, with_utc_clocks
 from viewtide.operators.changelog import DELETED
-from viewtide.operators.profiles import current_profiles, with_profile, with_profile_at_view
+from viewtide.operators.profiles import current_profiles, enrich_views, with_profile, with_profile_at_view
 from viewtide.operators.records import rekey_by_fields, split_by_schema, to_schema
 from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
 from viewtide.plans._job import job
 from viewtide.schemas import ENRICHED_VIEW, LOG_POSITION, PAGEVIEWS, USER_CHANGES
 from viewtide.sources.avro_files import AVRO_FORMAT, AvroTable, avro_options
-from viewtide.sources.logs import read_dataset
+from viewtide.sources.logs import read_dataset, stored_so_far
 from viewtide.sources.tables import Outputs
 from viewtide.sources.workspace import materialize
-from viewtide.streaming.joins import each_batch_with_profile_at_view
+from viewtide.streaming.joins import CurrentGenders, each_batch_with_profile_at_view
 from viewtide.streaming.runs import StreamRun
 
 
@@ -22,21 +22,27 @@ from viewtide.streaming.runs import StreamRun
 def stream_table_left_join(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Enrich the view stream with each user's current gender, losing no view."""
     run = run or StreamRun(spark)
-    return run.to_files(_enriched_stream(spark, data_dir, run), "enriched_views")
+    with_genders, sink = CurrentGenders(spark, data_dir), run.table("enriched_views")
+
+    def publish(views: DataFrame, batch_id: int) -> None:
+        sink.append(with_utc_clocks(with_genders.join(views)), batch_id)
+
+    run.each_batch(_views(run, data_dir), publish)
+    return sink.read()
 
 
 @job
 def invalid_view_quarantine(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Store the streamed views that fit the strict enriched record, and return those that don't."""
     run = run or StreamRun(spark)
-    quarantine = run.table("quarantine")
+    with_genders, quarantine = CurrentGenders(spark, data_dir), run.table("quarantine")
 
     def route(views: DataFrame, batch_id: int) -> None:
-        valid, invalid = split_by_schema(views, ENRICHED_VIEW)
+        valid, invalid = split_by_schema(with_utc_clocks(with_genders(views)), ENRICHED_VIEW)
         run.table("valid_views").append(to_schema(valid, ENRICHED_VIEW), batch_id)
         quarantine.append(invalid, batch_id)
 
-    run.each_batch(_enriched_stream(spark, data_dir, run), route)
+    run.each_batch(_views(run, data_dir), route)
     return quarantine.read()
 
 
@@ -46,15 +52,18 @@ def avro_records(spark: SparkSession, data_dir: str, output_dir: str | None = No
     outputs = Outputs(spark, output_dir)
     valid, invalid = split_by_schema(views_with_gender(spark, data_dir), ENRICHED_VIEW)
     outputs.publish("quarantine", invalid)
-    return AvroTable(spark, outputs.path("enriched_views"), "EnrichedView", ENRICHED_VIEW).replace(valid)
+    return AvroTable(spark, outputs.path("enriched_views"), "EnrichedView", ENRICHED_VIEW).publish(valid)
 
 
 @job
 def avro_records_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
-    """Export the enriched view stream as Avro files, under a record that allows nulls so that no view is lost."""
+    """Export the enriched view stream as Avro files, under a record that allows nulls so that no view is lost.
+
+    Genders, and the hot users to spread in the join, are those of the stored logs when the job starts.
+    """
     run = run or StreamRun(spark)
-    schema = ENRICHED_VIEW.toNullable()
-    views = to_schema(_enriched_stream(spark, data_dir, run), schema)
+    schema, users = ENRICHED_VIEW.toNullable(), materialize(user_genders(spark, data_dir))
+    views = to_schema(enrich_views(_views(run, data_dir), users, stored_so_far(spark, data_dir, PAGEVIEWS)), schema)
     return run.to_files(views, "enriched_views", file_format=AVRO_FORMAT, **avro_options("EnrichedView", schema))
 
 
@@ -80,12 +89,10 @@ def stream_table_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def stream_table_asof_join_stream(
-    spark: SparkSession, data_dir: str, run: StreamRun | None = None, horizon: int = 7 * DAY
-) -> DataFrame:
+def stream_table_asof_join_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Give every streamed view the gender of its moment, with profile changes as a second stream.
 
-    Superseded profiles are kept for ``horizon`` seconds, for views that come late.
+    A view is joined once, to all the changes that are stored by then, however late it is.
     """
     run = run or StreamRun(spark)
     sink = run.table("enriched_views")
@@ -93,8 +100,7 @@ def stream_table_asof_join_stream(
     def publish(enriched: DataFrame, batch_id: int) -> None:
         sink.append(with_utc_clocks(enriched), batch_id)
 
-    views = run.stream(data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)
-    each_batch_with_profile_at_view(views, run.stream(data_dir, USER_CHANGES), run, horizon, publish)
+    each_batch_with_profile_at_view(_views(run, data_dir), run.stream(data_dir, USER_CHANGES), run, publish)
     return sink.read()
 
 
@@ -143,6 +149,5 @@ def unmatched_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _enriched_stream(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
-    views = run.stream(data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)
-    return with_utc_clocks(with_profile(views, materialize(user_genders(spark, data_dir))))
+def _views(run: StreamRun, data_dir: str) -> DataFrame:
+    return run.stream(data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)

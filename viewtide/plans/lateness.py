@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtide.functions.time import with_utc_clocks
 from viewtide.operators.lateness import audit_partitions, losses_by_grace, windows_missed, with_stream_time
 from viewtide.operators.windows import HOPPING, Windows
-from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS
+from viewtide.plans._inputs import VIEW_COLUMNS
 from viewtide.plans._job import job
 from viewtide.schemas import LOG_POSITION, PAGEVIEWS
 from viewtide.sources.logs import read_dataset
@@ -40,7 +40,7 @@ def late_data_grace_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING
 ) -> DataFrame:
     """Total the views that each window keeps and drops, judging lateness per log partition as they stream."""
-    run = run or StreamRun(spark, deliveries=DELIVERIES)
+    run = run or StreamRun(spark)
     for views in run.feed(data_dir, PAGEVIEWS, "log_offset"):
         totals = keep_lateness_totals(views, run, windows)
     return with_utc_clocks(windows.with_end(totals))

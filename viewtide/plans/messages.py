@@ -1,5 +1,8 @@
 """Jobs on undecoded messages: decode them, set the unreadable aside, and rank from wire to wire."""
 
+import json
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from viewtide.operators.profiles import enrich_views
 from viewtide.operators.ranking import DEPTH, rank_pages
 from viewtide.operators.records import split_by_schema
 from viewtide.operators.windows import HOPPING, Windows
-from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS
+from viewtide.plans._inputs import VIEW_COLUMNS
 from viewtide.plans._job import job
 from viewtide.schemas import (
     COMPLETE_VIEW,
@@ -19,6 +22,7 @@ from viewtide.schemas import (
     MESSAGE_FIELDS,
     PAGEVIEWS,
     PROFILE_FIELDS,
+    USER_CHANGES,
     VIEW_FIELDS,
     WIRE_MESSAGES,
     WRITER_SCHEMAS,
@@ -38,8 +42,27 @@ from viewtide.sources.wire import (
 from viewtide.sources.workspace import materialize
 from viewtide.streaming.closing import HeldRankings
 from viewtide.streaming.joins import each_decoded_batch
+from viewtide.streaming.landing import MESSAGE_POSITION, keep_dead_letters, land_messages
 from viewtide.streaming.runs import StreamRun
-from viewtide.streaming.watermarked import first_seen
+
+# The topic, schema id and record under which whole profiles travel.
+PROFILES_TOPIC, PROFILES_SCHEMA_REF = "profiles", "00000200"
+PROFILE_RECORD = {
+    "type": "record",
+    "name": "Profile",
+    "fields": [
+        {"name": "registertime", "type": ["null", "long"]},
+        {"name": "regionid", "type": ["null", "string"]},
+        {"name": "gender", "type": ["null", "string"]},
+        {"name": "interests", "type": ["null", {"type": "array", "items": ["null", "string"]}]},
+    ],
+}
+PROFILE_CHANGE_RECORD = {
+    "type": "record",
+    "name": "ProfileChange",
+    "namespace": "viewtide",
+    "fields": [{"name": "changed_at", "type": "long"}, {"name": "profile", "type": PROFILE_RECORD}],
+}
 
 
 @job
@@ -63,10 +86,39 @@ def decode_user_messages(spark: SparkSession, data_dir: str, output_dir: str | N
 def wire_dead_letters(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Route every unreadable message of the stream, once, to a dead-letter table with the reason."""
     run = run or StreamRun(spark)
-    sink = run.table("dead_letters")
-    unreadable = dead_letters(_codec(spark, data_dir).decode(run.stream(data_dir, WIRE_MESSAGES)))
-    run.each_result(first_seen(unreadable), sink.append, "update")
-    return sink.read()
+    return keep_dead_letters(run.stream(data_dir, WIRE_MESSAGES), run, partial(_codec, spark, data_dir))
+
+
+@job
+def land_topics_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    """Land every topic's messages with all their fields, whatever their schemas and whenever those are registered.
+
+    A redelivered message lands once, and an undecodable one is quarantined. Returns the landed records
+    unrolled: a row for each simple value, with its path in the record and its type.
+    """
+    run = run or StreamRun(spark)
+    landed = land_messages(run.stream(data_dir, WIRE_MESSAGES), run, partial(_codec, spark, data_dir))
+    return landed.select(*MESSAGE_POSITION, "ts", "msg_key", F.inline("leaves"))
+
+
+@job
+def profile_messages_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the profile changelog as framed messages with whole, nested profiles, and read them back.
+
+    The schema is stored beside the messages, and is what they are decoded with. A delete has no value.
+    The result shows each list of interests joined by pipes.
+    """
+    outputs = Outputs(spark, output_dir)
+    entry = map(F.lit, [PROFILES_SCHEMA_REF, f"{PROFILES_TOPIC}-value", 1, json.dumps(PROFILE_CHANGE_RECORD)])
+    schemas = spark.range(1, numPartitions=1).select(*entry).toDF(*WRITER_SCHEMAS.schema.names)
+    codec = MessageCodec(outputs.publish("writer_schemas", schemas))
+    changes = read_dataset(spark, data_dir, USER_CHANGES).distinct().withColumn("changed_at", F.unix_micros("ts"))
+    value = F.when(F.isnotnull("profile"), codec.encode(PROFILES_TOPIC, 1, changes.columns)).alias("msg_value")
+    key = F.col("userid").cast("binary").alias("msg_key")
+    written = outputs.publish("messages", changes.select("userid", "log_offset", key, value))
+    decoded = written.select("*", F.inline_outer(F.array(codec.record(PROFILES_TOPIC, 1))))
+    profiles = decoded.select(*written.columns, "changed_at", "profile.*")
+    return profiles.withColumn("interests", F.array_join("interests", "|", "null"))
 
 
 @job
@@ -113,21 +165,21 @@ def top_pages_live_topics(
     windows: Windows = HOPPING,
     depth: int = DEPTH,
     limit: int = MINUTE,
-    capacity: int = 10_000,
+    capacity: int = 1_000_000,
     brokers: str | None = None,
 ) -> DataFrame:
     """The whole live job: two topics of encoded messages in, rate-limited encoded rankings out.
 
     A view takes whichever profile has been read so far. A ranking is held for ``limit`` seconds from
-    its first update, or less while more than ``capacity`` are waiting. It is published again if
-    views follow; of a ranking's messages, those with the greatest ``batch`` stand.
+    its first update, or less while more than ``capacity`` updates are being held back. It is published
+    again if views follow; of a ranking's messages, those with the greatest ``batch`` stand.
 
     With ``brokers`` the topics are read from Kafka and the rankings are sent there as well.
     Otherwise the messages come from the data folder, which supplies the schemas in both cases.
     """
-    run = run or StreamRun(spark, deliveries=1 if brokers else DELIVERIES)
-    codec, sink = _codec(spark, data_dir), run.table("top_pages")
-    held, message = HeldRankings(run, windows, limit, depth, capacity), _ranking_message(codec)
+    run = run or StreamRun(spark)
+    current_codec, sink = partial(_codec, spark, data_dir), run.table("top_pages")
+    held, message = HeldRankings(run, windows, limit, depth, capacity), _ranking_message(current_codec())
 
     def publish(views: DataFrame, batch_id: int) -> None:
         messages = windows.with_end(held.advance(views, batch_id)).withColumns(message)
@@ -140,7 +192,7 @@ def top_pages_live_topics(
     else:
         streams = run.feed(data_dir, WIRE_MESSAGES, "ts")
     for messages in streams:
-        each_decoded_batch(messages, run, codec, publish)
+        each_decoded_batch(messages, run, current_codec, publish)
     return sink.read()
 
 

@@ -1,21 +1,25 @@
 """Top pages from the stream of views: published when a window closes, on a timer, or kept live."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.keys import window_key
-from viewtide.functions.time import MINUTE, with_utc_clocks
-from viewtide.operators.profiles import enrich_views, with_profile
-from viewtide.operators.ranking import DEPTH, by_view_time, page_totals, rank_by_view_time, rank_pages, top_k
+from viewtide.functions.time import MINUTE, period_number, truncate, with_utc_clocks
+from viewtide.operators.profiles import with_profile_at_view
+from viewtide.operators.ranking import DEPTH, page_totals, rank_by_view_time, rank_pages
 from viewtide.operators.sketches import as_unsketched, sketch_spans, with_estimated_users
-from viewtide.operators.windows import HOPPING, MINUTES, Windows
-from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS, user_genders
+from viewtide.operators.updates import changed_totals, per_viewer
+from viewtide.operators.windows import HOPPING, MINUTES, SPAN, Windows
+from viewtide.plans._inputs import VIEW_COLUMNS
 from viewtide.plans._job import job
-from viewtide.schemas import PAGEVIEWS, USER_CHANGES
-from viewtide.sources.logs import read_dataset
-from viewtide.sources.workspace import materialize
+from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION, PAGEVIEWS, USER_CHANGES
+from viewtide.sources.logs import read_dataset, stream_dataset
+from viewtide.sources.tables import Outputs
 from viewtide.streaming.closing import ClosingWindows, HeldRankings
-from viewtide.streaming.joins import each_batch_with_profile_at_view
+from viewtide.streaming.joins import CurrentGenders, each_batch_with_history, each_batch_with_profile_at_view
+from viewtide.streaming.partition_clocks import PartitionedWindows
 from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.upserts import keep_ranked_views, keep_results
 from viewtide.streaming.watermarked import windowed
@@ -27,16 +31,16 @@ def top_pages_stream(
 ) -> DataFrame:
     """Publish each gender's top pages, one keyed message per page, when a window closes.
 
-    Genders are those of the stored profiles when the job starts.
+    Genders are those of the profiles that are stored when a view's micro-batch is read. Views that come
+    too late for a window are copied to the table ``late_views``.
     """
     run = run or StreamRun(spark)
-    users = materialize(user_genders(spark, data_dir))
 
     def messages(closed: DataFrame) -> DataFrame:
         return _keyed(rank_pages(closed, windows, depth), windows, "gender")
 
     views = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS)
-    return ClosingWindows(run, windows, "top_pages", messages).consume(views, lambda new: enrich_views(new, users))
+    return ClosingWindows(run, windows).publish(views, "top_pages", messages, CurrentGenders(spark, data_dir))
 
 
 @job
@@ -45,13 +49,12 @@ def emit_on_window_close(
 ) -> DataFrame:
     """Publish one final message of view time and distinct users per gender and page as a window closes."""
     run = run or StreamRun(spark)
-    users = materialize(user_genders(spark, data_dir))
 
     def messages(closed: DataFrame) -> DataFrame:
         return _keyed(page_totals(closed, windows), windows, "gender", "pageid")
 
     views = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS)
-    return ClosingWindows(run, windows, "page_totals", messages).consume(views, lambda new: enrich_views(new, users))
+    return ClosingWindows(run, windows).publish(views, "page_totals", messages, CurrentGenders(spark, data_dir))
 
 
 @job
@@ -60,11 +63,12 @@ def page_viewtime_updates_stream(
 ) -> DataFrame:
     """Publish each page's view time in a window whenever it changes, without waiting for the window to close.
 
-    Returns the last published value of every window and page.
+    Returns the last published value of every window and page. Spark's watermark closes the windows, so a
+    backlog is always read as one micro-batch.
     """
     run = run or StreamRun(spark)
     run.pin(windows)
-    views = run.stream(data_dir, PAGEVIEWS)
+    views = stream_dataset(spark, data_dir, PAGEVIEWS)
     totals = windowed(views, windows, ["pageid"], F.sum("viewtime").alias("totalviewtime"))
     updates = with_utc_clocks(windows.with_end(totals))
     return keep_results(updates, run, "page_viewtimes", ["window_start", "pageid"]).read()
@@ -74,27 +78,8 @@ def page_viewtime_updates_stream(
 def top_pages_per_period(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = MINUTES, depth: int = DEPTH
 ) -> DataFrame:
-    """Once per minute, publish each gender's top pages of that minute, one keyed message per page.
-
-    The state store holds a sum per minute, page and user; genders are joined as the minute closes.
-    """
-    run = run or StreamRun(spark)
-    users, sink = materialize(user_genders(spark, data_dir)), run.table("top_pages")
-
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        totals = (
-            with_profile(closed, users)
-            .groupBy("window_start", "gender", "pageid")
-            .agg(F.sum("viewtime").alias("totalviewtime"), F.count("userid").cast("int").alias("usercount"))
-        )
-        rankings = top_k(totals, ["window_start", "gender"], by_view_time(), depth)
-        sink.append(with_utc_clocks(_keyed(rankings, windows, "gender")), batch_id)
-
-    run.pin(windows)
-    views = run.stream(data_dir, PAGEVIEWS)
-    audience = windowed(views, windows, ["pageid", "userid"], F.sum("viewtime").alias("viewtime"))
-    run.each_result(audience, publish, "append")
-    return sink.read()
+    """Once per minute, publish each gender's top pages of that minute, one keyed message per page."""
+    return top_pages_stream(spark, data_dir, run or StreamRun(spark), windows, depth)
 
 
 @job
@@ -107,7 +92,7 @@ def top_pages_stream_restart(
     never change, whatever arrives for them later.
     """
     run = run or StreamRun(spark)
-    users, log = materialize(user_genders(spark, data_dir)), read_dataset(spark, data_dir, PAGEVIEWS)
+    with_genders, log = CurrentGenders(spark, data_dir), read_dataset(spark, data_dir, PAGEVIEWS)
     arrival = F.unix_micros("arrived_at")
     halfway = sum(bound or 0 for bound in log.agg(F.min(arrival), F.max(arrival)).first()) // 2
 
@@ -115,8 +100,7 @@ def top_pages_stream_restart(
         def rankings(closed: DataFrame) -> DataFrame:
             return windows.with_end(rank_pages(closed, windows, depth)).withColumn("run_number", F.lit(number))
 
-        closing = ClosingWindows(run, windows, "top_pages", rankings)
-        closing.consume(views.select(*VIEW_COLUMNS), lambda new: enrich_views(new, users))
+        ClosingWindows(run, windows).publish(views.select(*VIEW_COLUMNS), "top_pages", rankings, with_genders)
 
     for number, views in enumerate(run.replay(log, PAGEVIEWS, arrival, [halfway]), start=1):
         run_once(views, number)
@@ -129,12 +113,76 @@ def top_pages_two_streams(
 ) -> DataFrame:
     """Top pages with profiles as a second stream, so a view counts under the gender of its moment."""
     run = run or StreamRun(spark)
-    closing = ClosingWindows(
-        run, windows, "top_pages", lambda closed: windows.with_end(rank_pages(closed, windows, depth))
-    )
+    closing, sink = ClosingWindows(run, windows), run.table("top_pages")
+
+    def publish(enriched: DataFrame, batch_id: int) -> None:
+        rankings = rank_pages(closing.advance(enriched, batch_id), windows, depth)
+        sink.append(with_utc_clocks(windows.with_end(rankings)), batch_id)
+
     views, changes = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS), run.stream(data_dir, USER_CHANGES)
-    each_batch_with_profile_at_view(views, changes, run, windows.size + windows.grace, closing.advance)
-    return closing.sink.read()
+    each_batch_with_profile_at_view(views, changes, run, publish)
+    return sink.read()
+
+
+@job
+def top_pages_partition_clocks(
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun | None = None,
+    windows: Windows = HOPPING,
+    depth: int = DEPTH,
+    partitions: Sequence[int] = (),
+) -> DataFrame:
+    """Top pages with a live user table and a clock per log partition.
+
+    A view misses only the windows that its own partition has passed, and is then copied to ``late_views``.
+    A window is published once all ``partitions`` have passed it; by default these are the ones in the
+    stored log at the first start. A view gets the gender of its moment only then, so a profile change
+    counts even if it arrives after the view.
+    """
+    run = run or StreamRun(spark)
+    expected, sink = _log_partitions(spark, data_dir, partitions), run.table("top_pages")
+    held = PartitionedWindows(run, windows, expected, ["log_offset"], lambda rows: rows.select(*SPAN, *VIEW_COLUMNS))
+
+    def publish(batch: DataFrame, history: DataFrame, batch_id: int) -> None:
+        closed = with_profile_at_view(held.advance(batch, batch_id).closed, history)
+        sink.append(with_utc_clocks(windows.with_end(rank_pages(closed, windows, depth))), batch_id)
+
+    changes, offset = run.stream(data_dir, USER_CHANGES), F.col("log_offset")
+    for views in run.feed(data_dir, PAGEVIEWS, offset):
+        each_batch_with_history(views.select(*LOG_POSITION, *VIEW_COLUMNS), changes, run, publish, offset)
+    return sink.read()
+
+
+@job
+def page_totals_changelog_stream(
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun | None = None,
+    windows: Windows = HOPPING,
+    partitions: Sequence[int] = (),
+) -> DataFrame:
+    """Publish a live changelog of each gender and page's windowed view time and distinct users.
+
+    Every minute of arrivals gives a row for each total that it changed, with the values that it replaces;
+    a minute that is split over two deliveries gives one for each. Lateness is judged per log partition,
+    in order of arrival, and a window's state is released once all ``partitions`` have passed it.
+    """
+    run = run or StreamRun(spark)
+    with_genders, sink = CurrentGenders(spark, data_dir), run.table("changelog")
+    expected, minute = _log_partitions(spark, data_dir, partitions), period_number("arrived_at", MINUTE)
+    held = PartitionedWindows(run, windows, expected, ["arrived_at", "log_offset"], per_viewer)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        step = held.advance(with_genders(batch), batch_id)
+        arrived = step.arrived.withColumn("arrival_minute", truncate("arrived_at", MINUTE))
+        changes = windows.with_end(changed_totals(step.carried, arrived, windows, "arrival_minute"))
+        others = changes.drop("arrival_minute").columns
+        sink.append(with_utc_clocks(changes.select("arrival_minute", *others)), batch_id)
+
+    for views in run.feed(data_dir, PAGEVIEWS, minute):
+        run.each_batch_in_order(views.select(*ARRIVAL_ORDER, *VIEW_COLUMNS), publish, minute)
+    return sink.read()
 
 
 @job
@@ -148,14 +196,14 @@ def top_pages_throttled(
 ) -> DataFrame:
     """Top pages under a rate limit: each ranking is held for ``limit`` seconds from its first view."""
     run = run or StreamRun(spark)
-    users, sink = materialize(user_genders(spark, data_dir)), run.table("top_pages")
+    with_genders, sink = CurrentGenders(spark, data_dir), run.table("top_pages")
     held = HeldRankings(run, windows, limit, depth)
 
     def publish(views: DataFrame, batch_id: int) -> None:
-        released = held.advance(enrich_views(views, users), batch_id)
+        released = held.advance(with_genders(views), batch_id)
         sink.append(with_utc_clocks(_keyed(released, windows, "gender")), batch_id)
 
-    run.each_batch(run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS), publish)
+    run.each_batch_in_order(run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS), publish)
     return sink.read().drop("msg_key")
 
 
@@ -165,15 +213,15 @@ def top_pages_approx_users(
 ) -> DataFrame:
     """Top pages with estimated distinct users, so that a page's state has a fixed size."""
     run = run or StreamRun(spark)
-    users = materialize(user_genders(spark, data_dir))
+    leaders = Outputs(spark).table("leaders")
 
     def rankings(closed: DataFrame) -> DataFrame:
-        ranked = run.table("closing_rankings").replace(rank_by_view_time(closed, windows, depth))
+        ranked = leaders.replace(rank_by_view_time(closed, windows, depth))
         return windows.with_end(with_estimated_users(ranked, closed, windows))
 
-    closing = ClosingWindows(run, windows, "top_pages", rankings, compact=sketch_spans)
+    closing = ClosingWindows(run, windows, compact=sketch_spans)
     views = run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS)
-    return closing.consume(views, lambda new: as_unsketched(enrich_views(new, users)))
+    return closing.publish(views, "top_pages", rankings, CurrentGenders(spark, data_dir), as_unsketched)
 
 
 @job
@@ -181,12 +229,18 @@ def top_pages_live_upsert(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
     """Keep a serving table of current rankings, open windows included, revising ranks as views arrive."""
-    run = run or StreamRun(spark, deliveries=DELIVERIES)
-    users = materialize(user_genders(spark, data_dir))
+    run = run or StreamRun(spark)
+    with_genders = CurrentGenders(spark, data_dir)
     for views in run.feed(data_dir, PAGEVIEWS, "arrived_at"):
-        rankings = keep_ranked_views(with_profile(views, users), run, windows, depth)
+        rankings = keep_ranked_views(views.select(*VIEW_COLUMNS), run, windows, depth, with_genders)
     return with_utc_clocks(windows.with_end(rankings.read()))
 
 
+def _log_partitions(spark: SparkSession, data_dir: str, listed: Sequence[int]) -> DataFrame:
+    if listed:
+        return spark.range(1).select(F.explode(F.lit(list(listed)).cast("array<long>")).alias("log_partition"))
+    return read_dataset(spark, data_dir, PAGEVIEWS).select("log_partition").distinct()
+
+
 def _keyed(rows: DataFrame, windows: Windows, *key: str) -> DataFrame:
     return windows.with_end(rows).select(window_key(*key).alias("msg_key"), "*")

@@ -11,6 +11,7 @@ from viewtide.plans._sql import (
     keyed,
     page_totals,
     top_ten,
+    with_stream_time,
 )
 from viewtide.plans.rankings_sql import TOP_PAGES
 
@@ -48,3 +49,27 @@ TOP_PAGES_THROTTLED = f"""
 """
 
 TOP_PAGES_LIVE_UPSERT = TOP_PAGES
+
+_ON_TIME_VIEWS = f"""
+    FROM ({in_windows(with_stream_time(VIEWS_WITH_GENDER_AT_VIEW))}) WHERE (window_end <= stream_time) IS NOT TRUE
+"""
+
+TOP_PAGES_PARTITION_CLOCKS = f"""
+    FROM ({top_ten(page_totals(_ON_TIME_VIEWS))})
+    WHERE window_end <= ALL (SELECT max(ts) FROM pageviews GROUP BY log_partition)
+"""
+
+PAGE_TOTALS_CHANGELOG_STREAM = f"""
+    WITH timed AS (
+        SELECT *, date_trunc('minute', arrived_at) AS arrival_minute,
+            max(ts) OVER (PARTITION BY log_partition ORDER BY arrived_at, log_offset) AS stream_time
+        FROM ({VIEWS_WITH_GENDER})),
+    so_far AS (
+        SELECT DISTINCT arrival_minute, window_start, window_end, gender, pageid,
+            (sum(viewtime) OVER page)::BIGINT AS totalviewtime, (count(DISTINCT userid) OVER page)::INTEGER AS usercount
+        FROM ({in_windows("FROM timed")}) WHERE window_end > stream_time
+        WINDOW page AS (PARTITION BY window_start, gender, pageid ORDER BY arrival_minute))
+    SELECT *, lag(totalviewtime) OVER minutes AS old_totalviewtime, lag(usercount) OVER minutes AS old_usercount
+    FROM so_far WINDOW minutes AS (PARTITION BY window_start, gender, pageid ORDER BY arrival_minute)
+    QUALIFY totalviewtime IS DISTINCT FROM old_totalviewtime OR usercount IS DISTINCT FROM old_usercount
+"""

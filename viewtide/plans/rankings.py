@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import DAY, HOUR, MINUTE, add_seconds, instant, truncate, with_utc_clocks
+from viewtide.functions.time import DAY, HOUR, MICROS_PER_SECOND, MINUTE, instant, truncate, with_utc_clocks
 from viewtide.operators.changelog import differences
 from viewtide.operators.lateness import span_on_time, windows_missed, with_stream_time
 from viewtide.operators.lookup import lookup
@@ -25,7 +25,7 @@ from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
 from viewtide.plans._job import job
 from viewtide.schemas import CUSTOMERS, EVENTS, LOG_POSITION, PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
-from viewtide.sources.tables import KeyedTable, Outputs
+from viewtide.sources.tables import KeyedTable, Outputs, by_hour
 from viewtide.sources.workspace import materialize
 from viewtide.streaming.upserts import replace_rankings
 
@@ -91,21 +91,25 @@ def top_pages_incremental_refresh(
     depth: int = DEPTH,
     lookback: int = HOUR,
 ) -> DataFrame:
-    """Merge the views that arrived in the last ``lookback`` seconds into a stored ranking table.
+    """Merge newly arrived views into a stored ranking table.
 
-    The table is built from the older views if it doesn't exist yet. Only the windows that a new view
-    lies in are ranked again; the result marks their rows as ``refreshed``.
+    New are the views of the last ``lookback`` seconds of arrivals, and all that arrived since the previous
+    refresh, however long ago that was. The table is built from the older views if it doesn't exist
+    yet. Only the windows that a new view lies in are ranked again; the result marks their rows as ``refreshed``.
     """
-    table = KeyedTable(Outputs(spark, output_dir).table("rankings"), RANK_KEY)
-    log = read_dataset(spark, data_dir, PAGEVIEWS)
-    last_arrival = instant(log.agg(F.max(F.unix_micros("arrived_at"))).first()[0])
-    is_new = F.col("arrived_at") > add_seconds(last_arrival, -lookback)
+    table = KeyedTable(Outputs(spark, output_dir).table("rankings", by_hour("window_start")), RANK_KEY)
+    log, arrival = read_dataset(spark, data_dir, PAGEVIEWS), F.unix_micros("arrived_at")
+    last_arrival = log.agg(F.max(arrival)).first()[0] or 0
+    new_from = last_arrival - lookback * MICROS_PER_SECOND + 1
+    if table.exists():
+        new_from = min(new_from, table.changelog.note("merged_before"))
+    is_new = F.col("arrived_at") >= instant(new_from)
     views = windows.span(enrich_views(log, materialize(user_genders(spark, data_dir)), log=log.where(is_new)))
     if not table.exists():
-        table.upsert(rank_pages(views.where(~is_new), windows, depth))
+        table.upsert(rank_pages(views.where(~is_new), windows, depth), merged_before=new_from)
 
     touched = materialize(touched_windows(windows.span(log.where(is_new)), windows))
-    replace_rankings(table, touched, rerank(views, touched, windows, depth))
+    replace_rankings(table, touched, rerank(views, touched, windows, depth), merged_before=last_arrival)
     flagged = lookup(table.read(), touched.withColumn("refreshed", F.lit(True)), ["window_start"])
     return with_utc_clocks(windows.with_end(flagged.fillna({"refreshed": False})))
 

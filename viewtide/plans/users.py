@@ -7,7 +7,6 @@ from viewtide.functions.time import DAY, add_seconds, instant, with_utc_clocks
 from viewtide.operators.changelog import DELETED, latest_by_key, project_values, to_table, validity_intervals
 from viewtide.operators.profiles import current_profiles, merge_changes, snapshot_rows
 from viewtide.operators.records import flatten
-from viewtide.plans._inputs import DELIVERIES
 from viewtide.plans._job import job
 from viewtide.schemas import PROFILE_FIELDS, USER_CHANGES, USER_SNAPSHOT
 from viewtide.sources.logs import read_dataset
@@ -72,13 +71,13 @@ def user_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | No
         export = read_dataset(spark, data_dir, USER_SNAPSHOT)
         outputs.publish("quarantine", export.where(F.isnull("userid")))
         users.replace(snapshot_rows(export.where(F.isnotnull("userid"))))
-    return users.replace(merge_changes(users.read(), read_dataset(spark, data_dir, USER_CHANGES)))
+    return users.publish(merge_changes(users.read(), read_dataset(spark, data_dir, USER_CHANGES)))
 
 
 @job
 def user_table_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a stored table of each user's gender current from the changelog stream."""
-    run = run or StreamRun(spark, deliveries=DELIVERIES)
+    run = run or StreamRun(spark)
     for changes in run.feed(data_dir, USER_CHANGES, "ts"):
         users = keep_latest(project_values(changes.drop("ts"), ["gender"]), run, "users", ["userid"], ["log_offset"])
     return users.read().select("userid", "gender", "log_offset")
@@ -87,7 +86,7 @@ def user_table_stream(spark: SparkSession, data_dir: str, run: StreamRun | None
 @job
 def gender_counts_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Keep a live count of users per gender, taking back a user's old gender on each change or delete."""
-    run = run or StreamRun(spark, deliveries=DELIVERIES)
+    run = run or StreamRun(spark)
     for changes in run.feed(data_dir, USER_CHANGES, "ts"):
         genders = project_values(changes.drop("ts"), ["gender"])
         counts = keep_member_counts(genders, run, "userid", ["log_offset"], "gender")

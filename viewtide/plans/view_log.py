@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from viewtide.functions.time import HOUR, MINUTE, period_number, period_start, utc_clock, with_utc_clocks
 from viewtide.operators.changelog import DELETED, latest_by_key, project_values
 from viewtide.operators.records import rekey, to_messages
-from viewtide.plans._inputs import DELIVERIES, VIEW_COLUMNS
+from viewtide.plans._inputs import VIEW_COLUMNS
 from viewtide.plans._job import job
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION, PAGEVIEWS, USER_CHANGES, VIEW_FIELDS
 from viewtide.sources.archive import ARCHIVE_HOUR, HourlyArchive
-from viewtide.sources.logs import read_dataset
-from viewtide.sources.tables import Outputs
+from viewtide.sources.logs import read_dataset, stream_dataset
+from viewtide.sources.tables import Outputs, Sections
 from viewtide.streaming.keyed import publish_throttled
 from viewtide.streaming.runs import StreamRun
 from viewtide.streaming.upserts import keep_latest
@@ -36,12 +36,18 @@ def rekey_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sink_keyed_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None, buckets: int = 8) -> DataFrame:
-    """Republish the view stream keyed by user. All of a key's messages lie in one ``key_bucket`` folder."""
+def sink_keyed_stream(spark: SparkSession, data_dir: str, run: StreamRun | None = None, buckets: int = 64) -> DataFrame:
+    """Republish the view stream keyed by user.
+
+    All of a key's messages lie in the folders of one ``key_bucket``, in files that are sorted by key, so a
+    reader that filters on both opens few row groups.
+    """
     run = run or StreamRun(spark)
+    by_key = Sections("key_bucket", F.pmod(F.hash("msg_key"), F.lit(buckets)), order=["msg_key", "ts"])
+    sink = run.table("views_by_user", by_key)
     messages = to_messages(rekey(run.stream(data_dir, PAGEVIEWS), "userid"), VIEW_FIELDS.names)
-    messages = with_utc_clocks(messages).withColumn("key_bucket", F.pmod(F.hash("msg_key"), F.lit(buckets)))
-    return run.to_files(messages, "views_by_user", partition_by=["key_bucket"]).select("msg_key", "ts", "value.*")
+    run.each_batch(with_utc_clocks(messages), sink.append)
+    return sink.read().select("msg_key", "ts", "value.*")
 
 
 @job
@@ -51,11 +57,13 @@ def drop_repeated_views_stream(
     """Pass on each view once, however often it is redelivered or resent.
 
     Views are remembered for good, so that none is lost or repeated. A ``horizon`` bounds the state to
-    that many seconds of event time instead; a view that comes later than that is taken for a repeat.
+    that many seconds of event time instead; a view that comes later than that is taken for a repeat,
+    and a backlog is always read as one micro-batch.
     """
     run = run or StreamRun(spark)
     sink = run.table("distinct_views")
-    new_views = first_seen(run.stream(data_dir, PAGEVIEWS).select(*VIEW_COLUMNS), horizon)
+    views = run.stream(data_dir, PAGEVIEWS) if horizon is None else stream_dataset(spark, data_dir, PAGEVIEWS)
+    new_views = first_seen(views.select(*VIEW_COLUMNS), horizon)
     run.each_result(with_utc_clocks(new_views), sink.append, "update")
     return sink.read()
 
@@ -63,7 +71,7 @@ def drop_repeated_views_stream(
 @job
 def stream_to_table(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Treat the view stream as upserts by user, and keep a table of each user's last view to arrive."""
-    run = run or StreamRun(spark, deliveries=DELIVERIES)
+    run = run or StreamRun(spark)
     for views in run.feed(data_dir, PAGEVIEWS, "arrived_at"):
         upserts = views.where(F.isnotnull("userid")).drop("msg_key")
         last_views = keep_latest(upserts, run, "last_views", ["userid"], ARRIVAL_ORDER)
@@ -84,7 +92,9 @@ def throttle_updates(
 def erase_deleted_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Erase the views of deleted users from the hourly archive, and report per hour what went.
 
-    The archive is first filled from the view log if it doesn't exist yet.
+    The archive is first filled from the view log if it doesn't exist yet. No reader of the archive sees an
+    erased view again. But files that an earlier run wrote are never deleted here: the table
+    ``still_to_remove`` lists their folders, and the bytes are gone only once those are.
     """
     outputs = Outputs(spark, output_dir)
     archive = HourlyArchive(spark, outputs.path("archive"))
@@ -92,6 +102,8 @@ def erase_deleted_users(spark: SparkSession, data_dir: str, output_dir: str | No
         archive.store(read_dataset(spark, data_dir, PAGEVIEWS))
     changes = project_values(read_dataset(spark, data_dir, USER_CHANGES).drop("ts"), [])
     erased = archive.erase_users(latest_by_key(changes, ["userid"], ["log_offset"]).where(DELETED).select("userid"))
+    left = F.lit(archive.purge()).cast("array<string>")
+    outputs.publish("still_to_remove", spark.range(1, numPartitions=1).select(F.explode(left).alias("folder")))
     kept = archive.read().groupBy(ARCHIVE_HOUR).agg(F.count("*").alias("kept_views"))
     hour_start = utc_clock(period_start(F.col(ARCHIVE_HOUR), HOUR)).alias("hour_start")
     report = kept.join(erased, ARCHIVE_HOUR, "full").fillna(0)

@@ -8,7 +8,6 @@ from viewtide.operators.ranking import DEPTH, Contenders, top_k
 from viewtide.operators.records import flatten
 from viewtide.operators.text import count_words
 from viewtide.operators.windows import HOPPING, Windows, window_totals
-from viewtide.plans._inputs import DELIVERIES
 from viewtide.plans._job import job
 from viewtide.schemas import DOCUMENTS, LOG_POSITION, TEXT_LINES
 from viewtide.sources.logs import read_dataset
@@ -39,7 +38,7 @@ def word_count_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, pattern: str = WORD_PATTERN
 ) -> DataFrame:
     """Keep a running count of every word in the stream of lines, and publish each count that changes."""
-    run = run or StreamRun(spark, deliveries=DELIVERIES)
+    run = run or StreamRun(spark)
     for lines in run.feed(data_dir, TEXT_LINES, "ts"):
         counts = keep_results(count_words(lines, "line_text", pattern), run, "word_counts", ["word"])
     return counts.read()
@@ -66,4 +65,4 @@ def top_words_stream(
         return windows.with_end(top_k(counts, ["window_start"], [F.desc("count"), F.asc("word")], depth))
 
     lines = run.stream(data_dir, TEXT_LINES).select("ts", "line_text")
-    return ClosingWindows(run, windows, "top_words", top_words).consume(lines, occurrences)
+    return ClosingWindows(run, windows).publish(lines, "top_words", top_words, keep=occurrences)

@@ -5,38 +5,40 @@ and page, and a stateful query can't split a hot user in its join. So these jobs
 queries and carry the rows of open windows, once each, in a table.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import add_seconds, instant, with_utc_clocks
+from viewtide.operators.lateness import windows_missed
 from viewtide.operators.lookup import lookup
 from viewtide.operators.ranking import DEPTH, rerank
 from viewtide.operators.windows import SPAN, Windows, narrow
-from viewtide.sources.tables import Table
+from viewtide.sources.tables import Table, Transform
 from viewtide.streaming.runs import StreamRun
 
-Transform = Callable[[DataFrame], DataFrame]
 
-
-def _unchanged(rows: DataFrame) -> DataFrame:
+def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
 class StreamClock(NamedTuple):
-    """The greatest event time, in microseconds, before and after a micro-batch; None before any."""
+    """How far event time had come, in microseconds, before and after a micro-batch; None before any."""
 
     previous: int | None
     current: int | None
 
     @classmethod
     def advance(cls, state: Table, batch: DataFrame, batch_id: int) -> "StreamClock":
-        """Move on from the ``clock`` note that the previous batch stored with ``state``."""
+        """Move on to the batch's greatest time."""
+        return cls.advance_to(state, batch.agg(F.max(F.unix_micros("ts"))).first()[0], batch_id)
+
+    @classmethod
+    def advance_to(cls, state: Table, time: int | None, batch_id: int) -> "StreamClock":
+        """Move on, never back, from the ``clock`` note that the previous batch stored with ``state``."""
         previous = state.note("clock", before=batch_id)
-        latest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
-        return cls(previous, max((time for time in (previous, latest) if time is not None), default=None))
+        return cls(previous, max((known for known in (previous, time) if known is not None), default=None))
 
     @property
     def before(self) -> Column:
@@ -47,73 +49,105 @@ class StreamClock(NamedTuple):
         return instant(self.current)
 
 
+def set_late_rows_aside(run: StreamRun, timed: DataFrame, windows: Windows, batch_id: int) -> None:
+    """Copy the rows that miss a window at their ``stream_time`` to the run's ``late_views`` table."""
+    late = timed.withColumn("windows_missed", windows_missed(windows)).where(F.col("windows_missed") > 0)
+    run.table("late_views").append(with_utc_clocks(late), batch_id)
+
+
+def _on_time(run: StreamRun, rows: DataFrame, windows: Windows, clock: StreamClock, batch_id: int) -> DataFrame:
+    """Span rows over the windows that earlier batches left open."""
+    if clock.previous is None:
+        return windows.span(rows)
+    set_late_rows_aside(run, rows.withColumn("stream_time", clock.before), windows, batch_id)
+    return narrow(windows.span(rows), first=windows.first_open(clock.before))
+
+
 class ClosingWindows:
-    """Appends ``report`` of each window's spanned rows to a sink when the window closes.
+    """Holds rows, and gives out those of each window when it closes.
 
-    A late row counts in those of its windows that haven't closed. The rows of closed windows are
-    released; ``compact`` can shrink those that are carried on.
+    A late row counts in those of its windows that haven't closed, and is copied to ``late_views``. The
+    rows of closed windows are released; ``compact`` can shrink those that are carried on.
     """
 
-    def __init__(self, run: StreamRun, windows: Windows, sink: str, report: Transform, compact: Transform = _unchanged):
+    def __init__(self, run: StreamRun, windows: Windows, compact: Transform = unchanged):
         run.pin(windows)
-        self.sink = run.table(sink)
-        self._run, self._windows, self._report, self._compact = run, windows, report, compact
+        self._run, self._windows, self._compact = run, windows, compact
+
+    def publish(
+        self,
+        stream: DataFrame,
+        sink: str,
+        report: Transform,
+        enrich: Transform = unchanged,
+        keep: Transform = unchanged,
+    ) -> DataFrame:
+        """Run a stream, append the ``report`` of closed windows to a sink, and return the sink.
+
+        ``enrich`` adds columns to a micro-batch, and ``keep`` is as for ``advance``.
+        """
+        table = self._run.table(sink)
+
+        def step(batch: DataFrame, batch_id: int) -> None:
+            table.append(with_utc_clocks(report(self.advance(enrich(batch), batch_id, keep))), batch_id)
 
-    def consume(self, stream: DataFrame, prepare: Transform = _unchanged) -> DataFrame:
-        """Run a stream and return the sink."""
-        self._run.each_batch(stream, lambda batch, batch_id: self.advance(batch, batch_id, prepare))
-        return self.sink.read()
+        self._run.each_batch_in_order(stream, step)
+        return table.read()
 
-    def advance(self, batch: DataFrame, batch_id: int, prepare: Transform = _unchanged) -> None:
-        """Take in a micro-batch and publish the windows that it closes.
+    def advance(self, batch: DataFrame, batch_id: int, keep: Transform = unchanged) -> DataFrame:
+        """Take in a micro-batch, and return the spanned rows of the windows that it closes.
 
-        ``prepare`` turns the batch into the rows to hold, each with its ``ts``. Every row of the batch
+        ``keep`` turns the batch into the rows to hold, each with its ``ts``. Every row of the batch
         moves the clock, whether or not it is kept.
         """
         windows, open_rows = self._windows, self._run.table("open_windows")
         clock = StreamClock.advance(open_rows, batch, batch_id)
-        arrived = narrow(windows.span(prepare(batch)), first=windows.first_open(clock.before)).drop("ts")
-        held = open_rows.union(arrived, before=batch_id)
+        held = open_rows.union(_on_time(self._run, keep(batch), windows, clock, batch_id).drop("ts"), batch_id)
         first_open = windows.first_open(clock.now)
-        self.sink.append(with_utc_clocks(self._report(narrow(held, last=first_open - 1))), batch_id)
         open_rows.replace(self._compact(narrow(held, first=first_open)), batch_id, clock=clock.current)
+        return narrow(held, last=first_open - 1)
 
 
 class HeldRankings:
     """Rankings under a rate limit.
 
     A ranking is held for ``limit`` seconds of event time from its first update, and then released
-    with every view it has had. A later update starts the wait anew. If more than ``capacity``
-    rankings are waiting, those that are due soonest go early.
+    with every view it has had. A later update starts the wait anew. Each view is an update to the
+    ranking of each of its windows. If more than ``capacity`` updates are being held back, the rankings
+    that are due soonest go early.
     """
 
     def __init__(self, run: StreamRun, windows: Windows, limit: int, depth: int = DEPTH, capacity: int | None = None):
         run.pin(windows)
-        self._open_rows, self._waiting = run.table("open_windows"), run.table("waiting_rankings")
+        self._run, self._open_rows, self._waiting = run, run.table("open_windows"), run.table("waiting_rankings")
         self._windows, self._limit, self._depth, self._capacity = windows, limit, depth, capacity
 
     def advance(self, views: DataFrame, batch_id: int) -> DataFrame:
         """Take a micro-batch of views with their gender; return the released ranks and ``release_at``."""
         windows, ranking = self._windows, ["window_start", "gender"]
         clock = StreamClock.advance(self._open_rows, views, batch_id)
-        arrived = narrow(windows.span(views), first=windows.first_open(clock.before))
+        arrived = _on_time(self._run, views, windows, clock, batch_id)
         rows = self._open_rows.union(arrived.select(*SPAN, "gender", "pageid", "userid", "viewtime"), batch_id)
         oldest_needed = windows.first(add_seconds(clock.now, -max(self._limit, windows.grace)))
         self._open_rows.replace(narrow(rows, first=oldest_needed), batch_id, clock=clock.current)
 
-        updates = arrived.groupBy(*SPAN, "gender").agg(add_seconds(F.min("ts"), self._limit).alias("release_at"))
-        timers = windows.explode(updates)
+        release_at = add_seconds(F.min("ts"), self._limit).alias("release_at")
+        timers = windows.explode(arrived.groupBy(*SPAN, "gender").agg(release_at, F.count("*").alias("updates")))
         if self._waiting.exists(before=batch_id):
             timers = timers.unionByName(self._waiting.read(before=batch_id).where("is_held").drop("is_held"))
-        timers = timers.groupBy(*ranking).agg(F.min("release_at").alias("release_at"))
+        timers = timers.groupBy(*ranking).agg(
+            F.min("release_at").alias("release_at"), F.sum("updates").alias("updates")
+        )
         timers = self._waiting.replace(self._mark_held(timers, clock, ranking), batch_id)
-        due = timers.where(~F.col("is_held")).drop("is_held")
+        due = timers.where(~F.col("is_held")).select(*ranking, "release_at")
         return lookup(rerank(rows, due.select(*ranking), windows, self._depth), due, ranking)
 
     def _mark_held(self, timers: DataFrame, clock: StreamClock, ranking: list[str]) -> DataFrame:
         is_running = F.col("release_at") > clock.now
         if self._capacity is None:
             return timers.withColumn("is_held", is_running)
-        newest = timers.where(is_running).orderBy(*map(F.desc, ["release_at", *ranking])).limit(self._capacity)
-        held = newest.select(*ranking, F.lit(True).alias("is_held"))
-        return lookup(timers, held, ranking).fillna({"is_held": False})
+        newest_first = [F.desc(name) for name in ("release_at", *ranking)]
+        # Every ranking has an update, so the running sum sees ``capacity`` rows at most.
+        newest = timers.where(is_running).orderBy(newest_first).limit(self._capacity)
+        fits = F.sum("updates").over(Window.orderBy(newest_first)) <= self._capacity
+        return lookup(timers, newest.select(*ranking, fits.alias("is_held")), ranking).fillna({"is_held": False})

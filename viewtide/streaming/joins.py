@@ -1,61 +1,101 @@
-"""Join a stream of views to profiles that arrive as a stream too."""
+"""Join a stream of views to profiles that keep changing."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtide.functions.time import add_seconds
-from viewtide.operators.changelog import DELETED, latest_by_key
+from viewtide.operators.changelog import DELETED, latest_by_key, project_values
+from viewtide.operators.lookup import fits_broadcast, salted_lookup
 from viewtide.operators.profiles import enrich_views, with_profile_at_view
 from viewtide.operators.records import split_by_schema
-from viewtide.schemas import ENRICHED_VIEW, LOG_POSITION, MESSAGE_FIELDS
-from viewtide.sources.tables import KeyedTable
+from viewtide.operators.sizes import rough_row_count
+from viewtide.schemas import ENRICHED_VIEW, LOG_POSITION, MESSAGE_FIELDS, USER_CHANGES
+from viewtide.sources.logs import read_dataset, read_files, stored_files
+from viewtide.sources.tables import KeyedTable, Outputs
 from viewtide.sources.wire import MessageCodec, dead_letters, decoded_user_changes, decoded_views
-from viewtide.streaming.closing import StreamClock
 from viewtide.streaming.runs import BatchHandler, StreamRun
 
 
-def each_batch_with_profile_at_view(
-    views: DataFrame, changes: DataFrame, run: StreamRun, horizon: int, handler: BatchHandler
+class CurrentGenders:
+    """Gives each micro-batch of views the ``gender`` from the profile changes that are stored by then."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir, scratch = spark, data_dir, Outputs(spark)
+        self._users, self._joined = scratch.table("users"), scratch.table("joined")
+        changes = read_dataset(spark, data_dir, USER_CHANGES)
+        self._merged_files = set(changes.inputFiles())
+        self._current = self._merge(changes)
+
+    def __call__(self, views: DataFrame) -> DataFrame:
+        """For a result that is read several times: a join that needs a shuffle is done once and stored."""
+        joined = self.join(views)
+        return joined if fits_broadcast(self._current) else self._joined.replace(joined)
+
+    def join(self, views: DataFrame) -> DataFrame:
+        """For a result that is read once. Very active and anonymous users are salted."""
+        if added := set(stored_files(self._spark, self._data_dir, USER_CHANGES)) - self._merged_files:
+            self._current = self._merge(read_files(self._spark, USER_CHANGES, added))
+            self._merged_files |= added
+        return salted_lookup(views, self._current, "userid", "ts", size=rough_row_count(views))
+
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        changes = self._users.union(project_values(changes.select("userid", "log_offset", "profile"), ["gender"]))
+        latest = self._users.replace(latest_by_key(changes, ["userid"], ["log_offset"]))
+        return latest.where(F.isnotnull("userid") & ~F.col(DELETED)).select("userid", "gender")
+
+
+def each_batch_with_history(
+    views: DataFrame,
+    changes: DataFrame,
+    run: StreamRun,
+    handler: Callable[[DataFrame, DataFrame, int], None],
+    position: Column | None = None,
 ) -> None:
-    """Hand on each micro-batch of views with the ``gender`` and ``change_offset`` of their moment.
+    """Hand on each micro-batch of views together with all the profile changes read so far.
 
-    A view is joined once, to the changes that have been read by then. Changes that were superseded
-    more than ``horizon`` seconds before the latest view are forgotten in the long run, so a view
-    that is later than that may find none.
+    Views wait until the stored changes have been read. No change is forgotten, so a view finds the
+    profile of its moment however late it comes.
     """
-    history, joined = run.table("profile_history"), run.table("joined_views")
+    history = run.table("profile_history")
     both = views.unionByName(changes.select(F.struct("*").alias("change")), allowMissingColumns=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        new_views = batch.where(F.isnull("change")).drop("change")
-        clock = StreamClock.advance(joined, new_views, batch_id)
+        history.append(batch.where(F.isnotnull("change")).select("change.*"), batch_id)
+        handler(batch.where(F.isnull("change")).drop("change"), history.read(), batch_id)
+
+    run.each_batch_in_order(both, step, position, after=[USER_CHANGES])
+
 
-        def forget_superseded(kept: DataFrame) -> DataFrame:
-            is_old = (F.col("ts") <= add_seconds(clock.before, -horizon)).eqNullSafe(True)
-            last_old = latest_by_key(kept.where(is_old), ["userid"], ["ts", "log_offset"])
-            return last_old.unionByName(kept.where(~is_old))
+def each_batch_with_profile_at_view(
+    views: DataFrame, changes: DataFrame, run: StreamRun, handler: BatchHandler
+) -> None:
+    """Hand on each micro-batch of views with the ``gender`` and ``change_offset`` of their moment."""
+    joined = Outputs(run.spark).table("joined")
 
-        history.append(batch.where(F.isnotnull("change")).select("change.*"), batch_id, forget_superseded)
-        enriched = with_profile_at_view(new_views, history.read()).drop(DELETED)
-        handler(joined.replace(enriched, batch_id, clock=clock.current), batch_id)
+    def step(batch: DataFrame, history: DataFrame, batch_id: int) -> None:
+        handler(joined.replace(with_profile_at_view(batch, history).drop(DELETED)), batch_id)
 
-    run.each_batch(both, step)
+    each_batch_with_history(views, changes, run, step)
 
 
-def each_decoded_batch(messages: DataFrame, run: StreamRun, codec: MessageCodec, handler: BatchHandler) -> None:
+def each_decoded_batch(
+    messages: DataFrame, run: StreamRun, current_codec: Callable[[], MessageCodec], handler: BatchHandler
+) -> None:
     """Decode a stream of both topics and hand on its views with whichever gender has been read so far.
 
     Unreadable messages go to the run's ``dead_letters`` table, and views that lack a field of the
     enriched record to its ``quarantine``.
     """
-    profiles = KeyedTable(run.table("profiles"), ["userid"], LOG_POSITION)
+    profiles, scratch = KeyedTable(run.table("profiles"), ["userid"], LOG_POSITION), Outputs(run.spark)
+    decoded_batch, enriched_batch = scratch.table("decoded"), scratch.table("enriched")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        decoded = run.table("decoded").replace(codec.decode(batch, MESSAGE_FIELDS), batch_id)
+        decoded = decoded_batch.replace(current_codec().decode(batch, MESSAGE_FIELDS))
         run.table("dead_letters").append(dead_letters(decoded), batch_id)
         profiles.upsert(latest_by_key(decoded_user_changes(decoded), ["userid"], LOG_POSITION), batch_id)
         enriched = enrich_views(decoded_views(decoded), profiles.read().select("userid", "gender"))
-        views, skipped = split_by_schema(run.table("enriched").replace(enriched, batch_id), ENRICHED_VIEW)
+        views, skipped = split_by_schema(enriched_batch.replace(enriched), ENRICHED_VIEW)
         run.table("quarantine").append(skipped, batch_id)
         handler(views, batch_id)
 

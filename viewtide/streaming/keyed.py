@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.time import add_seconds, with_utc_clocks
 from viewtide.operators.changelog import latest_by_key
-from viewtide.operators.lateness import kept_and_dropped, with_stream_time
+from viewtide.operators.lateness import kept_and_dropped
 from viewtide.operators.lookup import lookup
 from viewtide.operators.throttle import throttle
 from viewtide.operators.trends import FADE, with_baseline
 from viewtide.operators.visits import VISIT_GAP, as_session_pages, merge_sessions, summarize_sessions
-from viewtide.operators.windows import Windows
+from viewtide.operators.windows import SPAN, Windows, window_totals
 from viewtide.sources.tables import KeyedTable
-from viewtide.streaming.closing import StreamClock
+from viewtide.streaming.closing import ClosingWindows, StreamClock
+from viewtide.streaming.partition_clocks import with_partition_time
 from viewtide.streaming.runs import StreamRun
-from viewtide.streaming.watermarked import windowed
 
 
 def publish_throttled(
@@ -28,21 +28,27 @@ def publish_throttled(
 ) -> DataFrame:
     """Hold each key's updates for ``limit`` seconds from the first, then publish the last.
 
-    A late update counts as of the stream's clock, so none is lost and intervals never overlap. Copies
-    within a micro-batch count once. Only running intervals, one row each, carry over to the next batch.
+    ``order`` tells updates apart, and copies count once. A late update counts as of the stream's clock,
+    so intervals never overlap. One that is ``limit`` seconds late could be a copy of one that has been
+    published, so it goes to the run's ``late_views`` table. Only running intervals and the identities of
+    the updates of the last ``limit`` seconds carry over to the next batch.
     """
-    intervals, released = run.table("intervals"), run.table("released")
+    intervals, recent, released = run.table("intervals"), run.table("recent_updates"), run.table("released")
+    identity, expiry = list(dict.fromkeys(["ts", *order])), add_seconds("ts", limit)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         clock = StreamClock.advance(intervals, batch, batch_id)
         end = add_seconds("interval_start", limit)
         rows = batch.withColumns({"interval_start": F.greatest("ts", clock.before), "updates": F.lit(1)})
-        if intervals.exists(before=batch_id):
+        if clock.previous is not None:
+            run.table("late_views").append(with_utc_clocks(batch.where(expiry <= clock.before)), batch_id)
+            rows = lookup(rows.where(expiry > clock.before).distinct(), recent.read(batch_id), identity, "left_anti")
             rows = rows.unionByName(intervals.read(before=batch_id).where(end > clock.before))
+        recent.replace(recent.union(batch.select(*identity), batch_id).where(expiry > clock.now), batch_id)
         current = intervals.replace(throttle(rows, keys, order, limit), batch_id, clock=clock.current)
         released.append(with_utc_clocks(current.where(end <= clock.now)), batch_id)
 
-    run.each_batch(updates, step)
+    run.each_batch_in_order(updates, step)
     return released.read()
 
 
@@ -64,17 +70,20 @@ def publish_sessions(views: DataFrame, run: StreamRun, gap: int = VISIT_GAP) ->
         current = recent.replace(merge_sessions(rows, gap), batch_id, clock=clock.current)
         ended.append(with_utc_clocks(summarize_sessions(current.where(end <= clock.now))), batch_id)
 
-    run.each_batch(views.select("ts", "userid", "pageid", "viewtime"), step)
+    run.each_batch_in_order(views.select("ts", "userid", "pageid", "viewtime"), step)
     return ended.read()
 
 
 def publish_spike_scores(views: DataFrame, run: StreamRun, windows: Windows, fade: float = FADE) -> DataFrame:
     """Score each page's views in every closed window against its own fading average."""
-    run.pin(windows)
+    all_views = F.sum("views").alias("views")
+    closing = ClosingWindows(run, windows, compact=lambda held: held.groupBy(*SPAN, "pageid").agg(all_views))
     history, scores = KeyedTable(run.table("baselines"), ["pageid"]), run.table("scores")
 
-    def step(counts: DataFrame, batch_id: int) -> None:
-        traffic = counts.where(F.isnotnull("pageid")).withColumn("weight", F.col("views").cast("double"))
+    def step(batch: DataFrame, batch_id: int) -> None:
+        closed = closing.advance(batch, batch_id, lambda new: new.where(F.isnotnull("pageid")))
+        counts = window_totals(closed, windows, ["pageid"], {"views": F.col("views")})
+        traffic = counts.withColumn("weight", F.col("views").cast("double"))
         if history.exists(before=batch_id):
             past = history.read(before=batch_id, among=traffic.select("pageid"))
             traffic = traffic.unionByName(past, allowMissingColumns=True)
@@ -86,7 +95,7 @@ def publish_spike_scores(views: DataFrame, run: StreamRun, windows: Windows, fad
         weights = scored.select("pageid", "window_start", weight)
         history.upsert(latest_by_key(weights, ["pageid"], ["window_start"]), batch_id)
 
-    run.each_result(windowed(views, windows, ["pageid"], F.count("*").alias("views")), step, "append")
+    run.each_batch_in_order(views.select("ts", "pageid", F.lit(1).cast("long").alias("views")), step)
     return scores.read()
 
 
@@ -102,13 +111,8 @@ def keep_lateness_totals(views: DataFrame, run: StreamRun, windows: Windows) ->
         return parts.groupBy("window_start").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        timed = with_stream_time(batch)
-        if clocks.exists(before=batch_id):
-            timed = lookup(timed, clocks.read(before=batch_id), ["log_partition"])
-            timed = timed.withColumn("stream_time", F.greatest("stream_time", "clock"))
+        timed = with_partition_time(batch, batch_id, clocks, ["log_offset"])
         totals.append(kept_and_dropped(timed, windows), batch_id, compact=add_up)
-        times = clocks.union(batch.select("log_partition", F.col("ts").alias("clock")), before=batch_id)
-        clocks.replace(times.groupBy("log_partition").agg(F.max("clock").alias("clock")), batch_id)
 
-    run.each_batch(views.select("log_partition", "log_offset", "ts", "viewtime"), step)
+    run.each_batch_in_order(views.select("log_partition", "log_offset", "ts", "viewtime"), step, F.col("log_offset"))
     return add_up(totals.read())

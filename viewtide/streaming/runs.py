@@ -13,8 +13,9 @@ from viewtide.schemas import Dataset
 from viewtide.session import is_local, session_settings, unset_settings
 from viewtide.sources import files
 from viewtide.sources.logs import dataset_path, read_dataset, stream_dataset
-from viewtide.sources.tables import Outputs, Table
+from viewtide.sources.tables import Outputs, Sections, Table
 from viewtide.sources.workspace import scratch_folder
+from viewtide.streaming.backlog import Source, UnreadFiles, rows_in_order
 
 # State lives on disk rather than in executor memory, and a commit uploads only what changed.
 STATE_SETTINGS = {
@@ -28,6 +29,9 @@ STATE_SETTINGS = {
 # A query copies the session's settings as it starts, so jobs in different threads take turns at that.
 _STARTING = threading.Lock()
 
+# A position that comes before every row's.
+BEFORE_ALL = -(2**63)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -38,8 +42,8 @@ class StreamRun:
     starts from the beginning in a new generation of that folder, and leaves the old one alone.
 
     Without a ``trigger`` interval the job processes what is there and returns. With one, it runs
-    until ``stop`` is called. ``max_files`` bounds the size of a micro-batch. ``deliveries`` above
-    one replays a stored log in that many parts, stopping and resuming in between.
+    until ``stop`` is called. ``max_files`` bounds what a micro-batch reads, and changes no result.
+    ``deliveries`` above one rehearses a job on a copy of a stored log, in that many parts with a stop after each.
     """
 
     def __init__(
@@ -61,12 +65,14 @@ class StreamRun:
         self.trigger, self.max_files, self.deliveries = trigger, max_files, deliveries
         self._replay_folder = f"{self.folder}/replay" if folder else None
         self._tables: dict[str, Table] = {}
+        self._checkpoint = f"{self.folder}/checkpoint"
+        self._streamed: dict[str, tuple[str, Dataset]] = {}
         self._stopping = threading.Event()
         files.make_folder(spark, self.folder)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, sections: Sections | None = None) -> Table:
         """One of the job's state or output tables."""
-        return self._tables.setdefault(name, Table(self.spark, f"{self.folder}/{name}"))
+        return self._tables.setdefault(name, Table(self.spark, f"{self.folder}/{name}", sections))
 
     def pin(self, windows: Windows) -> None:
         """Refuse to resume state that was numbered under another window size or hop."""
@@ -78,13 +84,14 @@ class StreamRun:
 
     def stream(self, data_dir: str, dataset: Dataset) -> DataFrame:
         """A dataset as a stream of this run's micro-batch size."""
+        self._streamed[dataset.name] = data_dir, dataset
         return stream_dataset(self.spark, data_dir, dataset, self.max_files)
 
-    def feed(self, data_dir: str, dataset: Dataset, order: str) -> Iterator[DataFrame]:
+    def feed(self, data_dir: str, dataset: Dataset, order: Column | str) -> Iterator[DataFrame]:
         """The dataset's stream, once per delivery. Deliveries are about equal and follow ``order``."""
         if self.deliveries == 1:
             return iter([self.stream(data_dir, dataset)])
-        position = F.col(order).cast("double")
+        position = (F.col(order) if isinstance(order, str) else order).cast("double")
         shares = [number / self.deliveries for number in range(1, self.deliveries)]
         log = read_dataset(self.spark, data_dir, dataset)
         cuts = log.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
@@ -129,6 +136,29 @@ class StreamRun:
         """
         self._run(stream.writeStream.foreachBatch(handler))
 
+    def each_batch_in_order(
+        self, stream: DataFrame, handler: BatchHandler, position: Column | None = None, after: Sequence[Dataset] = ()
+    ) -> None:
+        """Like ``each_batch``, for a handler whose result depends on what comes in which batch.
+
+        However a backlog is filed, its rows reach the handler in the order of ``position``, which is
+        event time by default, and only once the backlogs of the datasets in ``after`` have been read.
+        """
+        position, waiting = F.unix_micros("ts") if position is None else position, self.table("waiting_rows")
+        if not self.max_files and not waiting.exists():
+            return self.each_batch(stream, handler)
+        sources = [
+            Source(data_dir, dataset, F.lit(BEFORE_ALL) if dataset in after else position)
+            for data_dir, dataset in self._streamed.values()
+        ]
+        unread = UnreadFiles(self.spark, self._checkpoint, sources, keep_looking=bool(self.trigger))
+
+        def step(batch: DataFrame, batch_id: int) -> None:
+            if (ready := rows_in_order(batch, batch_id, position, waiting, unread.least_position)) is not None:
+                handler(ready, batch_id)
+
+        self.each_batch(stream, step)
+
     def each_result(self, aggregated: DataFrame, handler: BatchHandler, mode: str) -> None:
         """Like ``each_batch``, for the results of a streaming aggregation in an output mode.
 
@@ -157,9 +187,16 @@ class StreamRun:
             # State partitions can't be merged later, and one machine has no use for 200 stores.
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with _STARTING, session_settings(self.spark, unset_settings(self.spark, defaults)):
-            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+            query = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
         try:
-            while not (query.awaitTermination(1) or self._stopping.is_set()):
+            while not ((has_finished := query.awaitTermination(1)) or self._stopping.is_set()):
                 pass
         finally:
             query.stop()
+        if has_finished and not self.trigger and self._last_batch("offsets") == self._last_batch("commits"):
+            # No batch will be retried, so the state before the last one can go.
+            for table in self._tables.values():
+                table.purge()
+
+    def _last_batch(self, log: str) -> int:
+        return max(map(int, filter(str.isdigit, files.names_in(self.spark, f"{self._checkpoint}/{log}"))), default=-1)

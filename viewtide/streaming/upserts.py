@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from viewtide.operators.changelog import DELETED, differences, latest_by_key
 from viewtide.operators.lookup import lookup
-from viewtide.operators.ranking import DEPTH, by_view_time, rerank, top_k, touched_windows
+from viewtide.operators.ranking import DEPTH, by_view_time, rank_partial_totals, rerank, top_k, touched_windows
 from viewtide.operators.sketches import merge_page_counters
+from viewtide.operators.updates import first_sightings, per_viewer
 from viewtide.operators.windows import SPAN, Windows
-from viewtide.sources.tables import KeyedTable
+from viewtide.sources.tables import KeyedTable, Outputs, Sections, Transform, by_hour
+from viewtide.streaming.closing import unchanged
 from viewtide.streaming.runs import StreamRun
 
 
-def replace_rankings(table: KeyedTable, touched: DataFrame, ranks: DataFrame, version: int | None = None) -> None:
+def replace_rankings(
+    table: KeyedTable, touched: DataFrame, ranks: DataFrame, version: int | None = None, **notes
+) -> None:
     """Bring the ``touched`` rankings of a table to ``ranks``.
 
     Only rows that differ are written, and a rank that fell vacant is deleted.
@@ -23,7 +27,7 @@ def replace_rankings(table: KeyedTable, touched: DataFrame, ranks: DataFrame, ve
     if table.exists(before=version):
         changes = differences(table.read(before=version, among=touched), ranks, table.keys)
         ranks = changes.withColumn(DELETED, F.col("action") == "delete").drop("action")
-    table.upsert(ranks, version)
+    table.upsert(ranks, version, **notes)
 
 
 def keep_latest(changes: DataFrame, run: StreamRun, name: str, keys: Sequence[str], order: Sequence[str]) -> KeyedTable:
@@ -62,47 +66,74 @@ def keep_member_counts(changes: DataFrame, run: StreamRun, key: str, order: Sequ
 
 
 def keep_ranked_totals(
-    totals: DataFrame, run: StreamRun, groups: Sequence[str], order: Sequence[str], depth: int = DEPTH
+    totals: DataFrame,
+    run: StreamRun,
+    groups: Sequence[str],
+    order: Sequence[str],
+    depth: int = DEPTH,
+    sections: Sections | None = None,
+    enrich: Transform = unchanged,
 ) -> KeyedTable:
     """Keep each group's top pages from a stream in which a ``totalviewtime`` replaces the page's last.
 
     A null total withdraws the page. All pages are remembered, since one that was pushed out returns
-    when others fall.
+    when others fall. With ``sections`` of the groups, a micro-batch reads only those that it touches.
+    ``enrich`` adds columns to each micro-batch.
     """
-    page = [*groups, "pageid"]
-    pages = KeyedTable(run.table("page_totals"), page, order)
-    rankings = KeyedTable(run.table("rankings"), [*groups, "rank"])
+    page, scratch = [*groups, "pageid"], Outputs(run.spark)
+    pages = KeyedTable(run.table("page_totals", sections), page, order)
+    rankings = KeyedTable(run.table("rankings", sections), [*groups, "rank"])
+    touched_groups = scratch.table("touched")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        pages.upsert(latest_by_key(batch, page, order).withColumn(DELETED, F.isnull("totalviewtime")), batch_id)
-        touched = run.table("touched").replace(batch.select(*groups).distinct(), batch_id)
+        updates = latest_by_key(enrich(batch).select(*page, "totalviewtime", *order), page, order)
+        pages.upsert(updates.withColumn(DELETED, F.isnull("totalviewtime")), batch_id)
+        touched = touched_groups.replace(pages.changelog.read_version(batch_id).select(*groups).distinct())
         current = pages.read(among=touched).select(*page, "totalviewtime")
         replace_rankings(rankings, touched, top_k(current, groups, by_view_time(), depth), batch_id)
 
-    run.each_batch(totals.select(*page, "totalviewtime", *order), step)
+    run.each_batch(totals, step)
     return rankings
 
 
-def keep_ranked_views(views: DataFrame, run: StreamRun, windows: Windows, depth: int = DEPTH) -> KeyedTable:
+def keep_ranked_views(
+    views: DataFrame, run: StreamRun, windows: Windows, depth: int = DEPTH, enrich: Transform = unchanged
+) -> KeyedTable:
     """Keep every window's top pages per gender current, counting a view however late it comes.
 
-    No window ever closes, so the views stay stored. Each micro-batch ranks only what it touches.
+    A micro-batch adds its view time and its new users to stored page totals; an ``audience`` table tells
+    which users are new. Only the rankings that it touches are ranked again, from those totals. All
+    tables are divided by hour, so a late view opens the files of its own hour and not those in between.
     """
     run.pin(windows)
-    stored = run.table("views")
-    rankings = KeyedTable(run.table("rankings"), ["window_start", "gender", "rank"])
+    hours, scratch = by_hour(windows.start(F.col("last_window"))), Outputs(run.spark)
+    totals, audience = run.table("page_totals", hours), run.table("audience", hours)
+    rankings = KeyedTable(run.table("rankings", by_hour("window_start")), ["window_start", "gender", "rank"])
+    batch_viewers, touched_rankings = scratch.table("viewers"), scratch.table("touched")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        stored.append(batch, batch_id)
-        touched = touched_windows(stored.read_version(batch_id), windows, ["gender"])
-        touched = run.table("touched").replace(touched, batch_id)
-        replace_rankings(rankings, touched, rerank(stored.read(), touched, windows, depth), batch_id)
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("viewtime", "new_users")]
+        return parts.groupBy(*SPAN, "gender", "pageid").agg(*sums)
 
-    run.each_batch(windows.span(views).select(*SPAN, "gender", "pageid", "userid", "viewtime"), step)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        viewers = batch_viewers.replace(per_viewer(windows.span(enrich(batch))))
+        touched = touched_rankings.replace(touched_windows(viewers, windows, ["gender"]))
+        nearby = hours.of(windows.span_ends(touched))
+        known = audience.read(batch_id, nearby) if audience.exists(before=batch_id) else None
+        newcomers = first_sightings(viewers, known).withColumn("new_users", F.lit(1))
+        changes = viewers.withColumn("new_users", F.lit(0)).unionByName(newcomers, allowMissingColumns=True)
+        totals.append(add_up(changes), batch_id, compact=add_up)
+        audience.append(viewers.dropna(subset="userid").drop("viewtime"), batch_id, lambda rows: rows.distinct())
+        ranks = rerank(totals.read(sections=nearby), touched, windows, depth, rank_partial_totals)
+        replace_rankings(rankings, touched, ranks, batch_id)
+
+    run.each_batch(views, step)
     return rankings
 
 
-def keep_frequent_pages(views: DataFrame, run: StreamRun, groups: Sequence[str], share: float) -> DataFrame:
+def keep_frequent_pages(
+    views: DataFrame, run: StreamRun, groups: Sequence[str], share: float, enrich: Transform = unchanged
+) -> DataFrame:
     """Track each group's frequent pages with a fixed number of counters, and return them.
 
     Every page with ``share`` of its group's views is returned, and none with under half of that.
@@ -111,10 +142,10 @@ def keep_frequent_pages(views: DataFrame, run: StreamRun, groups: Sequence[str],
     summaries, size = KeyedTable(run.table("summaries"), groups), math.ceil(2 / share)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        counters = batch.select(*groups, "pageid", F.lit(1).alias("views"))
+        counters = enrich(batch).select(*groups, "pageid", F.lit(1).alias("views"))
         sizes = counters.drop("pageid")
         if summaries.exists(before=batch_id):
-            known = summaries.read(before=batch_id, among=batch.select(*groups))
+            known = summaries.read(before=batch_id, among=counters.select(*groups))
             counters = counters.union(known.select(*groups, F.inline("counters")))
             sizes = sizes.union(known.select(*groups, "group_views"))
         kept = merge_page_counters(counters, groups, size).groupBy(*groups)
@@ -122,6 +153,6 @@ def keep_frequent_pages(views: DataFrame, run: StreamRun, groups: Sequence[str],
         sizes = sizes.groupBy(*groups).agg(F.sum("views").alias("group_views"))
         summaries.upsert(lookup(sizes, kept, groups), batch_id)
 
-    run.each_batch(views.where(F.isnotnull("pageid")).select(*groups, "pageid"), step)
+    run.each_batch(views.where(F.isnotnull("pageid")), step)
     pages = summaries.read().select(*groups, F.inline("counters"), "group_views")
     return pages.where(F.col("views") >= share / 2 * F.col("group_views"))

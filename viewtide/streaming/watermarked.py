@@ -2,6 +2,9 @@
 
 Each combines rows before the shuffle and holds state of a fixed size per key, so a hot key needs no
 special care. ``closing`` is for overlapping windows, whose state would multiply here.
+
+A watermark can't be held back while a backlog is read in parts, and would take all parts but the
+first for late. So give these operators a stream that reads whatever is there in one micro-batch.
 """
 
 from collections.abc import Sequence
@@ -9,19 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.functions.time import DAY, add_seconds
 from viewtide.operators.windows import Windows
 
+# A watermark starts at 1970 and would drop all earlier rows, so it follows a clock that is set ahead.
+CLOCK_LEAD = 10_000 * 365 * DAY
+
 
 def windowed(stream: DataFrame, windows: Windows, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Aggregate per ``window_start`` and ``keys``: final rows in append mode, every change in update mode.
 
     Filter the result rather than the input: Spark moves filters ahead of the watermark, and rows
-    that are filtered out there no longer close windows. The watermark starts at 1970, so windows
-    that end before then count as closed.
+    that are filtered out there no longer close windows.
     """
-    window = F.window("ts", f"{windows.size} seconds", f"{windows.hop} seconds")
-    totals = stream.withWatermark("ts", f"{windows.grace} seconds").groupBy(window, *keys).agg(*measures)
-    return totals.select(F.col("window.start").alias("window_start"), *totals.columns[1:])
+    lead = CLOCK_LEAD // windows.hop * windows.hop
+    clocked = stream.withColumn("_clock", add_seconds("ts", lead)).withWatermark("_clock", f"{windows.grace} seconds")
+    window = F.window("_clock", f"{windows.size} seconds", f"{windows.hop} seconds")
+    totals = clocked.groupBy(window, *keys).agg(*measures)
+    return totals.select(add_seconds("window.start", -lead).alias("window_start"), *totals.columns[1:])
 
 
 def first_seen(stream: DataFrame, horizon: int | None = None) -> DataFrame:
@@ -35,8 +43,8 @@ def first_seen(stream: DataFrame, horizon: int | None = None) -> DataFrame:
     """
     keys = list(stream.columns)
     if horizon is not None:
-        # The watermark follows a copy of the time, so that ``ts`` itself stays a plain key.
-        stream = stream.withColumn("_clock", F.col("ts")).withWatermark("_clock", f"{horizon} seconds")
+        stream = stream.withColumn("_clock", add_seconds("ts", CLOCK_LEAD))
+        stream = stream.withWatermark("_clock", f"{horizon} seconds")
     expiry = [] if horizon is None else [F.window("_clock", "1 minute")]
     is_new = F.min("_batch_time") == F.max("_batch_time")
     sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*expiry, *keys)
