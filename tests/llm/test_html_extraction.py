@@ -58,6 +58,7 @@ def test_neighbours_decide_where_the_markup_says_nothing():
         ("<article>a<![odd]>b &am &amp", "ab &am &"),
         ("<form><article>wrapped<br> <br>twice</article></form><script>never closed", "wrapped\ntwice"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table>d", "a\nb\nc\nd"),
+        ('<div class="post"><div class="post-header"><div><h1>Title</h1></div>today</div>body', "Title\nbody"),
         pytest.param("<article>" + "<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param(f"<p>{LONG}" * 20_000, "\n".join([LONG] * 20_000), id="long"),
     ],

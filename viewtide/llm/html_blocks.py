@@ -19,10 +19,10 @@ _UNSEEN_TAGS = set(
 _CHROME_TAGS = set("aside dialog footer form header menu nav".split())
 # Words in an element's class, id or role.
 _CHROME_NAMES = set(
-    "ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr header masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply responses share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_NAMES = set("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-cookies" describes the element; it doesn't say what it is.
@@ -48,18 +48,20 @@ class Element:
         self.tag, self.parent = tag, parent
         if parent is None:
             self.depth, self.box, self.marking = 0, self, UNMARKED
-            self.is_unseen = self.is_link = self.stays_chrome = False
+            self.is_unseen = self.is_link = self.stays_chrome = self.may_hold_title = False
             return
-        own, is_inline = _own_marking(tag, attributes), tag in _INLINE_TAGS
+        names = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
+        own, is_inline = _own_marking(tag, names), tag in _INLINE_TAGS
         self.box = parent.box if is_inline else self
         self.depth = parent.depth + (not is_inline)
         self.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         self.is_unseen = parent.is_unseen or _is_hidden(tag, attributes) or (is_inline and own == CHROME)
         # An article among the comments is a comment. But a form may wrap a whole page, and an article's
         # own header holds its title.
-        if tag == "h1" and not parent.stays_chrome and parent.tag == "header":
-            own = CONTENT
-        may_hold_content = tag == "form" or (tag == "header" and parent.marking == CONTENT)
+        is_own_header = parent.marking == CONTENT and (tag == "header" or "header" in names)
+        self.may_hold_title = is_own_header or parent.may_hold_title
+        own = CONTENT if tag == "h1" and self.may_hold_title else own
+        may_hold_content = tag == "form" or is_own_header
         self.stays_chrome = tag != "main" and (parent.stays_chrome or (own == CHROME and not may_hold_content))
         self.marking = CHROME if self.stays_chrome else own or parent.marking
 
@@ -151,12 +153,16 @@ class _BlockReader(HTMLParser):
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _own_marking(tag: str, attributes: dict[str, str | None]) -> int:
-    names = set()
-    if attributes and tag not in ("html", "body"):
-        for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-            words = {word.lower() for word in _NAME_WORDS.findall(name)}
-            names |= set() if words & _DESCRIPTIVE_NAMES else words
+def _name_words(attributes: dict[str, str | None]) -> set[str]:
+    found = set()
+    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+        words = {word.lower() for word in _NAME_WORDS.findall(name)}
+        if not words & _DESCRIPTIVE_NAMES:
+            found |= words
+    return found
+
+
+def _own_marking(tag: str, names: set[str]) -> int:
     if tag == "main":
         return CONTENT
     if tag in _CHROME_TAGS or names & _CHROME_NAMES:

@@ -24,6 +24,8 @@ from viewtide.llm.min_cut import cheapest_labels
 
 # Costs in log-odds: the most that text alone can say, what markup adds, and what it costs to part neighbours.
 _MAX_TEXT_ODDS, _CONTENT_ODDS, _CHROME_ODDS, _OUTSIDE_CONTENT_ODDS = 5.0, 6.0, -14.0, -4.0
+# A heading is short by nature, so its text counts no more than this against it.
+_HEADINGS, _MIN_HEADING_ODDS = ("h1", "h2", "h3", "h4"), -1.0
 _ADJACENT_COST, _SIBLING_COST, _MAX_DISTANCE = 2.0, 0.5, 8
 _CAPACITY_PER_ODDS = 100
 # How firmly training holds on to the default weights, and its number of Newton steps.
@@ -93,6 +95,8 @@ def _features(block: Block) -> tuple[float, ...]:
 
 def _content_odds(block: Block, classifier: BlockClassifier, page_marks_content: bool) -> float:
     odds = min(max(math.sumprod(classifier, _features(block)), -_MAX_TEXT_ODDS), _MAX_TEXT_ODDS)
+    if block.box.tag in _HEADINGS and not block.link_share:
+        odds = max(odds, _MIN_HEADING_ODDS)
     if block.box.marking == CHROME:
         return odds + _CHROME_ODDS
     if block.box.marking == CONTENT:

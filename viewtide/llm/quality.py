@@ -1,4 +1,4 @@
-"""Judge the quality of texts by the labels of their nearest neighbours in a latent semantic space.
+"""Rate the quality of texts by the labels of their nearest neighbours in a latent semantic space.
 
 The model is a bounded set of labelled vectors. It is broadcast, and every text is compared with all of
 them where it is read, so scoring shuffles nothing.
