@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests import plain_avro
 from tests.helpers import add_file, at, query, tuples
 from tests.plain_avro import number
 from viewtide import StreamRun, Table
