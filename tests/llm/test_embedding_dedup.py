@@ -5,7 +5,8 @@ import pytest
 
 from tests.helpers import tuples
 from tests.llm.corpus import frame, least_reachable, with_clashes
-from viewtide.llm.embedding_dedup import PivotIndex, group_similar_vectors
+from viewtide.llm.embedding_dedup import group_similar_vectors
+from viewtide.llm.pivots import candidates, describe, plan_index
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -26,14 +27,26 @@ def grouped(spark, rows, **options):
     return found.orderBy("vec_id").toPandas(), (unit(rows) @ unit(rows).T >= 0.9) & ~np.eye(len(rows), dtype=bool)
 
 
-@pytest.mark.parametrize("pivots", [None, 65_536])
-def test_recall_just_above_the_threshold_and_no_link_just_below(spark, pivots):
+@pytest.mark.parametrize("length", [2, 8, 64])
+def test_recall_just_above_the_threshold_and_no_link_just_below(spark, length):
     rng = np.random.default_rng(0)
-    base = unit(rng.normal(size=(150 if pivots else 600, 64)))
+    base = unit(rng.normal(size=(600, length)))
     rows = np.concatenate([base, at_cosine(rng, base[20:], 0.9001), at_cosine(rng, base[:20], 0.8999)])
-    found, linked = grouped(spark, rows, index=PivotIndex(pivots=pivots))
+    found, linked = grouped(spark, rows)
     assert (found.n_links <= linked.sum(axis=1)).all()
-    assert found.n_links.sum() >= 0.92 * linked.sum()
+    assert found.n_links.sum() >= 0.97 * linked.sum()
+
+
+@pytest.mark.parametrize("length, threshold", [(64, 0.9), (12, 0.9), (300, 0.8)])
+def test_the_plan_for_a_billion_vectors_keeps_its_recall(length, threshold):
+    rng, plan = np.random.default_rng(5), plan_index(length, 10**9, threshold, recall=0.995, seed=0)
+    base = unit(rng.normal(size=(300, length)))
+    pairs = zip(*(describe(rows, plan.pivots, seed=0)[:, None] for rows in (base, at_cosine(rng, base, threshold))))
+    meetings = [
+        sum(candidates(a, b, pivot, plan).item() for pivot in set(a[0, : plan.posted]) & set(b[0, : plan.posted]))
+        for a, b in pairs
+    ]
+    assert max(meetings) == 1 and sum(meetings) >= 0.97 * len(base)
 
 
 def test_floods_of_copies_and_chains_are_counted_exactly_across_blocks(spark, without_broadcasts):
@@ -44,7 +57,7 @@ def test_floods_of_copies_and_chains_are_counted_exactly_across_blocks(spark, wi
         chain.append(at_cosine(rng, chain[-1], 0.94))
     near = at_cosine(rng, np.tile(base[0], (150, 1)), 0.99)
     rows = rng.permutation(np.concatenate([base, near, near[:5], np.tile(base[1], (60, 1)), [4 * base[1]], chain]))
-    found, linked = grouped(spark, rows, index=PivotIndex(block_rows=40))
+    found, linked = grouped(spark, rows, block_rows=40)
     assert found.n_links.tolist() == linked.sum(axis=1).tolist()
     assert found.component_id.tolist() == list(least_reachable(range(len(rows)), np.argwhere(linked).tolist()).values())
     assert (found.kept == (found.vec_id == found.component_id)).all()

@@ -1,60 +1,42 @@
 """Group embeddings that are near copies, with a pivot-permutation index.
 
-A vector is described by its nearest pivots, nearest first. Each pivot has an inverted list of the
-vectors that name it. Two vectors that meet in enough lists are candidates, and their cosine decides.
-See Tellez et al., "Succinct Nearest Neighbor Search" (2011).
-
-The pivots are seeded random directions. So the chance of finding a pair depends on its cosine
-alone, and a flood of near copies can't crowd the pivots into one spot, as it would in a sample.
+The inverted lists hold only ids and short descriptions, whatever the length of the vectors. A vector
+itself is sent only to the lists in which it has a candidate, where exact cosines decide.
 """
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.batches import list_array
+from viewtide.llm.batches import list_array, struct_array
 from viewtide.llm.components import connected_components, merge_labels
-from viewtide.llm.frames import attach
+from viewtide.llm.frames import attach, broadcast_if_small, with_fields
+from viewtide.llm.pivots import DESCRIBED, PivotPlan, candidates, describe, plan_index, unit_rows
 from viewtide.sources.workspace import materialize
 
-_STEP_ROWS, _STEP_CELLS = 1024, 1 << 21
+_TILE = ("list", "first_block", "second_block")
+_STEP_ROWS = 1024
+# A posting is as large as this many of the narrow rows that broadcasts are measured in.
+_ROWS_PER_POSTING = 4
 # From this share of candidates on, one matrix product is cheaper than a product per pair.
 _DENSE_SHARE = 1 / 32
-# Counted for a shared pivot whose list comes earlier, and so has dealt with the pair.
-_SEEN_BEFORE = 256
-
-
-class PivotIndex(NamedTuple):
-    """The settings of the index. The defaults find over nine in ten pairs at a cosine of 0.9, and more above.
-
-    Without ``pivots``, their number grows with the root of the number of vectors, which balances
-    describing vectors against scanning lists. Longer lists than ``block_rows`` are split over tasks.
-    """
 
-    nearest: int = 12
-    min_shared: int = 2
-    pivots: int | None = None
-    block_rows: int = 8192
-    seed: int = 0
 
-    def sized_for(self, vectors: int) -> "PivotIndex":
-        sized = self._replace(pivots=self.pivots or min(max(4 * math.isqrt(vectors), 256), 1 << 16))
-        if not 1 <= sized.min_shared <= sized.nearest < min(sized.pivots, _SEEN_BEFORE):
-            raise ValueError(f"expected 1 <= min_shared <= nearest < min(pivots, {_SEEN_BEFORE}): {sized}")
-        return sized
-
-
-def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, index: PivotIndex = PivotIndex()) -> DataFrame:
+def group_similar_vectors(
+    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.995, block_rows: int = 8192, seed: int = 0
+) -> DataFrame:
     """Link the pairs of ``embedding`` that the index finds with a cosine of ``threshold`` or more.
 
+    The index is tuned to find about the share ``recall`` of pairs right at the threshold, and finds more of
+    the closer ones. A list longer than ``block_rows`` is split over tasks. Cosines are in double precision.
+    Exact copies are indexed once, and no task emits pairs: only counts and one link per vector.
+
     Returns for each integer ``vec_id`` its ``n_links``, the smallest id that links reach as ``component_id``,
-    and ``kept`` for that id itself. Cosines are in double precision. Exact copies are indexed once,
-    and no task emits pairs: only counts and one link per vector.
+    and ``kept`` for that id itself.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing;
     nor do vectors of different lengths. Rows that share an id are one vector, the greatest usable one.
@@ -64,27 +46,27 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, index: Piv
     rows = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("vector"))
     content = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
     rows = materialize(rows.withColumn("content", F.when(F.col("vector").isNotNull(), content)))
-    size = rows.count()
-    index = index.sized_for(size)
-
-    distinct = (
-        rows.dropna()
-        .groupBy("content", "vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("pivots", _nearest_pivots(F.col("vector"), index))
-    )
-    distinct = materialize(distinct)
+    distinct = materialize(_described(rows.dropna().withColumn("length", F.size("vector")), threshold, recall, seed))
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, threshold, index)
+    def retrieve(tile: pa.Table) -> pa.Table:
+        has_candidate = np.zeros(len(tile), bool)
+        for left, right, is_candidate in _candidate_steps(tile):
+            has_candidate[left] |= is_candidate.any(axis=1)
+            has_candidate[right] |= is_candidate.any(axis=0)
+        return tile.filter(has_candidate)
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verified(tile.sort_by("node"), threshold)
+
+    tiles = _tiles(distinct.select("node", "length", "plan", "description", "lists"), block_rows)
+    retrieved = materialize(tiles.groupBy(*_TILE).applyInArrow(retrieve, tiles.schema))
+    retrieved = broadcast_if_small(retrieved, _ROWS_PER_POSTING * retrieved.count())
+    fetched = distinct.select("node", "copies", "vector").join(retrieved, "node")
+    found = materialize(fetched.groupBy(*_TILE).applyInArrow(verify, "node long, root long, links long"))
 
-    tiles = _tiles(distinct.drop("content"), index).groupBy("list", "first_block", "second_block")
-    found = materialize(tiles.applyInArrow(search, "node long, root long, links long"))
-    roots = connected_components(found.where(F.col("node") != F.col("root")))
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = (
-        distinct.join(degrees, "node", "left")
-        .join(roots, "node", "left")
+        distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(connected_components(found.where(F.col("node") != F.col("root"))), "node", "left")
         .select(
             "content",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
@@ -92,7 +74,7 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.9, index: Piv
         )
     )
     component = F.coalesce("root", "vec_id")
-    return attach(rows.drop("vector"), classes, "content", "vec_id", size).select(
+    return attach(rows.drop("vector"), classes, "content", "vec_id", rows.count()).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -105,53 +87,63 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _nearest_pivots(vector: Column, index: PivotIndex) -> Column:
-    @F.arrow_udf("array<int>")
-    def describe(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        nearest = np.empty((len(vectors), index.nearest), np.int32)
-        for length in np.unique(lengths):
-            pivots = np.random.default_rng([index.seed, length]).standard_normal((length, index.pivots), np.float32)
-            pivots /= np.linalg.norm(pivots, axis=0)
-            alike = np.flatnonzero(lengths == length)
-            for rows in np.array_split(alike, math.ceil(len(alike) * index.pivots / _STEP_CELLS)):
-                distances = -_unit_rows(vectors.take(rows)).astype(np.float32) @ pivots
-                closest = np.argpartition(distances, index.nearest, axis=1)[:, : index.nearest]
-                order = np.take_along_axis(distances, closest, axis=1).argsort(axis=1)
-                nearest[rows] = np.take_along_axis(closest, order, axis=1)
-        return list_array(np.full(len(vectors), index.nearest), nearest.ravel())
-
-    return describe(vector)
-
-
-def _tiles(vectors: DataFrame, index: PivotIndex) -> DataFrame:
-    """Post vectors to their pivots' lists. A long list is cut into blocks, and each two blocks are a tile."""
-    # A pair is handled in the first list that it shares, and that can't be among a vector's last ones.
-    posted = F.slice(F.array_sort("pivots"), 1, index.nearest - index.min_shared + 1)
-    postings = vectors.withColumn("pivot", F.explode(posted))
-    postings = postings.withColumn("list", F.size("vector").cast("long") * index.pivots + F.col("pivot"))
-    lengths = postings.groupBy("list").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
-    postings = attach(postings, materialize(lengths.where(F.col("blocks") > 1)), "list", "node").fillna({"blocks": 1})
+def _described(rows: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
+    """Each distinct vector as a ``node`` with its ``copies``, its length's ``plan``, ``description`` and ``lists``."""
+
+    @F.arrow_udf("pivots long, posted long, min_shared long")
+    def planned(lengths: pa.Array, sizes: pa.Array) -> pa.Array:
+        shapes = zip(lengths.to_pylist(), sizes.to_pylist())
+        return pa.array([plan_index(length, size, threshold, recall, seed)._asdict() for length, size in shapes])
+
+    @F.arrow_udf("description binary, lists array<int>")
+    def described(vectors: pa.Array, plans: pa.Array) -> pa.Array:
+        lengths, posted = vectors.value_lengths().to_numpy(), plans.field("posted").to_numpy()
+        nearest = np.empty((len(vectors), DESCRIBED), "<u2")
+        for alike in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+            nearest[alike] = describe(_unit_matrix(vectors.take(alike)), plans[alike[0]]["pivots"].as_py(), seed)
+        lists = list_array(posted, nearest[np.arange(DESCRIBED) < posted[:, None]].astype(np.int32))
+        return struct_array(description=pa.array(map(bytes, nearest), pa.binary()), lists=lists)
+
+    plans = materialize(rows.groupBy("length").count().select("length", planned("length", "count").alias("plan")))
+    distinct = rows.groupBy("content", "length", "vector")
+    distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    return with_fields(attach(distinct, plans, "length", "node"), described("vector", "plan"))
+
+
+def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """Post vectors to their lists. A long list is cut into blocks, and each two of its blocks are a tile."""
+    postings = vectors.withColumn("pivot", F.explode("lists")).withColumn("list", F.struct("length", "pivot"))
+    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    postings = attach(postings, materialize(sizes.where(F.col("blocks") > 1)), "list", "node").fillna({"blocks": 1})
     return (
         postings.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .select(*_TILE, "block", "node", "plan", "description")
     )
 
 
-def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
-    """For each vector with links in this tile, their number and the smallest id that they lead to."""
-    tile = tile.sort_by("node")
+def _candidate_steps(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Two runs of rows at a time, which cover the tile's pairs once, and which of their pairs are candidates."""
+    [head] = tile.slice(0, 1).to_pylist()
+    descriptions = np.frombuffer(b"".join(tile["description"].to_pylist()), "<u2").reshape(-1, DESCRIBED)
+    first, second = (np.flatnonzero(tile["block"].to_numpy() == head[name]) for name in _TILE[1:])
+    plan, is_one_block = PivotPlan(**head["plan"]), head["first_block"] == head["second_block"]
+    for row in range(0, len(first), _STEP_ROWS):
+        for column in range(row if is_one_block else 0, len(second), _STEP_ROWS):
+            left, right = first[row : row + _STEP_ROWS], second[column : column + _STEP_ROWS]
+            pairs = candidates(descriptions[left], descriptions[right], head["list"]["pivot"], plan)
+            yield left, right, np.triu(pairs, 1) if is_one_block and row == column else pairs
+
+
+def _verified(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each vector with links in a sorted tile, their number and the smallest id that they lead to."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    vectors = _unit_rows(tile["vector"].combine_chunks())
-    pivots = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    vectors = _unit_matrix(tile["vector"].combine_chunks())
     labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for left, right, is_diagonal in _steps(tile):
-        shared = _shared_pivots(pivots[left], pivots[right], tile["pivot"][0].as_py())
-        is_candidate = (shared >= index.min_shared) & (shared < _SEEN_BEFORE)
-        rows, columns = np.nonzero(np.triu(is_candidate, 1) if is_diagonal else is_candidate)
-        if len(rows) > _DENSE_SHARE * shared.size:
+    for left, right, is_candidate in _candidate_steps(tile):
+        rows, columns = np.nonzero(is_candidate)
+        if len(rows) > _DENSE_SHARE * is_candidate.size:
             cosines = (vectors[left] @ vectors[right].T)[rows, columns]
         else:
             cosines = np.einsum("ij,ij->i", vectors[left[rows]], vectors[right[columns]])
@@ -162,30 +154,5 @@ def _search_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Tabl
     return pa.table({"node": nodes, "root": nodes[labels], "links": links}).filter(links > 0)
 
 
-def _steps(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Runs of rows from the tile's two blocks that cover its pairs once, and whether both are the same run."""
-    blocks = tile["block"].to_numpy()
-    first, second = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
-    left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
-    for row in range(0, len(left), _STEP_ROWS):
-        for column in range(row if first == second else 0, len(right), _STEP_ROWS):
-            yield left[row : row + _STEP_ROWS], right[column : column + _STEP_ROWS], (first, row) == (second, column)
-
-
-def _shared_pivots(left: np.ndarray, right: np.ndarray, current: int) -> np.ndarray:
-    """Count shared pivots by adding up, for each left vector, its pivots' lists of right vectors."""
-    names, lists = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left_lists, right_lists = np.split(lists.reshape(-1, left.shape[1]), [len(left)])
-    members = np.zeros((len(names), len(right)), np.uint16)
-    members[right_lists, np.arange(len(right))[:, None]] = np.where(right < current, _SEEN_BEFORE, 1)
-    counts = np.zeros((len(left), len(right)), np.uint16)
-    for one_list_each in left_lists.T:
-        counts += members[one_list_each]
-    return counts
-
-
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _unit_matrix(vectors: pa.Array) -> np.ndarray:
+    return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
