@@ -46,42 +46,54 @@ def estimate(counts: HiddenMarkovModel, background: np.ndarray) -> HiddenMarkovM
 def log10_likelihoods(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The exact chance of each sequence, summed over all paths of states. Sequences lie end to end."""
     order, totals = np.argsort(-lengths, kind="stable"), np.zeros(len(lengths))
-    for _, _, scales in _forward(model, symbols, offsets_of(lengths)[order], lengths[order]):
-        totals[: len(scales)] += np.log10(scales)
+    for step in _forward(model, symbols, offsets_of(lengths)[order], lengths[order]):
+        totals[: len(step.seen)] += np.log10(step.chances)
     return totals[np.argsort(order)]
 
 
 def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray) -> HiddenMarkovModel:
-    """The expectation step of Baum-Welch, for sequences that aren't empty."""
-    order = np.argsort(-lengths, kind="stable")
-    seen, alphas, scales = zip(*_forward(model, symbols, offsets_of(lengths)[order], lengths[order]))
-    beta, moves = np.ones((len(model.initial), len(lengths))), np.zeros_like(model.transitions)
-    for step in reversed(range(len(seen))):
-        running = beta[:, : len(seen[step])]
-        onward = model.emissions.take(seen[step], axis=1)
+    """The expectation step of Baum-Welch, for sequences that aren't empty. Only its sums need double precision."""
+    order, rough = np.argsort(-lengths, kind="stable"), HiddenMarkovModel(*(part.astype(np.float32) for part in model))
+    steps = list(_forward(rough, symbols, offsets_of(lengths)[order], lengths[order]))
+    beta, moves = np.ones_like(steps[0].alpha), np.zeros_like(model.transitions)
+    for number in reversed(range(len(steps))):
+        seen, _, alpha, onward = steps[number]
+        running = beta[:, : len(seen)]
         onward *= running
-        onward *= 1 / scales[step]
         # From here on this step's forward values are the posterior chances of its states.
-        np.multiply(alphas[step], running, out=alphas[step])
-        if step:
-            moves += alphas[step - 1][:, : len(seen[step])] @ onward.T
-            running[:] = model.transitions @ onward
-    seen = np.concatenate(seen)
+        alpha *= running
+        if number:
+            moves += steps[number - 1].alpha[:, : len(seen)] @ onward.T
+            running[:] = rough.transitions @ onward
+    seen = np.concatenate([step.seen for step in steps])
     emissions = [
-        np.bincount(seen, np.concatenate([alpha[state] for alpha in alphas]), model.emissions.shape[1])
+        np.bincount(seen, np.concatenate([step.alpha[state] for step in steps], dtype=float), model.emissions.shape[1])
         for state in range(len(model.initial))
     ]
-    return HiddenMarkovModel(alphas[0].sum(axis=1), moves * model.transitions, np.array(emissions))
-
-
-def _forward(model: HiddenMarkovModel, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-    """For sequences sorted longest first, each step's symbols, scaled forward values and scales."""
-    predicted = model.initial[:, None]
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-        seen = symbols[starts[:running] + step].astype(np.intp)
-        alpha = model.emissions.take(seen, axis=1)
-        alpha *= predicted[:, :running]
-        scales = alpha.sum(axis=0)
-        alpha *= 1 / scales
+    return HiddenMarkovModel(steps[0].alpha.sum(axis=1, dtype=float), moves * model.transitions, np.array(emissions))
+
+
+class _Step(NamedTuple):
+    """For the sequences still running: the symbols ``seen``, and their ``chances`` given all before.
+
+    The forward values ``alpha`` and each state's chance of having ``emitted`` the symbol are scaled by these.
+    """
+
+    seen: np.ndarray
+    chances: np.ndarray
+    alpha: np.ndarray
+    emitted: np.ndarray
+
+
+def _forward(model: HiddenMarkovModel, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[_Step]:
+    """The steps of sequences that are sorted longest first."""
+    predicted, by_symbol = model.initial[:, None], model.emissions.T.copy()
+    for number, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
+        seen = symbols[starts[:running] + number].astype(np.intp)
+        emitted = by_symbol.take(seen, axis=0).T.copy()
+        alpha = emitted * predicted[:, :running]
+        chances = alpha.sum(axis=0)
+        alpha /= chances
+        emitted /= chances
         predicted = model.transitions.T @ alpha
-        yield seen, alpha, scales
+        yield _Step(seen, chances, alpha, emitted)
