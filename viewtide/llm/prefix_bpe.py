@@ -15,11 +15,12 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from viewtide.llm.batches import offsets_of, ranges
+from viewtide.llm.batches import offsets_of, ranges, slices
 
 _WORD_END, _FIRST_MERGE, _NONE = 256, 512, -1
 # With fewer unfinished words than this, a loop is faster than arrays.
 _MIN_LOCKSTEP_WORDS = 256
+_STEP_BYTES = 200_000
 
 
 class MergeTable:
@@ -39,11 +40,14 @@ class MergeTable:
         self._right_parts = np.append(np.full(_FIRST_MERGE, _NONE), parts[:, 1])
         self._pairs = pd.Index(parts[:, 0] * self._size + parts[:, 1])
 
-    def prefix_counts(self, words: Sequence[bytes]) -> np.ndarray:
-        """For every byte of every word, how many tokens the word would have if it ended there."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+    def prefix_counts(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For every byte of some words that lie end to end, how many tokens its word would have if it ended there."""
+        starts, runs = offsets_of(lengths), slices(lengths, _STEP_BYTES)
+        return np.concatenate([self._solve(words[starts[run.start] : starts[run.stop]], lengths[run]) for run in runs])
+
+    def _solve(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         # Each word has a slot for its empty prefix, and then one for each byte.
-        data = np.frombuffer(b" " + b" ".join(words), np.uint8).astype(np.int64)
+        data = np.insert(words, offsets_of(lengths)[:-1], 0).astype(np.int64)
         firsts = offsets_of(lengths + 1)[:-1]
         last, counts = np.full(len(data), _NONE), np.zeros(len(data), np.int32)
         unfinished, done = np.flatnonzero(lengths), 0

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
 from viewtide.llm.batches import offsets_of
@@ -25,7 +26,7 @@ _NORMALIZERS = [
 _UNKNOWN, _SPACE, _LETTER, _DIGIT, _SYMBOL = range(5)
 # The one character whose lower case is two characters.
 _DOTTED_I = "İ"
-_MAX_REMEMBERED_CHARS = 6_000_000
+_MAX_REMEMBERED_CHARS = 4_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -105,34 +106,43 @@ class PrefixCounter:
         if not len(is_word):
             return totals
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).take(is_word).dictionary_encode()
-        places = self._solve(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
+        places = self._places_of(words.dictionary)[words.indices.to_numpy()]
         starts, lengths = edges[is_word], edges[is_word + 1] - edges[is_word]
         inside = np.flatnonzero(kinds != _SPACE)
         totals[inside] = self._steps[inside + np.repeat(places - starts, lengths)]
         return np.cumsum(totals, out=totals)
 
-    def _solve(self, words: list[bytes]) -> np.ndarray:
-        """Where in ``_steps`` each word has the changes in its count from one character to the next."""
+    def _places_of(self, words: pa.Array) -> np.ndarray:
+        """Where in ``_steps`` each of some distinct words has the changes in its count, character by character."""
         if len(self._steps) > _MAX_REMEMBERED_CHARS:
             self._forget()
-        if new := [word for word in words if word not in self._places]:
-            encoded = [word.decode("utf-32-le").encode() for word in new]
-            ends_char = np.frombuffer(b"".join(encoded) + b" ", np.uint8)[1:] & 0xC0 != 0x80
-            counts = self._merges.prefix_counts(encoded)[ends_char]
-            firsts = offsets_of(np.fromiter(map(len, new), np.int64, len(new)) // 4)[:-1]
-            for contraction in (contraction.encode() for contraction in _CONTRACTIONS if len(contraction) == 3):
-                if contraction in encoded:
-                    # Cut short, it is two words: the apostrophe and a letter.
-                    counts[firsts[encoded.index(contraction)] + 1] = 2
-            steps = np.diff(counts, prepend=0)
-            steps[firsts] = counts[firsts]
-            self._places.update(zip(new, (firsts + len(self._steps)).tolist()))
-            self._steps = np.concatenate([self._steps, steps.astype(np.int16)])
-        return np.fromiter(map(self._places.get, words), np.int64, len(words))
+        places, known = np.full(len(words), -1), pc.index_in(pa.chunked_array(self._words, words.type), words)
+        places[known.drop_null().to_numpy()] = self._places[known.is_valid().to_numpy()]
+        if len(new := np.flatnonzero(places < 0)):
+            self._words.append(words.take(new))
+            steps, firsts = self._solve(self._words[-1])
+            places[new] = firsts + len(self._steps)
+            self._places, self._steps = np.append(self._places, places[new]), np.append(self._steps, steps)
+        return places
+
+    def _solve(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The steps of words in UTF-32, end to end, and where each word's begin."""
+        offsets = offsets_of(pc.binary_length(words).to_numpy() // 4)
+        text = words.buffers()[2][: 4 * offsets[-1]].to_pybytes().decode("utf-32-le")
+        octets = np.frombuffer(text.encode(), np.uint8)
+        char_offsets = np.append(np.flatnonzero(octets & 0xC0 != 0x80), len(octets))
+        counts = self._merges.prefix_counts(octets, np.diff(char_offsets[offsets]))[char_offsets[1:] - 1]
+        # Cut after its first letter, a longer contraction is two words: the apostrophe and that letter.
+        longer = pa.array([word.encode("utf-32-le") for word in _CONTRACTIONS if len(word) == 3], words.type)
+        firsts = offsets[:-1]
+        counts[firsts[pc.is_in(words, longer).to_numpy(zero_copy_only=False)] + 1] = 2
+        steps = np.diff(counts, prepend=0)
+        steps[firsts] = counts[firsts]
+        return steps.astype(np.int16), firsts
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._steps = np.zeros(0, np.int16)
+        self._words: list[pa.Array] = []
+        self._places, self._steps = np.zeros(0, np.int64), np.zeros(0, np.int16)
 
     def _classify(self, chars: np.ndarray) -> np.ndarray:
         """Each character's kind. The tokenizer itself is asked, since its Unicode version may not be Python's."""

@@ -15,6 +15,9 @@ from viewtide.llm.batches import list_array, struct_array, text_chunks
 from viewtide.llm.frames import with_fields
 from viewtide.llm.prefix_counter import PrefixCounter, load_vocabulary
 
+# The tables take some 70 bytes for each byte of text while they are built.
+_CHUNK_BYTES = 1 << 19
+
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 2048) -> DataFrame:
     """Add the ``n_tokens`` of each whole ``text``, and ``fitting_chars``, its longest prefix within ``budget``.
@@ -66,7 +69,7 @@ def _with_tables(docs: DataFrame, tokenizer_file: str, describe: Callable[..., p
     @F.arrow_udf(fields)
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PrefixCounter(vocabulary)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             texts = [(text or b"").decode(errors="replace") for text in chunk.cast(pa.large_binary()).to_pylist()]
             yield describe(*map(list, zip(*counter.tables(texts))))
 
