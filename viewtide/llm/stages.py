@@ -3,6 +3,7 @@
 A stage is a function of a session, the documents and the data folder. All but packing return the
 columns that they were given, with ``n_chars`` renewed where a text changed. Nulls, ties, repeated
 rows and empty tables fare as each operator says, and extra columns pass through whatever their names.
+The stages that run Python give the session the ``STAGE_SETTINGS`` that it leaves unset.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,12 +19,15 @@ from viewtide.llm.line_dedup import drop_boilerplate_lines
 from viewtide.llm.packing import pack_documents
 from viewtide.llm.quality import NeighbourModel, fit_quality_model, score_quality
 from viewtide.llm.token_counts import count_tokens
+from viewtide.session import unset_settings
 from viewtide.sources.workspace import run_and_tidy_up, scratch_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # The labels of this one of three folds are kept for testing the quality classifier.
 QUALITY_FOLD = (1, 3)
+# Tasks work on a few megabytes of text at a time, so larger Arrow batches only take up memory, on both sides.
+STAGE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 def run_stages(
@@ -55,6 +59,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str, max_examp
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which include those without words."""
+    _fill_in_settings(spark)
     scored = score_quality(_wrapped(docs), quality_model(spark, docs, data_dir))
     return _unwrapped(scored.where(F.col("predicted") == 1), F.col("text"))
 
@@ -67,11 +72,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of each group of exact and near copies."""
+    _fill_in_settings(spark)
     return JaccardJoin().deduplicate(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the ``benchmark`` contaminates, and cut its passages out of the others."""
+    _fill_in_settings(spark)
     found = find_contamination(_wrapped(docs), read_table(spark, data_dir, "benchmark"))
     return _unwrapped(found.where(~F.col("contaminated")), F.col("clean_text"))
 
@@ -80,15 +87,20 @@ def pack_sequences(
     spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer: str | None = None, capacity: int = 2048
 ) -> DataFrame:
     """Count tokens and pack them, so that no sequence has two pieces of one source or of one text's copies."""
+    _fill_in_settings(spark)
     counted = count_tokens(docs.select("doc_id", "source", "text"), tokenizer_or_default(tokenizer))
     return pack_documents(counted, F.col("source"), F.hex(F.xxhash64("text")), capacity)
 
 
+def _fill_in_settings(spark: SparkSession) -> None:
+    for key, value in unset_settings(spark, STAGE_SETTINGS).items():
+        spark.conf.set(key, value)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put each ``whole`` row in a struct, where no operator's columns can clash with its own."""
-    return docs.select(F.struct("*").withField("text", F.lit("")).alias("whole"), "doc_id", "text").withColumn(
-        "old_bytes", F.octet_length("text")
-    )
+    whole = F.struct("*").withField("text", F.lit("")).alias("whole")
+    return docs.select(whole, "doc_id", "text", F.octet_length("text").alias("old_bytes"))
 
 
 def _unwrapped(rows: DataFrame, text: Column) -> DataFrame:
