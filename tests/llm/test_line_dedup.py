@@ -34,6 +34,17 @@ def test_nulls_repeats_and_long_texts(spark):
     assert cleaned(spark, []).count() == 0
 
 
+def test_copies_that_count_once_neither_erase_their_text_nor_hide_a_menu(spark, without_broadcasts):
+    rows = [(n, "site", "story\nits end") for n in range(300)]
+    rows += [(300 + n, "site", f"menu\nown {n}") for n in range(8)] + [(400, "site", None), (401, "site", "")]
+    texts = {
+        once: [row.text for _, row in sorted(by_id(cleaned(spark, rows, copies_once=once)).items())]
+        for once in (False, True)
+    }
+    assert texts[False] == [""] * 300 + [f"menu\nown {n}" for n in range(8)] + [None, ""]
+    assert texts[True] == ["story\nits end"] * 300 + [f"own {n}" for n in range(8)] + [None, ""]
+
+
 def test_hosts_of_addresses(spark):
     hosts = {
         "HTTPS://WWW.Example.org:8080/a@b": "example.org",

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, frame, prose, with_clashes
+from viewtide.llm.stages import run_stages
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "w1 w2 w3 w4 w5 w6"
@@ -37,6 +38,17 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
     assert by_id(placed).keys() == final.keys()
 
 
+def test_one_whole_copy_stays_of_a_text_that_fills_a_third_of_the_corpus(spark, tmp_path):
+    rng = random.Random(8)
+    distinct = [f"{prose(rng, 40)}\n{prose(rng, 40)}" for _ in range(60)]
+    texts = [f"{text}\n{FOOTER}" for text in distinct + distinct[:1] * 30]
+    docs = [(number, text, "en", "s", len(text)) for number, text in enumerate(texts)]
+    write_corpus(spark, tmp_path, docs, [(number, 1) for number in range(60)], [])
+
+    kept = run_stages(spark, corpus_pipeline.STAGES[:3], tmp_path)
+    assert {number: row.text for number, row in by_id(kept).items()} == dict(enumerate(distinct))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_nulls_repeats_and_clashing_columns(spark, tmp_path, name, stage):
     docs = [(number, text, None, None, None) for number, text in enumerate(ODD_TEXTS)]

@@ -123,9 +123,12 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8,
 
 
 @_job
-def boilerplate_free_texts(spark: SparkSession, data_dir: str, ratio: float = 0.05, min_pages: int = 4) -> DataFrame:
+def boilerplate_free_texts(
+    spark: SparkSession, data_dir: str, ratio: float = 0.05, min_pages: int = 4, copies_once: bool = False
+) -> DataFrame:
     """Each document without the lines that recur across its source, and how many it lost."""
-    cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents"), F.col("source"), ratio, min_pages)
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = drop_boilerplate_lines(docs, F.col("source"), ratio, min_pages, copies_once)
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 
 

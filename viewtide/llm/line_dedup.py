@@ -17,7 +17,9 @@ def host_of(url: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def drop_boilerplate_lines(docs: DataFrame, host: Column, ratio: float = 0.05, min_pages: int = 4) -> DataFrame:
+def drop_boilerplate_lines(
+    docs: DataFrame, host: Column, ratio: float = 0.05, min_pages: int = 4, copies_once: bool = False
+) -> DataFrame:
     """Drop from each ``text`` the lines that more than ``ratio`` of the pages of its ``host`` contain.
 
     A line must also be on ``min_pages`` pages, or every line of a small site would count as boilerplate.
@@ -25,9 +27,12 @@ def drop_boilerplate_lines(docs: DataFrame, host: Column, ratio: float = 0.05, m
     counts once per page, and blank lines always stay, as does a line exactly at the ratio. Adds ``n_lines``
     and ``n_dropped``, which replace columns of those names.
 
-    Every row is a page and is kept, even if it repeats another or loses all its lines. Rows without
-    a host are one site. A null text stays null and has no lines. ``doc_id`` only spreads the work, and
-    may be null. Only hashes are counted, and a text is at most shuffled once, to meet its line numbers.
+    Every row counts as a page, so an article that a site serves often enough is erased from all its
+    copies. With ``copies_once``, a site's pages that have the same lines count as one, which prevents that.
+
+    Every row is kept, even if it repeats another or loses all its lines. Rows without a host are
+    one site. A null text stays null and has no lines. ``doc_id`` only spreads the work, and may be
+    null. Only hashes are counted, and a text is at most shuffled once, to meet its line numbers.
     """
     lines = F.split("text", "\n")
     site = F.xxhash64(host.isNull(), host)
@@ -37,7 +42,8 @@ def drop_boilerplate_lines(docs: DataFrame, host: Column, ratio: float = 0.05, m
 
     numbered = pages.select("page", "site", F.posexplode("lines").alias("number", "line")).dropna(subset="line")
     numbered = numbered.select("page", "number", F.struct("site", "line").alias("site_line"))
-    marked = attach(numbered, materialize(_boilerplate(pages, ratio, min_pages)), "site_line", "page")
+    counted = pages.select("site", "lines").distinct() if copies_once else pages
+    marked = attach(numbered, materialize(_boilerplate(counted, ratio, min_pages)), "site_line", "page")
     doomed = materialize(marked.where("is_boilerplate").select("page", "number"))
 
     key, numbers = spare_name(), spare_name()

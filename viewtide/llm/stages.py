@@ -65,8 +65,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that recur across a ``source``, and the documents that were nothing else."""
-    cleaned = drop_boilerplate_lines(_wrapped(docs), F.col("whole.source"))
+    """Remove the lines that recur across a ``source``, and the documents that were nothing else.
+
+    Exact copies count as one page. However many there are, their text reaches the stage that keeps one.
+    """
+    cleaned = drop_boilerplate_lines(_wrapped(docs), F.col("whole.source"), copies_once=True)
     return _unwrapped(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), F.col("text"))
 
 
