@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from viewtide.operators.lookup import DRAWN_ROWS_SETTING
 from viewtide.operators.ordered import CHUNK_ROWS_SETTING
 from viewtide.operators.ranking import PRUNE_BYTES_SETTING
+from viewtide.operators.throttle import THIN_BYTES_SETTING
 from viewtide.plans import JOBS
 from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 
@@ -26,6 +27,7 @@ AS_IF_LARGE = {
     CHUNK_ROWS_SETTING: "8",
     DRAWN_ROWS_SETTING: "100",
     PRUNE_BYTES_SETTING: "0",
+    THIN_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
     "spark.sql.session.timeZone": "Europe/London",

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 from viewtide.functions.time import MICROS_PER_SECOND, add_seconds, period_number
 from viewtide.operators.lookup import lookup
+from viewtide.operators.sizes import input_bytes
+
+# From this input size on, busy keys are thinned before they are walked. That changes no result.
+THIN_BYTES_SETTING, DEFAULT_THIN_BYTES = "spark.viewtide.thinUpdatesFromBytes", 256 * 2**20
+# A key is busy if it has this many different instants in some second.
+BUSY_INSTANTS = 8
 
 
 def throttle(updates: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
@@ -32,19 +38,78 @@ def throttle(updates: DataFrame, keys: Sequence[str], order: Sequence[str], limi
     )
 
 
+def possible_starts(seconds: DataFrame, keys: Sequence[str], wait: int) -> DataFrame:
+    """Cut the sorted ``instants`` of each key and ``second`` to those that may open an interval of ``wait`` µs.
+
+    Three numbers per second bound where a busy key's intervals start, so only those meet in one task, and the
+    instants are filtered where they lie. Each interval loosens the bounds by the widest gap in a second. Gaps
+    shrink as traffic grows, so what a steady key keeps grows with the logarithm of its traffic, and with the
+    square of the intervals in its chain.
+    """
+    gaps = F.zip_with("instants", F.slice("instants", 2, F.size("instants")), lambda one, following: following - one)
+    of_key = Window.partitionBy(*keys)
+    follows_closely = F.col("first") < F.lag("last").over(of_key.orderBy("second")) + wait
+    outlines = (
+        seconds.withColumns({"first": F.array_min("instants"), "last": F.array_max("instants")})
+        .select(*keys, "second", "first", "last", F.array_max(gaps).alias("gap"), F.size("instants").alias("size"))
+        .withColumn("opens_chain", ~follows_closely.eqNullSafe(True))
+        .withColumn("is_busy", F.max("size").over(of_key) >= BUSY_INSTANTS)
+        .where("is_busy")
+        .sortWithinPartitions(*keys, "second")
+    )
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain = None
+        for batch in batches:
+            spans = []
+            for second in batch.select(["first", "last", "gap", "opens_chain"]).to_pylist():
+                chain = StartBounds(second["first"], wait) if second["opens_chain"] else chain
+                spans.append(chain.advance(second["first"], second["last"], second["gap"]))
+            yield batch.select([*keys, "second"]).append_column("span", pa.array(spans, pa.list_(pa.int64())))
+
+    schema = seconds.select(*keys, "second", F.lit(None).cast("array<long>").alias("span")).schema
+    spans, span = outlines.mapInArrow(bound, schema), F.col("span")
+    kept = F.filter("instants", lambda instant: span.isNull() | instant.between(span[0], span[1]))
+    thinned = lookup(seconds, spans, [*keys, "second"]).select(*keys, "second", kept.alias("instants"))
+    return thinned.where(F.size("instants") > 0)
+
+
+class StartBounds:
+    """Follows a chain twice, with every interval opened as early and as late as the outlines of its seconds allow."""
+
+    def __init__(self, chain_start: int, wait: int):
+        self._wait, self._early_free, self._late_free = wait, chain_start, chain_start
+        # How many intervals the early walk has opened that the late one hasn't yet.
+        self._lead = 0
+
+    def advance(self, first: int, last: int, gap: int | None) -> tuple[int, int]:
+        """The span, with both ends, that holds any start in the next second. ``gap`` is the widest in it."""
+        since, until = first if self._lead else self._early_free, last
+        if self._early_free <= last:
+            self._early_free = max(self._early_free, first) + self._wait
+            self._lead += 1
+        if self._late_free <= last:
+            latest = first if self._late_free <= first else min(self._late_free + gap - 1, last)
+            self._late_free = latest + self._wait
+            self._lead -= 1
+            until = last if self._lead else latest
+        return since, until
+
+
 def _interval_starts(updates: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The ``_start`` of every interval of every key.
 
     A pause of ``limit`` seconds always ends an interval, so it cuts a key's updates into independent chains.
     A chain shorter than ``limit`` is one interval, which settles all but the busiest keys inside the JVM.
     In a longer chain each start depends on the one before, so it has to be walked in order. The walk
-    sees no updates, only one row per second with the different instants in it, a batch at a time. Its
-    size is bounded by the clock, however many updates a hot key has.
+    sees no updates, only one row per second with the instants in it that may be starts.
     """
     seconds = updates.groupBy(*keys, period_number("interval_start", 1).alias("second")).agg(
         F.sort_array(F.collect_set(F.unix_micros("interval_start"))).alias("instants")
     )
     first, last, wait = F.array_min("instants"), F.array_max("instants"), limit * MICROS_PER_SECOND
+    if input_bytes(updates) >= int(updates.sparkSession.conf.get(THIN_BYTES_SETTING, str(DEFAULT_THIN_BYTES))):
+        seconds = possible_starts(seconds, keys, wait)
     in_order = Window.partitionBy(*keys).orderBy("second")
     chained = (
         seconds.repartition(*keys)
