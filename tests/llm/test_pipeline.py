@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import tuples
@@ -66,6 +67,28 @@ def test_a_stage_takes_nulls_repeats_and_clashing_columns(spark, tmp_path, name,
         assert result.dtypes == given.dtypes and not tuples(result) - tuples(given)
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path):
+    write_corpus(spark, tmp_path, [(1, "", "en", "s", 0)], [], [])
+    started, output = [], tmp_path / "out"
+
+    def appending(name, ending):
+        def stage(spark, docs, data_dir):
+            started.append(name)
+            return docs.withColumn("text", F.concat("text", ending))
+
+        return name, stage
+
+    stages = [appending(name, F.lit(name)) for name in "abc"]
+    with pytest.raises(Exception, match="made-up failure"):
+        run_stages(spark, [stages[0], appending("b", F.raise_error("made-up failure")), stages[2]], tmp_path, output)
+    with pytest.raises(FileExistsError):
+        run_stages(spark, stages, tmp_path, output)
+    for _ in range(2):
+        assert tuples(run_stages(spark, stages, tmp_path, output, resume=True), "text") == {("abc",): 1}
+    assert started == ["a", "b", "b", "c"]
+    assert sorted(path.name for path in output.iterdir()) == ["1-a", "2-b", "2-b.2", "3-c"]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, tmp_path).count() == 0

@@ -8,6 +8,7 @@ The stages that run Python give the session the ``STAGE_SETTINGS`` that it leave
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from viewtide.llm.packing import pack_documents
 from viewtide.llm.quality import NeighbourModel, fit_quality_model, score_quality
 from viewtide.llm.token_counts import count_tokens
 from viewtide.session import unset_settings
+from viewtide.sources import files
 from viewtide.sources.workspace import run_and_tidy_up, scratch_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -31,23 +33,36 @@ STAGE_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 
 def run_stages(
-    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    stages: Sequence[tuple[str, Stage]],
+    data_dir: str,
+    output_dir: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Apply named stages to the ``documents`` of a folder, and return what the last one gives.
 
     Each result is written as Parquet to a new numbered folder under ``output_dir``, and the next stage
     reads it from there. Without ``output_dir`` the results last as long as the application.
+
+    A folder that is already there is an error, unless ``resume`` says that it comes from a run over the same
+    input. Work then goes on after the last stage that finished. What a stage left unfinished is neither
+    read nor removed: its next attempt goes to a folder whose name ends in ``.2``, and so on.
     """
     folder = str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
+    paths = [f"{folder}/{number}-{name}" for number, (name, _) in enumerate(stages, 1)]
+    if not resume and any(files.exists(spark, path) for path in paths):
+        raise FileExistsError(f"{folder} holds results of these stages; resume that run or name a new folder")
+    paths = [_finished_or_unused(spark, path) for path in paths]
+    done = max((number for number, path in enumerate(paths, 1) if _is_finished(spark, path)), default=0)
 
     def store(stage: Stage, docs: DataFrame, path: str) -> DataFrame:
         result = stage(spark, docs, data_dir)
         result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
 
-    docs = read_table(spark, data_dir, "documents")
-    for number, (name, stage) in enumerate(stages, 1):
-        docs = run_and_tidy_up(partial(store, stage, docs, f"{folder}/{number}-{name}"))
+    docs = spark.read.parquet(paths[done - 1]) if done else read_table(spark, data_dir, "documents")
+    for (_, stage), path in zip(stages[done:], paths[done:]):
+        docs = run_and_tidy_up(partial(store, stage, docs, path))
     return docs
 
 
@@ -95,6 +110,16 @@ def pack_sequences(
     return pack_documents(counted, F.col("source"), F.hex(F.xxhash64("text")), capacity)
 
 
+def _finished_or_unused(spark: SparkSession, path: str) -> str:
+    """The folder of the attempt at a stage that finished, or else the one for its next attempt."""
+    attempts = (path if attempt == 1 else f"{path}.{attempt}" for attempt in count(1))
+    return next(folder for folder in attempts if _is_finished(spark, folder) or not files.exists(spark, folder))
+
+
+def _is_finished(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
 def _fill_in_settings(spark: SparkSession) -> None:
     for key, value in unset_settings(spark, STAGE_SETTINGS).items():
         spark.conf.set(key, value)
