@@ -22,14 +22,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the ``documents`` in a folder, and return the place of every piece that is packed."""
-    return stages.run_stages(spark, STAGES, sf_dir, output_dir)
+    return stages.run_stages(spark, STAGES, sf_dir, output_dir, resume)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data", help="the folder that holds documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the last stage that finished in that folder")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    run(build_session(), arguments.data, arguments.output, arguments.resume)
