@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,12 +14,17 @@ from viewtide.llm.jaccard_join import JaccardJoin
 from viewtide.llm.words import shingle_sets
 
 
-def compare_all_pairs(texts, percent=80, width=5):
+def sets_and_links(texts, percent=80, width=5):
     sets = []
     for words in map(spaced_words, texts):
         sets.append({tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))})
     shared = {pair: len(sets[pair[0]] & sets[pair[1]]) for pair in combinations(range(len(sets)), 2)}
     links = [(a, b) for (a, b), n in shared.items() if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
+    return sets, links
+
+
+def compare_all_pairs(texts, percent=80, width=5):
+    sets, links = sets_and_links(texts, percent, width)
     least = least_reachable(range(len(sets)), links)
     return {(number, len(own), least[number]): 1 for number, own in enumerate(sets)}
 
@@ -49,6 +55,28 @@ def test_cells_cut_into_blocks_lose_no_link(spark, without_broadcasts, percent,
     assert tuples(found) == compare_all_pairs(texts, percent, width)
 
 
+def test_pairs_and_link_counts_are_those_of_comparing_all_pairs(spark, without_broadcasts):
+    texts = [*near_the_threshold(3), *ODD_TEXTS, *ODD_TEXTS]
+    sets, links = sets_and_links(texts)
+    found = JaccardJoin(block_shingles=2_500).similar_texts(with_clashes(documents(spark, texts)))
+    sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in links}
+    assert tuples(found.pairs) == {
+        (a, b, texts.count(texts[a]), texts.count(texts[b]), shared, union, shared / union): 1
+        for (a, b), (shared, union) in sizes.items()
+        if (texts.index(texts[a]), texts.index(texts[b])) == (a, b)
+    }
+    ends = Counter(end for link in links for end in link)
+    assert tuples(found.link_counts()) == {(number, ends[number]): 1 for number, own in enumerate(sets) if own}
+
+
+def test_pairs_with_ties_repeated_rows_and_nulls(spark):
+    rows = [(1, "a b c d e f g h i"), (2, "a b c d e f g h"), (2, "a b c d e f g h"), (3, "a b c d e f g h")]
+    rows += [(None, "a b c d e f g h"), (3, None), (4, " "), (5, "alone"), (5, "and apart")]
+    found = JaccardJoin().similar_texts(frame(spark, rows, "doc_id long, text string"))
+    assert tuples(found.pairs) == {(1, 2, 1, 2, 4, 5, 0.8): 1}
+    assert tuples(found.members) == {(1, 1, 1): 1, (2, 2, 2): 1, (3, 2, 2): 1, (5, 5, 1): 1}
+
+
 def test_the_tree_verifies_few_pairs_of_strangers_and_of_copies():
     rng = random.Random(1)
     base = prose(rng, 200)
@@ -76,3 +104,4 @@ def test_ties_repeated_ids_and_null_ids(spark):
 
 def test_an_empty_table(spark):
     assert JaccardJoin().groups(documents(spark, [])).count() == 0
+    assert JaccardJoin().similar_texts(documents(spark, [])).link_counts().count() == 0

@@ -54,6 +54,11 @@ class CountTree:
                 labels[labels == labels[one]] = labels[other]
         return labels
 
+    def candidates(self) -> Iterator[tuple[int, int]]:
+        """Every pair that survives the bounds, once."""
+        rows = np.arange(len(self._sizes))
+        return self._search(self._root, rows, rows, np.ones(len(rows), bool))
+
     def _load(self, rows: np.ndarray) -> _Node:
         """Split rows evenly along their tile if they have several, or else along the widest other axis."""
         tiles, sizes, points = self._tiles[rows], self._sizes[rows], self._points[rows]

@@ -15,6 +15,7 @@ into cells, such that any two similar ones share a cell:
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from viewtide.llm.batches import text_chunks
 from viewtide.llm.components import LINKS, connected_components
 from viewtide.llm.count_tree import GROUPS
 from viewtide.llm.frames import attach, broadcast_if_small, spare_name, with_fields
-from viewtide.llm.shingle_comparer import MAX_LEVEL, SLOTS, ShingleComparer
+from viewtide.llm.shingle_comparer import MAX_LEVEL, PAIR_COLUMNS, SLOTS, ShingleComparer
 from viewtide.operators.lookup import salted_lookup
 from viewtide.sources.workspace import materialize
 
@@ -33,6 +34,25 @@ from viewtide.sources.workspace import materialize
 _BRIDGE_RATE = 32
 
 
+class SimilarTexts(NamedTuple):
+    """All links of a corpus, with each text's exact copies folded into the one with the least id.
+
+    ``members`` gives every ``doc_id`` that ``representative`` and the number of ``copies`` that it stands for.
+    ``pairs`` has a row for each two representatives that link: ``one``, a greater ``other``, their
+    ``one_copies`` and ``other_copies``, ``n_shared`` and ``n_union`` shingles, and the ``jaccard`` similarity.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """For each ``doc_id``, the ``n_links`` to other documents. Pairs are summed in the tasks that find them."""
+        ends = F.stack(F.lit(2), "one", "other_copies", "other", "one_copies").alias("representative", "partners")
+        totals = self.pairs.select(ends).groupBy("representative").agg(F.sum("partners").alias("partners"))
+        counted = attach(self.members, materialize(totals), "representative", "doc_id")
+        return counted.select("doc_id", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Texts link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -93,6 +113,33 @@ class JaccardJoin:
             return untouched
         return untouched.union(among(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
+    def similar_texts(self, docs: DataFrame) -> SimilarTexts:
+        """Every link with its similarity, to audit a threshold or to weigh documents by their copies.
+
+        Unlike ``groups``, this has to measure all pairs among near copies. It does so in bounded tiles, but
+        the work grows with the square of such a group. Exact copies cost nothing extra.
+
+        Rows without an id or without words are left out. Of several texts with one id, that with
+        the greatest SHA-1 digest counts.
+        """
+        texts = docs.select(F.col("doc_id").cast("long"), "text", F.unhex(F.sha1("text")).alias("digest"))
+        texts = texts.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
+        digests = materialize(texts.groupBy("doc_id").agg(F.max("digest").alias("digest")))
+        classes = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
+        classes = materialize(classes)
+        chosen = broadcast_if_small(classes.withColumnRenamed("representative", "doc_id"))
+        texts = materialize(texts.join(chosen, ["doc_id", "digest"], "left_semi").drop("digest"))
+
+        sketches = materialize(with_fields(texts, self._sketch(texts)).drop("text"))
+        tiles = self._all_tiles(materialize(self._cells(sketches)))
+        details = tiles.join(chosen, "doc_id").select("tile", "label", "elsewhere", "copies")
+        candidates = _by_tile(self._candidates(tiles, texts).join(details, ["tile", "label"]))
+        pairs = candidates.mapInArrow(self._comparer.measure, ", ".join(f"{name} long" for name in PAIR_COLUMNS))
+        return SimilarTexts(
+            attach(digests, classes, "digest", "doc_id").drop("digest"),
+            pairs.withColumn("jaccard", F.col("n_shared") / F.col("n_union")),
+        )
+
     @property
     def _comparer(self) -> ShingleComparer:
         return ShingleComparer(self.width, Fraction(self.threshold).limit_denominator(1_000_000))
@@ -148,14 +195,39 @@ class JaccardJoin:
         tile = F.xxhash64("cell", F.least("block", "partner"), F.greatest("block", "partner"))
         return paired.withColumn("tile", tile)
 
+    def _all_tiles(self, members: DataFrame) -> DataFrame:
+        """A tile for each two blocks of a cell, with marks by which just one tile measures each pair.
+
+        That tile is in the least cell that the two share, so a row's lesser cells are marks. Between two
+        blocks its own block is one too, since the pairs within a block have a tile to themselves.
+        """
+        sizes = materialize(members.groupBy("cell").agg(self._blocks(F.sum(_weight())).alias("blocks")))
+        cells = members.groupBy("doc_id").agg(F.collect_list("cell").alias("cells"))
+        placed = attach(members, sizes, "cell", "doc_id").join(cells, "doc_id")
+        placed = placed.withColumn("block", F.pmod(F.xxhash64("cell", "doc_id"), F.col("blocks")))
+        placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lesser = F.filter("cells", lambda cell: cell < F.col("cell")).cast("array<string>")
+        side = F.when(F.col("block") != F.col("partner"), F.format_string("block %d", "block"))
+        return placed.select(
+            F.xxhash64("cell", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
+            "doc_id",
+            F.col("doc_id").alias("label"),
+            "size",
+            "point",
+            F.array_compact(F.array_append(lesser, side)).alias("elsewhere"),
+        )
+
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """Enough links between labels to connect all similar documents of each tile."""
+        return _by_tile(self._candidates(tiles, texts)).mapInArrow(self._comparer.verify, LINKS)
+
+    def _candidates(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``tile``, ``label`` and ``text`` of the documents whose points don't rule out a link in that tile."""
         points = _by_tile(tiles.select("tile", "doc_id", "label", "size", "point"))
         survivors = materialize(points.mapInArrow(self._comparer.screen, "tile long, doc_id long, label long"))
         size = survivors.count()
         wanted = texts.join(broadcast_if_small(survivors.select("doc_id"), size), "doc_id", "left_semi").distinct()
-        candidates = wanted.join(broadcast_if_small(survivors, size), "doc_id")
-        return _by_tile(candidates.select("tile", "label", "text")).mapInArrow(self._comparer.verify, LINKS)
+        return wanted.join(broadcast_if_small(survivors, size), "doc_id").select("tile", "label", "text")
 
 
 def _weight() -> Column:

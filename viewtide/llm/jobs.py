@@ -122,6 +122,12 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8,
     return JaccardJoin(threshold, width).groups(read_table(spark, data_dir, "documents"))
 
 
+@_job
+def link_counts(spark: SparkSession, data_dir: str, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """How many exact and near copies each document with words has, counting direct links only."""
+    return JaccardJoin(threshold, width).similar_texts(read_table(spark, data_dir, "documents")).link_counts()
+
+
 @_job
 def boilerplate_free_texts(
     spark: SparkSession, data_dir: str, ratio: float = 0.05, min_pages: int = 4, copies_once: bool = False

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,8 @@ from viewtide.llm.words import SHINGLE_BITS, shingle_sets, to_sets
 SLOTS = 1 << 22
 # A shingle's level of commonness goes into the bits above its hash.
 MAX_LEVEL = (1 << (63 - SHINGLE_BITS)) - 1
-_SCREENED_BYTES = 1 << 20
+PAIR_COLUMNS = ["one", "other", "one_copies", "other_copies", "n_shared", "n_union"]
+_SCREENED_BYTES, _PAIRS_PER_BATCH = 1 << 20, 1 << 16
 
 
 class ShingleComparer(NamedTuple):
@@ -59,23 +61,46 @@ class ShingleComparer(NamedTuple):
         """Link each label, as ``node``, to the least ``root`` that similar texts of its tile lead to."""
         return map(self._verified_links, whole_groups(batches, "tile"))
 
-    def _verified_links(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        chunks = [shingle_sets(chunk, self.width) for chunk in text_chunks([batch["text"]])]
-        sets = [members for chunk in chunks for members in chunk.each()]
+    def measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``PAIR_COLUMNS`` of each two similar texts of a tile, from rows that are sorted by tile and label.
 
-        def overlap(one: int, other: int) -> int:
-            return len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+        A pair is left out if its rows have a mark in common in ``elsewhere``, which says that another tile has it.
+        """
+        found = (pair for batch in whole_groups(batches, "tile") for pair in self._measured_pairs(batch))
+        for pairs in batched(found, _PAIRS_PER_BATCH):
+            yield pa.record_batch(list(np.array(pairs, np.int64).T), PAIR_COLUMNS)
 
+    def _indexed(self, batch: pa.RecordBatch) -> tuple[list[np.ndarray], CountTree]:
+        chunks = [shingle_sets(chunk, self.width) for chunk in text_chunks([batch["text"]])]
+        sets = [members for chunk in chunks for members in chunk.each()]
         sizes = np.concatenate([chunk.sizes for chunk in chunks])
         points = np.concatenate([count_vectors(chunk) for chunk in chunks])
-        tree = CountTree(batch["tile"].to_numpy(), sizes, points, self.threshold)
-        groups = tree.connect(_first_with_same_label(batch), overlap)
+        return sets, CountTree(batch["tile"].to_numpy(), sizes, points, self.threshold)
+
+    def _measured_pairs(self, batch: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
+        sets, tree = self._indexed(batch)
+        labels, copies = batch["label"].to_pylist(), batch["copies"].to_pylist()
+        elsewhere = [set(marks) for marks in batch["elsewhere"].to_pylist()]
+        for one, other in map(sorted, tree.candidates()):
+            if elsewhere[one].isdisjoint(elsewhere[other]):
+                shared = _overlap(sets[one], sets[other])
+                union = len(sets[one]) + len(sets[other]) - shared
+                if self.threshold.denominator * shared >= self.threshold.numerator * union:
+                    yield labels[one], labels[other], copies[one], copies[other], shared, union
+
+    def _verified_links(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets, tree = self._indexed(batch)
+        groups = tree.connect(_first_with_same_label(batch), lambda one, other: _overlap(sets[one], sets[other]))
         labels = batch["label"].to_numpy()
         least = labels.copy()
         np.minimum.at(least, groups, labels)
         return pa.record_batch({"node": labels, "root": least[groups]}).filter(least[groups] != labels)
 
 
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    return len(np.intersect1d(one, other, assume_unique=True))
+
+
 def _first_with_same_label(batch: pa.RecordBatch) -> np.ndarray:
     """For rows sorted by tile and label, the first row that equals each in both."""
     tiles, labels = batch["tile"].to_numpy(), batch["label"].to_numpy()
