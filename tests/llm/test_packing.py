@@ -18,23 +18,24 @@ def packed(docs, **options):
     return pack_documents(with_clashes(docs), F.col("source"), F.col("family"), **options)
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 10), LABELS, LABELS), min_size=1, max_size=60))
-def test_each_piece_gets_the_tightest_of_all_compatible_bins(pieces):
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(1, 10), LABELS, LABELS), min_size=1, max_size=60), st.integers(1, 3))
+def test_each_piece_gets_the_tightest_of_all_compatible_bins(pieces, per_source):
     bins, expected = [], []
-    for size, *labels in pieces:
+    for size, source, cluster in pieces:
         bins.append([])
         fitting = [
             (-used, number)
             for number, held in enumerate(bins)
             if (used := sum(piece[0] for piece in held)) + size <= 10
-            and not any(mine is not None and mine == its for _, *taken in held for mine, its in zip(labels, taken))
+            and (source is None or sum(piece[1] == source for piece in held) < per_source)
+            and (cluster is None or all(piece[2] != cluster for piece in held))
         ]
         used, number = min(fitting)
-        bins[number].append((size, *labels))
+        bins[number].append((size, source, cluster))
         bins = [held for held in bins if held]
         expected.append((number, -used))
-    assert best_fit(*zip(*pieces), 10) == expected
+    assert best_fit(*zip(*pieces), 10, per_source) == expected
 
 
 def test_every_token_is_placed_once_in_full_bins_without_conflicts(spark):
@@ -60,6 +61,13 @@ def test_every_token_is_placed_once_in_full_bins_without_conflicts(spark):
     assert tuples(packed(docs.repartition(5), capacity=100, shard_pieces=1_500)) == Counter(map(tuple, pieces))
 
 
+def test_a_large_source_of_short_texts_fills_bins_once_they_take_more_of_it(spark):
+    docs = frame(spark, [(n, 10, f"s{n % 20}" if n % 3 else "large", n) for n in range(900)], SIZED)
+    for per_source, bins in [(1, 300), (4, 90)]:
+        held = tuples(packed(docs, capacity=100, per_source=per_source), "bin_id", "source")
+        assert (max(held.values()), len({number for number, _ in held})) == (per_source, bins)
+
+
 def test_empty_null_and_repeated_documents(spark):
     rows = [(1, 0, "s", 1), (2, None, "s", 1), (None, 3, None, None), (None, 3, None, None), *[(3, 2, "s", 1)] * 2]
     assert tuples(packed(frame(spark, rows, SIZED), capacity=10), "doc_id", "n_tokens", "bin_id", "bin_offset") == {

@@ -140,7 +140,7 @@ def boilerplate_free_texts(
 
 @_job
 def packed_sequences(
-    spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 2048
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 2048, per_source: int = 1
 ) -> DataFrame:
     """Where each document's tokens go in training sequences that mix sources and keep copies apart."""
-    return pack_sequences(spark, read_table(spark, data_dir, "documents"), data_dir, tokenizer, capacity)
+    return pack_sequences(spark, read_table(spark, data_dir, "documents"), data_dir, tokenizer, capacity, per_source)

@@ -27,6 +27,7 @@ def pack_documents(
     cluster: Column | None,
     capacity: int = 2048,
     shard_pieces: int = 8192,
+    per_source: int = 1,
 ) -> DataFrame:
     """Place each document, given by an integer ``doc_id`` and ``n_tokens``, in bins of ``capacity`` tokens.
 
@@ -34,12 +35,17 @@ def pack_documents(
     None to lift either rule; a null value conflicts with nothing. Largest first, each piece goes to the
     fullest bin that has room and no conflict.
 
+    A source needs as many bins as it has pieces, so a large source of short texts leaves bins part empty.
+    Raising ``per_source`` lets a bin take that many pieces of each source, and fills them again.
+
     Returns a row per piece: ``doc_id``, the ``piece``'s number, its ``token_start`` in the document, its
     ``n_tokens``, ``source`` and ``cluster`` as strings, and its ``bin_id`` and ``bin_offset``. A long document
     becomes full pieces and a remainder. One with no, or a null number of, tokens has one empty piece
     without a bin. Repeated rows and null ids are packed like any others, and other columns are ignored.
     Pieces of equal size go in order of id, and of equally full bins the older one is taken.
     """
+    if min(capacity, shard_pieces, per_source) < 1:
+        raise ValueError("capacity, shard_pieces and per_source must be positive")
     labels = {"source": source, "cluster": cluster}
     sized = docs.select(
         F.col("doc_id").cast("long"),
@@ -56,7 +62,8 @@ def pack_documents(
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(_LARGEST_FIRST)
-        places = best_fit(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
+        columns = (shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
+        places = best_fit(*columns, capacity, per_source)
         first_bin = shard["shard"][0].as_py() << 32
         bins = pa.array([place and first_bin + place[0] for place in places], pa.int64())
         offsets = pa.array([place and place[1] for place in places], pa.int64())
@@ -66,19 +73,21 @@ def pack_documents(
 
 
 def best_fit(
-    sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
+    sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int, per_source: int = 1
 ) -> list[tuple[int, int] | None]:
     """The bin and offset of each piece, taken in the given order; None for an empty piece."""
     # Bins with room, ordered by that room: (room, number, bitmap of sources, bitmap of clusters).
     open_bins: list[tuple[int, int, int, int]] = []
     places, opened = [], 0
-    for size, source, cluster in zip(sizes, _bits(sources), _bits(clusters)):
+    for size, source, cluster in zip(sizes, _bits(sources, per_source), _bits(clusters, 1)):
         if not size:
             places.append(None)
             continue
+        # A source's bits are set from the lowest up, so the highest says that a bin has its fill of it.
+        last_of_source = source & ~(source >> 1)
         for successor in range(bisect_left(open_bins, (size,)), len(open_bins)):
             room, number, held_sources, held_clusters = open_bins[successor]
-            if not (held_sources & source or held_clusters & cluster):
+            if not (held_sources & last_of_source or held_clusters & cluster):
                 del open_bins[successor]
                 break
         else:
@@ -86,14 +95,15 @@ def best_fit(
             opened += 1
         places.append((number, capacity - room))
         if room > size:
-            insort(open_bins, (room - size, number, held_sources | source, held_clusters | cluster))
+            free = source & ~held_sources
+            insort(open_bins, (room - size, number, held_sources | (free & -free), held_clusters | cluster))
     return places
 
 
-def _bits(values: Sequence[Hashable]) -> list[int]:
-    """A bit for each value. A null, or a value that occurs once, can't conflict and needs none."""
-    repeated = [value for value, count in Counter(values).most_common() if count > 1 and value is not None]
-    bits = {value: 1 << place for place, value in enumerate(repeated)}
+def _bits(values: Sequence[Hashable], allowed: int) -> list[int]:
+    """A run of ``allowed`` bits for each value. A null, or a value that occurs no more often, needs none."""
+    repeated = [value for value, count in Counter(values).most_common() if count > allowed and value is not None]
+    bits = {value: ((1 << allowed) - 1) << (place * allowed) for place, value in enumerate(repeated)}
     return [bits.get(value, 0) for value in values]
 
 

@@ -102,12 +102,17 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_sequences(
-    spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer: str | None = None, capacity: int = 2048
+    spark: SparkSession,
+    docs: DataFrame,
+    data_dir: str,
+    tokenizer: str | None = None,
+    capacity: int = 2048,
+    per_source: int = 1,
 ) -> DataFrame:
-    """Count tokens and pack them, so that no sequence has two pieces of one source or of one text's copies."""
+    """Count tokens and pack them. A sequence gets ``per_source`` pieces of a source, and one of a text's copies."""
     _fill_in_settings(spark)
     counted = count_tokens(docs.select("doc_id", "source", "text"), tokenizer_or_default(tokenizer))
-    return pack_documents(counted, F.col("source"), F.hex(F.xxhash64("text")), capacity)
+    return pack_documents(counted, F.col("source"), F.hex(F.xxhash64("text")), capacity, per_source=per_source)
 
 
 def _finished_or_unused(spark: SparkSession, path: str) -> str:
