@@ -12,7 +12,7 @@ from viewtide.llm.html_extraction import BlockClassifier, extract_main_text, fit
 from viewtide.llm.min_cut import cheapest_labels
 
 PAGES = "page_id long, html string"
-MARKUP = [*"<>/!-[]&#;?\"'= px", "<p>", "</p>", "<a href>", "<li>", "<script>", "<main>", "<br>"]
+MARKUP = [*"<>/!-[]&#;?\"'= px", "<p>", "</p>", "<a href>", "<li>", "<script>", "<main>", "<br>", "<nav>", "<h1>"]
 LONG = "The river rose through the night, and by morning the lower fields had become one wide and quiet lake."
 
 
@@ -42,6 +42,35 @@ def test_only_the_article_of_a_marked_page_stays():
     assert main_text(html).split("\n") == ["Flood & field", LONG, "Short.", "one", "two", "A link! Next line"]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{}</article>{}</div>',
+        '<div id="page" class="menu-closed"><div class="sidebar-left"><div class="entry">{}</div>{}</div></div>',
+        '<article class="post comments-open">{}{}</article>',
+        '<nav><a href="/">A menu that is never closed</a><article>{}</article>{}',
+    ],
+)
+def test_an_article_survives_a_wrapper_that_looks_like_chrome(layout):
+    article = "<h1>Flood</h1>" + f"<p>{LONG}</p>" * 3
+    rest = f'<div class="comments"><article><p>Reply. {LONG}</p></article></div><aside><p>Also. {LONG}</p></aside>'
+    html = f"<header><h1>Site</h1></header>{layout.format(article, rest)}<footer>Legal. {LONG}</footer>"
+    assert main_text(html).split("\n") == ["Flood", LONG, LONG, LONG]
+
+
+def test_a_page_of_nothing_but_chrome_has_no_wrapper():
+    header = f"<header><h1>Site</h1><p>{LONG}</p></header>"
+    comments = f'<div class="comments"><article><p>{LONG} {LONG}</p></article></div>'
+    assert main_text(header) == main_text(header + comments) == ""
+
+
+def test_syntax_colours_and_anchors_of_headings_are_not_markings():
+    html = f"""<article><h2 id="related-work">Related work</h2><p>{LONG}</p>
+        <h2><span id="Social_life">Social life</span></h2><h3 class="share">Share this</h3>
+        <pre><code>level = 3 <span class="token comment"># metres</span></code></pre></article>"""
+    assert main_text(html).split("\n") == ["Related work", LONG, "Social life", "level = 3 # metres"]
+
+
 def test_neighbours_decide_where_the_markup_says_nothing():
     links = "".join(f'<div><a href="/{number}">More stories</a></div>' for number in range(3))
     teaser = "A teaser among links that is about as long as a sentence."

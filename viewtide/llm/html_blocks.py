@@ -1,13 +1,17 @@
 """Read a web page as a list of text blocks, each with its place in the element tree."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Container, Iterable
 from html.parser import HTMLParser
+from itertools import accumulate, count
 from typing import NamedTuple
 
 # What the markup around a block says of it.
 CHROME, UNMARKED, CONTENT = -1, 0, 1
 
+HEADINGS = ("h1", "h2", "h3", "h4")
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE_TAGS = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span "
@@ -42,17 +46,26 @@ _CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 
 class Element:
-    """An element, with what it inherits from those around it."""
+    """An element, with its ``number`` in the page and what it inherits from those around it.
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
-        self.tag, self.parent = tag, parent
+    A wrapper is never chrome, whatever its tag and names.
+    """
+
+    def __init__(
+        self, tag: str, attributes: dict[str, str | None], parent: "Element | None", number: int, is_wrapper: bool
+    ):
+        self.tag, self.parent, self.number = tag, parent, number
         if parent is None:
             self.depth, self.box, self.marking = 0, self, UNMARKED
-            self.is_unseen = self.is_link = self.stays_chrome = self.may_hold_title = False
+            self.is_unseen = self.is_link = self.is_code = self.stays_chrome = self.may_hold_title = False
             return
-        names = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
-        own, is_inline = _own_marking(tag, names), tag in _INLINE_TAGS
+        is_inline = tag in _INLINE_TAGS
         self.box = parent.box if is_inline else self
+        # Classes inside a listing colour its syntax, and a heading's id repeats the heading's words.
+        is_named = attributes and tag not in ("html", "body") and not parent.is_code
+        names = _name_words(attributes, with_id=self.box.tag not in HEADINGS) if is_named else set()
+        own = _own_marking(tag, names, is_wrapper)
+        self.is_code = parent.is_code or tag in ("pre", "code")
         self.depth = parent.depth + (not is_inline)
         self.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         self.is_unseen = parent.is_unseen or _is_hidden(tag, attributes) or (is_inline and own == CHROME)
@@ -75,11 +88,20 @@ class Block(NamedTuple):
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The visible text of a page in order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    reader.close()
-    return reader.blocks
+    """The visible text of a page in order, with references decoded and white space collapsed.
+
+    A layout class such as "sidebar-left", or a menu that is never closed, can make chrome of a whole article.
+    So a page that seems to mark no content is read once more, with the elements around its article as wrappers.
+    """
+    blocks = _BlockReader().read(html)
+    if marks_content(blocks) or not (wrappers := _wrappers(blocks)):
+        return blocks
+    unwrapped = _BlockReader(wrappers).read(html)
+    return unwrapped if marks_content(unwrapped) else blocks
+
+
+def marks_content(blocks: list[Block]) -> bool:
+    return any(block.box.marking == CONTENT for block in blocks)
 
 
 def tree_distance(one: Element, other: Element, limit: int) -> int:
@@ -92,14 +114,20 @@ def tree_distance(one: Element, other: Element, limit: int) -> int:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: Container[int] = ()):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._current = Element("", {}, None)
+        self._blocks: list[Block] = []
+        self._wrappers, self._numbers = wrappers, count()
+        self._current = Element("", {}, None, next(self._numbers), is_wrapper=True)
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars, self._after_break = 0, False
 
+    def read(self, html: str) -> list[Block]:
+        self.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+        self.close()
+        return self._blocks
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             # One line break is white space; two in a row separate paragraphs.
@@ -112,7 +140,8 @@ class _BlockReader(HTMLParser):
         elif tag not in _INLINE_TAGS and tag not in _UNSEEN_TAGS:
             self._begin_box(tag)
         if tag not in _VOID_TAGS:
-            self._current = Element(tag, dict(attrs), self._current)
+            number = next(self._numbers)
+            self._current = Element(tag, dict(attrs), self._current, number, number in self._wrappers)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -149,23 +178,42 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, min(self._link_chars / len(text), 1.0), self._current.box))
+            self._blocks.append(Block(text, min(self._link_chars / len(text), 1.0), self._current.box))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _wrappers(blocks: list[Block]) -> set[int]:
+    """The numbers of the chrome elements that hold both a title and the middle of a page's unlinked text."""
+    if not blocks:
+        return set()
+    totals = list(accumulate(len(block.text) * (1 - block.link_share) for block in blocks))
+    middle = blocks[bisect_left(totals, totals[-1] / 2)]
+    around_both = _around([middle]) & _around(block for block in blocks if block.box.tag == "h1")
+    return {element.number for element in around_both if element.marking == CHROME}
+
+
+def _around(blocks: Iterable[Block]) -> set[Element]:
     found = set()
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    for _, _, element in blocks:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _name_words(attributes: dict[str, str | None], with_id: bool) -> set[str]:
+    found, keys = set(), ("class", "id", "role") if with_id else ("class", "role")
+    for name in " ".join(attributes.get(key) or "" for key in keys).split():
         words = {word.lower() for word in _NAME_WORDS.findall(name)}
         if not words & _DESCRIPTIVE_NAMES:
             found |= words
     return found
 
 
-def _own_marking(tag: str, names: set[str]) -> int:
+def _own_marking(tag: str, names: set[str], is_wrapper: bool) -> int:
     if tag == "main":
         return CONTENT
-    if tag in _CHROME_TAGS or names & _CHROME_NAMES:
+    if not is_wrapper and (tag in _CHROME_TAGS or names & _CHROME_NAMES):
         return CHROME
     return CONTENT if tag == "article" or names & _CONTENT_NAMES else UNMARKED
 

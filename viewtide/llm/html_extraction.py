@@ -19,13 +19,22 @@ from pyspark.sql import functions as F
 
 from viewtide.llm.batches import text_chunks
 from viewtide.llm.frames import bounded_sample
-from viewtide.llm.html_blocks import CHROME, CONTENT, UNMARKED, Block, read_blocks, tree_distance
+from viewtide.llm.html_blocks import (
+    CHROME,
+    CONTENT,
+    HEADINGS,
+    UNMARKED,
+    Block,
+    marks_content,
+    read_blocks,
+    tree_distance,
+)
 from viewtide.llm.min_cut import cheapest_labels
 
 # Costs in log-odds: the most that text alone can say, what markup adds, and what it costs to part neighbours.
 _MAX_TEXT_ODDS, _CONTENT_ODDS, _CHROME_ODDS, _OUTSIDE_CONTENT_ODDS = 5.0, 6.0, -14.0, -4.0
 # A heading is short by nature, so its text counts no more than this against it.
-_HEADINGS, _MIN_HEADING_ODDS = ("h1", "h2", "h3", "h4"), -1.0
+_MIN_HEADING_ODDS = -1.0
 _ADJACENT_COST, _SIBLING_COST, _MAX_DISTANCE = 2.0, 0.5, 8
 _CAPACITY_PER_ODDS = 100
 # How firmly training holds on to the default weights, and its number of Newton steps.
@@ -80,7 +89,7 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
 
 def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str:
     blocks = read_blocks(html)
-    has_content = any(block.box.marking == CONTENT for block in blocks)
+    has_content = marks_content(blocks)
     leanings = [round(_CAPACITY_PER_ODDS * _content_odds(block, classifier, has_content)) for block in blocks]
     ties = ((one, other, round(_CAPACITY_PER_ODDS * cost)) for one, other, cost in _smoothness(blocks))
     return "\n".join(block.text for block, is_content in zip(blocks, cheapest_labels(leanings, ties)) if is_content)
@@ -95,7 +104,7 @@ def _features(block: Block) -> tuple[float, ...]:
 
 def _content_odds(block: Block, classifier: BlockClassifier, page_marks_content: bool) -> float:
     odds = min(max(math.sumprod(classifier, _features(block)), -_MAX_TEXT_ODDS), _MAX_TEXT_ODDS)
-    if block.box.tag in _HEADINGS and not block.link_share:
+    if block.box.tag in HEADINGS and not block.link_share:
         odds = max(odds, _MIN_HEADING_ODDS)
     if block.box.marking == CHROME:
         return odds + _CHROME_ODDS
