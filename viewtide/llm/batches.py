@@ -31,6 +31,11 @@ def text_chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterat
             yield texts[rows]
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Texts as Python strings. A null is empty, and bytes that aren't UTF-8 become replacement characters."""
+    return [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by ``key`` into batches of about ``limit`` bytes that split no key."""
     held: list[pa.RecordBatch] = []

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.batches import text_chunks
+from viewtide.llm.batches import decoded, text_chunks
 from viewtide.llm.frames import bounded_sample
 from viewtide.llm.html_blocks import (
     CHROME,
@@ -58,7 +58,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 2000) -> BlockClassi
 
     @F.arrow_udf("array<array<double>>")
     def examples(htmls: pa.Array) -> pa.Array:
-        marked = ([block for block in read_blocks(html) if block.box.marking != UNMARKED] for html in _decoded(htmls))
+        marked = ([block for block in read_blocks(html) if block.box.marking != UNMARKED] for html in decoded(htmls))
         rows = [[(float(block.box.marking == CONTENT), *_features(block)) for block in page] for page in marked]
         return pa.array(rows, pa.list_(pa.list_(pa.float64())))
 
@@ -81,7 +81,7 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in text_chunks(batches):
-            yield pa.array([main_text(html, classifier) for html in _decoded(htmls)], pa.string())
+            yield pa.array([main_text(html, classifier) for html in decoded(htmls)], pa.string())
 
     # Otherwise Spark would parse once for a filter on the result and again for the column.
     return pages.withColumn("text", extract.asNondeterministic()("html"))
@@ -135,7 +135,3 @@ def _logistic_fit(features: np.ndarray, labels: np.ndarray, counts: np.ndarray)
         slope = features.T @ (counts * errors) - _PRIOR_STRENGTH * (weights - prior)
         weights = weights + np.linalg.solve(curvature, slope)
     return BlockClassifier(*weights.tolist())
-
-
-def _decoded(htmls: pa.Array) -> Iterator[str]:
-    return ((html or b"").decode(errors="replace") for html in htmls.cast(pa.large_binary()).to_pylist())

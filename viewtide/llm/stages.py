@@ -19,6 +19,7 @@ from viewtide.llm.jaccard_join import JaccardJoin
 from viewtide.llm.line_dedup import drop_boilerplate_lines
 from viewtide.llm.packing import pack_documents
 from viewtide.llm.quality import NeighbourModel, fit_quality_model, score_quality
+from viewtide.llm.sequences import exact_copies
 from viewtide.llm.token_counts import count_tokens
 from viewtide.session import unset_settings
 from viewtide.sources import files
@@ -112,7 +113,7 @@ def pack_sequences(
     """Count tokens and pack them. A sequence gets ``per_source`` pieces of a source, and one of a text's copies."""
     _fill_in_settings(spark)
     counted = count_tokens(docs.select("doc_id", "source", "text"), tokenizer_or_default(tokenizer))
-    return pack_documents(counted, F.col("source"), F.hex(F.xxhash64("text")), capacity, per_source=per_source)
+    return pack_documents(counted, F.col("source"), exact_copies(), capacity, per_source=per_source)
 
 
 def _finished_or_unused(spark: SparkSession, path: str) -> str:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.batches import list_array, struct_array, text_chunks
+from viewtide.llm.batches import decoded, list_array, struct_array, text_chunks
 from viewtide.llm.frames import with_fields
 from viewtide.llm.prefix_counter import PrefixCounter, load_vocabulary
 
@@ -70,8 +70,7 @@ def _with_tables(docs: DataFrame, tokenizer_file: str, describe: Callable[..., p
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PrefixCounter(vocabulary)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            texts = [(text or b"").decode(errors="replace") for text in chunk.cast(pa.large_binary()).to_pylist()]
-            yield describe(*map(list, zip(*counter.tables(texts))))
+            yield describe(*map(list, zip(*counter.tables(decoded(chunk)))))
 
     # Otherwise Spark would count once for a filter on the result and again for its columns.
     return with_fields(docs, count.asNondeterministic()("text"))
