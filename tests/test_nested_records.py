@@ -1,6 +1,7 @@
 """Records with every Avro type. The messages, and the damage to them, are made up for the tests."""
 
 import json
+import math
 import random
 import struct
 from collections import Counter
@@ -112,6 +113,35 @@ def test_nested_values_are_encoded_unless_an_item_does_not_fit(spark):
     assert encoded == [b"\x01\x04\x02\x00\x00", b"\x00\x00", None]
 
 
+@pytest.mark.parametrize("kind, layout", [("float", "<f"), ("double", "<d")])
+def test_floating_point_numbers_are_encoded_bit_for_bit(spark, kind, layout):
+    values = [0.0, -0.0, 0.1, -1.5, 1e-45, 5e-324, 3e38, math.inf, -math.inf, math.nan]
+    rows = spark.createDataFrame([(value,) for value in [*values, None]], "value double")
+    encoded = [row[0] for row in rows.select(avro.encode(parse_schema(f'"{kind}"'), F.col("value"))).collect()]
+    assert encoded == [*(struct.pack(layout, value) for value in values), None]
+
+
+def test_a_union_rounds_no_number_that_a_later_branch_holds(spark):
+    rows = spark.createDataFrame([(3.0,), (1.5,), (0.1,), (None,)], "value double")
+    schema = parse_schema('["long", "float", "double", "null"]')
+    assert [row[0] for row in rows.select(avro.encode(schema, F.col("value"))).collect()] == [
+        number(0) + number(3),
+        number(1) + struct.pack("<f", 1.5),
+        number(2) + struct.pack("<d", 0.1),
+        number(3),
+    ]
+
+
+def test_a_record_of_every_type_survives_being_encoded_again(spark):
+    schema = parse_schema(json.dumps(record("R", **FIELDS, rates={"type": "map", "values": "double"})))
+    body = BODY + number(1) + text("eur") + struct.pack("<d", 1.1) + number(0)
+    values = spark.createDataFrame([(body,)], "body binary").select(avro.decode(F.col("body"), schema).alias("value"))
+    value = F.col("value")
+    too_long = avro.encode(schema, value.withField("pair", F.lit(b"abc")))
+    before, after, refused = values.select(value, avro.decode(avro.encode(schema, value), schema), too_long).first()
+    assert before.rates == {"eur": 1.1} and after == before and refused is None
+
+
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
 def test_whole_profiles_survive_the_round_trip(spark, request, data, tmp_path):
     def optional(value, encode):

@@ -33,13 +33,17 @@ KINDS_HELD = {
     pa.float64(): ("float", "double"),
     pa.string(): ("string", "enum"),
 }
+# The Java class and method that give the bits of each floating-point type, and its bytes.
+_FLOAT_BITS = {
+    "float": ("java.lang.Float", "floatToIntBits", 4),
+    "double": ("java.lang.Double", "doubleToLongBits", 8),
+}
 
 
 def encode(schema: AvroType, value: Column) -> Column:
     """The bytes of a value, or null if it doesn't fit. A union takes its first branch that fits."""
     if schema.kind == "union":
-        numbers = [_encode_number(F.lit(i), i.bit_length() // 7 + 1) for i in range(len(schema.parts))]
-        return F.coalesce(*[F.concat(number, encode(part, value)) for number, part in zip(numbers, schema.parts)])
+        return F.coalesce(*[_encode_branch(schema, number, value) for number in range(len(schema.parts))])
     if schema.kind == "null":
         return F.when(value.isNull(), F.lit(b""))
     if schema.kind == "record":
@@ -50,6 +54,11 @@ def encode(schema: AvroType, value: Column) -> Column:
         items = F.unhex(F.array_join(F.transform(value, lambda item: F.hex(encode(schema.parts[0], item))), "", "?"))
         end = F.when(F.size(value) > 0, F.lit(b"\x00")).otherwise(F.lit(b""))
         return F.concat(_encode_number(F.size(value), INT_BYTES), items, end)
+    if schema.kind == "map":
+        entry = AvroType("record", [AvroType("string"), *schema.parts], ["key", "value"])
+        return encode(AvroType("array", [entry]), F.map_entries(value))
+    if schema.kind == "fixed":
+        return F.when(F.octet_length(value) == schema.size, value.cast("string").cast("binary"))
     if schema.kind in ("string", "bytes"):
         octets = value.cast("string").cast("binary")
         return F.concat(_encode_number(F.length(octets), INT_BYTES), octets)
@@ -59,7 +68,23 @@ def encode(schema: AvroType, value: Column) -> Column:
         return _encode_number(F.nullif(F.array_position(F.lit(schema.names), value), F.lit(0)) - 1, INT_BYTES)
     if schema.kind == "boolean":
         return F.unhex(value.cast("int").cast("string"))
-    raise ValueError(f"values of type {schema.kind} can be decoded but not encoded")
+    return _encode_float(value.try_cast(schema.kind), *_FLOAT_BITS[schema.kind])
+
+
+def _encode_branch(union: AvroType, number: int, value: Column) -> Column:
+    """A number that this branch would round is left to a later floating-point branch, if there is one."""
+    branch, *later = union.parts[number:]
+    encoded = F.concat(_encode_number(F.lit(number), number.bit_length() // 7 + 1), encode(branch, value))
+    if branch.kind in ("int", "long", "float") and any(part.kind in _FLOAT_BITS for part in later):
+        return F.when(value.try_cast(branch.kind).cast("double") == value.try_cast("double"), encoded)
+    return encoded
+
+
+def _encode_float(number: Column, java_class: str, method: str, width: int) -> Column:
+    bits = F.reflect(F.lit(java_class), F.lit(method), number).cast("long")
+    lowest_first = "".join(f"${8 - octet}" for octet in range(width))
+    digits = F.regexp_replace(F.lpad(F.hex(bits), 16, "0"), "(..)" * 8, lowest_first)
+    return F.when(number.isNotNull(), F.unhex(digits))
 
 
 def _encode_number(number: Column, width: int) -> Column:
