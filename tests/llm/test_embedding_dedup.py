@@ -5,6 +5,8 @@ import pytest
 
 from tests.helpers import tuples
 from tests.llm.corpus import frame, least_reachable, with_clashes
+from viewtide.llm import embedding_dedup
+from viewtide.llm.crowds import NO_CROWD, crowd_numbers
 from viewtide.llm.embedding_dedup import group_similar_vectors
 from viewtide.llm.pivots import candidates, describe, plan_index
 
@@ -49,7 +51,8 @@ def test_the_plan_for_a_billion_vectors_keeps_its_recall(length, threshold):
     assert max(meetings) == 1 and sum(meetings) >= 0.97 * len(base)
 
 
-def test_floods_of_copies_and_chains_are_counted_exactly_across_blocks(spark, without_broadcasts):
+@pytest.mark.parametrize("sample_rows", [0, 4096], ids=["unrecognized", "recognized"])
+def test_floods_of_copies_and_chains_are_counted_exactly_across_blocks(spark, without_broadcasts, sample_rows):
     rng = np.random.default_rng(1)
     base = unit(rng.normal(size=(100, 32)))
     chain = [base[2]]
@@ -57,12 +60,42 @@ def test_floods_of_copies_and_chains_are_counted_exactly_across_blocks(spark, wi
         chain.append(at_cosine(rng, chain[-1], 0.94))
     near = at_cosine(rng, np.tile(base[0], (150, 1)), 0.99)
     rows = rng.permutation(np.concatenate([base, near, near[:5], np.tile(base[1], (60, 1)), [4 * base[1]], chain]))
-    found, linked = grouped(spark, rows, block_rows=40)
+    found, linked = grouped(spark, rows, block_rows=40, sample_rows=sample_rows)
     assert found.n_links.tolist() == linked.sum(axis=1).tolist()
     assert found.component_id.tolist() == list(least_reachable(range(len(rows)), np.argwhere(linked).tolist()).values())
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_crowd_ends_at_half_the_angle_of_the_threshold():
+    angles = math.acos(0.9) / 2 * np.array([-1.0001, -0.9999, 0, 0.9999, 1.0001])
+    centres = [np.array([1.0, 0.0, 0.0]), np.array([1.0, 0.0])]
+    found = crowd_numbers(np.column_stack([np.cos(angles), np.sin(angles)]), centres, 0.9)
+    assert found.tolist() == [NO_CROWD, 1, 1, 1, NO_CROWD]
+
+
+def test_crowds_that_touch_and_their_stragglers_count_each_link_once(spark):
+    angles = np.random.default_rng(2).normal(np.repeat([0.0, 0.4, 0.8, 3.0], 100), 0.12)
+    found, linked = grouped(spark, np.column_stack([np.cos(angles), np.sin(angles)]), block_rows=60, recall=1.0)
+    assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    assert found.component_id.tolist() == [0] * 300 + [300] * 100
+
+
+def test_the_work_on_a_flood_of_near_copies_grows_in_proportion(spark, monkeypatch):
+    rng, tiles, tiled_rows = np.random.default_rng(3), embedding_dedup._tiles, []
+
+    def counted_tiles(*arguments):
+        tiled_rows.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    base = unit(rng.normal(size=(200, 32)))
+    for size in (500, 2_000):
+        rows = np.concatenate([base, at_cosine(rng, np.tile(base[0], (size, 1)), 0.985)])
+        found, linked = grouped(spark, rows, block_rows=50, sample_rows=100)
+        assert found.n_links.tolist() == linked.sum(axis=1).tolist()
+    assert tiled_rows[1] <= 4 * tiled_rows[0]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (20, None), (21, [1e-30, 2e-30])]

@@ -1,7 +1,8 @@
 """Group embeddings that are near copies, with a pivot-permutation index.
 
 The inverted lists hold only ids and short descriptions, whatever the length of the vectors. A vector
-itself is sent only to the lists in which it has a candidate, where exact cosines decide.
+itself is sent only to the lists in which it has a candidate, where exact cosines decide. The vectors of
+a crowd are indexed like all others, but meet only outsiders, so a flood of near copies takes linear work.
 """
 
 import math
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from viewtide.llm.batches import list_array, struct_array
 from viewtide.llm.components import connected_components, merge_labels
+from viewtide.llm.crowds import NO_CROWD, crowd_numbers, find_centres
 from viewtide.llm.frames import attach, broadcast_if_small, with_fields
-from viewtide.llm.pivots import DESCRIBED, PivotPlan, candidates, describe, plan_index, unit_rows
+from viewtide.llm.pivots import DESCRIBED, PivotPlan, candidates, describe, plan_index, units_by_length
 from viewtide.sources.workspace import materialize
 
 _TILE = ("list", "first_block", "second_block")
@@ -27,13 +29,19 @@ _DENSE_SHARE = 1 / 32
 
 
 def group_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.995, block_rows: int = 8192, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    recall: float = 0.995,
+    block_rows: int = 8192,
+    seed: int = 0,
+    sample_rows: int = 4096,
 ) -> DataFrame:
     """Link the pairs of ``embedding`` that the index finds with a cosine of ``threshold`` or more.
 
     The index is tuned to find about the share ``recall`` of pairs right at the threshold, and finds more of
     the closer ones. A list longer than ``block_rows`` is split over tasks. Cosines are in double precision.
-    Exact copies are indexed once, and no task emits pairs: only counts and one link per vector.
+    Exact copies are indexed once, and no task emits pairs: only counts and one link per vector. Crowds
+    are recognized among at most ``sample_rows`` vectors; the index finds the links of any that this misses.
 
     Returns for each integer ``vec_id`` its ``n_links``, the smallest id that links reach as ``component_id``,
     and ``kept`` for that id itself.
@@ -46,7 +54,8 @@ def group_similar_vectors(
     rows = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("vector"))
     content = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
     rows = materialize(rows.withColumn("content", F.when(F.col("vector").isNotNull(), content)))
-    distinct = materialize(_described(rows.dropna().withColumn("length", F.size("vector")), threshold, recall, seed))
+    indexed = rows.dropna().withColumn("length", F.size("vector"))
+    distinct = materialize(_described(indexed, find_centres(indexed, threshold, sample_rows), threshold, recall, seed))
 
     def retrieve(tile: pa.Table) -> pa.Table:
         has_candidate = np.zeros(len(tile), bool)
@@ -58,11 +67,12 @@ def group_similar_vectors(
     def verify(tile: pa.Table) -> pa.Table:
         return _verified(tile.sort_by("node"), threshold)
 
-    tiles = _tiles(distinct.select("node", "length", "plan", "description", "lists"), block_rows)
+    tiles = _tiles(distinct.select("node", "length", "plan", "description", "crowd", "lists"), block_rows)
     retrieved = materialize(tiles.groupBy(*_TILE).applyInArrow(retrieve, tiles.schema))
     retrieved = broadcast_if_small(retrieved, _ROWS_PER_POSTING * retrieved.count())
     fetched = distinct.select("node", "copies", "vector").join(retrieved, "node")
-    found = materialize(fetched.groupBy(*_TILE).applyInArrow(verify, "node long, root long, links long"))
+    verified = fetched.groupBy(*_TILE).applyInArrow(verify, "node long, root long, links long")
+    found = materialize(verified.union(_within_crowds(distinct)))
 
     classes = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -87,22 +97,23 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _described(rows: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
-    """Each distinct vector as a ``node`` with its ``copies``, its length's ``plan``, ``description`` and ``lists``."""
+def _described(rows: DataFrame, centres: list[np.ndarray], threshold: float, recall: float, seed: int) -> DataFrame:
+    """Each distinct vector as a ``node`` with its ``copies``, ``plan``, ``description``, ``lists`` and ``crowd``."""
 
     @F.arrow_udf("pivots long, posted long, min_shared long")
     def planned(lengths: pa.Array, sizes: pa.Array) -> pa.Array:
         shapes = zip(lengths.to_pylist(), sizes.to_pylist())
         return pa.array([plan_index(length, size, threshold, recall, seed)._asdict() for length, size in shapes])
 
-    @F.arrow_udf("description binary, lists array<int>")
+    @F.arrow_udf("description binary, lists array<int>, crowd int")
     def described(vectors: pa.Array, plans: pa.Array) -> pa.Array:
-        lengths, posted = vectors.value_lengths().to_numpy(), plans.field("posted").to_numpy()
-        nearest = np.empty((len(vectors), DESCRIBED), "<u2")
-        for alike in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
-            nearest[alike] = describe(_unit_matrix(vectors.take(alike)), plans[alike[0]]["pivots"].as_py(), seed)
+        posted = plans.field("posted").to_numpy()
+        nearest, crowds = np.empty((len(vectors), DESCRIBED), "<u2"), np.empty(len(vectors), np.int32)
+        for alike, units in units_by_length(vectors):
+            nearest[alike] = describe(units, plans[alike[0]]["pivots"].as_py(), seed)
+            crowds[alike] = crowd_numbers(units, centres, threshold)
         lists = list_array(posted, nearest[np.arange(DESCRIBED) < posted[:, None]].astype(np.int32))
-        return struct_array(description=pa.array(map(bytes, nearest), pa.binary()), lists=lists)
+        return struct_array(description=pa.array(map(bytes, nearest), pa.binary()), lists=lists, crowd=crowds)
 
     plans = materialize(rows.groupBy("length").count().select("length", planned("length", "count").alias("plan")))
     distinct = rows.groupBy("content", "length", "vector")
@@ -110,36 +121,67 @@ def _described(rows: DataFrame, threshold: float, recall: float, seed: int) -> D
     return with_fields(attach(distinct, plans, "length", "node"), described("vector", "plan"))
 
 
+def _within_crowds(vectors: DataFrame) -> DataFrame:
+    """For each ``node`` in a crowd, the crowd's least node as ``root`` and its ``links`` to the other members."""
+    members = vectors.where(F.col("crowd") != NO_CROWD)
+    crowds = members.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    # There are fewer crowds than sampled vectors.
+    members = members.join(F.broadcast(crowds), "crowd")
+    return members.select("node", "root", (F.col("size") - F.col("copies")).alias("links"))
+
+
 def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """Post vectors to their lists. A long list is cut into blocks, and each two of its blocks are a tile."""
+    """Post vectors to their lists. A long list is cut into blocks, and each two of its blocks are a tile.
+
+    A list's largest crowd has blocks of its own, with negative numbers, which don't meet each other.
+    """
     postings = vectors.withColumn("pivot", F.explode("lists")).withColumn("list", F.struct("length", "pivot"))
-    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    postings = attach(postings, materialize(sizes.where(F.col("blocks") > 1)), "list", "node").fillna({"blocks": 1})
+    postings = attach(postings, materialize(_layouts(postings, block_rows)), "list", "node").fillna({"blocks": 1})
+    is_apart, draw = F.col("crowd") == F.col("largest"), F.xxhash64("node")
+    partners = F.sequence(F.when(~is_apart, -F.col("crowd_blocks")).otherwise(0), F.col("blocks") - 1)
     return (
-        postings.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        postings.where(F.col("blocks") > 0)
+        .withColumn("block", F.when(is_apart, -1 - F.pmod(draw, "crowd_blocks")).otherwise(F.pmod(draw, "blocks")))
+        .withColumn("other", F.explode(partners))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", "node", "plan", "description")
+        .select(*_TILE, "block", "node", "plan", "description", "crowd")
     )
 
 
+def _layouts(postings: DataFrame, block_rows: int) -> DataFrame:
+    """For each list that isn't just one block, its ``largest`` crowd, the ``crowd_blocks`` and the other ``blocks``."""
+    crowd = F.when(F.col("crowd") != NO_CROWD, F.struct("count", "crowd"))
+    lists = postings.groupBy("list", "crowd").count().groupBy("list")
+    lists = lists.agg(F.max(crowd).alias("largest"), F.sum("count").alias("size"))
+    apart = F.coalesce("largest.count", F.lit(0))
+    layouts = lists.select(
+        "list",
+        F.col("largest.crowd").alias("largest"),
+        F.ceil(apart / block_rows).alias("crowd_blocks"),
+        F.ceil((F.col("size") - apart) / block_rows).alias("blocks"),
+    )
+    return layouts.where((F.col("crowd_blocks") > 0) | (F.col("blocks") > 1))
+
+
 def _candidate_steps(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Two runs of rows at a time, which cover the tile's pairs once, and which of their pairs are candidates."""
     [head] = tile.slice(0, 1).to_pylist()
     descriptions = np.frombuffer(b"".join(tile["description"].to_pylist()), "<u2").reshape(-1, DESCRIBED)
     first, second = (np.flatnonzero(tile["block"].to_numpy() == head[name]) for name in _TILE[1:])
     plan, is_one_block = PivotPlan(**head["plan"]), head["first_block"] == head["second_block"]
+    crowds = tile["crowd"].to_numpy()
     for row in range(0, len(first), _STEP_ROWS):
         for column in range(row if is_one_block else 0, len(second), _STEP_ROWS):
             left, right = first[row : row + _STEP_ROWS], second[column : column + _STEP_ROWS]
             pairs = candidates(descriptions[left], descriptions[right], head["list"]["pivot"], plan)
+            pairs &= (crowds[left, None] != crowds[right]) | (crowds[right] == NO_CROWD)
             yield left, right, np.triu(pairs, 1) if is_one_block and row == column else pairs
 
 
 def _verified(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector with links in a sorted tile, their number and the smallest id that they lead to."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    vectors = _unit_matrix(tile["vector"].combine_chunks())
+    [(_, vectors)] = units_by_length(tile["vector"].combine_chunks())
     labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for left, right, is_candidate in _candidate_steps(tile):
         rows, columns = np.nonzero(is_candidate)
@@ -152,7 +194,3 @@ def _verified(tile: pa.Table, threshold: float) -> pa.Table:
         np.add.at(links, other, copies[one])
         labels = merge_labels(labels, one, other)
     return pa.table({"node": nodes, "root": nodes[labels], "links": links}).filter(links > 0)
-
-
-def _unit_matrix(vectors: pa.Array) -> np.ndarray:
-    return unit_rows(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))

@@ -9,9 +9,11 @@ spot, as it would in a sample.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 DESCRIBED, MIN_PIVOTS, MAX_PIVOTS = 32, 256, 1 << 16
 # Fewer pivots are taken rather than posting a vector more often than this.
@@ -74,6 +76,14 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the vectors of each length, and those vectors as unit rows in double precision."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        yield alike, unit_rows(vectors.take(alike).flatten().to_numpy().astype(np.float64).reshape(-1, length))
+
+
 def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Count shared pivots by adding up, for each left vector, its pivots' inverted lists of right vectors."""
     names, lists = np.unique(np.concatenate([left, right]), return_inverse=True)
