@@ -5,9 +5,9 @@ from itertools import batched, pairwise
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, with_clashes
 from viewtide.llm.inputs import tokenizer_or_default
-from viewtide.llm.jobs import training_sequences
+from viewtide.llm.jobs import packed_sequences, training_sequences
 from viewtide.llm.sequences import exact_copies, fill_sequences
 from viewtide.llm.stages import pack_sequences
 
@@ -39,6 +39,27 @@ def test_sequences_hold_every_token_of_every_row_once(spark, tmp_path, without_b
     assert all(row.offsets[0] == 0 and len(row.token_ids) <= 64 for row in found)
 
 
+def test_no_sequence_holds_two_near_copies_whatever_their_ids(spark, tmp_path):
+    rng, tokenizer = random.Random(10), Tokenizer.from_file(tokenizer_or_default(None))
+    original = prose(rng, 100)
+    copies = [(doc_id, edited(rng, original, 1)) for doc_id in (1, 2, 3, 4, 4, None, None)]
+    copies += [(0, original), (0, original), (None, original)]
+    others = [(100 + number, prose(rng, 20)) for number in range(20)]
+    rows = [(doc_id, f"s{number}", text) for number, (doc_id, text) in enumerate(copies + others)]
+    found = sequences_of(spark, tmp_path, rows)
+
+    assert [sum(doc_id in dict(copies) for doc_id in row.doc_ids) for row in found] == [1] * len(copies)
+    assert Counter(
+        (doc_id, *row.token_ids[start:stop])
+        for row in found
+        for doc_id, (start, stop) in zip(row.doc_ids, pairwise([*row.offsets, None]), strict=True)
+    ) == Counter((doc_id, *tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, _, text in rows)
+
+    pieces = packed_sequences(spark, tmp_path).collect()
+    assert len(pieces) == len(rows)
+    assert len({row.bin_id for row in pieces if row.cluster == "0"}) == len(copies)
+
+
 def test_texts_that_changed_since_packing_are_refused(spark, tmp_path):
     packed, changed = (frame(spark, [(1, "s", text)], DOCUMENTS) for text in ("one two", "one"))
     pieces = pack_sequences(spark, packed, tmp_path)

@@ -17,7 +17,7 @@ from viewtide.llm.line_dedup import drop_boilerplate_lines
 from viewtide.llm.lm_scoring import Training, score_with_language_model
 from viewtide.llm.quality import score_quality
 from viewtide.llm.sequences import exact_copies, fill_sequences
-from viewtide.llm.stages import QUALITY_FOLD, pack_sequences, quality_model
+from viewtide.llm.stages import QUALITY_FOLD, pack_copies_apart, quality_model
 from viewtide.llm.token_counts import count_tokens
 from viewtide.sources.workspace import run_and_tidy_up
 
@@ -143,8 +143,9 @@ def boilerplate_free_texts(
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, capacity: int = 2048, per_source: int = 1
 ) -> DataFrame:
-    """Where each document's tokens go in training sequences that mix sources and keep copies apart."""
-    return pack_sequences(spark, read_table(spark, data_dir, "documents"), data_dir, tokenizer, capacity, per_source)
+    """Where each document's tokens go in training sequences that mix sources and keep exact and near copies apart."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_copies_apart(spark, docs, tokenizer, capacity, per_source).drop("content")
 
 
 @_job
@@ -153,5 +154,6 @@ def training_sequences(
 ) -> DataFrame:
     """The packed sequences themselves: their token ids, and where each document's piece begins."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = pack_sequences(spark, docs, data_dir, tokenizer, capacity, per_source)
+    # Near copies may share an id, so a piece's tokens are found by its exact text rather than by its group.
+    pieces = pack_copies_apart(spark, docs, tokenizer, capacity, per_source).withColumn("cluster", F.col("content"))
     return fill_sequences(pieces, docs, exact_copies(), tokenizer_or_default(tokenizer), capacity)

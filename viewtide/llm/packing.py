@@ -28,6 +28,7 @@ def pack_documents(
     capacity: int = 2048,
     shard_pieces: int = 8192,
     per_source: int = 1,
+    tags: Sequence[str] = (),
 ) -> DataFrame:
     """Place each document, given by an integer ``doc_id`` and ``n_tokens``, in bins of ``capacity`` tokens.
 
@@ -43,6 +44,8 @@ def pack_documents(
     becomes full pieces and a remainder. One with no, or a null number of, tokens has one empty piece
     without a bin. Repeated rows and null ids are packed like any others, and other columns are ignored.
     Pieces of equal size go in order of id, and of equally full bins the older one is taken.
+
+    The string columns named in ``tags`` are handed on to each piece, to tell apart rows that share an id.
     """
     if min(capacity, shard_pieces, per_source) < 1:
         raise ValueError("capacity, shard_pieces and per_source must be positive")
@@ -51,17 +54,18 @@ def pack_documents(
         F.col("doc_id").cast("long"),
         F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length"),
         *((F.lit(None) if label is None else label).cast("string").alias(name) for name, label in labels.items()),
+        *tags,
     )
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
     pieces = (
         materialize(sized)
         .select("*", F.posexplode(starts).alias("piece", "token_start"))
         .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(capacity)))
-        .select("doc_id", F.col("piece").cast("long"), "token_start", "n_tokens", "source", "cluster")
+        .select("doc_id", F.col("piece").cast("long"), "token_start", "n_tokens", "source", "cluster", *tags)
     )
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(_LARGEST_FIRST)
+        shard = shard.sort_by([*_LARGEST_FIRST, *((tag, "ascending") for tag in tags)])
         columns = (shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
         places = best_fit(*columns, capacity, per_source)
         first_bin = shard["shard"][0].as_py() << 32
@@ -69,7 +73,8 @@ def pack_documents(
         offsets = pa.array([place and place[1] for place in places], pa.int64())
         return shard.drop_columns("shard").append_column("bin_id", bins).append_column("bin_offset", offsets)
 
-    return _sharded(pieces, shard_pieces).groupBy("shard").applyInArrow(pack, f"{_PLACED}, {_PLACES}")
+    schema = ", ".join([_PLACED, *(f"{tag} string" for tag in tags), _PLACES])
+    return _sharded(pieces, shard_pieces).groupBy("shard").applyInArrow(pack, schema)
 
 
 def best_fit(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.llm.decontamination import find_contamination
+from viewtide.llm.frames import attach
 from viewtide.llm.inputs import in_fold, read_table, tokenizer_or_default
 from viewtide.llm.jaccard_join import JaccardJoin
 from viewtide.llm.line_dedup import drop_boilerplate_lines
@@ -23,7 +24,7 @@ from viewtide.llm.sequences import exact_copies
 from viewtide.llm.token_counts import count_tokens
 from viewtide.session import unset_settings
 from viewtide.sources import files
-from viewtide.sources.workspace import run_and_tidy_up, scratch_folder
+from viewtide.sources.workspace import materialize, run_and_tidy_up, scratch_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -110,12 +111,40 @@ def pack_sequences(
     capacity: int = 2048,
     per_source: int = 1,
 ) -> DataFrame:
-    """Count tokens and pack them. A sequence gets ``per_source`` pieces of a source, and one of a text's copies."""
+    """Count tokens and pack them. A sequence gets ``per_source`` pieces of a source, and one of a text's copies.
+
+    This is for documents whose near copies have been dropped. For any others, use ``pack_copies_apart``.
+    """
     _fill_in_settings(spark)
     counted = count_tokens(docs.select("doc_id", "source", "text"), tokenizer_or_default(tokenizer))
     return pack_documents(counted, F.col("source"), exact_copies(), capacity, per_source=per_source)
 
 
+def pack_copies_apart(
+    spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, per_source: int = 1
+) -> DataFrame:
+    """Like ``pack_sequences``, but a sequence gets one piece of each group of exact and near copies.
+
+    A piece's ``cluster`` is the least id in its group; a row without an id takes part under a large one made
+    from its text. The added column ``content`` is the row's ``exact_copies``, which finds its text again.
+    """
+    _fill_in_settings(spark)
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)
+    docs = docs.select("doc_id", "source", "text", F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("member"))
+    groups = run_and_tidy_up(partial(_later_copies, docs.select(F.col("member").alias("doc_id"), "text")))
+    counted = count_tokens(docs.withColumn("content", exact_copies()), tokenizer_or_default(tokenizer))
+    sized = materialize(counted.select("doc_id", "source", "member", "content", "n_tokens"))
+    grouped = attach(sized, groups.withColumnRenamed("doc_id", "member"), "member", "content")
+    cluster = F.coalesce("component_id", "member")
+    return pack_documents(grouped, F.col("source"), cluster, capacity, per_source=per_source, tags=["content"])
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that isn't the least of its group of copies, once, with that least as ``component_id``."""
+    groups = JaccardJoin().groups(docs).where(F.col("component_id") != F.col("doc_id"))
+    return materialize(groups.select("doc_id", "component_id").distinct())
+
+
 def _finished_or_unused(spark: SparkSession, path: str) -> str:
     """The folder of the attempt at a stage that finished, or else the one for its next attempt."""
     attempts = (path if attempt == 1 else f"{path}.{attempt}" for attempt in count(1))
