@@ -62,6 +62,17 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, medium_dir):
     assert 10 ** (gain / tokens) > 1.5
 
 
+def test_states_learn_every_frequent_word_of_a_large_vocabulary(spark):
+    # All words end alike and are as frequent, so only symbols of their own can tell them apart.
+    words = [f"w{number}ed" for number in range(70_000)]
+    texts = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)] * 20
+    probes = words[::70]
+    held_out, training = F.col("doc_id") >= len(texts), BRIEF._replace(common_words=1_000)
+    scored = score_with_language_model(documents(spark, texts + probes), held_out, training).where("held_out").collect()
+    assert len({row.base_score for row in scored}) == 1
+    assert len({row.score for row in scored}) == len(probes)
+
+
 def test_repeated_rows_and_null_ids_each_count(spark):
     docs = frame(spark, [(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
     scored = score_with_language_model(docs, F.col("doc_id") > 5, BRIEF)

@@ -1,8 +1,8 @@
 """Score texts with a hidden Markov language model that is trained on the corpus itself.
 
-The states emit symbols. The most frequent words are symbols of their own; every other word belongs
-to a class of words with a like ending, in which it has a share by its count. So the model that tasks
-receive has a fixed size, while the word counts cover the whole corpus and stay a distributed table.
+The states emit symbols. Every word that is seen often enough to learn from is a symbol of its own; a rarer
+one belongs to a class of words with a like ending, in which it has a share by its count. So the model that
+tasks receive grows with the frequent words, while the counts of all words stay a distributed table.
 """
 
 from collections.abc import Iterator
@@ -21,21 +21,24 @@ from viewtide.llm.frames import with_fields
 from viewtide.llm.hidden_markov import HiddenMarkovModel
 from viewtide.llm.words import Words, scramble
 from viewtide.operators.lookup import salted_lookup
+from viewtide.session import session_settings
 from viewtide.sources.workspace import materialize
 
 # A token is a 64-bit hash of its word whose lowest bits are its class. The end of a text is token 0.
 _CLASSES, _END = 256, 0
-_MAX_OWN_SYMBOLS, _MIN_OWN_COUNT = 8192, 20
-_COUNTED_BYTES, _BLOCK_TOKENS = 16 << 20, 1 << 18
+_SYMBOL = np.dtype("<u4")
+_COUNTED_BYTES, _BLOCK_TOKENS, _BATCH_ENTRIES = 16 << 20, 1 << 18, 1 << 16
+# Otherwise the shuffle files of all iterations pile up until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Training(NamedTuple):
     """How the model is trained.
 
     Every iteration reads all training tokens, in passages of ``passage_tokens`` that bound its memory.
-    Counts are broadcast for the words that make up over one in ``common_words`` tokens, of which there
-    can't be more than that; the others are joined. This setting changes no score if it is left above
-    the number of words that are symbols.
+    All words that are seen ``min_count`` times are symbols of their own, however many they are.
+    Counts are broadcast for those, and for the words that make up over one in ``common_words`` tokens;
+    the others are joined. The latter setting changes no score.
     """
 
     states: int = 16
@@ -43,6 +46,7 @@ class Training(NamedTuple):
     passage_tokens: int = 256
     common_words: int = 1 << 21
     seed: int = 0
+    min_count: int = 20
 
 
 class _Lexicon(NamedTuple):
@@ -68,7 +72,7 @@ def score_with_language_model(docs: DataFrame, held_out: Column, training: Train
     """
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     vocabulary = materialize(_token_counts(texts.where(~F.col("held_out"))))
-    lexicon, total, distinct = _lexicon(vocabulary, training.common_words)
+    lexicon, total, distinct = _lexicon(vocabulary, training.common_words, training.min_count)
     encoded = with_fields(texts, _encoding(texts, lexicon)).drop("text")
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
     model = _baum_welch(encoded.where(~F.col("held_out")), lexicon.masses / lexicon.masses.sum(), training)
@@ -114,21 +118,21 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _lexicon(vocabulary: DataFrame, common_words: int) -> tuple[_Lexicon, int, int]:
+def _lexicon(vocabulary: DataFrame, common_words: int, min_count: int) -> tuple[_Lexicon, int, int]:
     """The lexicon, and the numbers of all and of distinct training tokens."""
     by_class = vocabulary.groupBy(F.pmod("token", F.lit(_CLASSES))).agg(F.sum("count"), F.count("*"))
     classes, totals, sizes = np.array(by_class.collect(), np.int64).reshape(-1, 3).T
-    common = vocabulary.where(F.col("count") > int(totals.sum()) // common_words).toArrow()
+    common = vocabulary.where(F.col("count") >= min(int(totals.sum()) // common_words + 1, min_count)).toArrow()
     common = common.sort_by([("count", "descending"), ("token", "ascending")])
     tokens, counts = common["token"].to_numpy(), common["count"].to_numpy()
-    own = min(int((counts >= _MIN_OWN_COUNT).sum()), _MAX_OWN_SYMBOLS)
+    own = int((counts >= min_count).sum())
 
     # Every word counts once more than it was seen, and every class has room for one unseen word.
     symbols, masses = tokens % _CLASSES, np.append(np.ones(_CLASSES, np.int64), counts[:own] + 1)
     masses[classes] += totals + sizes
     np.subtract.at(masses, symbols[:own], counts[:own] + 1)
     symbols[:own] = _CLASSES + np.arange(own)
-    return _Lexicon(tokens, counts, symbols.astype("<u2"), masses), int(totals.sum()), int(sizes.sum())
+    return _Lexicon(tokens, counts, symbols.astype(_SYMBOL), masses), int(totals.sum()), int(sizes.sum())
 
 
 def _encoding(texts: DataFrame, lexicon: _Lexicon) -> Column:
@@ -147,7 +151,7 @@ def _encoding(texts: DataFrame, lexicon: _Lexicon) -> Column:
             tokens, lengths = _tokens(chunk)
             places, offsets = index.get_indexer(tokens), offsets_of(lengths)
             common, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-            symbols = (tokens & (_CLASSES - 1)).astype("<u2")
+            symbols = (tokens & (_CLASSES - 1)).astype(_SYMBOL)
             symbols[common] = known.symbols[places[common]]
             rare_counts = np.diff(np.searchsorted(rare, offsets))
             yield struct_array(
@@ -170,23 +174,38 @@ def _baum_welch(encoded: DataFrame, background: np.ndarray, training: Training)
 
 
 def _expected_counts(encoded: DataFrame, model: HiddenMarkovModel, passage_tokens: int) -> HiddenMarkovModel:
-    """Each task sums the counts of its texts into one matrix, and a shuffle adds the matrices row by row."""
-    states = [f"state_{state}" for state in range(len(model.initial))]
+    """Each task sums the counts of its texts into one matrix, and a shuffle adds the matrices row by row.
+
+    Sums are taken in double precision, and travel in single.
+    """
+    spark, states = encoded.sparkSession, [f"state_{state}" for state in range(len(model.initial))]
+    size = 1 + len(states) + model.emissions.shape[1]
+    shared = spark.sparkContext.broadcast(model._replace(emissions=model.emissions.astype(np.float32, order="F")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(np.column_stack(model))
+        current, total = shared.value, np.zeros((size, len(states)))
+        chain, by_symbol = np.split(total, [1 + len(states)])
         for batch in batches:
             symbols, lengths = _unpacked(batch["symbols"])
             passages = _cut(lengths, passage_tokens)
             offsets = offsets_of(passages)
             for block in slices(passages, _BLOCK_TOKENS):
-                own = symbols[offsets[block.start] : offsets[block.stop]]
-                total += np.column_stack(hidden_markov.expected_counts(model, own, passages[block]))
-        yield pa.record_batch([np.arange(total.shape[1]), *total], ["entry", *states])
-
-    schema = ", ".join(["entry long", *(f"{state} double" for state in states)])
-    summed = encoded.select("symbols").mapInArrow(count, schema).groupBy("entry").sum(*states).toArrow()
-    counts = np.zeros_like(np.column_stack(model))
+                # A block works on the symbols that it holds, so its cost doesn't grow with the vocabulary.
+                own, held = pd.factorize(symbols[offsets[block.start] : offsets[block.stop]])
+                narrowed = current._replace(emissions=current.emissions[:, held])
+                found = hidden_markov.expected_counts(narrowed, own, passages[block])
+                chain += np.column_stack([found.initial, found.transitions]).T
+                by_symbol[held] += found.emissions.T
+        used = np.flatnonzero(total.any(axis=1))
+        for entries in np.array_split(used, len(used) // _BATCH_ENTRIES + 1):
+            yield pa.record_batch([entries, *total[entries].T.astype(np.float32, order="C")], ["entry", *states])
+
+    schema = ", ".join(["entry long", *(f"{state} float" for state in states)])
+    partial = encoded.select("symbols").mapInArrow(count, schema)
+    with session_settings(spark, _FREE_SHUFFLES):
+        summed = partial.groupBy("entry").agg(*(F.sum(state).cast("float") for state in states)).toArrow()
+    shared.destroy()
+    counts = np.zeros((len(states), size))
     counts[:, summed["entry"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
     initial, transitions, emissions = np.split(counts, [1, 1 + len(states)], axis=1)
     return HiddenMarkovModel(initial[:, 0], transitions, emissions)
@@ -201,5 +220,5 @@ def _cut(lengths: np.ndarray, limit: int) -> np.ndarray:
 
 
 def _unpacked(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    symbols = np.frombuffer(b"".join(sequences.to_pylist()), "<u2")
+    symbols = np.frombuffer(b"".join(sequences.to_pylist()), _SYMBOL)
     return symbols, pc.binary_length(sequences).to_numpy().astype(np.int64) // symbols.itemsize
