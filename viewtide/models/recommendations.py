@@ -3,14 +3,18 @@
 The model is a set of ranked lists. For each page, one list has the pages that users first viewed
 right after it; one more, under a null ``after_page``, has all pages by their number of users. A
 user gets the list of their latest discovery, and then the general one, less what they have seen.
+
+Every join here is a merge join. Its tables compress so well that Spark, which goes by the size of their
+files, would otherwise gather millions of rows in the driver to broadcast them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup, salted_lookup
+from viewtide.operators.lookup import HotKeys, lookup
 from viewtide.operators.ordered import OrderedGroups, last_of, sum_of
 from viewtide.operators.ranking import top_k, with_rank
+from viewtide.operators.sizes import task_count
 from viewtide.operators.visits import identified
 from viewtide.sources.workspace import materialize
 
@@ -27,8 +31,9 @@ def discoveries(views: DataFrame) -> DataFrame:
 def hold_out_latest(found: DataFrame, min_pages: int) -> tuple[DataFrame, DataFrame]:
     """The discoveries to train on, and the latest one ``held_out`` for each user with enough of them."""
     latest = found.groupBy("userid").agg(F.max_by("pageid", "position").alias("held_out"), F.count("*").alias("pages"))
-    held_out = materialize(latest.where(F.col("pages") >= min_pages).drop("pages"))
-    return found.join(held_out.toDF("userid", "pageid"), ["userid", "pageid"], "left_anti"), held_out
+    held_out = materialize(latest.where(F.col("pages") >= min_pages).drop("pages")).hint("merge")
+    training = lookup(found, held_out, ["userid"]).where(~F.col("pageid").eqNullSafe(F.col("held_out")))
+    return materialize(training.drop("held_out")), held_out
 
 
 def fit_lists(found: DataFrame) -> DataFrame:
@@ -47,16 +52,16 @@ def recommend(found: DataFrame, lists: DataFrame, depth: int) -> DataFrame:
     are looked up, one per seen page, so the result is exact and the work is linear in the input. Every
     user asks for the first places of the general list, so those are salted.
     """
-    latest = found.groupBy("userid").agg(F.max_by("pageid", "position").alias("latest"))
-    last_place = F.col("position") + depth
-    places = F.sequence(F.when(F.col("position") == 1, 1).otherwise(last_place), last_place)
+    users = found.groupBy("userid").agg(F.max_by("pageid", "position").alias("latest"), F.count("*").alias("pages"))
     wanted = (
-        lookup(found.select("userid", "position"), latest, ["userid"], "inner")
-        .select("userid", "latest", F.explode(places).alias("place"))
+        materialize(users)
+        .repartition(task_count(found), "userid")
+        .select("userid", "latest", F.explode(F.sequence(F.lit(1), F.col("pages") + depth)).alias("place"))
         .select("userid", "place", F.explode(F.array("latest", F.lit(None))).alias("after_page"))
     )
     unseen = (
-        salted_lookup(materialize(wanted), lists, ["after_page", "place"], "userid", how="inner")
+        HotKeys(wanted, ["after_page", "place"], "userid")
+        .lookup(wanted, lists.hint("merge"), "inner")
         .select("userid", "pageid", F.when(F.isnotnull("after_page"), F.col("place")).alias("next_place"), "place")
         .unionByName(found.select("userid", "pageid"), allowMissingColumns=True)
         .groupBy("userid", "pageid")

@@ -1,9 +1,19 @@
 """Spark's estimates of sizes. They choose between plans that give the same result."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewtide.session import session_settings
 
 # What a row of a log takes in a Parquet file, about, and the size from which an estimate means "unknown".
 STORED_ROW_BYTES, UNKNOWN_BYTES = 16, 2**56
+# A task's share of a stored log. In an aggregation or a sort it takes some forty times as much memory.
+TASK_BYTES_SETTING, DEFAULT_TASK_BYTES = "spark.viewtide.taskBytes", 8 * 2**20
+# Beyond so many tasks their shares grow instead, since the driver tracks every block of a shuffle.
+MAX_TASKS = 2**15
+SHARE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 def result_bytes(rows: DataFrame) -> int:
@@ -28,5 +38,31 @@ def broadcast_bytes(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def task_count(stored: DataFrame) -> int:
+    """How many tasks it takes for each to get a fixed share of some stored rows, and for no core to idle."""
+    spark, size = stored.sparkSession, input_bytes(stored)
+    shares = -(-size // _task_bytes(spark, size)) if size < UNKNOWN_BYTES else int(spark.conf.get(COUNT_SETTINGS[0]))
+    return max(shares, spark.sparkContext.defaultParallelism)
+
+
+def tasks_sized_for(stored: DataFrame) -> AbstractContextManager:
+    """Within the block, scans and shuffles get more tasks for more stored rows, rather than larger ones.
+
+    A session that already divides its work more finely keeps its own settings.
+    """
+    spark, size = stored.sparkSession, input_bytes(stored)
+    share, tasks = _task_bytes(spark, size), task_count(stored)
+    if size <= share:
+        return nullcontext()
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    shares = {key: str(min(as_bytes(spark.conf.get(key)), share)) for key in SHARE_SETTINGS}
+    counts = {key: str(max(int(count), tasks)) for key in COUNT_SETTINGS if (count := spark.conf.get(key))}
+    return session_settings(spark, shares | counts)
+
+
+def _task_bytes(spark: SparkSession, size: int) -> int:
+    return max(int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES))), size // MAX_TASKS)
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()

@@ -4,8 +4,11 @@ from collections.abc import Callable
 from functools import partial, wraps
 from typing import ParamSpec
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.operators.sizes import tasks_sized_for
+from viewtide.schemas import Dataset
+from viewtide.sources.logs import stored_so_far
 from viewtide.sources.workspace import run_and_tidy_up
 
 Parameters = ParamSpec("Parameters")
@@ -22,3 +25,20 @@ def job(function: Callable[Parameters, DataFrame]) -> Callable[Parameters, DataF
 
     JOBS[function.__name__] = run
     return run
+
+
+def sized_by(dataset: Dataset) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Divide a job's work by the size of a dataset, so that a task's memory doesn't grow with it.
+
+    This covers what the job computes before it returns, so a job stores a result that is costly to compute.
+    """
+
+    def decorate(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(function)
+        def run(spark: SparkSession, data_dir: str, *arguments, **options) -> DataFrame:
+            with tasks_sized_for(stored_so_far(spark, data_dir, dataset)):
+                return function(spark, data_dir, *arguments, **options)
+
+        return run
+
+    return decorate

@@ -11,7 +11,7 @@ from viewtide.models.traffic import fit_forecast, forecast, traffic_examples
 from viewtide.operators.changelog import project_values, to_table
 from viewtide.operators.profiles import with_profile
 from viewtide.operators.ranking import DEPTH
-from viewtide.plans._job import job
+from viewtide.plans._job import job, sized_by
 from viewtide.schemas import PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import Outputs
@@ -55,6 +55,7 @@ def audience_segments(
 
 
 @job
+@sized_by(PAGEVIEWS)
 def page_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = DEPTH, min_pages: int = 5
 ) -> DataFrame:
