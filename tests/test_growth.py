@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.helpers import Site
+from tests.helpers import Site, assert_matches_sql, statement_of
 from tests.test_physical_plans import plan_of
 from viewtide.operators.sizes import TASK_BYTES_SETTING, tasks_sized_for
 from viewtide.plans import JOBS
@@ -47,3 +47,29 @@ def test_recommendations_broadcast_no_table_however_small_its_files(spark, tmp_p
     picks = JOBS["page_recommendations"](spark, site.data).orderBy("rank").collect()
     assert [(row.userid, row.pageid) for row in picks] == [("v", "p3"), ("v", "p0"), ("v", "p1"), ("v", "p4")]
     assert not any("BroadcastExchange" in plan for plan in writes.values())
+
+
+def plans_of(writes, table):
+    return [plan for path, plan in writes.items() if f"/{table}/" in path]
+
+
+@pytest.fixture
+def busy_site(tmp_path):
+    """Six minutes of arrivals, half of them for one page and every seventh late."""
+    views = [
+        (n // 2 - 45 * (n % 7 == 0), f"u{n % 5}" if n % 11 else None, "hot" if n % 2 else f"p{n % 60}", n % 9 or None)
+        for n in range(360)
+    ]
+    return Site(tmp_path).changes(("u1", 0, "F"), ("u2", 0, "F")).views(*views)
+
+
+def test_the_live_changelog_shuffles_an_ordinary_page_once(spark, busy_site, writes):
+    name = "page_totals_changelog_stream"
+    assert_matches_sql(JOBS[name](spark, busy_site.data), busy_site.data, statement_of(name))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans_of(writes, "changelog")] == [1]
+
+
+def test_the_live_changelog_spreads_a_hot_page_by_user(spark, busy_site, writes, as_if_large):
+    name = "page_totals_changelog_stream"
+    assert_matches_sql(JOBS[name](spark, busy_site.data), busy_site.data, statement_of(name))
+    assert re.search(r"Exchange hashpartitioning\(_strip.*userid", plans_of(writes, "changelog")[0])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.operators.sizes import broadcast_bytes, result_bytes
@@ -84,13 +84,18 @@ class HotKeys:
         self._hashes = [row.hash for row in leaders if row.hash is not None and row.drawn >= threshold]
         self._has_hot_salt = any(row.of_one_salt >= threshold for row in leaders)
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return F.xxhash64(*self._keys).isin(self._hashes) if self._hashes else F.lit(False)
+
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         if not self._hashes:
             return lookup(rows, table, self._keys, how)
         # Copies differ in nothing but where they are read. That is the same when a task is retried, but
         # it keeps Spark from pushing filters past the join, so it is used only where it is needed.
         origin = [F.spark_partition_id()] if self._has_hot_salt else []
-        salts = F.when(F.xxhash64(*self._keys).isin(self._hashes), SALTS_PER_PARTITION * _partitions(rows)).otherwise(1)
+        salts = F.when(self.is_hot, SALTS_PER_PARTITION * _partitions(rows)).otherwise(1)
         spread = rows.withColumn("_salt", F.pmod(F.hash(self._salt, *origin), salts))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return lookup(spread, copied, [*self._keys, "_salt"], how).drop("_salt")

@@ -1,9 +1,11 @@
 """From a table of windowed totals to its changelog: every value that each total passes through."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup
+from viewtide.operators.lookup import HotKeys, lookup
 from viewtide.operators.ordered import OrderedGroups, add_non_null, bits_of, sum_of
 from viewtide.operators.profiles import enrich_views
 from viewtide.operators.windows import SPAN, Strips, Windows, narrow
@@ -11,6 +13,9 @@ from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION
 from viewtide.sources.workspace import materialize
 
 VIEWER = ("gender", "pageid", "userid")
+STRIP_PAGE, STRIP_VIEWER = ("_strip", "gender", "pageid"), ("_strip", *VIEWER)
+# The slots in which a row brings its page a new user, given those in which the user was ``_seen`` before.
+NEW_SLOTS = "if(userid IS NULL, 0, _used & ~coalesce(_seen, 0))"
 
 
 def running_totals(views: DataFrame, users: DataFrame, windows: Windows) -> DataFrame:
@@ -67,22 +72,56 @@ def first_sightings(viewers: DataFrame, known: DataFrame | None) -> DataFrame:
     return narrow(rows.withColumns(bounds).where("_is_new"), F.col("_from"), F.col("_until")).select(*SPAN, *VIEWER)
 
 
-def changed_totals(earlier: DataFrame, arrived: DataFrame, windows: Windows, step: str) -> DataFrame:
+def changed_totals(
+    earlier: DataFrame, arrived: DataFrame, windows: Windows, step: str, log: DataFrame | None = None
+) -> DataFrame:
     """After each ``step`` of the spanned views that ``arrived``, the new or changed totals and their old values.
 
-    ``earlier`` has the ``per_viewer`` rows that were counted before. A page has a row per step at most
-    by the time its totals are put in order, however hot it is.
+    ``earlier`` has the ``per_viewer`` rows that were counted before. The views of a page and strip are
+    shuffled once, to a task that does all the rest. Those of a hot page are instead combined stage by
+    stage, down to a row per step. If ``arrived`` is costly to compute, pass the spanned ``log`` that it
+    comes from, in which to look for hot pages.
     """
-    page, totals = ["window_start", "gender", "pageid"], ["totalviewtime", "usercount"]
-    viewers = windows.explode(per_viewer(arrived, step).unionByName(earlier, allowMissingColumns=True))
-    is_first = F.row_number().over(Window.partitionBy(*page, "userid").orderBy(step)) == 1
-    in_order = Window.partitionBy(*page).orderBy(step)
+    strips = Strips(windows)
+
+    def with_earlier(views: DataFrame, *columns: str) -> DataFrame:
+        return strips.enter(views.select(*SPAN, *columns).unionByName(earlier, allowMissingColumns=True))
+
+    pages = with_earlier(arrived if log is None else log, "pageid", "userid")
+    is_hot = HotKeys(pages, ["_strip", "pageid"], "userid").is_hot
+    rows = with_earlier(arrived, *VIEWER, step, "viewtime")
+    hot = rows.where(is_hot).groupBy(*STRIP_VIEWER, step, "_used").agg(F.sum("viewtime").alias("viewtime"))
+    return _changes(rows.where(~is_hot).repartition(*STRIP_PAGE), strips, step).union(_changes(hot, strips, step))
+
+
+def _changes(rows: DataFrame, strips: Strips, step: str) -> DataFrame:
+    """Needs no shuffle if the rows are partitioned by strip and page."""
+    before = Window.partitionBy("_hash", *STRIP_VIEWER).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+    cells = strips.spread("viewtime") | _bits(strips, "_new")
+    steps = (
+        _hashed(rows, STRIP_VIEWER)
+        .withColumn("_seen", F.bit_or("_used").over(before))
+        .withColumn("_new", F.expr(NEW_SLOTS))
+        .groupBy(*STRIP_PAGE, step)
+        .agg(F.bit_or("_used").alias("_used"), *[F.expr(f"sum({value}) AS {cell}") for cell, value in cells.items()])
+    )
+    totals = {"totalviewtime": strips.pick("viewtime"), "usercount": strips.pick("_new")}
+    in_order = Window.partitionBy("_hash", "window_start", *STRIP_PAGE).orderBy(step)
     return (
-        viewers.withColumn("is_new", is_first & F.isnotnull("userid"))
-        .groupBy(*page, step)
-        .agg(F.sum("viewtime").alias("totalviewtime"), F.count_if("is_new").alias("usercount"))
+        strips.leave(_hashed(steps, STRIP_PAGE))
+        .select("_hash", "window_start", *STRIP_PAGE, step, *[added.alias(name) for name, added in totals.items()])
         .withColumns({name: F.sum(name).over(in_order) for name in totals})
         .withColumn("usercount", F.col("usercount").cast("int"))
         .withColumns({f"old_{name}": F.lag(name).over(in_order) for name in totals})
         .where(F.isnotnull(step) & (F.array(*totals) != F.array(*[f"old_{name}" for name in totals])))
+        .drop("_hash", "_strip")
     )
+
+
+def _bits(strips: Strips, mask: str) -> dict[str, str]:
+    return {f"{mask}_{slot}": f"bit_get({mask}, {slot})" for slot in strips.slots}
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a ``_hash`` to put ahead of the keys: a sort is quickest if its first column tells the groups apart."""
+    return rows.withColumn("_hash", F.xxhash64(*keys))

@@ -13,8 +13,9 @@ from viewtide.operators.sketches import as_unsketched, sketch_spans, with_estima
 from viewtide.operators.updates import changed_totals, per_viewer
 from viewtide.operators.windows import HOPPING, MINUTES, SPAN, Windows
 from viewtide.plans._inputs import VIEW_COLUMNS
-from viewtide.plans._job import job
+from viewtide.plans._job import job, sized_by
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION, PAGEVIEWS, USER_CHANGES
+from viewtide.session import COMPACT_FILE_SETTINGS, session_settings, unset_settings
 from viewtide.sources.logs import read_dataset, stream_dataset
 from viewtide.sources.tables import Outputs
 from viewtide.streaming.closing import ClosingWindows, HeldRankings
@@ -155,6 +156,7 @@ def top_pages_partition_clocks(
 
 
 @job
+@sized_by(PAGEVIEWS)
 def page_totals_changelog_stream(
     spark: SparkSession,
     data_dir: str,
@@ -174,14 +176,15 @@ def page_totals_changelog_stream(
     held = PartitionedWindows(run, windows, expected, ["arrived_at", "log_offset"], per_viewer)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        step = held.advance(with_genders(batch), batch_id)
+        step = held.advance(batch, batch_id, with_genders.join)
         arrived = step.arrived.withColumn("arrival_minute", truncate("arrived_at", MINUTE))
-        changes = windows.with_end(changed_totals(step.carried, arrived, windows, "arrival_minute"))
+        changes = windows.with_end(changed_totals(step.carried, arrived, windows, "arrival_minute", log=step.plain))
         others = changes.drop("arrival_minute").columns
         sink.append(with_utc_clocks(changes.select("arrival_minute", *others)), batch_id)
 
-    for views in run.feed(data_dir, PAGEVIEWS, minute):
-        run.each_batch_in_order(views.select(*ARRIVAL_ORDER, *VIEW_COLUMNS), publish, minute)
+    with session_settings(spark, unset_settings(spark, COMPACT_FILE_SETTINGS)):
+        for views in run.feed(data_dir, PAGEVIEWS, minute):
+            run.each_batch_in_order(views.select(*ARRIVAL_ORDER, *VIEW_COLUMNS), publish, minute)
     return sink.read()
 
 

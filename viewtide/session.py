@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# For jobs that write several times as much as they read.
+COMPACT_FILE_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

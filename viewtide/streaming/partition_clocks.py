@@ -11,7 +11,7 @@ from viewtide.operators.lookup import lookup
 from viewtide.operators.sizes import result_bytes
 from viewtide.operators.windows import Windows, narrow
 from viewtide.sources.tables import Outputs, Table, Transform
-from viewtide.streaming.closing import StreamClock, set_late_rows_aside
+from viewtide.streaming.closing import StreamClock, set_late_rows_aside, unchanged
 from viewtide.streaming.runs import StreamRun
 
 MAX_BROADCAST_CLOCK_BYTES = 4 * 2**20
@@ -37,11 +37,15 @@ def with_partition_time(
 
 
 class Step(NamedTuple):
-    """Spanned rows: those ``carried`` into a micro-batch, those that ``arrived`` in it, and those it ``closed``."""
+    """Spanned rows: those ``carried`` into a micro-batch, those that ``arrived`` in it, and those it ``closed``.
+
+    ``plain`` has the arrivals before they were enriched, which are cheaper to read.
+    """
 
     carried: DataFrame
     arrived: DataFrame
     closed: DataFrame
+    plain: DataFrame
 
 
 class PartitionedWindows:
@@ -57,16 +61,20 @@ class PartitionedWindows:
         self._run, self._windows, self._partitions, self._order, self._keep = run, windows, partitions, order, keep
         self._timed = Outputs(run.spark).table("timed")
 
-    def advance(self, batch: DataFrame, batch_id: int) -> Step:
+    def advance(self, batch: DataFrame, batch_id: int, enrich: Transform = unchanged) -> Step:
+        """``enrich`` adds columns after lateness is judged, so each reader joins just the rows and columns it needs."""
         windows, open_rows, clocks = self._windows, self._run.table("open_windows"), self._run.table("partition_clocks")
         timed = with_partition_time(batch, batch_id, clocks, self._order, self._partitions)
         slowest = F.when(F.count("clock") == F.count("*"), F.min(F.unix_micros("clock")))
         clock = StreamClock.advance_to(open_rows, clocks.read().agg(slowest).first()[0], batch_id)
-        timed = self._timed.replace(timed.withColumn("stream_time", F.greatest("stream_time", clock.before)))
+        stored = self._timed.replace(timed.withColumn("stream_time", F.greatest("stream_time", clock.before)))
+        timed = enrich(stored)
+        timed = timed.select(*timed.drop("stream_time").columns, "stream_time")
         set_late_rows_aside(self._run, timed, windows, batch_id)
 
         arrived, first_open = span_on_time(timed, windows), windows.first_open(clock.now)
         carried = open_rows.union(self._keep(arrived).limit(0), before=batch_id)
         held = carried.unionByName(arrived.select(*carried.columns))
         open_rows.replace(self._keep(narrow(held, first=first_open)), batch_id, clock=clock.current)
-        return Step(carried, arrived, narrow(held, last=first_open - 1).where(clock.now.isNotNull()))
+        closed = narrow(held, last=first_open - 1).where(clock.now.isNotNull())
+        return Step(carried, arrived, closed, span_on_time(stored, windows))
