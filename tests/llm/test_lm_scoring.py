@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, spaced_words, with_clashes
+from viewtide.llm import lm_scoring
 from viewtide.llm.hidden_markov import HiddenMarkovModel, expected_counts, log10_likelihoods
 from viewtide.llm.jobs import language_model_scores
 from viewtide.llm.lm_scoring import Training, score_with_language_model
+from viewtide.session import session_settings
 
 BRIEF = Training(states=4, iterations=2)
 
@@ -73,6 +75,23 @@ def test_states_learn_every_frequent_word_of_a_large_vocabulary(spark):
     assert len({row.score for row in scored}) == len(probes)
 
 
+def test_many_small_files_send_no_more_counts_than_one_per_core(spark, monkeypatch):
+    rng, cores = random.Random(3), spark.sparkContext.defaultParallelism
+    docs = documents(spark, [prose(rng, 30, 40) for _ in range(12 * cores)])
+    expected = by_id(score_with_language_model(docs.coalesce(1), F.lit(False), BRIEF))
+    count, senders = lm_scoring._expected_counts, []
+
+    def note_and_count(encoded, *arguments):
+        senders.append(encoded.rdd.getNumPartitions())
+        return count(encoded, *arguments)
+
+    monkeypatch.setattr(lm_scoring, "_expected_counts", note_and_count)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        found = by_id(score_with_language_model(docs.repartition(3 * cores), F.lit(False), BRIEF))
+    assert len(senders) == BRIEF.iterations and max(senders) <= cores
+    assert all(tuple(found[number]) == pytest.approx(tuple(row), rel=1e-5) for number, row in expected.items())
+
+
 def test_repeated_rows_and_null_ids_each_count(spark):
     docs = frame(spark, [(1, "a b"), (1, "a b"), (None, "c")], "doc_id long, text string")
     scored = score_with_language_model(docs, F.col("doc_id") > 5, BRIEF)

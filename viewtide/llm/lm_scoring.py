@@ -28,6 +28,8 @@ from viewtide.sources.workspace import materialize
 _CLASSES, _END = 256, 0
 _SYMBOL = np.dtype("<u4")
 _COUNTED_BYTES, _BLOCK_TOKENS, _BATCH_ENTRIES = 16 << 20, 1 << 18, 1 << 16
+# A training task sends a row per symbol, so it should read many times as many tokens as there are symbols.
+_TOKENS_PER_SYMBOL = 256
 # Otherwise the shuffle files of all iterations pile up until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -75,7 +77,9 @@ def score_with_language_model(docs: DataFrame, held_out: Column, training: Train
     lexicon, total, distinct = _lexicon(vocabulary, training.common_words, training.min_count)
     encoded = with_fields(texts, _encoding(texts, lexicon)).drop("text")
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
-    model = _baum_welch(encoded.where(~F.col("held_out")), lexicon.masses / lexicon.masses.sum(), training)
+    tasks = max(total // (_TOKENS_PER_SYMBOL * len(lexicon.masses)), docs.sparkSession.sparkContext.defaultParallelism)
+    examples = encoded.where(~F.col("held_out")).coalesce(tasks)
+    model = _baum_welch(examples, lexicon.masses / lexicon.masses.sum(), training)
 
     @F.arrow_udf("double")
     def likelihood(sequences: pa.Array) -> pa.Array:
