@@ -73,3 +73,17 @@ def test_the_live_changelog_spreads_a_hot_page_by_user(spark, busy_site, writes,
     name = "page_totals_changelog_stream"
     assert_matches_sql(JOBS[name](spark, busy_site.data), busy_site.data, statement_of(name))
     assert re.search(r"Exchange hashpartitioning\(_strip.*userid", plans_of(writes, "changelog")[0])
+
+
+def assert_shuffles_follow_the_log(spark, data_dir, writes, name):
+    with in_small_shares(spark, data_dir):
+        result = JOBS[name](spark, data_dir)
+    plans = "\n".join([*writes.values(), plan_of(result)])
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plans)
+    assert min(map(int, counts)) >= TASKS
+    assert_matches_sql(result, data_dir, statement_of(name))
+
+
+@pytest.mark.parametrize("name", ["top_pages", "top_pages_incremental_refresh"])
+def test_stored_rankings_take_more_tasks_for_a_larger_log(spark, small_dir, writes, name):
+    assert_shuffles_follow_the_log(spark, small_dir, writes, name)

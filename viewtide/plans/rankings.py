@@ -22,7 +22,7 @@ from viewtide.operators.ranking import (
 )
 from viewtide.operators.windows import HOPPING, Windows, narrow
 from viewtide.plans._inputs import VIEW_COLUMNS, user_genders, views_with_gender
-from viewtide.plans._job import job
+from viewtide.plans._job import job, sized_by
 from viewtide.schemas import CUSTOMERS, EVENTS, LOG_POSITION, PAGEVIEWS, USER_CHANGES
 from viewtide.sources.logs import read_dataset
 from viewtide.sources.tables import KeyedTable, Outputs, by_hour
@@ -35,6 +35,7 @@ TRAILING_DAYS = Windows(DAY, 4 * HOUR)
 
 
 @job
+@sized_by(PAGEVIEWS)
 def top_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -47,6 +48,7 @@ def top_pages(
 
 
 @job
+@sized_by(PAGEVIEWS)
 def top_pages_log_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -83,6 +85,7 @@ def top_pages_late_corrections(
 
 
 @job
+@sized_by(PAGEVIEWS)
 def top_pages_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -111,7 +114,7 @@ def top_pages_incremental_refresh(
     touched = materialize(touched_windows(windows.span(log.where(is_new)), windows))
     replace_rankings(table, touched, rerank(views, touched, windows, depth), merged_before=last_arrival)
     flagged = lookup(table.read(), touched.withColumn("refreshed", F.lit(True)), ["window_start"])
-    return with_utc_clocks(windows.with_end(flagged.fillna({"refreshed": False})))
+    return materialize(with_utc_clocks(windows.with_end(flagged.fillna({"refreshed": False}))))
 
 
 @job
