@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.helpers import Site, assert_matches_sql, statement_of
 from tests.test_physical_plans import plan_of
+from viewtide import StreamRun
 from viewtide.operators.sizes import TASK_BYTES_SETTING, tasks_sized_for
 from viewtide.plans import JOBS
 from viewtide.session import session_settings
@@ -87,3 +88,10 @@ def assert_shuffles_follow_the_log(spark, data_dir, writes, name):
 @pytest.mark.parametrize("name", ["top_pages", "top_pages_incremental_refresh"])
 def test_stored_rankings_take_more_tasks_for_a_larger_log(spark, small_dir, writes, name):
     assert_shuffles_follow_the_log(spark, small_dir, writes, name)
+
+
+def test_the_serving_table_finds_new_users_in_one_sorted_pass(spark, busy_site, writes):
+    name = "top_pages_live_upsert"
+    served = JOBS[name](spark, busy_site.data, StreamRun(spark, deliveries=2))
+    assert_matches_sql(served, busy_site.data, statement_of(name))
+    assert [plan.count("Window [") for plan in plans_of(writes, "page_totals")] == [1, 1]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import HotKeys, lookup
+from viewtide.operators.lookup import HotKeys
 from viewtide.operators.ordered import OrderedGroups, add_non_null, bits_of, sum_of
 from viewtide.operators.profiles import enrich_views
 from viewtide.operators.windows import SPAN, Strips, Windows, narrow
@@ -59,14 +59,15 @@ def first_sightings(viewers: DataFrame, known: DataFrame | None) -> DataFrame:
 
     ``known`` has the whole spans that were counted earlier. A user has a row per hop at most, however active.
     """
-    rows = viewers.where(F.isnotnull("userid")).select(*SPAN, *VIEWER, F.lit(True).alias("_is_new"))
+    rows = _hashed(viewers.where(F.isnotnull("userid")).select(*SPAN, *VIEWER, F.lit(True).alias("_is_new")), VIEWER)
     if known is not None:
-        returning = lookup(known, rows.select(*VIEWER), VIEWER, "left_semi")
+        # A viewer who only shares the hash is let through too, and then forms a group without new rows.
+        returning = _hashed(known, VIEWER).join(rows.select("_hash").hint("merge"), "_hash", "left_semi")
         rows = rows.unionByName(returning.withColumn("_is_new", F.lit(False)))
-    viewer, order = Window.partitionBy(*VIEWER), [*SPAN, "_is_new"]
-    later = viewer.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("_hash", *VIEWER).orderBy(*map(F.desc, [*SPAN, "_is_new"]))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     bounds = {
-        "_from": F.lag("last_window").over(viewer.orderBy(*order)) + 1,
+        "_from": F.lead("last_window").over(backwards) + 1,
         "_until": F.min(F.when(~F.col("_is_new"), F.col("first_window"))).over(later) - 1,
     }
     return narrow(rows.withColumns(bounds).where("_is_new"), F.col("_from"), F.col("_until")).select(*SPAN, *VIEWER)

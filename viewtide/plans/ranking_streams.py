@@ -228,6 +228,7 @@ def top_pages_approx_users(
 
 
 @job
+@sized_by(PAGEVIEWS)
 def top_pages_live_upsert(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
@@ -235,7 +236,7 @@ def top_pages_live_upsert(
     run = run or StreamRun(spark)
     with_genders = CurrentGenders(spark, data_dir)
     for views in run.feed(data_dir, PAGEVIEWS, "arrived_at"):
-        rankings = keep_ranked_views(views.select(*VIEW_COLUMNS), run, windows, depth, with_genders)
+        rankings = keep_ranked_views(views.select(*VIEW_COLUMNS), run, windows, depth, with_genders.join)
     return with_utc_clocks(windows.with_end(rankings.read()))
 
 
