@@ -95,3 +95,15 @@ def test_the_serving_table_finds_new_users_in_one_sorted_pass(spark, busy_site,
     served = JOBS[name](spark, busy_site.data, StreamRun(spark, deliveries=2))
     assert_matches_sql(served, busy_site.data, statement_of(name))
     assert [plan.count("Window [") for plan in plans_of(writes, "page_totals")] == [1, 1]
+
+
+def test_running_totals_shuffle_an_ordinary_page_once(spark, busy_site, writes):
+    changelog = JOBS["table_to_changelog"](spark, busy_site.data)
+    assert "\n".join([*writes.values(), plan_of(changelog)]).count("Exchange hashpartitioning(_strip") == 1
+    assert_matches_sql(changelog, busy_site.data, statement_of("table_to_changelog"))
+
+
+def test_running_totals_cut_a_hot_page_into_chunks(spark, busy_site, as_if_large):
+    changelog = JOBS["table_to_changelog"](spark, busy_site.data)
+    assert re.search(r"Exchange hashpartitioning\(_strip.*_chunk", plan_of(changelog))
+    assert_matches_sql(changelog, busy_site.data, statement_of("table_to_changelog"))

@@ -1,13 +1,14 @@
 """From a table of windowed totals to its changelog: every value that each total passes through."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.lookup import HotKeys
-from viewtide.operators.ordered import OrderedGroups, add_non_null, bits_of, sum_of
+from viewtide.operators.ordered import IS_CUT, OrderedGroups, add_non_null, bits_of, sum_of
 from viewtide.operators.profiles import enrich_views
+from viewtide.operators.sizes import task_count
 from viewtide.operators.windows import SPAN, Strips, Windows, narrow
 from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION
 from viewtide.sources.workspace import materialize
@@ -23,20 +24,18 @@ def running_totals(views: DataFrame, users: DataFrame, windows: Windows) -> Data
 
     A redelivered view counts once. A first scan, along each user's views of a page, finds the
     windows in which a view brings a new user; the distinct count is then a running sum as well.
+    Both scans share one shuffle, except where a page has too many views in a strip for one task.
     """
     strips = Strips(windows)
-    rows = strips.enter(windows.span(views).select(*SPAN, *ARRIVAL_ORDER, "ts", "userid", "pageid", "viewtime"))
-    sighted = OrderedGroups(rows, ["_strip", "userid", "pageid"], ARRIVAL_ORDER).preceding(
-        {"_seen": bits_of(F.col("_used"))}, drop_copies=True
-    )
-    sighted = sighted.withColumn("_new", F.expr("if(userid IS NULL, 0, _used & ~coalesce(_seen, 0))"))
-    updates = materialize(enrich_views(sighted, users, log=views).drop("ts", "userid", "_seen"))
-
-    steps = strips.spread("viewtime")
-    steps |= {f"{mask}_{slot}": f"bit_get({mask}, {slot})" for mask in ("_used", "_new") for slot in strips.slots}
-    earlier = OrderedGroups(updates, ["_strip", "gender", "pageid"], ARRIVAL_ORDER).preceding(
-        {cell: sum_of(F.expr(step)) for cell, step in steps.items()}
-    )
+    enriched = enrich_views(views.select(*ARRIVAL_ORDER, "ts", "userid", "pageid", "viewtime"), users)
+    rows = strips.enter(materialize(windows.span(enriched).drop("ts")))
+    steps = strips.spread("viewtime") | _bits(strips, "_used") | _bits(strips, "_new")
+
+    pages = OrderedGroups(rows, STRIP_PAGE, ARRIVAL_ORDER)
+    ordinary, hot = (pages.chunked().where(F.col(IS_CUT) == is_cut).select(*rows.columns) for is_cut in (False, True))
+    earlier = _sums_of_whole_pages(ordinary.repartition(task_count(rows), *STRIP_PAGE), steps)
+    if pages.last_chunk:
+        earlier = earlier.unionByName(_sums_in_chunks(materialize(hot), steps))
     return strips.leave(earlier).select(
         "window_start",
         *LOG_POSITION,
@@ -49,6 +48,31 @@ def running_totals(views: DataFrame, users: DataFrame, windows: Windows) -> Data
     )
 
 
+def _sums_of_whole_pages(rows: DataFrame, steps: Mapping[str, str]) -> DataFrame:
+    """Drop copies, and sum the ``steps`` of each view's predecessors. The rows are partitioned by strip and page."""
+    position, before = F.struct(*ARRIVAL_ORDER), (Window.unboundedPreceding, -1)
+    viewer, page = (Window.partitionBy("_hash", *keys).orderBy(*ARRIVAL_ORDER) for keys in (STRIP_VIEWER, STRIP_PAGE))
+    marks = {
+        "_seen": F.bit_or("_used").over(viewer.rowsBetween(*before)),
+        "_is_copy": F.lag(position).over(viewer).eqNullSafe(position),
+    }
+    sighted = _hashed(rows, STRIP_VIEWER).withColumns(marks).where(~F.col("_is_copy"))
+    updates = _hashed(sighted.withColumn("_new", F.expr(NEW_SLOTS)).drop("userid", *marks), STRIP_PAGE)
+    # Left to itself, Spark would widen the rows by all the steps before it sorts them.
+    updates = updates.sortWithinPartitions("_hash", *STRIP_PAGE, *ARRIVAL_ORDER)
+    sums = {cell: F.sum(F.expr(step)).over(page.rowsBetween(*before)) for cell, step in steps.items()}
+    return updates.withColumns(sums).drop("_hash")
+
+
+def _sums_in_chunks(rows: DataFrame, steps: Mapping[str, str]) -> DataFrame:
+    """The same for pages and users with any number of views, at the price of a shuffle per scan."""
+    viewers = OrderedGroups(rows, STRIP_VIEWER, ARRIVAL_ORDER)
+    sighted = viewers.preceding({"_seen": bits_of(F.col("_used"))}, drop_copies=True)
+    updates = materialize(sighted.withColumn("_new", F.expr(NEW_SLOTS)).drop("userid", "_seen"))
+    sums = {cell: sum_of(F.expr(step)) for cell, step in steps.items()}
+    return OrderedGroups(updates, STRIP_PAGE, ARRIVAL_ORDER).preceding(sums)
+
+
 def per_viewer(spanned: DataFrame, *keys: str) -> DataFrame:
     """One row per span, gender, page, user and ``keys``, with the sum of their ``viewtime``."""
     return spanned.groupBy(*SPAN, *VIEWER, *keys).agg(F.sum("viewtime").alias("viewtime"))
