@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from tests.helpers import Site, assert_matches_sql, statement_of
 from tests.test_physical_plans import plan_of
 from viewtide import StreamRun
+from viewtide.models import segments
 from viewtide.operators.sizes import TASK_BYTES_SETTING, tasks_sized_for
 from viewtide.plans import JOBS
 from viewtide.session import session_settings
@@ -107,3 +108,20 @@ def test_running_totals_cut_a_hot_page_into_chunks(spark, busy_site, as_if_large
     changelog = JOBS["table_to_changelog"](spark, busy_site.data)
     assert re.search(r"Exchange hashpartitioning\(_strip.*_chunk", plan_of(changelog))
     assert_matches_sql(changelog, busy_site.data, statement_of("table_to_changelog"))
+
+
+def test_segments_are_fitted_without_moving_the_vectors_to_their_pages(spark, busy_site, writes, as_if_large):
+    JOBS["audience_segments"](spark, busy_site.data, segments=2)
+    passes = plans_of(writes, "assignments")
+    assert passes and all(re.search(r"BroadcastHashJoin \[pageid.*LeftOuter", plan) for plan in passes)
+    assert not any(re.search(r"Exchange hashpartitioning\(userid.*\n.*partial_sum", plan) for plan in passes)
+
+
+def test_segments_are_the_same_whether_pages_are_broadcast_or_joined(spark, tmp_path, monkeypatch):
+    views = [(0, f"u{n % 23}", f"p{n * n % 31 % (n % 7 + 3)}", 1) for n in range(200)]
+    data = Site(tmp_path).views(*views).data
+    broadcast = sorted(JOBS["audience_segments"](spark, data, segments=2).collect())
+    monkeypatch.setattr(segments, "MAX_BROADCAST_PAGES", 3)
+    joined = sorted(JOBS["audience_segments"](spark, data, segments=2).collect())
+    assert [row[:3] for row in joined] == [row[:3] for row in broadcast]
+    assert [row.distance for row in joined] == pytest.approx([row.distance for row in broadcast])

@@ -1,15 +1,30 @@
 """Segment users by what they watch, with k-means on sparse vectors that are kept as rows."""
 
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.operators.lookup import lookup, salted_lookup
+from viewtide.operators.lookup import lookup
+from viewtide.operators.sizes import task_count
 from viewtide.operators.visits import identified
 from viewtide.sources.tables import Outputs, Table
+from viewtide.sources.workspace import materialize
 
 # Products are summed as integers at this scale. The order of the terms then doesn't matter, so
 # equal vectors always get equal distances.
 FIXED_POINT = 2.0**60
+# The centres' values for so many of the most watched pages are broadcast; those of the others are joined.
+MAX_BROADCAST_PAGES = 250_000
+
+
+class _Vectors(NamedTuple):
+    """All rows partitioned ``by_user``, the ``popular`` pages, and the ``rare`` rows of the other pages, if any."""
+
+    by_user: DataFrame
+    popular: DataFrame
+    rare: DataFrame | None
 
 
 def user_vectors(views: DataFrame) -> DataFrame:
@@ -22,21 +37,44 @@ def user_vectors(views: DataFrame) -> DataFrame:
 
 
 def fit_segments(vectors: DataFrame, centres: Table, count: int, tolerance: float = 0.02) -> DataFrame:
-    """Each user's ``views``, ``segment`` and ``distance`` to its centre. ``vectors`` is read on every pass.
+    """Each user's ``views``, ``segment`` and ``distance`` to its centre.
 
     The centres are left in their table, as a row per page and a column per segment. They are the
     means of the returned members, and fitting ends once another centre is nearer for at most a
     ``tolerance`` of the users.
+
+    The vectors are partitioned by user once and stay there; a user has a row per page at most. A pass
+    moves only the centres, the assignments and the rows of rarely watched pages.
     """
-    assignments = Outputs(vectors.sparkSession).table("assignments")
-    members = assignments.replace(_measure(vectors, centres.replace(_seeds(vectors, count)), range(count)))
+    by_user = vectors.repartition(task_count(vectors), "userid").persist(StorageLevel.DISK_ONLY)
+    try:
+        return _fit(_by_popularity(by_user), centres, count, tolerance)
+    finally:
+        by_user.unpersist()
+
+
+def _by_popularity(by_user: DataFrame) -> _Vectors:
+    pages = materialize(by_user.groupBy("pageid").agg(F.count("*").alias("users")))
+    room = MAX_BROADCAST_PAGES
+    # Among n rows there are fewer than sqrt(2n) different sizes of audience.
+    for users, alike in sorted(pages.groupBy("users").count().collect(), reverse=True):
+        if (room := room - alike) < 0:
+            popular = pages.where(F.col("users") > users).select("pageid")
+            return _Vectors(by_user, popular, materialize(by_user.join(F.broadcast(popular), "pageid", "left_anti")))
+    return _Vectors(by_user, pages.select("pageid"), None)
+
+
+def _fit(vectors: _Vectors, centres: Table, count: int, tolerance: float) -> DataFrame:
+    assignments = Outputs(centres.spark).table("assignments")
+    members = assignments.replace(_measure(vectors, centres.replace(_seeds(vectors.by_user, count)), range(count)))
     while True:
         members = members.select("userid", F.col("nearest").alias("segment"))
         sizes = dict(members.groupBy("segment").count().take(count))
-        placed = lookup(vectors, members, ["userid"], "inner")
+        placed = vectors.by_user.join(members.hint("shuffle_hash"), "userid")
         means = [_sum_within(segment) / sizes.get(segment, 1) for segment in range(count)]
         stored = centres.replace(placed.groupBy("pageid").agg(*_as_centres(means)))
-        members = assignments.replace(_measure(placed, stored, sorted(sizes) or [0]))
+        measured = _measure(vectors, stored, sorted(sizes) or [0])
+        members = assignments.replace(measured.join(members.hint("shuffle_hash"), "userid"))
         moving = members.where(F.col("nearest") != F.col("segment")).count()
         if moving <= tolerance * sum(sizes.values()):
             distance = F.sqrt(F.greatest(F.get("squared", "segment"), F.lit(0.0)))
@@ -52,23 +90,34 @@ def _seeds(vectors: DataFrame, count: int) -> DataFrame:
     return vectors.sparkSession.createDataFrame(rows, schema)
 
 
-def _measure(vectors: DataFrame, centres: DataFrame, in_use: list[int] | range) -> DataFrame:
+def _measure(vectors: _Vectors, centres: DataFrame, in_use: list[int] | range) -> DataFrame:
     """Per user, the ``squared`` distance to every centre and the ``nearest`` of those in use."""
     names = centres.columns[1:]
     lengths = centres.agg(*[F.sum(F.pow(name, 2)) for name in names]).first()
-    squared = [
-        1 + (length or 0.0) - 2 * _exact_sum(F.col("weight") * F.coalesce(name, F.lit(0.0)))
-        for name, length in zip(names, lengths)
-    ]
-    user = [name for name in vectors.columns if name in ("userid", "segment")]
-    measured = salted_lookup(vectors, centres, "pageid", "userid").groupBy(*user)
-    measured = measured.agg(F.sum("views").alias("views"), F.array(*squared).alias("squared"))
+    products = {name: _fixed_sum(F.col("weight") * F.coalesce(name, F.lit(0.0))) for name in names}
+    measured = (
+        vectors.by_user.join(F.broadcast(centres.join(vectors.popular, "pageid", "left_semi")), "pageid", "left")
+        .groupBy("userid")
+        .agg(F.sum("views").alias("views"), *[product.alias(name) for name, product in products.items()])
+    )
+    if vectors.rare is not None:
+        # No page is hot here, since all the popular ones have more rows.
+        rare = vectors.rare.join(centres.hint("merge"), "pageid").groupBy("userid")
+        rare = rare.agg(*[product.alias(f"rare_{name}") for name, product in products.items()])
+        whole = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in names}
+        measured = measured.join(rare.hint("shuffle_hash"), "userid", "left").withColumns(whole)
+    squared = [1 + (length or 0.0) - 2 * (F.col(name) / FIXED_POINT) for name, length in zip(names, lengths)]
+    measured = measured.select("userid", "views", F.array(*squared).alias("squared"))
     options = [F.struct(F.get("squared", segment), F.lit(segment).alias("segment")) for segment in in_use]
     return measured.withColumn("nearest", F.array_min(F.array(*options))["segment"])
 
 
 def _exact_sum(value: Column) -> Column:
-    return F.sum((value * FIXED_POINT).cast("long")) / FIXED_POINT
+    return _fixed_sum(value) / FIXED_POINT
+
+
+def _fixed_sum(value: Column) -> Column:
+    return F.sum((value * FIXED_POINT).cast("long"))
 
 
 def _sum_within(segment: int) -> Column:
