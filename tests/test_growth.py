@@ -125,3 +125,7 @@ def test_segments_are_the_same_whether_pages_are_broadcast_or_joined(spark, tmp_
     joined = sorted(JOBS["audience_segments"](spark, data, segments=2).collect())
     assert [row[:3] for row in joined] == [row[:3] for row in broadcast]
     assert [row.distance for row in joined] == pytest.approx([row.distance for row in broadcast])
+
+
+def test_the_cube_takes_more_tasks_for_a_larger_log(spark, small_dir, writes):
+    assert_shuffles_follow_the_log(spark, small_dir, writes, "page_totals_cube")

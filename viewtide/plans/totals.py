@@ -95,10 +95,11 @@ def table_to_changelog(spark: SparkSession, data_dir: str, windows: Windows = HO
 
 
 @job
+@sized_by(PAGEVIEWS)
 def page_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """View time and exact distinct users by hour, gender and page, with all subtotals."""
     views = views_with_gender(spark, data_dir).withColumn("hour_start", truncate("ts", HOUR))
-    return with_utc_clocks(totals_cube(views))
+    return materialize(with_utc_clocks(totals_cube(views)))
 
 
 @job
