@@ -129,3 +129,7 @@ def test_segments_are_the_same_whether_pages_are_broadcast_or_joined(spark, tmp_
 
 def test_the_cube_takes_more_tasks_for_a_larger_log(spark, small_dir, writes):
     assert_shuffles_follow_the_log(spark, small_dir, writes, "page_totals_cube")
+
+
+def test_counting_pieces_takes_more_tasks_for_a_larger_log(spark, small_dir, writes):
+    assert_shuffles_follow_the_log(spark, small_dir, writes, "delimited_distinct_count")

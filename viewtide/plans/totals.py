@@ -77,6 +77,7 @@ def windowed_collect(
 
 
 @job
+@sized_by(PAGEVIEWS)
 def delimited_distinct_count(spark: SparkSession, data_dir: str, period: int = MINUTE) -> DataFrame:
     """How many users a pipe-delimited viewer list seems to hold, beside the true number.
 
@@ -84,7 +85,7 @@ def delimited_distinct_count(spark: SparkSession, data_dir: str, period: int = M
     """
     views = read_dataset(spark, data_dir, PAGEVIEWS).withColumn("window_start", truncate("ts", period))
     counts = count_pieces(views, ["window_start", "pageid"], "userid")
-    return with_utc_clocks(counts.withColumnRenamed("distinct_values", "usercount"))
+    return materialize(with_utc_clocks(counts.withColumnRenamed("distinct_values", "usercount")))
 
 
 @job
