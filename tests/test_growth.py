@@ -133,3 +133,7 @@ def test_the_cube_takes_more_tasks_for_a_larger_log(spark, small_dir, writes):
 
 def test_counting_pieces_takes_more_tasks_for_a_larger_log(spark, small_dir, writes):
     assert_shuffles_follow_the_log(spark, small_dir, writes, "delimited_distinct_count")
+
+
+def test_the_leaderboard_takes_more_tasks_for_a_larger_log(spark, small_dir, writes):
+    assert_shuffles_follow_the_log(spark, small_dir, writes, "ranking_update_feed")

@@ -10,8 +10,8 @@ from viewtide.operators.ranking import DEPTH, page_totals, rank_by_view_time, ra
 from viewtide.operators.records import flatten
 from viewtide.operators.windows import HOPPING, Windows
 from viewtide.plans._inputs import views_with_gender
-from viewtide.plans._job import job
-from viewtide.schemas import ARRIVAL_ORDER
+from viewtide.plans._job import job, sized_by
+from viewtide.schemas import ARRIVAL_ORDER, PAGEVIEWS
 from viewtide.sources.tables import Outputs
 from viewtide.sources.workspace import materialize
 
@@ -49,12 +49,13 @@ def top_pages_audience_overlap(spark: SparkSession, data_dir: str, depth: int =
 
 
 @job
+@sized_by(PAGEVIEWS)
 def ranking_update_feed(spark: SparkSession, data_dir: str, period: int = MINUTE, depth: int = DEPTH) -> DataFrame:
     """Replay each minute's live leaderboard: every view that changes its own page's rank in the top."""
     ranking = ["window_start", "gender"]
     views = views_with_gender(spark, data_dir).withColumn("window_start", truncate("ts", period))
     records = materialize(views.select(*ranking, *ARRIVAL_ORDER, "pageid", "viewtime").distinct())
-    return with_utc_clocks(rank_updates(records, ranking, depth))
+    return materialize(with_utc_clocks(rank_updates(records, ranking, depth)))
 
 
 @job
