@@ -137,3 +137,7 @@ def test_counting_pieces_takes_more_tasks_for_a_larger_log(spark, small_dir, wri
 
 def test_the_leaderboard_takes_more_tasks_for_a_larger_log(spark, small_dir, writes):
     assert_shuffles_follow_the_log(spark, small_dir, writes, "ranking_update_feed")
+
+
+def test_view_time_updates_take_more_tasks_for_a_larger_log(spark, small_dir, writes):
+    assert_shuffles_follow_the_log(spark, small_dir, writes, "page_viewtime_updates_stream")

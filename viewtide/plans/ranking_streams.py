@@ -18,10 +18,11 @@ from viewtide.schemas import ARRIVAL_ORDER, LOG_POSITION, PAGEVIEWS, USER_CHANGE
 from viewtide.session import COMPACT_FILE_SETTINGS, session_settings, unset_settings
 from viewtide.sources.logs import read_dataset, stream_dataset
 from viewtide.sources.tables import Outputs
+from viewtide.sources.workspace import materialize
 from viewtide.streaming.closing import ClosingWindows, HeldRankings
 from viewtide.streaming.joins import CurrentGenders, each_batch_with_history, each_batch_with_profile_at_view
 from viewtide.streaming.partition_clocks import PartitionedWindows
-from viewtide.streaming.runs import StreamRun
+from viewtide.streaming.runs import SMALL_STORE_SETTINGS, StreamRun
 from viewtide.streaming.upserts import keep_ranked_views, keep_results
 from viewtide.streaming.watermarked import windowed
 
@@ -59,20 +60,23 @@ def emit_on_window_close(
 
 
 @job
+@sized_by(PAGEVIEWS)
 def page_viewtime_updates_stream(
     spark: SparkSession, data_dir: str, run: StreamRun | None = None, windows: Windows = HOPPING
 ) -> DataFrame:
     """Publish each page's view time in a window whenever it changes, without waiting for the window to close.
 
     Returns the last published value of every window and page. Spark's watermark closes the windows, so a
-    backlog is always read as one micro-batch.
+    backlog is always read as one micro-batch. The state is partitioned by the size of the log at the first start.
     """
     run = run or StreamRun(spark)
     run.pin(windows)
     views = stream_dataset(spark, data_dir, PAGEVIEWS)
     totals = windowed(views, windows, ["pageid"], F.sum("viewtime").alias("totalviewtime"))
     updates = with_utc_clocks(windows.with_end(totals))
-    return keep_results(updates, run, "page_viewtimes", ["window_start", "pageid"]).read()
+    with session_settings(spark, unset_settings(spark, SMALL_STORE_SETTINGS)):
+        published = keep_results(updates, run, "page_viewtimes", ["window_start", "pageid"])
+    return materialize(published.read())
 
 
 @job

@@ -25,6 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Every store keeps a write buffer in memory, so a job whose stores multiply with its log takes small ones.
+SMALL_STORE_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16"}
 
 # A query copies the session's settings as it starts, so jobs in different threads take turns at that.
 _STARTING = threading.Lock()
