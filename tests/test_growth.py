@@ -6,13 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.helpers import Site, assert_matches_sql, statement_of
+from tests.helpers import Site, assert_matches_sql, statement_of, tuples
 from tests.test_physical_plans import plan_of
 from viewtide import StreamRun
 from viewtide.models import segments
+from viewtide.operators.lateness import span_on_time, with_stream_time
+from viewtide.operators.ranking import rank_on_time_and_complete, rank_pages
 from viewtide.operators.sizes import TASK_BYTES_SETTING, tasks_sized_for
+from viewtide.operators.windows import HOPPING, MINUTES, Windows
 from viewtide.plans import JOBS
+from viewtide.plans._inputs import views_with_gender
 from viewtide.session import session_settings
+from viewtide.sources.workspace import materialize
 
 TASKS = 12
 
@@ -141,3 +146,20 @@ def test_the_leaderboard_takes_more_tasks_for_a_larger_log(spark, small_dir, wri
 
 def test_view_time_updates_take_more_tasks_for_a_larger_log(spark, small_dir, writes):
     assert_shuffles_follow_the_log(spark, small_dir, writes, "page_viewtime_updates_stream")
+
+
+@pytest.mark.parametrize("windows", [HOPPING, MINUTES, Windows(85, 10, grace=5)])
+def test_rankings_with_and_without_late_views_equal_separate_ones(spark, busy_site, as_if_large, windows):
+    def together(on_time, complete):
+        return on_time.selectExpr("*", "true").union(complete.selectExpr("*", "false"))
+
+    timed = materialize(with_stream_time(materialize(views_with_gender(spark, busy_site.data))))
+    found = together(*rank_on_time_and_complete(windows.span(timed), windows, 3))
+    expected = together(*[rank_pages(rows, windows, 3) for rows in (span_on_time(timed, windows), windows.span(timed))])
+    assert tuples(found) == tuples(expected)
+
+
+def test_corrections_shuffle_the_views_to_their_pages_once(spark, busy_site, writes):
+    name = "top_pages_late_corrections"
+    assert assert_matches_sql(JOBS[name](spark, busy_site.data), busy_site.data, statement_of(name)) > 0
+    assert len(re.findall(r"Exchange hashpartitioning\(.*pageid", "\n".join(writes.values()))) == 1

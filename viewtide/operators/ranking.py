@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.time import add_seconds, floor_div
-from viewtide.operators.lookup import lookup, salted_lookup
+from viewtide.operators.lookup import HotKeys, lookup, salted_lookup
 from viewtide.operators.ordered import OrderedGroups, sum_of
 from viewtide.operators.sizes import input_bytes
 from viewtide.operators.windows import SPAN, Strips, Windows, window_totals
+from viewtide.sources.workspace import materialize
 
 DEPTH = 10
 PRUNE_BYTES_SETTING, DEFAULT_PRUNE_BYTES = "spark.viewtide.pruneRankingsFromBytes", 32 * 2**20
@@ -111,6 +112,42 @@ def rank_partial_totals(spanned: DataFrame, windows: Windows, depth: int = DEPTH
     return top_k(totals, ["window_start", "gender"], by_view_time(), depth)
 
 
+def rank_on_time_and_complete(spanned: DataFrame, windows: Windows, depth: int = DEPTH) -> tuple[DataFrame, DataFrame]:
+    """``rank_pages`` with each view in the windows that were open at its ``stream_time``, and in its whole span.
+
+    Both sets of totals are computed together, as cells of one row, and stored. That takes one shuffle of
+    the views, except for a hot page, whose audience is spread by user first. ``spanned`` is read several times.
+    """
+    strips, page, masks = Strips(windows), ["gender", "pageid", "_strip"], ("_on_time", "_used")
+    measures, contenders = ("totalviewtime", "usercount"), Contenders(["gender"], "pageid", "totalviewtime", depth)
+
+    def cells(measure: str, aggregate: str) -> list[Column]:
+        names = {f"{measure}{mask}_{slot}": f"bit_get({mask}, {slot}) = 1" for mask in masks for slot in strips.slots}
+        return [F.expr(aggregate.format(cell=cell, used=used)).alias(cell) for cell, used in names.items()]
+
+    def add_up(views: DataFrame) -> DataFrame:
+        bits = [F.bit_or(mask).alias(mask) for mask in masks]
+        viewers = views.groupBy(*page, "userid").agg(*bits, *cells("totalviewtime", "sum(if({used}, viewtime, NULL))"))
+        users = cells("usercount", "int(count(if({used}, userid, NULL)))")
+        return viewers.groupBy(*page).agg(*bits, *cells("totalviewtime", "sum({cell})"), *users)
+
+    first_open = F.greatest("first_window", windows.first_open("stream_time"))
+    closed = f"int(least(greatest(_first_open - _strip * {strips.width}, 0), {strips.width}))"
+    rows = strips.enter(spanned.withColumn("_first_open", first_open)).selectExpr(
+        *page, "userid", "viewtime", "_used", f"shiftleft(shiftright(_used, {closed}), {closed}) AS _on_time"
+    )
+    is_hot = HotKeys(rows, ["_strip", "pageid"], "userid").is_hot
+    totals = materialize(add_up(rows.where(~is_hot).repartition(*page)).union(add_up(rows.where(is_hot))))
+
+    def ranking(mask: str) -> DataFrame:
+        own = [f"{name}{mask}_{slot} AS {name}_{slot}" for name in measures for slot in strips.slots]
+        slots = strips.leave(contenders(totals.selectExpr(*page, f"{mask} AS _used", *own), strips))
+        picked = slots.select("window_start", "gender", "pageid", *[strips.pick(name).alias(name) for name in measures])
+        return top_k(picked, ["window_start", "gender"], by_view_time(), depth)
+
+    return ranking("_on_time"), ranking("_used")
+
+
 def with_user_counts(ranked: DataFrame, spanned: DataFrame, windows: Windows) -> DataFrame:
     """Add the exact ``usercount`` to pages that are already ranked. ``ranked`` is read twice.
 

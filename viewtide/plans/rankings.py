@@ -14,6 +14,7 @@ from viewtide.operators.ranking import (
     by_view_time,
     page_totals,
     rank_by_view_time,
+    rank_on_time_and_complete,
     rank_pages,
     rerank,
     top_k,
@@ -65,12 +66,13 @@ def top_pages_log_replay(
 
 
 @job
+@sized_by(PAGEVIEWS)
 def top_pages_late_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, windows: Windows = HOPPING, depth: int = DEPTH
 ) -> DataFrame:
     """The inserts and updates that repair published rankings once their late views are counted.
 
-    Only rankings that missed a view are computed, once without the late views and once with them.
+    Only rankings that missed a view are computed, both without the late views and with them.
     """
     views = read_dataset(spark, data_dir, PAGEVIEWS).select(*LOG_POSITION, *VIEW_COLUMNS)
     timed = with_stream_time(views).drop(*LOG_POSITION)
@@ -78,9 +80,11 @@ def top_pages_late_corrections(
     late = windows.span(timed.where(windows_missed(windows) > 0))
     missed = narrow(late, last=windows.first_open("stream_time") - 1)
     affected = materialize(touched_windows(missed, windows, ["gender"]))
-    published = rerank(span_on_time(timed, windows), affected, windows, depth)
-    complete = rerank(windows.span(timed), affected, windows, depth)
-    corrections = differences(published, complete, RANK_KEY)
+
+    def compare(spanned: DataFrame, windows: Windows, depth: int) -> DataFrame:
+        return differences(*rank_on_time_and_complete(spanned, windows, depth), RANK_KEY)
+
+    corrections = rerank(windows.span(timed), affected, windows, depth, compare)
     return Outputs(spark, output_dir).publish("corrections", windows.with_end(corrections))
 
 
