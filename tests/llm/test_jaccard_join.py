@@ -1,4 +1,6 @@
 import random
+import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -9,6 +11,7 @@ import pytest
 
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, least_reachable, prose, spaced_words, with_clashes
+from tests.test_physical_plans import plan_of
 from viewtide.llm.count_tree import CountTree, count_vectors
 from viewtide.llm.jaccard_join import JaccardJoin
 from viewtide.llm.words import shingle_sets
@@ -55,6 +58,39 @@ def test_cells_cut_into_blocks_lose_no_link(spark, without_broadcasts, percent,
     assert tuples(found) == compare_all_pairs(texts, percent, width)
 
 
+def cells_of(spark, prefixes):
+    rows = [(number, 5, b"", prefix, 1) for number, prefix in enumerate(prefixes)]
+    schema = "doc_id long, size long, point binary, prefix array<long>, indexed int"
+    return JaccardJoin._cells(frame(spark, rows, schema))
+
+
+def test_indexed_and_probing_shingles_are_each_shuffled_once(spark, without_broadcasts):
+    cells = cells_of(spark, [[10, 11], [12, 10], [12, 11], [13, 11]])
+    assert len(re.findall(r"Exchange hashpartitioning\(.*shingle", plan_of(cells))) == 2
+    assert tuples(cells, "cell", "doc_id") == {(0, 0): 1, (0, 1): 1, (1, 1): 1, (1, 2): 1}
+
+
+def test_the_cell_of_a_hot_shingle_is_sent_to_its_probes(spark, without_broadcasts):
+    cells = cells_of(spark, [[10, 7], [11, 10], *([7, 100 + number] for number in range(300))])
+    assert re.search(r"BroadcastHashJoin \[shingle", plan_of(cells))
+    expected = [(0, 0), (0, 1), (2, 0), *((2, number) for number in range(2, 302))]
+    assert tuples(cells, "cell", "doc_id") == dict.fromkeys(expected, 1)
+
+
+def test_many_texts_are_hashed_in_little_memory_and_as_if_alone():
+    rng = random.Random(2)
+    texts = pa.array([*ODD_TEXTS, *(prose(rng, 500) for _ in range(1_500)), *ODD_TEXTS])
+    tracemalloc.start()
+    try:
+        sets = shingle_sets(texts, 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * sets.members.nbytes
+    alone = [shingle_sets(texts[number : number + 1], 5).members.tolist() for number in range(len(texts))]
+    assert [members.tolist() for members in sets.each()] == alone
+
+
 def test_pairs_and_link_counts_are_those_of_comparing_all_pairs(spark, without_broadcasts):
     texts = [*near_the_threshold(3), *ODD_TEXTS, *ODD_TEXTS]
     sets, links = sets_and_links(texts)

@@ -1,4 +1,7 @@
 import random
+import string
+import time
+import timeit
 import unicodedata
 from pathlib import Path
 
@@ -56,6 +59,31 @@ def test_many_words_at_once_and_after_forgetting(counter, encoded_length, monkey
         assert_every_prefix_is_exact(counter, encoded_length, [*words, "a" * 300, "ha" * 150])
 
 
+def test_looking_up_words_takes_no_longer_when_many_are_remembered(file):
+    rng, counter = random.Random(5), PrefixCounter(load_vocabulary(file))
+
+    def seconds():
+        return min(timeit.repeat(lambda: counter.tables(["a few words"]), timer=time.thread_time, number=20, repeat=9))
+
+    at_first = seconds()
+    counter.tables([" ".join("".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(400_000))])
+    assert seconds() < 4 * at_first
+
+
+def test_words_that_share_a_slot_keep_their_own_counts(file, encoded_length, monkeypatch):
+    monkeypatch.setattr(prefix_counter, "_SLOT_BITS", 1)
+    rng, counter = random.Random(6), PrefixCounter(load_vocabulary(file))
+    words = ["t", "th", "the", "thex", "thexq", "hexq", "'", "'r", "'re", "!", "!!", "\x00", "\x00!", "字", "字字"]
+    for _ in range(200):
+        assert_every_prefix_is_exact(counter, encoded_length, [" ".join(rng.choices(words, k=3))])
+
+
+def test_words_joined_from_all_over_the_vocabulary(file, counter, encoded_length):
+    rng = random.Random(7)
+    tokens = sorted(token.removesuffix("</w>") for token in Tokenizer.from_file(file).get_vocab() if token.isascii())
+    assert_every_prefix_is_exact(counter, encoded_length, ["".join(rng.choices(tokens, k=2)) for _ in range(8_000)])
+
+
 def test_counts_and_budgets_of_odd_and_repeated_rows(spark, file, encoded_length):
     texts = [*ODD_TEXTS, "They're internationalization <|endoftext|> experts"]
     docs = with_clashes(documents(spark, texts))

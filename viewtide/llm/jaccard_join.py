@@ -27,7 +27,7 @@ from viewtide.llm.components import LINKS, connected_components
 from viewtide.llm.count_tree import GROUPS
 from viewtide.llm.frames import attach, broadcast_if_small, spare_name, with_fields
 from viewtide.llm.shingle_comparer import MAX_LEVEL, PAIR_COLUMNS, SLOTS, ShingleComparer
-from viewtide.operators.lookup import salted_lookup
+from viewtide.operators.lookup import HotKeys
 from viewtide.sources.workspace import materialize
 
 # One in this many documents of a large cell also joins a second block, which ties the blocks together.
@@ -170,9 +170,8 @@ class JaccardJoin:
     def _cells(sketches: DataFrame) -> DataFrame:
         """The ``size`` and ``point`` of each document, once for every ``cell`` that it shares with another."""
         indexed = sketches.select("doc_id", F.explode(F.slice("prefix", 1, "indexed")).alias("shingle"))
-        cells = indexed.groupBy("shingle").agg(F.min("doc_id").alias("cell"))
         probes = sketches.select("doc_id", F.explode("prefix").alias("shingle"))
-        guests = salted_lookup(probes, cells, "shingle", "doc_id").where(F.col("cell") != F.col("doc_id"))
+        guests = _with_cells(probes, indexed).where(F.col("cell") != F.col("doc_id"))
         members = guests.select("cell", F.explode(F.array("cell", "doc_id")).alias("doc_id")).distinct()
         return members.join(sketches.select("doc_id", "size", "point").distinct(), "doc_id")
 
@@ -235,6 +234,19 @@ def _weight() -> Column:
     return F.col("size") + GROUPS
 
 
+def _with_cells(probes: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The probes whose ``shingle`` is indexed, each with the least document that indexes it as ``cell``."""
+
+    def cells(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("shingle").agg(F.min("doc_id").alias("cell"))
+
+    is_hot = HotKeys(probes, ["shingle"], "doc_id").is_hot
+    # Most shingles are rare, so grouping them first would save little. One shuffle serves grouping and join.
+    rare = probes.where(~is_hot).join(cells(indexed.where(~is_hot).repartition("shingle")), "shingle")
+    # Hot shingles are about a thousand at most, so their cells go to the probes instead.
+    return rare.union(probes.where(is_hot).join(F.broadcast(cells(indexed.where(is_hot))), "shingle"))
+
+
 def _within_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block of a cell. Most cells are one block."""
     block = F.pmod(F.xxhash64("cell", "doc_id"), F.coalesce("blocks", F.lit(1)))

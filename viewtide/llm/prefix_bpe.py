@@ -4,6 +4,7 @@ The table holds the last token of each prefix's encoding; the count is one more
 prefix before this token. A new byte starts as a token of its own and grows to the left. Until it
 does, the bytes on its left merge just as they would alone, so the neighbours that it can meet are
 the last token of their prefix and that token's right parts, each until the next one absorbed it.
+Which of them it merges with depends on that last token alone, so it is worked out once for all pairs.
 
 Tokens are numbered in the order in which they can arise: the 256 bytes, the 256 bytes that end
 a word, and then the merges by rank.
@@ -13,14 +14,14 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
 from viewtide.llm.batches import offsets_of, ranges, slices
 
 _WORD_END, _FIRST_MERGE, _NONE = 256, 512, -1
 # With fewer unfinished words than this, a loop is faster than arrays.
-_MIN_LOCKSTEP_WORDS = 256
+_MIN_LOCKSTEP_WORDS = 32
 _STEP_BYTES = 200_000
+_PAGE_BITS = 6
 
 
 class MergeTable:
@@ -38,7 +39,8 @@ class MergeTable:
             lengths.append(lengths[left] + lengths[right])
         self._size, self._lengths = len(spellings), np.array(lengths)
         self._right_parts = np.append(np.full(_FIRST_MERGE, _NONE), parts[:, 1])
-        self._pairs = pd.Index(parts[:, 0] * self._size + parts[:, 1])
+        self._pairs = parts[:, 0] * self._size + parts[:, 1]
+        self._outcomes = _Outcomes(parts[:, 0], self._right_parts)
 
     def prefix_counts(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For every byte of some words that lie end to end, how many tokens its word would have if it ended there."""
@@ -65,19 +67,12 @@ class MergeTable:
 
     def _grow(self, tokens: np.ndarray, slots: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Merge the tokens that end at ``slots`` with their left neighbours for as long as they can."""
-        growing = np.arange(len(tokens))
+        growing, own = np.arange(len(tokens)), tokens
         while len(growing):
-            own = tokens[growing]
-            neighbours = last[slots[growing] - self._lengths[own]]
-            trying, absorbed_at = np.arange(len(own)), np.full(len(own), self._size)
-            while len(present := np.flatnonzero(neighbours != _NONE)):
-                trying, neighbours, absorbed_at = trying[present], neighbours[present], absorbed_at[present]
-                merged = self._pairs.get_indexer(neighbours * self._size + own[trying]) + _FIRST_MERGE
-                in_time = np.flatnonzero((merged >= _FIRST_MERGE) & (merged < absorbed_at))
-                # A smaller neighbour exists earlier, so its merge overrides a larger one's.
-                tokens[growing[trying[in_time]]] = merged[in_time]
-                neighbours, absorbed_at = self._right_parts[neighbours], neighbours
-            growing = growing.compress(tokens[growing] != own)
+            merged = self._outcomes.of(last[slots - self._lengths[own]], own)
+            (found,) = (merged != 0).nonzero()
+            growing, slots, own = growing[found], slots[found], merged[found].astype(np.int64)
+            tokens[growing] = own
         return tokens
 
     def _finish(self, data: list[int], last: list[int], counts: list[int], done: int) -> tuple[list[int], list[int]]:
@@ -100,6 +95,59 @@ class MergeTable:
         return merges, self._lengths.tolist(), self._right_parts.tolist()
 
 
+class _Outcomes:
+    """What a token grows into after each last token: its earliest merge with one of that token's right parts.
+
+    Few pairs have a merge, so the matrix is kept in pages, and all pages without one are the same.
+    """
+
+    def __init__(self, left_parts: np.ndarray, right_parts: np.ndarray):
+        size = len(right_parts)
+        chains = [np.arange(size)]
+        while chains[-1].max() >= _FIRST_MERGE:
+            chains.append(np.where(chains[-1] < _FIRST_MERGE, chains[-1], right_parts[chains[-1]]))
+        # Tokens that end alike have the same merges, so side by side they fill few pages.
+        lasts = np.lexsort(chains)
+        lasts = lasts[chains[-1][lasts] < _WORD_END]
+        growers = np.unique(right_parts[_FIRST_MERGE:])
+        width = ((len(lasts) >> _PAGE_BITS) + 1) << _PAGE_BITS
+        # Row 0 stays empty for the tokens that never grow, and column 0 for the beginning of a word.
+        self._rows, self._columns = np.zeros(size, np.int64), np.zeros(size + 1, np.int64)
+        self._rows[growers] = np.arange(1, len(growers) + 1) * width
+        self._columns[lasts] = np.arange(1, len(lasts) + 1)
+
+        lasts, merged = _merges_in_time(lasts, left_parts, right_parts)
+        cells = self._rows[right_parts[merged]] + self._columns[lasts]
+        filled = np.flatnonzero(np.bincount(cells >> _PAGE_BITS))
+        self._pages = np.zeros(((len(growers) + 1) * width) >> _PAGE_BITS, np.min_scalar_type(len(filled)))
+        self._pages[filled] = np.arange(1, len(filled) + 1)
+        earliest = np.full((len(filled) + 1) << _PAGE_BITS, size)
+        np.minimum.at(earliest, self._places(cells), merged)
+        self._merged = np.where(earliest < size, earliest, 0).astype(np.min_scalar_type(size))
+
+    def of(self, lasts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The merged token for each pair, or 0."""
+        return self._merged.take(self._places(self._rows[tokens] + self._columns[lasts]))
+
+    def _places(self, cells: np.ndarray) -> np.ndarray:
+        pages = self._pages.take(cells >> _PAGE_BITS).astype(np.int64)
+        return pages << _PAGE_BITS | cells & ((1 << _PAGE_BITS) - 1)
+
+
+def _merges_in_time(lasts: np.ndarray, left_parts: np.ndarray, right_parts: np.ndarray) -> np.ndarray:
+    """Two rows: last tokens, and each merge that they or their right parts can begin before they are absorbed."""
+    size, found = len(right_parts), []
+    by_left = np.sort(left_parts * size + np.arange(_FIRST_MERGE, size))
+    neighbours, absorbed_at = lasts, size
+    while len(lasts):
+        starts = np.searchsorted(by_left, neighbours * size)
+        counts = np.searchsorted(by_left, neighbours * size + absorbed_at) - starts
+        found.append(np.stack([np.repeat(lasts, counts), by_left[ranges(starts, counts)] % size]))
+        lasts, absorbed_at = lasts[neighbours >= _FIRST_MERGE], neighbours[neighbours >= _FIRST_MERGE]
+        neighbours = right_parts[absorbed_at]
+    return np.hstack(found)
+
+
 def _byte_letters() -> list[str]:
     """How byte-level vocabularies spell bytes: visible ones as themselves, the others from U+0100 on."""
     spare = map(chr, range(256, 512))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
-from viewtide.llm.batches import offsets_of
+from viewtide.llm.batches import offsets_of, ranges, slices
 from viewtide.llm.prefix_bpe import MergeTable
 
 # How the supported tokenizers split text into words, and the steps around that.
@@ -27,6 +27,13 @@ _UNKNOWN, _SPACE, _LETTER, _DIGIT, _SYMBOL = range(5)
 # The one character whose lower case is two characters.
 _DOTTED_I = "İ"
 _MAX_REMEMBERED_CHARS = 4_000_000
+# The arrays for so many characters stay in a processor's cache.
+_RUN_CHARS = 1 << 16
+# Remembered words are found through hashed slots. A word that loses its slot is solved again.
+_SLOT_BITS = 22
+_ODD_MULTIPLIER = 0x9E3779B1
+# No code point has this bit, which marks the last character of a word.
+_LAST = np.uint32(1 << 21)
 
 
 class Vocabulary(NamedTuple):
@@ -56,6 +63,16 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(MergeTable(merges, model["end_of_word_suffix"]), [token["content"] for token in added], rules)
 
 
+class _Recalled(NamedTuple):
+    """A text's ``steps``, void where a word ``is_new``, and the new words' ``chars``, ``lengths`` and ``slots``."""
+
+    steps: np.ndarray
+    is_new: np.ndarray
+    chars: np.ndarray
+    lengths: np.ndarray
+    slots: np.ndarray
+
+
 class PrefixCounter:
     """Builds the tables of one task. It remembers the words that it has solved, up to a bound."""
 
@@ -65,6 +82,7 @@ class PrefixCounter:
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._kinds = np.full(sys.maxunicode + 1, _UNKNOWN, np.uint8)
         self._lowered = np.zeros(sys.maxunicode + 1, "<u4")
+        self._powers = self._inverse_powers = np.zeros(0, np.uint32)
         self._forget()
 
     def tables(self, texts: list[str]) -> list[tuple[str, np.ndarray]]:
@@ -80,50 +98,76 @@ class PrefixCounter:
                 table = next(plain) + total
                 total = table[-1] = table[self._specials.search(run).start()] + 1
                 pieces.append(table[1:])
-            tables.append(("".join(own), np.concatenate([*pieces, next(plain)[1:] + total])))
+            table = next(plain)
+            tables.append(("".join(own), np.concatenate([*pieces, table[1:] + total]) if total else table))
         return tables
 
     def _plain_tables(self, texts: list[str]) -> list[np.ndarray]:
         expanded = [text.replace(_DOTTED_I, _DOTTED_I.lower()) for text in texts]
-        totals = self._running_counts(_code_points(" " + " ".join(expanded) + "  "))
+        steps = self._steps_of(expanded)
         tables, start = [], 0
         for text, longer in zip(texts, expanded):
-            table = totals[start : start + len(longer) + 1] - totals[start]
+            table = steps[start : start + len(longer) + 1].cumsum(dtype=np.int32)
             if len(longer) > len(text):
                 table = table[offsets_of(1 + (_code_points(text) == ord(_DOTTED_I)))]
             tables.append(table)
             start += len(longer) + 1
         return tables
 
-    def _running_counts(self, chars: np.ndarray) -> np.ndarray:
-        """The tokens up to and including each character: those of whole words, and of a word's prefix."""
-        kinds = self._classify(chars)
-        chars = self._lowered.take(chars)
-        edges = _word_edges(chars, kinds)
-        buffers = [None, pa.py_buffer(edges * chars.itemsize), pa.py_buffer(chars)]
-        is_word = np.flatnonzero(kinds[edges[:-1]] != _SPACE)
-        totals = np.zeros(len(chars), np.int32)
-        if not len(is_word):
-            return totals
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).take(is_word).dictionary_encode()
-        places = self._places_of(words.dictionary)[words.indices.to_numpy()]
-        starts, lengths = edges[is_word], edges[is_word + 1] - edges[is_word]
-        inside = np.flatnonzero(kinds != _SPACE)
-        totals[inside] = self._steps[inside + np.repeat(places - starts, lengths)]
-        return np.cumsum(totals, out=totals)
-
-    def _places_of(self, words: pa.Array) -> np.ndarray:
-        """Where in ``_steps`` each of some distinct words has the changes in its count, character by character."""
-        if len(self._steps) > _MAX_REMEMBERED_CHARS:
+    def _steps_of(self, texts: list[str]) -> np.ndarray:
+        """By how much the count changes at each character of texts that lie end to end, each after a blank."""
+        if self._remembered > _MAX_REMEMBERED_CHARS:
             self._forget()
-        places, known = np.full(len(words), -1), pc.index_in(pa.chunked_array(self._words, words.type), words)
-        places[known.drop_null().to_numpy()] = self._places[known.is_valid().to_numpy()]
-        if len(new := np.flatnonzero(places < 0)):
-            self._words.append(words.take(new))
-            steps, firsts = self._solve(self._words[-1])
-            places[new] = firsts + len(self._steps)
-            self._places, self._steps = np.append(self._places, places[new]), np.append(self._steps, steps)
-        return places
+        runs = [" ".join(texts[run]) for run in slices(np.array([len(text) + 1 for text in texts]), _RUN_CHARS)]
+        steps, is_new, chars, lengths, slots = map(np.concatenate, zip(*map(self._recall, runs or [""])))
+        if len(lengths):
+            steps[is_new] = self._learn(chars, lengths, slots)
+        return steps
+
+    def _recall(self, text: str) -> _Recalled:
+        """Look up the words of a text after a blank. Every character is compared, so a shared slot misleads none."""
+        kinds, chars = self._classify(_code_points(f" {text}  "))
+        edges, inside = _word_edges(chars, kinds), kinds != _SPACE
+        starts, ends = np.flatnonzero(edges[:-1] & inside), np.flatnonzero(edges[1:] & inside)
+        marked = chars * inside
+        marked[ends] |= _LAST
+        slots = self._slots(marked, starts, ends)
+        bounds = np.concatenate([[0], starts, [len(chars)]])
+        places = np.repeat(np.append(0, self._places.take(slots) - starts), bounds[1:] - bounds[:-1])
+        places += np.arange(len(chars))
+        steps = self._steps.take(places, mode="clip") * inside
+        differs = (self._chars.take(places, mode="clip") != marked) & inside
+        # Of several differences in a row within a word, the first is enough.
+        differs[1:] &= edges[1:-1] | ~differs[:-1]
+        new = np.flatnonzero(np.bincount(np.searchsorted(ends, np.flatnonzero(differs))) > 0)
+        lengths = ends[new] + 1 - starts[new]
+        is_new, spelled_at = np.zeros(len(chars), bool), ranges(starts[new], lengths)
+        is_new[spelled_at] = True
+        return _Recalled(steps[:-2], is_new[:-2], chars[spelled_at], lengths, slots[new])
+
+    def _slots(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each word's slot, by a polynomial hash of the characters from its start to its end."""
+        if len(self._powers) < len(chars):
+            factors = _ODD_MULTIPLIER, pow(_ODD_MULTIPLIER, -1, 1 << 32)
+            powers = (np.full(len(chars), factor, np.uint32).cumprod(dtype=np.uint32) for factor in factors)
+            self._powers, self._inverse_powers = powers
+        sums, before = np.cumsum(chars * self._powers[: len(chars)], dtype=np.uint32), starts - 1
+        return ((sums.take(ends) - sums.take(before)) * self._inverse_powers.take(before)) >> (32 - _SLOT_BITS)
+
+    def _learn(self, chars: np.ndarray, lengths: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Solve and remember words that lie end to end. Returns the change in count at each of their characters."""
+        buffers = [None, pa.py_buffer(offsets_of(lengths) * chars.itemsize), pa.py_buffer(chars)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).dictionary_encode()
+        steps, firsts = self._solve(words.dictionary)
+        start, stop = self._remembered, self._remembered + len(steps)
+        if stop > len(self._steps):
+            self._chars, self._steps = (np.pad(held[:start], (0, len(steps))) for held in (self._chars, self._steps))
+        self._chars[start:stop] = np.frombuffer(words.dictionary.buffers()[2], chars.dtype, len(steps))
+        self._chars[np.append(start + firsts[1:], stop) - 1] |= _LAST
+        self._steps[start:stop], self._remembered = steps, stop
+        firsts = firsts[words.indices.to_numpy()]
+        self._places[slots] = start + firsts
+        return steps[ranges(firsts, lengths)]
 
     def _solve(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The steps of words in UTF-32, end to end, and where each word's begin."""
@@ -141,24 +185,27 @@ class PrefixCounter:
         return steps.astype(np.int16), firsts
 
     def _forget(self) -> None:
-        self._words: list[pa.Array] = []
-        self._places, self._steps = np.zeros(0, np.int64), np.zeros(0, np.int16)
-
-    def _classify(self, chars: np.ndarray) -> np.ndarray:
-        """Each character's kind. The tokenizer itself is asked, since its Unicode version may not be Python's."""
+        # Where each slot's word begins among the remembered characters. No word matches the first of those.
+        self._places, self._remembered = np.zeros(1 << _SLOT_BITS, np.uint32), 1
+        self._chars, self._steps = (np.zeros(1 + _MAX_REMEMBERED_CHARS, dtype) for dtype in (np.uint32, np.int16))
+        self._chars[0] = ~np.uint32(0)
+
+    def _classify(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each character's kind and lower case. The tokenizer is asked, as its Unicode version may not be Python's."""
+        chars = chars.astype(np.intp)
         kinds = self._kinds.take(chars)
         if kinds.min() != _UNKNOWN:
-            return kinds
+            return kinds, self._lowered.take(chars)
         split = self._rules.pre_tokenizer.pre_tokenize_str
         for code in np.unique(chars[kinds == _UNKNOWN]).tolist():
             char = self._rules.normalizer.normalize_str(chr(code))
             continued = (kind for kind, known in ((_LETTER, "a"), (_SYMBOL, "!")) if len(split(known + char)) == 1)
             self._kinds[code], self._lowered[code] = next(continued, _DIGIT) if split(char) else _SPACE, ord(char)
-        return self._kinds.take(chars)
+        return self._kinds.take(chars), self._lowered.take(chars)
 
 
 def _word_edges(chars: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """Where words and runs of white space begin, and the end. The characters end with two blanks."""
+    """Flags for where words and runs of white space begin, and for the end. The characters end with two blanks."""
     begins = np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT), [True]])
     apostrophes = np.flatnonzero((chars == ord("'")) & begins[:-1])
     for contraction in _CONTRACTIONS:
@@ -166,7 +213,7 @@ def _word_edges(chars: np.ndarray, kinds: np.ndarray) -> np.ndarray:
         for offset, letter in enumerate(contraction[1:], 1):
             found = found[chars[found + offset] == ord(letter)]
         begins[found + 1], begins[found + len(contraction)] = False, True
-    return np.flatnonzero(begins)
+    return begins
 
 
 def _composed(text: str) -> str:

@@ -8,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from viewtide.llm.batches import offsets_of, ranges
+from viewtide.llm.batches import offsets_of, ranges, text_chunks
 
 # Two definitions of a word, each as a table that holds 1 for the UTF-8 bytes that belong to one.
 NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 SHINGLE_BITS = 58
+# The arrays for so much text stay in a processor's cache.
+_RUN_BYTES = 3 << 17
 _LANE_BYTES, _VECTORIZED_BYTES = 8, 48
 _LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_LANE_BYTES + 1)], np.uint64)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -93,6 +95,11 @@ def to_sets(values: np.ndarray, lengths: np.ndarray) -> Sets:
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
     """Hashes of each text's distinct runs of ``width`` words. A shorter text with words is one shingle."""
+    runs = list(text_chunks([texts], _RUN_BYTES)) or [texts]
+    return Sets(*map(np.concatenate, zip(*(_shingle_sets(run, width) for run in runs))))
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Sets:
     words = Words(texts)
     firsts = offsets_of(words.counts + width)
     padded = np.zeros(firsts[-1] + width, np.uint64)
